@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 INTEGER = r"^-?\d+\z"
 ISO_COMPLETE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z\z"
-ISO_PARTS = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+ISO_PARTS = r"^(\d{4}-\d\d-\d\d)(?:([T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+ISO_DEFAULTS = ("", "T00:00", ":00", "Z")
 
 # The first and last millisecond of the years 1 to 9999.
 EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
@@ -33,14 +34,17 @@ def from_epoch_millis(millis: Column) -> Column:
 def to_instant(text: Column) -> Column:
     """Epoch milliseconds or ISO 8601. A date alone means midnight, and no zone means UTC."""
 
-    def part(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, ISO_PARTS, group), F.lit("")), F.lit(default))
+    def completed(partial: Column) -> Column:
+        parts = (F.nullif(F.regexp_extract(partial, ISO_PARTS, group), F.lit("")) for group in range(1, 5))
+        return F.concat(*(F.coalesce(part, F.lit(default)) for part, default in zip(parts, ISO_DEFAULTS)))
 
-    completed = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    # The lambda keeps the projection out of whole-stage code generation on purpose. Fused into one
+    # method, the conversions of a whole event pass the size that the JVM compiles, and run far slower.
+    spelt_out = F.transform(F.array(F.translate(text, " ", "T")), completed)[0]
     return (
         F.when(text.rlike(ISO_COMPLETE), text.try_cast("timestamp"))
         .when(text.rlike(INTEGER), from_epoch_millis(text.try_cast("bigint")))
-        .when(text.rlike(ISO_PARTS), completed.try_cast("timestamp"))
+        .when(text.rlike(ISO_PARTS), spelt_out.try_cast("timestamp"))
     )
 
 

@@ -5,7 +5,6 @@ need a special case.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,12 +45,6 @@ def position() -> list[Column]:
     ]
 
 
-def squared_chord(first: Sequence[Column], second: Sequence[Column | float]) -> Column:
-    """The squared straight-line distance between two positions."""
-    dx, dy, dz = (a - b for a, b in zip(first, second))
-    return dx * dx + dy * dy + dz * dz
-
-
 def chord_km(surface_km: float) -> float:
     """The straight-line distance between points that are `surface_km` apart on a great circle."""
     return 2 * EARTH_RADIUS_KM * math.sin(surface_km / (2 * EARTH_RADIUS_KM))

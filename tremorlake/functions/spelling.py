@@ -1,13 +1,10 @@
-"""Closeness of spellings, for typo-tolerant search.
+"""Closeness of spellings, for typo-tolerant search. These functions take and return Spark SQL.
 
 An edit inserts, deletes or replaces a character, or swaps two neighbours (Damerau, 1964), and no
 substring is edited twice.
 """
 
-from itertools import combinations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from itertools import combinations, pairwise
 
 from tremorlake.functions.text import let
 
@@ -18,61 +15,40 @@ MAX_EDITS = 2
 KEY_LENGTH = 7
 
 
-def allowed_edits(word: Column) -> Column:
+def allowed_edits(word: str) -> str:
     """No edit for words of one or two characters, one for three to five, and two beyond."""
-    length = F.length(word)
-    return F.when(length <= 2, 0).when(length <= 5, 1).otherwise(MAX_EDITS)
+    return f"CASE WHEN length({word}) <= 2 THEN 0 WHEN length({word}) <= 5 THEN 1 ELSE {MAX_EDITS} END"
 
 
-def blocking_keys(word: Column) -> Column:
-    """At most 29 keys, of which two words within `MAX_EDITS` always share one.
+def blocking_keys(word: str) -> str:
+    """An array of 29 keys, of which two words within `MAX_EDITS` always share one.
 
     Such words become equal once up to that many characters are deleted from each, and so do their
     first `KEY_LENGTH` characters. That turns the search for close words into an equi-join.
     """
-    cuts = sorted(
-        (*deleted, *[KEY_LENGTH] * (MAX_EDITS - count))
-        for count in range(MAX_EDITS + 1)
-        for deleted in combinations(range(KEY_LENGTH), count)
-    )
-    all_cuts = F.expr(f"array({', '.join(f'array{cut}' for cut in cuts)})")
 
-    def without(cut: Column) -> Column:
-        shortened = F.overlay(F.substring(word, 1, KEY_LENGTH), F.lit(""), cut[1] + 1, 1)
-        return F.overlay(shortened, F.lit(""), cut[0] + 1, 1)
+    def without(positions: tuple[int, ...]) -> str:
+        stretches = pairwise((0, *positions, KEY_LENGTH + 1))
+        return " || ".join(f"substring({word}, {a + 1}, {b - a - 1})" for a, b in stretches if b - a > 1)
 
-    return F.array_distinct(F.transform(all_cuts, without))
+    deletions = (cut for count in range(MAX_EDITS + 1) for cut in combinations(range(1, KEY_LENGTH + 1), count))
+    return f"array({', '.join(map(without, deletions))})"
 
 
-def edit_distance(first: Column, second: Column) -> Column:
+def edit_distance(first: str, second: str) -> str:
     """The fewest edits between two whole words if that is `MAX_EDITS` or less, else more.
 
     Once the shared beginning and end are removed, two edits can only sit at the two ends. So it is
     enough to try undoing a swap at either end and leave the rest to the Levenshtein distance.
     """
-
-    def settle_front_and_turn(pair: Column, may_swap: Column) -> Column:
-        def turned(shared: Column) -> Column:
-            one, other = (F.substring(pair[side], shared + 1, 2) for side in ("one", "other"))
-            swapped = (may_swap & (F.length(one) == 2) & (one == F.reverse(other))).cast("int")
-            rest = (F.reverse(F.substr(pair[side], shared + swapped * 2 + 1)) for side in ("one", "other"))
-            return _pair(*rest, pair["swaps"] + swapped)
-
-        return let(_shared_length(pair["one"], pair["other"]), turned)
-
-    def total(pair: Column) -> Column:
-        return pair["swaps"] + F.levenshtein(pair["one"], pair["other"])
-
-    start = _pair(first, second, F.lit(0))
-    choices = F.expr("array(array(false, false), array(false, true), array(true, false), array(true, true))")
-    return F.array_min(F.transform(choices, lambda ends: F.aggregate(ends, start, settle_front_and_turn, total)))
-
-
-def _pair(one: Column, other: Column, swaps: Column) -> Column:
-    return F.struct(one.alias("one"), other.alias("other"), swaps.alias("swaps"))
-
-
-def _shared_length(one: Column, other: Column) -> Column:
-    """The number of leading characters that two words have in common."""
-    agreement = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: F.equal_null(a, b))
-    return F.array_position(F.array_append(agreement, False), False).cast("int") - 1
+    agreement = "zip_with(split(pair.a, ''), split(pair.b, ''), (x, y) -> x <=> y)"
+    mismatch = f"int(array_position(array_append({agreement}, false), false))"
+    swapped = "substring(pair.a, at, 2) = reverse(substring(pair.b, at, 2)) AND at < length(pair.a)"
+    turned_rest = """struct(reverse(substring(pair.a, at + 2 * swap)) AS a,
+                            reverse(substring(pair.b, at + 2 * swap)) AS b, pair.swaps + swap AS swaps)"""
+    settle_front_and_turn = let("at", mismatch, let("swap", f"int(may_swap AND {swapped})", turned_rest))
+    return f"""array_min(transform(
+        array(array(false, false), array(false, true), array(true, false), array(true, true)),
+        ends -> aggregate(ends, struct({first} AS a, {second} AS b, 0 AS swaps),
+                          (pair, may_swap) -> {settle_front_and_turn},
+                          pair -> pair.swaps + levenshtein(pair.a, pair.b))))"""

@@ -1,16 +1,20 @@
-"""Words, character grams, relevance and highlights."""
+"""Words, character grams, relevance and highlights.
 
-import re
-from collections.abc import Callable, Iterable, Sequence
+These functions take and return Spark SQL. Search expressions nest lambdas and list hundreds of
+words, and as `Column` objects they would take longer to build than a small search takes to run.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import re
+from collections.abc import Collection, Iterable, Sequence
 
 # A word is a run of letters, marks, numbers and '_' that goes on across a single inner point
-# or apostrophe. The quantifiers are possessive so that no word is too long for the stack.
+# or apostrophe. The outer repeat is possessive so that no word is too long for the stack.
+WORD = r"[{0}]+(?:[.'’][{0}]+)*+"
+WORD_OR_SEPARATOR = WORD + "|[^{0}]+"
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}_"
-WORD = rf"[{WORD_CHARACTERS}]++(?:[.'’][{WORD_CHARACTERS}]++)*+"
-WORD_OR_SEPARATOR = rf"{WORD}|[^{WORD_CHARACTERS}]++"
+
+# The same characters within ASCII, where they are matched more than twice as fast.
+ASCII_WORD_CHARACTERS = r"\w"
 
 # BM25 (Robertson and Zaragoza, 2009): term saturation and length normalisation.
 K1 = 1.2
@@ -19,62 +23,74 @@ B = 0.75
 MARK_START, MARK_END = "<em>", "</em>"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it, inside lambdas too."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+def quoted(*texts: str) -> str:
+    """Words or patterns as a comma-separated list of SQL strings."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
 
 
-def words(text: Column) -> Column:
-    """The text's words in order, each in lower case."""
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once, however often `body` mentions `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    def split(source: Column) -> Column:
-        return F.regexp_extract_all(source, F.lit(WORD), 0)
 
-    # Only the Greek sigma lowers differently at the end of a word; all else is lowered at once.
-    word_by_word = F.transform(split(text), lambda word: F.lower(word))
-    return F.when(text.contains("Σ"), word_by_word).otherwise(split(F.lower(text)))
+def is_one_of(value: str, choices: Iterable[str]) -> str:
+    """Whether `value` is among the choices, of which there may be none."""
+    listed = quoted(*sorted(choices))
+    return f"({value} IN ({listed}))" if listed else "false"
 
 
-def grams(word_array: Column, sizes: Sequence[int]) -> Column:
-    """Every substring of the given sizes of every word, repeats included."""
+def words(text: str) -> str:
+    """The array of the text's words in order, each in lower case."""
+    at_once = _find_all(f"lower({text})", WORD.format(ASCII_WORD_CHARACTERS))
+    word_by_word = f"transform({_find_all(text, WORD.format(WORD_CHARACTERS))}, word -> lower(word))"
+    return _if_ascii(text, at_once, word_by_word)
 
-    def of_size(joined: Column, size: int) -> Column:
-        return F.regexp_extract_all(joined, F.lit(f"(?=([^ ]{{{size}}}))[^ ]"), 1)
 
-    return let(F.array_join(word_array, " "), lambda joined: F.concat(*(of_size(joined, n) for n in sizes)))
+def grams(word_array: str, sizes: Sequence[int]) -> str:
+    """The array of every substring of the given sizes of every word, repeats included."""
+    of_each_size = (f"regexp_extract_all(joined, '(?=([^ ]{{{size}}}))[^ ]', 1)" for size in sizes)
+    return let("joined", f"array_join({word_array}, ' ')", f"concat({', '.join(of_each_size)})")
 
 
-def may_hold_any(text: Column, terms: Iterable[str]) -> Column:
+def may_hold_any(text: str, terms: Collection[str]) -> str:
     """A cheap test that is true at least for every text that holds one of the terms."""
-    patterns = (re.sub("[σς]", "[σς]", re.escape(term)) for term in sorted(terms))
-    return F.lower(text).rlike("|".join(patterns) or "(?!)")
+    # A sigma may be lowered differently in a text than in a word alone, so it is not relied on.
+    stems = sorted({re.split("[σς]", term)[0] for term in terms})
+    if len(stems) == 1:
+        return f"contains(lower({text}), {quoted(*stems)})"
+    return let("lowered", f"lower({text})", f"exists(array({quoted(*stems)}), stem -> contains(lowered, stem))")
 
 
-def count_of(array: Column, element: Column) -> Column:
-    """How often `element` occurs in `array`."""
-    return F.size(array) - F.size(F.array_remove(array, element))
+def rarity(doc_freq: object = "doc_freq", field_docs: object = "field_docs") -> str:
+    """The first factor of BM25: the fewer rows hold a term, the more it weighs."""
+    return f"log1p(({field_docs} - {doc_freq} + 0.5D) / ({doc_freq} + 0.5D))"
 
 
-def bm25(
-    term_count: Column, field_length: Column, doc_freq: Column, field_docs: Column, mean_length: Column
-) -> Column:
-    """The relevance of one term to one field of one row."""
-    rarity = F.log1p((field_docs - doc_freq + 0.5) / (doc_freq + 0.5))
-    length_penalty = field_length / mean_length * (K1 * B) + K1 * (1 - B)
-    return rarity * (K1 + 1) / (length_penalty / term_count + 1)
+def saturation(term_count: str, field_length: str = "field_length", mean_length: str = "mean_length") -> str:
+    """The second factor of BM25: repeats of a term add ever less, and a long field dilutes them."""
+    return f"({K1 + 1}D / (1 + {K1}D * ({1 - B}D + {B}D * {field_length} / {mean_length}) / ({term_count})))"
 
 
-def pieces(text: Column) -> Column:
+def pieces(text: str) -> str:
     """The text cut into words and the stretches between them; joined, they give it back."""
-    return F.regexp_extract_all(text, F.lit(WORD_OR_SEPARATOR), 0)
+    patterns = (WORD_OR_SEPARATOR.format(characters) for characters in (ASCII_WORD_CHARACTERS, WORD_CHARACTERS))
+    return _if_ascii(text, *(_find_all(text, pattern) for pattern in patterns))
 
 
-def marked(piece: Column, is_match: Column) -> Column:
+def marked(piece: str, is_match: str) -> str:
     """The piece between highlight tags if it is a match, else as it is."""
-    return F.when(is_match, F.concat(F.lit(MARK_START), piece, F.lit(MARK_END))).otherwise(piece)
+    return f"if({is_match}, '{MARK_START}' || {piece} || '{MARK_END}', {piece})"
+
+
+def highlight(text: str, term_array: str) -> str:
+    """The whole text with the words in the array marked; null if the array is empty."""
+    tagged = marked("piece", f"array_contains({term_array}, lower(piece))")
+    return f"if(size({term_array}) > 0, array_join(transform({pieces(text)}, piece -> {tagged}), ''), NULL)"
+
+
+def _find_all(text: str, pattern: str) -> str:
+    return f"regexp_extract_all({text}, {quoted(pattern)}, 0)"
 
 
-def highlight(text: Column, held_terms: Column) -> Column:
-    """The whole text with the words in `held_terms` marked; null if that array is empty."""
-    tagged = F.transform(pieces(text), lambda piece: marked(piece, F.array_contains(held_terms, F.lower(piece))))
-    return F.when(F.size(held_terms) > 0, F.array_join(tagged, ""))
+def _if_ascii(text: str, then: str, otherwise: str) -> str:
+    return f"if(length({text}) = octet_length({text}), {then}, {otherwise})"

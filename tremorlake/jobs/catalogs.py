@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tremorlake.jobs.backfill import HISTORY, Backfill, publish_history
 from tremorlake.operators.latest import latest
-from tremorlake.schema import EVENT, EVENT_FIELDS
+from tremorlake.schema import EVENT_FIELDS
 from tremorlake.session import cached, run_together
 from tremorlake.sources import catalog, exports, messages
 from tremorlake.sources.store import Draft, current_version, next_version
-from tremorlake.sources.tables import literal_table, spread
+from tremorlake.sources.tables import spread
 from tremorlake.streaming import collector, indexer
 from tremorlake.streaming.runner import DRAIN, maintain
 
@@ -37,7 +37,7 @@ def ingest_feed(spark: SparkSession, pages: str, target: str, work: str, plan: B
     """
     if not current_version(spark, target).has(catalog.CATALOG):
         with next_version(spark, target) as draft:
-            catalog.replace_documents(draft, literal_table(spark, EVENT))
+            draft.create(catalog.CATALOG)
 
     publish_history(spark, pages, f"{work}/history", plan)
     history = current_version(spark, f"{work}/history")
@@ -70,6 +70,16 @@ def merge_topic(spark: SparkSession, topic: str, target: str, start_from: str |
     )
 
 
+def compact(spark: SparkSession, target: str) -> list[str]:
+    """Fold all pending changes into the catalog, so that reading it is a plain scan again.
+
+    Returns the folders that no longer matter once readers of earlier versions have finished.
+    """
+    with next_version(spark, target) as draft:
+        draft.replace(catalog.CATALOG, draft.read(catalog.CATALOG))
+    return draft.unused_folders()
+
+
 def export_snapshot(spark: SparkSession, source: str, target: str) -> None:
     """Dump every document of a catalog as JSON; the dump replaces the earlier one once complete."""
     exports.write_snapshot(spread(catalog.read_documents(spark, source), "id"), target)

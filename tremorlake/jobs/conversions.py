@@ -11,6 +11,7 @@ from tremorlake.reports.revisions import OFFSETS_PER_BLOCK
 from tremorlake.schema import EVENT
 from tremorlake.session import cached
 from tremorlake.sources import catalog, exports, feed, messages
+from tremorlake.sources.kafka import KafkaTopic
 from tremorlake.sources.results import export_result
 from tremorlake.sources.store import Table, Version, next_version, publish
 from tremorlake.sources.tables import spread
@@ -36,9 +37,13 @@ def decode_topic(spark: SparkSession, topic: str, target: str) -> Version:
         return publish(target, {DECODED: messages.valid(decoded), messages.MESSAGE_REJECTS: messages.invalid(decoded)})
 
 
-def encode_catalog(spark: SparkSession, source: str, target: str) -> Version:
-    """Write every event of a catalog as a keyed message, ready to be replayed into a topic."""
-    return publish(target, {ENCODED: messages.encode(spread(catalog.read_documents(spark, source), "id"))})
+def encode_catalog(spark: SparkSession, source: str, target: str) -> None:
+    """Publish every event of a catalog as a keyed message: to a Kafka topic, or else as `ENCODED`."""
+    encoded = messages.encode(spread(catalog.read_documents(spark, source), "id"))
+    if topic := KafkaTopic.at(target):
+        topic.send(encoded)
+    else:
+        publish(target, {ENCODED: encoded})
 
 
 def unpack_export(spark: SparkSession, export: str, target: str) -> Version:

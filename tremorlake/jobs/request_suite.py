@@ -69,7 +69,7 @@ def run_requests(spark: SparkSession, source: str, target: str, analyzer: WordAn
 
 
 def _facet_matches(corpus: Corpus) -> DataFrame:
-    needed = ("id", *requests.SHOWN_FIELDS, "latitude", "longitude", "place_matches")
+    needed = ("id", *requests.SHOWN_FIELDS, "latitude", "longitude", "place_terms")
     return materialized(requests.facet_matches(corpus).select(*needed))
 
 

@@ -1,22 +1,27 @@
-"""Aftershock sequences: each event traced back through stronger nearby shocks to its main shock."""
+"""Aftershock sequences: each event traced back through stronger nearby shocks to its main shock.
+
+Pairing each event with all shocks of the week before it would be quadratic in a dense sequence.
+But only the latest shock counts, so where shocks crowd, events first look back a short time, and
+only those that find no parent look back further. The last look-back is the whole period.
+"""
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions import geo, utc
-from tremorlake.functions.numbers import floor_div
-from tremorlake.models.spacetime import COORDINATES, Grid, located, prefixed, within_km
+from tremorlake.functions import utc
+from tremorlake.models import spacetime
 from tremorlake.operators.graph import tree_roots
 from tremorlake.operators.rows import require
 from tremorlake.sources.scratch import materialized
 
-# The search for parents starts with a look-back so short that no cell has more shocks than this,
-# and lengthens it by the given factor for the events that are still without one.
-MAX_SHOCKS_PER_CELL = 512
-LOOK_BACK_GROWTH = 16
+# A cube's first look-back is so short that it never holds more shocks than this, and each next
+# one is longer by this factor.
+MAX_SHOCKS_PER_LOOK_BACK = 256
+LOOK_BACK_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -31,78 +36,89 @@ class Triggering:
     def micros(self) -> int:
         return round(self.days * utc.SECONDS_PER_DAY * utc.MICROS_PER_SECOND)
 
+    @property
+    def cube_km(self) -> float:
+        """With this side, a shock reaches eight cubes at most."""
+        return 2 * self.km
+
 
 def aftershock_chains(
-    events: DataFrame, rule: Triggering = Triggering(), max_shocks_per_cell: int = MAX_SHOCKS_PER_CELL
+    events: DataFrame, rule: Triggering = Triggering(), max_shocks: int = MAX_SHOCKS_PER_LOOK_BACK
 ) -> DataFrame:
     """Each event's parent, its root, its generation below the root and the size of its sequence.
 
     The parent is the latest shock that can have triggered the event, ties going to the least id.
     """
-    parents = _parents(located(require(events, "magnitude"), "magnitude"), rule, max_shocks_per_cell)
-    shock_links = parents.where(F.col("magnitude") >= rule.min_magnitude).selectExpr("id AS node", "parent_id AS parent")
-    ancestry = tree_roots(require(shock_links, "parent")).withColumnRenamed("node", "parent_id")
-    triggered = (
-        require(parents, "parent_id")
-        .join(ancestry, "parent_id", "left")
-        .selectExpr("id", "parent_id", "coalesce(root, parent_id) AS root_id", "coalesce(steps, 0) + 1 AS generation")
+    points = spacetime.located(require(events, "magnitude"), "magnitude")
+    is_strong = F.col("magnitude") >= rule.min_magnitude
+    shocks = materialized(_by_precedence(points.where(is_strong)))
+    parents = _parents(points, shocks, rule, max_shocks)
+    links = parents.join(shocks.selectExpr("precedence", "id AS parent_id"), "precedence")
+
+    ancestry = tree_roots(links.where(is_strong).selectExpr("id AS node", "parent_id AS parent"))
+    triggered = links.join(ancestry.withColumnRenamed("node", "parent_id"), "parent_id", "left").selectExpr(
+        "id", "parent_id", "coalesce(root, parent_id) AS root_id", "coalesce(steps, 0) + 1 AS generation"
     )
     sizes = materialized(triggered.groupBy("root_id").agg(F.count("*").alias("descendants")))
-    roots = parents.where("parent_id IS NULL").selectExpr("id", "parent_id", "id AS root_id", "0 AS generation")
+    roots = parents.where("precedence IS NULL").selectExpr("id", "id AS root_id", "0 AS generation")
     return (
-        triggered.unionByName(roots)
+        triggered.unionByName(roots, allowMissingColumns=True)
         .join(sizes, "root_id", "left")
         .selectExpr("id", "parent_id", "root_id", "generation", "coalesce(descendants, 0) + 1 AS sequence_events")
     )
 
 
-def _parents(points: DataFrame, rule: Triggering, max_shocks_per_cell: int) -> DataFrame:
-    """(id, magnitude, parent_id) for every point.
-
-    Pairing each event with all shocks of the week before would be quadratic in a dense sequence.
-    But only the latest counts, so an event that finds a parent in a short look-back is done, and
-    the denser the sequence the sooner that is. The last look-back is the whole period.
-    """
-    # Of shocks that are alike in all but their id, only the least id can be a parent.
-    strong = points.where(F.col("magnitude") >= rule.min_magnitude)
-    shocks = materialized(strong.groupBy("magnitude", *COORDINATES).agg(F.min("id").alias("id")))
-    settled = []
-    for look_back in _look_backs(shocks, rule, max_shocks_per_cell):
-        tried = materialized(_with_latest_shock(points, shocks, rule.km, look_back))
-        settled.append(tried if look_back == rule.micros else require(tried, "parent_id"))
-        points = tried.where("parent_id IS NULL").drop("parent_id")
-    return reduce(DataFrame.unionByName, settled).select("id", "magnitude", "parent_id")
+def _by_precedence(strong: DataFrame) -> DataFrame:
+    """Number the shocks so that the better parent has the greater number; of copies, keep that one."""
+    distinct = strong.groupBy("magnitude", *spacetime.COORDINATES).agg(F.min("id").alias("id"))
+    return distinct.orderBy("t", F.desc("id")).withColumn("precedence", F.monotonically_increasing_id())
 
 
-def _look_backs(shocks: DataFrame, rule: Triggering, max_shocks_per_cell: int) -> list[int]:
-    """Ever longer look-backs in microseconds, from the longest at which no cell is crowded."""
+def _parents(points: DataFrame, shocks: DataFrame, rule: Triggering, max_shocks: int) -> DataFrame:
+    """Every point's id and magnitude with the `precedence` of its parent, null without one."""
+    offered = spacetime.copied_to_cubes(shocks.drop("id"), rule.cube_km, rule.km)
+    crowded = materialized(_first_look_backs(offered, rule, max_shocks))
+    searching = points.withColumn("cube", spacetime.cube(rule.cube_km))
+    settled = []
+    for step in count():
+        grown = F.least(F.try_multiply("first_look_back", F.lit(LOOK_BACK_GROWTH**step)), F.lit(rule.micros))
+        searching, reaching = (
+            rows.join(crowded, "cube", "inner" if step else "left").withColumn("look_back", grown).drop("first_look_back")
+            for rows in (searching, offered)
+        )
+        tried = materialized(_with_latest_shock(searching, reaching, rule.km))
+        must_go_on = F.isnull("precedence") & (F.col("look_back") < rule.micros)
+        settled.append(tried.where(~must_go_on))
+        searching = tried.where(must_go_on).drop("precedence")
+        if searching.isEmpty():
+            return reduce(DataFrame.unionByName, settled).select("id", "magnitude", "precedence")
+
+
+def _first_look_backs(offered: DataFrame, rule: Triggering, max_shocks: int) -> DataFrame:
+    """The cubes that are too crowded for the whole period, with the longest look-back that suits each."""
     ladder = [rule.micros]
-    while ladder[-1] >= LOOK_BACK_GROWTH:
+    while ladder[-1] >= LOOK_BACK_GROWTH**2:
         ladder.append(ladder[-1] // LOOK_BACK_GROWTH)
-    cube = [F.floor(F.col(axis) / (2 * rule.km)) for axis in geo.AXES]
-    shortest_crowded = (
-        shocks.withColumn("look_back", F.explode(F.lit(ladder)))
-        .groupBy("look_back", floor_div(F.col("t"), F.col("look_back")), *cube)
+    busy = offered.groupBy("cube", spacetime.slot(rule.micros)).count().where(F.col("count") > max_shocks)
+    return (
+        offered.join(busy, "cube", "left_semi")
+        .withColumn("look_back", F.explode(F.lit(ladder)))
+        .groupBy("cube", "look_back", spacetime.slot(F.col("look_back")))
         .count()
-        .where(F.col("count") > max_shocks_per_cell)
-        .agg(F.min("look_back"))
-        .first()[0]
+        .where(F.col("count") > max_shocks)
+        .groupBy("cube")
+        .agg(F.expr(f"min(look_back) div {LOOK_BACK_GROWTH} AS first_look_back"))
     )
-    rungs = 1 if shortest_crowded is None else ladder.index(shortest_crowded) + 2
-    return sorted(ladder[:rungs])
 
 
-def _with_latest_shock(points: DataFrame, shocks: DataFrame, km: float, look_back: int) -> DataFrame:
-    """Add as `parent_id` the latest stronger shock within the distance and the look-back."""
-    grid = Grid(2 * km, look_back)
-    offered = prefixed(grid.with_cells_in_reach(shocks, "cell", km, 1, look_back), "shock_")
+def _with_latest_shock(points: DataFrame, offered: DataFrame, km: float) -> DataFrame:
+    """Add the `precedence` of the latest stronger shock within the distance and the `look_back`."""
+    look_back = F.col("look_back")
+    shocks = spacetime.prefixed(spacetime.copied_to_slots(offered, look_back, 1, look_back), "shock_")
     can_trigger = (
-        (grid.cell() == F.col("shock_cell"))
-        & F.expr(f"shock_magnitude > magnitude AND t - shock_t BETWEEN 1 AND {look_back}")
-        & within_km(km, "shock_")
-    )
-    return (
-        points.join(offered, can_trigger, "left")
-        .groupBy(points.columns)
-        .agg(F.min_by("shock_id", F.struct(-F.col("shock_t"), "shock_id")).alias("parent_id"))
+        F.expr("cube = shock_cube AND shock_magnitude > magnitude AND t > shock_t AND t - shock_t <= look_back")
+        & (spacetime.slot(look_back) == F.col("shock_slot"))
+        & spacetime.within_km(km, "shock_")
     )
+    pairs = points.join(shocks, can_trigger, "left")
+    return pairs.groupBy(points.columns).agg(F.max("shock_precedence").alias("precedence"))

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import geo, utc
+from tremorlake.functions.measures import weighted_mean
+from tremorlake.operators.buckets import summarise
+from tremorlake.sources.scratch import materialized
 from tremorlake.sources.store import Table, Version, next_version
 
 log = logging.getLogger(__name__)
@@ -24,20 +27,25 @@ AREA_SLOTS = 1_024
 
 # The weight of the prior on the coefficients, in events: it fades as the training set grows.
 PRIOR_EVENTS = 1.0
+OPTIMISER = {"maxIter": 30, "tol": 1e-4}
 
 # Size and depth, scaled to about unit range. A missing value takes a usual one and sets a flag.
 SIZE_AND_DEPTH = {
-    "size": "least(greatest(coalesce(magnitude, 3), -2), 10) - 4",
+    "size": "rint(least(greatest(coalesce(magnitude, 3), -2), 10) * 10) / 10 - 4",
     "size_unknown": "magnitude IS NULL",
-    "deepness": "least(greatest(coalesce(depth, 30), -10), 800) / 100",
+    "deepness": "rint(least(greatest(coalesce(depth, 30), 0), 800) / 20) / 5",
     "depth_unknown": "depth IS NULL",
 }
-SOLAR_ANGLE = f"radians(pmod(unix_seconds(time), {utc.SECONDS_PER_DAY}) * 360D / {utc.SECONDS_PER_DAY} + longitude)"
+SOLAR_HOUR = f"pmod(rint(unix_seconds(time) / {utc.SECONDS_PER_HOUR} + longitude / 15), 24)"
 
 
 @dataclass(frozen=True)
 class Problem:
-    """What to learn, in SQL: the label (null leaves an event out), the inputs and a plain ranking to beat."""
+    """What to learn, in SQL: the label (null leaves an event out), the inputs and a plain ranking to beat.
+
+    Inputs are rounded to few values, so that events fold into a weighted training set of bounded
+    size and the optimiser's steps cost the same for any number of events.
+    """
 
     label: str
     features: Mapping[str, str]
@@ -56,10 +64,10 @@ QUARRY_BLAST = Problem(
     features={
         **SIZE_AND_DEPTH,
         "tiny": "coalesce(magnitude < 2, false)",
-        "near_surface": "least(greatest(depth, -5), 10) / 3",
-        "below_quarries": "least(greatest(depth - 2, 0), 8) / 3",
-        "solar_sine": f"coalesce(sin({SOLAR_ANGLE}), 0)",
-        "solar_cosine": f"coalesce(cos({SOLAR_ANGLE}), 0)",
+        "near_surface": "rint(least(greatest(depth, -5), 10)) / 3",
+        "below_quarries": "rint(least(greatest(depth, 2), 10)) / 3",
+        "solar_sine": f"coalesce(sin(radians(15 * {SOLAR_HOUR})), 0)",
+        "solar_cosine": f"coalesce(cos(radians(15 * {SOLAR_HOUR})), 0)",
     },
     baseline="-depth",
 )
@@ -69,14 +77,12 @@ def train_and_score(events: DataFrame, problem: Problem, split: date, target: st
     """Learn from the events before `split`, and publish the model, its `SCORES` and their `QUALITY`."""
     labelled = events.withColumn("label", F.expr(problem.label)).where("label IS NOT NULL")
     is_earlier = F.col("time") < utc.midnight(split)
-    earlier, later = labelled.where(is_earlier), labelled.where(~is_earlier)
-    size, share = earlier.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    inputs = ["label", "area", *problem.features]
+    training = summarise(_with_inputs(labelled.where(is_earlier), problem), inputs)
     with next_version(events.sparkSession, target) as draft:
-        draft.notes["training_share"] = share
-        if 0 < share < 1:
-            learner = LogisticRegression(regParam=PRIOR_EVENTS / size, standardization=False, maxIter=30, tol=1e-4)
-            learner.fit(_with_features(earlier, problem)).save(draft.path("model"))
-        scores = draft.replace(SCORES, score(later, problem, draft).withColumn("baseline", F.expr(problem.baseline)))
+        share = draft.notes["training_share"] = _train(materialized(training), problem, draft.path("model"))
+        later = score(labelled.where(~is_earlier), problem, draft)
+        scores = draft.replace(SCORES, later.withColumn("baseline", F.expr(problem.baseline)))
         for row in draft.replace(QUALITY, quality(scores, share)).collect():
             log.info("%s: area under ROC %s, mean squared error %s", *row)
     return draft
@@ -87,21 +93,22 @@ def score(events: DataFrame, problem: Problem, trained: Version) -> DataFrame:
     share = trained.notes["training_share"]
     if share in (0, 1):
         return events.withColumn("probability", F.lit(share))
-    scored = LogisticRegressionModel.load(trained.path("model")).transform(_with_features(events, problem))
+    model = LogisticRegressionModel.load(trained.path("model"))
+    scored = model.transform(_with_vector(_with_inputs(events, problem), problem))
     return scored.select(*events.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
 def quality(scores: DataFrame, training_share: float) -> DataFrame:
     """The model beside its baselines: the plain ranking, and always answering the training share.
 
-    Scores are ranked by their first four significant digits, so the ranking has a bounded size.
+    Scores are ranked to four decimals, so the ranking has a bounded size.
     """
     rankings = scores.selectExpr(
         "label",
         f"stack(2, 'model', probability, probability, 'baseline', baseline, {training_share!r}D)"
         " AS (predictor, ranking, answer)",
     )
-    levels = rankings.groupBy("predictor", F.expr("double(format_string('%.3e', ranking)) AS level")).agg(
+    levels = rankings.groupBy("predictor", F.expr("rint(ranking * 10000) AS level")).agg(
         F.sum("label").alias("positives"),
         F.expr("sum(1 - label) AS negatives"),
         F.expr("sum(pow(answer - label, 2)) AS squared_error"),
@@ -117,10 +124,22 @@ def quality(scores: DataFrame, training_share: float) -> DataFrame:
     )
 
 
-def _with_features(events: DataFrame, problem: Problem) -> DataFrame:
-    """Add `features`: the problem's inputs and an indicator of the event's area of the map."""
+def _train(training: DataFrame, problem: Problem, path: str) -> float:
+    """Save a model at `path` if both labels occur, and return the share of label 1."""
+    size, share = training.agg(F.sum("events"), F.zeroifnull(weighted_mean("label", "events"))).first()
+    if 0 < share < 1:
+        learner = LogisticRegression(weightCol="events", regParam=PRIOR_EVENTS / size, standardization=False, **OPTIMISER)
+        learner.fit(_with_vector(training, problem)).save(path)
+    return share
+
+
+def _with_inputs(events: DataFrame, problem: Problem) -> DataFrame:
+    """Add the problem's inputs, and the event's `area` of the map."""
     area = F.when(geo.is_on_map(), F.concat_ws(" ", *geo.grid_cell(AREA_DEGREES)))
     inputs = {name: F.expr(f"double({formula})") for name, formula in problem.features.items()}
-    described = events.withColumns({**inputs, "area": area})
+    return events.withColumns({**inputs, "area": area})
+
+
+def _with_vector(described: DataFrame, problem: Problem) -> DataFrame:
     hashed = FeatureHasher(numFeatures=AREA_SLOTS, inputCols=["area"], outputCol="area_slots").transform(described)
-    return VectorAssembler(inputCols=[*inputs, "area_slots"], outputCol="features").transform(hashed)
+    return VectorAssembler(inputCols=[*problem.features, "area_slots"], outputCol="features").transform(hashed)

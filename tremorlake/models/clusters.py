@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions import geo
+from tremorlake.operators.rows import with_costly_column
 from tremorlake.sources.store import Table
 from tremorlake.sources.tables import literal_table
 
@@ -40,7 +41,7 @@ def fit_centres(events: DataFrame, clusters: int = 20, seed: int = 0) -> np.ndar
 
     for _ in range(MAX_STEPS):
         totals = np.zeros_like(centres)
-        for cluster_no, *total in points.groupBy(_nearest(centres)).sum(*geo.AXES).collect():
+        for cluster_no, *total in _with_nearest(points, centres).groupBy("cluster_no").sum(*geo.AXES).collect():
             totals[cluster_no - 1] = total
         moved = _recentred(totals, centres, cells)
         if totals.any(axis=1).all() and np.linalg.norm(moved - centres, axis=1).max() <= SETTLED_KM:
@@ -59,22 +60,19 @@ def centre_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
 
 def assign(events: DataFrame, centres: np.ndarray) -> DataFrame:
     """Each event on the map with its nearest centre and its great-circle distance from it."""
-    points = events.where(geo.is_on_map()).select("id", *geo.position())
-    distance = geo.great_circle_km(F.array_min(_distances(centres)))
-    assigned = points.select("id", _nearest(centres).alias("cluster_no"), distance.alias("distance_km"))
-    located = assigned.join(F.broadcast(centre_table(events.sparkSession, centres)), "cluster_no")
-    return located.select("id", "cluster_no", "centre_lat", "centre_lon", "distance_km")
+    points = _with_nearest(events.where(geo.is_on_map()).select("id", *geo.position()), centres)
+    distance = geo.great_circle_km(F.col("squared_chord")).alias("distance_km")
+    located = points.join(F.broadcast(centre_table(events.sparkSession, centres)), "cluster_no")
+    return located.select("id", "cluster_no", "centre_lat", "centre_lon", distance)
 
 
-def _distances(centres: np.ndarray) -> Column:
-    """The squared straight-line distances from the row's position to all centres."""
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the nearest centre's `cluster_no` and the `squared_chord` to it."""
     squares = (" + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(geo.AXES, c)) for c in centres.tolist())
-    return F.expr(f"array({', '.join(squares)})").cast("array<double>")
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    measured = with_costly_column(points, "chords", F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)"))
+    return measured.selectExpr(
+        "*", "array_min(chords) AS squared_chord", "int(array_position(chords, squared_chord)) AS cluster_no"
+    )
 
 
 def _summary(points: DataFrame, clusters: int) -> tuple[np.ndarray, np.ndarray]:

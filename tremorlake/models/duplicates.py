@@ -1,27 +1,31 @@
 """Reports that different networks made of the same shock, which an upsert by id cannot merge.
 
 Two reports are linked if their networks differ and they are close in time and space. Where reports
-crowd, listing all links would be quadratic, and few are needed to find the groups. So each network's
-reports are packed into boxes so small that all reports in a box are close to each other:
-
-1. Every report is compared with the first few reports, the probes, of each box near it.
-2. The others of two crowded boxes are compared only if the boxes are within reach of each other
-   and step 1 has not put them wholly into one group. That makes the result exact.
+crowd, listing all links would be quadratic, and few are needed to find the groups. So reports are
+packed into boxes so small that all reports in a box are close to each other:
+
+1. A crowded box with two networks or more is connected throughout, and becomes a single node.
+2. Every report is compared with the probes near it: two from each crowded box, and all reports of
+   the other boxes.
+3. Two crowded boxes are compared in full only if they are within reach of each other and step 2
+   has not put them wholly into one group. That makes the result exact.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions import geo, utc
-from tremorlake.models.spacetime import COORDINATES, Grid, located, prefixed, within_km
+from tremorlake.models import spacetime
+from tremorlake.models.spacetime import COORDINATES, prefixed
 from tremorlake.operators.graph import connected_components
-from tremorlake.operators.ranking import top_k_per_group
+from tremorlake.operators.rows import require
 from tremorlake.sources.scratch import materialized
 
-PROBES_PER_BOX = 8
+# A box with more reports than this is crowded.
+MAX_REPORTS_PER_BOX = 6
 
 # Join cells are this many times the reach, so that a probe is copied to five of them on average.
 CELL_REACHES = 4
@@ -38,57 +42,79 @@ class SameShock:
     def micros(self) -> int:
         return round(self.seconds * utc.MICROS_PER_SECOND)
 
-    def links(self) -> Column:
-        """Whether a report is linked with the one whose columns begin with 'other_'."""
-        return F.expr(f"net != other_net AND abs(t - other_t) <= {self.micros}") & within_km(self.km, "other_")
-
 
-def duplicate_groups(events: DataFrame, rule: SameShock = SameShock(), probes_per_box: int = PROBES_PER_BOX) -> DataFrame:
+def duplicate_groups(
+    events: DataFrame, rule: SameShock = SameShock(), max_reports_per_box: int = MAX_REPORTS_PER_BOX
+) -> DataFrame:
     """Each linked report with its group's least id and its numbers of reports and networks."""
-    boxes = Grid(geo.chord_km(rule.km) / math.sqrt(3), rule.micros)
-    reports = located(events.where(F.col("net") != ""), "net").withColumn("box", F.struct(boxes.cell(), "net"))
-    leading = materialized(top_k_per_group(reports, ["box"], probes_per_box + 1, ["id"], "turn"))
-
-    probes = leading.where(F.col("turn") <= probes_per_box)
-    probe_links = _near(reports, probes, rule, reaches=1).where(rule.links())
-    groups = connected_components(probe_links.selectExpr("id AS source", "other_id AS target"))
+    box = F.struct(spacetime.cube(geo.chord_km(rule.km) / math.sqrt(3)), spacetime.slot(rule.micros))
+    boxed = spacetime.located(events.where(F.col("net") != ""), "net").withColumn("box", box)
+    crowded = materialized(_crowded_boxes(boxed, max_reports_per_box))
+    reports = boxed.join(crowded, "box", "left").withColumn("node", F.coalesce("merged_node", "id"))
 
-    crowded = leading.where(F.col("turn") > probes_per_box).selectExpr("box", "id AS first_unprobed")
+    probes = reports.where("probes IS NULL OR array_contains(probes, id)")
+    labels = connected_components(_links(_near(reports, probes, rule, reaches=1), rule))
     if not crowded.isEmpty():
-        unprobed = reports.join(crowded, "box").where("id >= first_unprobed")
-        links = _remaining_links(materialized(unprobed.join(groups.toDF("id", "component"), "id", "left")), rule)
-        if not links.isEmpty():
-            groups = connected_components(links.union(groups))
-
-    members = groups.toDF("id", "component")
-    totals = materialized(
-        members.join(reports, "id")
-        .groupBy("component")
-        .agg(F.min("id").alias("group_id"), F.count("*").alias("group_events"), F.count_distinct("net").alias("group_nets"))
+        remaining = _links_between_crowds(materialized(_labelled(require(reports, "probes"), labels)), rule)
+        if not remaining.isEmpty():
+            labels = connected_components(remaining.union(labels))
+
+    members = materialized(require(_labelled(reports, labels), "component").select("id", "net", "component"))
+    totals = members.groupBy("component").agg(
+        F.min("id").alias("group_id"), F.count("*").alias("group_events"), F.count_distinct("net").alias("group_nets")
+    )
+    # From a written table, adaptive execution can split the join of a very large group.
+    return members.join(materialized(totals), "component").drop("component", "net")
+
+
+def _crowded_boxes(boxed: DataFrame, max_reports: int) -> DataFrame:
+    """Each crowded box's two `probes`, of different networks if it has two, and then its `merged_node`."""
+    crowded = boxed.groupBy("box").count().where(F.col("count") > max_reports)
+    report = F.struct("net", "id")
+    return (
+        boxed.join(materialized(crowded), "box", "left_semi")
+        .groupBy("box")
+        .agg(F.min(report).alias("one"), F.max(report).alias("other"))
+        .selectExpr("box", "array(one.id, other.id) AS probes", "if(one.net = other.net, NULL, one.id) AS merged_node")
     )
-    return members.join(totals, "component").drop("component")
+
+
+def _labelled(reports: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the `component`, which is null for a report that has no link so far."""
+    return reports.join(labels, "node", "left").withColumn("component", F.coalesce("component", "merged_node"))
 
 
 def _near(points: DataFrame, others: DataFrame, rule: SameShock, reaches: int) -> DataFrame:
     """Join each point with at least those `others` that lie within `reaches` times the rule's reach."""
-    grid = Grid(rule.km * CELL_REACHES, rule.micros * CELL_REACHES)
-    copies = grid.with_cells_in_reach(others, "cell", rule.km * reaches, -rule.micros * reaches, rule.micros * reaches)
-    return points.join(prefixed(copies, "other_"), grid.cell() == F.col("other_cell"))
+    side_km, slot_micros = rule.km * CELL_REACHES, rule.micros * CELL_REACHES
+    copies = spacetime.copied_to_cubes(others, side_km, rule.km * reaches)
+    copies = spacetime.copied_to_slots(copies, slot_micros, -rule.micros * reaches, rule.micros * reaches)
+    same_cell = (spacetime.cube(side_km) == F.col("other_cube")) & (spacetime.slot(slot_micros) == F.col("other_slot"))
+    return points.join(prefixed(copies, "other_"), same_cell)
+
 
+def _links(pairs: DataFrame, rule: SameShock) -> DataFrame:
+    """The nodes of the pairs of reports that are linked."""
+    simultaneous = pairs.where(f"abs(t - other_t) <= {rule.micros} AND net != other_net")
+    return simultaneous.where(spacetime.within_km(rule.km, "other_")).selectExpr("node AS source", "other_node AS target")
 
-def _remaining_links(unprobed: DataFrame, rule: SameShock) -> DataFrame:
-    """The links between reports that are not probes, leaving out those that can join no groups."""
+
+def _links_between_crowds(crowds: DataFrame, rule: SameShock) -> DataFrame:
+    """The links between reports of crowded boxes, leaving out those that can join no two groups."""
     bounds = [*(F.min(c).alias(c) for c in COORDINATES), *(F.max(c).alias(f"max_{c}") for c in COORDINATES)]
-    sole_group = "if(count(component) = count(*) AND min(component) = max(component), min(component), NULL)"
-    boxes = unprobed.groupBy("box").agg(*bounds, F.expr(sole_group).alias("component"))
+    shared_by_all = (
+        F.expr(f"if(count({name}) = count(*) AND min({name}) = max({name}), min({name}), NULL) AS {name}")
+        for name in ("component", "net")
+    )
+    boxes = crowds.groupBy("box").agg(*bounds, *shared_by_all)
     gaps = {c: f"greatest({c} - other_max_{c}, other_{c} - max_{c}, 0)" for c in COORDINATES}
     unsettled = materialized(
         # A box is smaller than the reach, so boxes within reach have corners within twice that.
         _near(boxes, boxes, rule, reaches=2)
-        .where("box.net < other_box.net AND (component = other_component) IS NOT TRUE")
+        .where("box < other_box AND (component = other_component OR net = other_net) IS NOT TRUE")
         .where(f"{gaps['t']} <= {rule.micros} AND hypot(hypot({gaps['x']}, {gaps['y']}), {gaps['z']}) <= {rule.km}")
         .select("box", "other_box")
     )
-    reports = unprobed.selectExpr("coalesce(component, id) AS node", "box", "net", *COORDINATES)
-    links = reports.join(unsettled, "box").join(prefixed(reports, "other_"), "other_box").where(rule.links())
-    return materialized(links.selectExpr("node AS source", "other_node AS target").where("source != target").distinct())
+    reports = crowds.selectExpr("coalesce(component, node) AS node", "box", "net", *COORDINATES).distinct()
+    pairs = reports.join(unsettled, "box").join(prefixed(reports, "other_"), "other_box")
+    return materialized(_links(pairs, rule).where("source != target").distinct())

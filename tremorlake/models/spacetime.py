@@ -1,6 +1,4 @@
-"""A grid over space and time, which turns 'near each other' into an equi-join."""
-
-from dataclasses import dataclass
+"""Cubes of space and slots of time, which turn 'near each other' into an equi-join."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +9,9 @@ from tremorlake.operators.rows import require
 
 COORDINATES = (*geo.AXES, "t")
 
+# Enough for cubes down to a side of about 15 metres.
+CUBES_PER_AXIS = 2**20
+
 
 def located(events: DataFrame, *keep: str) -> DataFrame:
     """The events with a time and a place on the map: id, `keep`, x, y, z in km and t in microseconds."""
@@ -18,36 +19,41 @@ def located(events: DataFrame, *keep: str) -> DataFrame:
     return usable.select("id", *keep, *geo.position(), F.unix_micros("time").alias("t"))
 
 
-def prefixed(rows: DataFrame, prefix: str, *unchanged: str) -> DataFrame:
+def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     """Rename the columns for one side of a self-join."""
-    return rows.toDF(*(name if name in unchanged else prefix + name for name in rows.columns))
+    return rows.toDF(*(prefix + name for name in rows.columns))
 
 
 def within_km(surface_km: float, prefix: str) -> Column:
     """Whether a point and the point with prefixed columns are at most that far apart."""
-    distance = geo.squared_chord([F.col(axis) for axis in geo.AXES], [F.col(prefix + axis) for axis in geo.AXES])
-    return distance <= geo.chord_km(surface_km) ** 2
-
-
-@dataclass(frozen=True)
-class Grid:
-    """Cubes with sides of `km`, each lasting `micros`."""
-
-    km: float
-    micros: int
-
-    def cell(self) -> Column:
-        """The cell that holds the point."""
-        indexes = [F.floor(F.col(axis) / self.km) for axis in geo.AXES] + [floor_div(F.col("t"), self.micros)]
-        return F.struct(*(index.alias(name) for index, name in zip(indexes, COORDINATES)))
-
-    def with_cells_in_reach(self, points: DataFrame, name: str, km: float, earliest: int, latest: int) -> DataFrame:
-        """Copy each point to all cells within `km` of it, from `earliest` to `latest` micros after it."""
-        copies = points
-        for axis in geo.AXES:
-            low, high = (F.floor((F.col(axis) + shift) / self.km) for shift in (-km, km))
-            copies = copies.withColumn(f"_{axis}", F.explode(F.sequence(low, high)))
-        first, last = (floor_div(F.col("t") + shift, self.micros) for shift in (earliest, latest))
-        copies = copies.withColumn("_t", F.explode(F.sequence(first, last)))
-        cell = F.struct(*(F.col(f"_{coordinate}").alias(coordinate) for coordinate in COORDINATES))
-        return copies.select(*points.columns, cell.alias(name))
+    squares = (f"({axis} - {prefix}{axis}) * ({axis} - {prefix}{axis})" for axis in geo.AXES)
+    return F.expr(" + ".join(squares)) <= geo.chord_km(surface_km) ** 2
+
+
+def cube(side_km: float) -> Column:
+    """The number of the cube that holds the point."""
+    return _cube_number(*(f"floor({axis} / {side_km}D)" for axis in geo.AXES))
+
+
+def slot(micros: Column | int) -> Column:
+    """The number of the time slot that holds the point."""
+    return floor_div(F.col("t"), micros)
+
+
+def copied_to_cubes(points: DataFrame, side_km: float, reach_km: float) -> DataFrame:
+    """Each point once for every `cube` that may hold a point within its reach."""
+    copies = points
+    for axis in geo.AXES:
+        first, last = (f"floor(({axis} {sign} {reach_km}D) / {side_km}D)" for sign in "-+")
+        copies = copies.selectExpr("*", f"explode(sequence({first}, {last})) AS _{axis}")
+    return copies.select(*points.columns, _cube_number("_x", "_y", "_z").alias("cube"))
+
+
+def copied_to_slots(points: DataFrame, micros: Column | int, earliest: int, latest: Column | int) -> DataFrame:
+    """Each point once for every `slot` from `earliest` to `latest` microseconds after it."""
+    first, last = (floor_div(F.col("t") + shift, micros) for shift in (earliest, latest))
+    return points.withColumn("slot", F.explode(F.sequence(first, last)))
+
+
+def _cube_number(x: str, y: str, z: str) -> Column:
+    return F.expr(f"({x} * {CUBES_PER_AXIS} + {y}) * {CUBES_PER_AXIS} + {z}")

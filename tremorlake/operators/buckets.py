@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions import utc
 from tremorlake.functions.numbers import bucket_start
-from tremorlake.operators.ranking import top_k, top_k_per_group
+from tremorlake.operators.ranking import top_k_per_group, top_k_with_total
 from tremorlake.operators.rows import require
 from tremorlake.sources.tables import literal_table
 
@@ -23,10 +23,12 @@ def summarise(rows: DataFrame, by: Sequence[Column | str], measures: Sequence[Co
 def top_terms(rows: DataFrame, column: str, size: int, rank: str, measures: Sequence[Column] = ()) -> DataFrame:
     """The `size` most frequent non-null values, and the rows of all others as `other_events`."""
     present = require(rows, column)
-    kept = top_k(summarise(present, [column], measures), size, [F.desc("events"), column], rank)
-    listed = F.sum("events").over(Window.partitionBy())
-    others = (present.groupBy().count().scalar() - listed).alias("other_events")
-    return kept.select(rank, column, "events", others, *kept.drop(rank, column, "events").columns)
+    counts = summarise(present, [column], measures)
+    # Without measures, the total can reuse the shuffle of the counts; with them, a plain count is cheaper.
+    total = present.selectExpr("count(*) AS total") if measures else counts.selectExpr("zeroifnull(sum(events)) AS total")
+    kept = top_k_with_total(counts, size, [F.desc("events"), column], rank, total)
+    others = F.expr("total - sum(events) OVER () AS other_events")
+    return kept.select(rank, column, "events", others, *counts.drop(column, "events").columns)
 
 
 def top_terms_within(rows: DataFrame, parent: str, column: str, size: int, rank: str) -> DataFrame:

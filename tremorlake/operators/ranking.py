@@ -38,6 +38,17 @@ def by_score(*tie_breakers: Column | str) -> list[Column | str]:
     return [F.round("score", 6).desc(), *tie_breakers]
 
 
+def top_k_with_total(rows: DataFrame, k: int, order: Sequence[Column | str], rank: str, total: DataFrame) -> DataFrame:
+    """`top_k` with the one non-null value of `total` added to each row.
+
+    The value travels as one more row, so that it is computed at the same time as the first rows.
+    """
+    [name] = total.columns
+    both = rows.orderBy(*order).limit(k).unionByName(total.toDF("_total"), allowMissingColumns=True)
+    first = both.withColumn(name, F.max("_total").over(Window.partitionBy())).where("_total IS NULL").drop("_total")
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+
+
 def top_hits(hits: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
     """The first `k` hits with their `hit_rank`, and the number of all hits as `total_hits`."""
-    return top_k(hits, k, order, "hit_rank").withColumn("total_hits", hits.groupBy().count().scalar())
+    return top_k_with_total(hits, k, order, "hit_rank", hits.selectExpr("count(*) AS total_hits"))

@@ -11,7 +11,7 @@ from tremorlake.plans import _inputs as inputs
 from tremorlake.reports import audits, revisions
 from tremorlake.sources import catalog, exports, feed, messages
 from tremorlake.sources.scratch import work_folder
-from tremorlake.sources.store import publish
+from tremorlake.sources.store import current_version, publish
 from tremorlake.streaming import collector, indexer
 
 # The history ends, and live polling begins, on this date.
@@ -44,8 +44,10 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalog as keyed JSON messages, and show them as text."""
-    written = conversions.encode_catalog(spark, inputs.catalog_path(data_dir), work_folder(spark, "encoded"))
-    texts = written.read(conversions.ENCODED).selectExpr("string(msg_key) AS msg_key", "string(msg_value) AS msg_value")
+    target = work_folder(spark, "encoded")
+    conversions.encode_catalog(spark, inputs.catalog_path(data_dir), target)
+    encoded = current_version(spark, target).read(conversions.ENCODED)
+    texts = encoded.selectExpr("string(msg_key) AS msg_key", "string(msg_value) AS msg_value")
     times = F.json_tuple("msg_value", "time", "updated").alias("time_text", "updated_text")
     return texts.select(F.coalesce("msg_key", F.lit("")).alias("id"), "msg_key", "msg_value", times)
 

@@ -85,7 +85,7 @@ def fuzzy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relevance of every place to the misspelt 'Califronia Alsaka'."""
     hits = inputs.word_corpus(spark, data_dir).scored(score=Match("place", "Califronia Alsaka", fuzzy=True))
-    return hits.selectExpr("id", "size(array_distinct(place_matches)) AS matched_terms", "score")
+    return hits.selectExpr("id", "size(array_distinct(place_terms)) AS matched_terms", "score")
 
 
 def ngram_search(spark: SparkSession, data_dir: str) -> DataFrame:

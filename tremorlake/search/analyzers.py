@@ -1,17 +1,19 @@
 """How text becomes search terms. The same analyzer treats the fields and the query."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.functions import text
 from tremorlake.operators.rows import rows_if_few
 
 MAX_STOP_WORDS = 50_000
 
+# The different tokens of a query, each with its different terms.
+AnalysedQuery = dict[str, list[str]]
+
 
 class Analyzer(ABC):
     """Cuts text into tokens, whose number is the length of a field, and derives terms from them."""
@@ -20,19 +22,26 @@ class Analyzer(ABC):
     pools_terms: bool
 
     @abstractmethod
-    def tokens(self, source: Column) -> Column:
-        """The text's tokens in order; null for null."""
+    def tokens(self, source: str) -> str:
+        """SQL for the array of a text's tokens in order; null for null."""
 
     @abstractmethod
-    def terms(self, tokens: Column, wanted: Collection[str] | None = None) -> Column:
-        """The terms of an array of tokens, repeats included: all of them, or only the wanted."""
+    def terms(self, tokens: str) -> str:
+        """SQL for the array of the terms of an array of tokens, repeats included."""
+
+    def analyse(self, spark: SparkSession, queries: Sequence[str]) -> list[AnalysedQuery]:
+        """Analyse query texts with the very expressions that analyse the fields. Runs no job."""
+        tokens = f"array_distinct({self.tokens('query')})"
+        with_terms = f"transform({tokens}, token -> (token, array_distinct({self.terms('array(token)')})))"
+        rows = spark.sql(f"VALUES {', '.join('(?)' for _ in queries)} AS queries(query)", args=[q or "" for q in queries])
+        return [dict(map(tuple, pairs)) for [pairs] in rows.selectExpr(with_terms).collect()]
 
 
 @dataclass(frozen=True)
 class WordAnalyzer(Analyzer):
     """Whole lower-case words other than stop words, without stemming or accent folding."""
 
-    stop_words: tuple[str, ...] = ()
+    stop_words: frozenset[str] = frozenset()
     pools_terms = False
 
     @classmethod
@@ -41,16 +50,13 @@ class WordAnalyzer(Analyzer):
         rows = rows_if_few(stop_words.select("word"), MAX_STOP_WORDS)
         if rows is None:
             raise ValueError(f"A stop list may have at most {MAX_STOP_WORDS} words")
-        return cls(tuple(sorted({row.word for row in rows if row.word})))
-
-    def is_stop_word(self, word: Column) -> Column:
-        return word.isin(*self.stop_words)
+        return cls(frozenset(row.word for row in rows if row.word))
 
-    def tokens(self, source: Column) -> Column:
-        return F.filter(text.words(source), lambda word: ~self.is_stop_word(word))
+    def tokens(self, source: str) -> str:
+        return f"filter({text.words(source)}, word -> NOT {text.is_one_of('word', self.stop_words)})"
 
-    def terms(self, tokens: Column, wanted: Collection[str] | None = None) -> Column:
-        return tokens if wanted is None else F.filter(tokens, lambda token: token.isin(*sorted(wanted)))
+    def terms(self, tokens: str) -> str:
+        return tokens
 
 
 @dataclass(frozen=True)
@@ -60,9 +66,8 @@ class GramAnalyzer(Analyzer):
     sizes: tuple[int, ...] = (3, 4)
     pools_terms = True
 
-    def tokens(self, source: Column) -> Column:
-        return F.filter(text.words(source), lambda word: F.length(word) >= min(self.sizes))
+    def tokens(self, source: str) -> str:
+        return f"filter({text.words(source)}, word -> length(word) >= {min(self.sizes)})"
 
-    def terms(self, tokens: Column, wanted: Collection[str] | None = None) -> Column:
-        grams = text.grams(tokens, self.sizes)
-        return grams if wanted is None else F.filter(grams, lambda gram: gram.isin(*sorted(wanted)))
+    def terms(self, tokens: str) -> str:
+        return text.grams(tokens, self.sizes)

@@ -19,10 +19,9 @@ MAX_EXPANSIONS = 50
 
 def own_terms(queries: DataFrame, dictionary: DataFrame, analyzer: Analyzer) -> DataFrame:
     """The terms that the analyzer derives from each query token: the word itself, or its grams."""
-    token = F.array("query_term")
-    derived = F.when(F.col("query_term") == FIELD_TOTAL, token).otherwise(F.array_distinct(analyzer.terms(token)))
-    terms = queries.select("*", F.explode(derived).alias("term"), F.lit(1.0).alias("weight"))
-    return terms.join(dictionary, ["field_name", "term"])
+    token = "array(query_term)"
+    derived = f"if(query_term = '{FIELD_TOTAL}', {token}, array_distinct({analyzer.terms(token)}))"
+    return queries.selectExpr("*", f"explode({derived}) AS term", "1D AS weight").join(dictionary, ["field_name", "term"])
 
 
 def close_terms(queries: DataFrame, dictionary: DataFrame, max_expansions: int = MAX_EXPANSIONS) -> DataFrame:
@@ -31,19 +30,19 @@ def close_terms(queries: DataFrame, dictionary: DataFrame, max_expansions: int =
     Words meet only if they share a blocking key, so the work grows with the vocabulary and the
     queries, not with their product. The distance is then taken between the whole words.
     """
-    query_term, term = F.col("query_term"), F.col("term")
+    known = dictionary.selectExpr("*", f"explode({blocking_keys('term')}) AS block")
+    asked = queries.selectExpr("*", f"explode(array_distinct({blocking_keys('query_term')})) AS block")
     candidates = (
-        dictionary.withColumn("block", F.explode(blocking_keys(term)))
-        .join(queries.withColumn("block", F.explode(blocking_keys(query_term))), ["field_name", "block"])
-        .where(F.abs(F.length(term) - F.length(query_term)) <= allowed_edits(query_term))
+        known.join(asked, ["field_name", "block"])
+        .where(f"abs(length(term) - length(query_term)) <= {allowed_edits('query_term')}")
         .drop("block")
         .distinct()
     )
-    shorter = F.least(F.length(query_term), F.length(term))
+    edits = F.expr(f"if(query_term = term, 0, {edit_distance('query_term', 'term')})")
     close = (
-        with_costly_column(candidates, "edits", F.when(query_term == term, 0).otherwise(edit_distance(query_term, term)))
-        .where(F.col("edits") <= allowed_edits(query_term))
-        .withColumn("weight", F.when(F.col("edits") == 0, 1.0).otherwise(1 - F.col("edits") / shorter))
+        with_costly_column(candidates, "edits", edits)
+        .where(f"edits <= {allowed_edits('query_term')}")
+        .selectExpr("*", "if(edits = 0, 1D, 1 - edits / least(length(query_term), length(term))) AS weight")
     )
     order = [F.desc("weight"), "term"]
-    return top_k_per_group(close, ["field_name", "query_term"], max_expansions, order, "place").drop("place")
+    return top_k_per_group(close, ["field_name", "query_term"], max_expansions, order, "closeness").drop("closeness")

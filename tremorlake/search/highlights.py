@@ -7,7 +7,6 @@ from tremorlake.functions import text, utc
 from tremorlake.functions.numbers import shortest_decimal
 from tremorlake.operators.rows import with_costly_column
 from tremorlake.search.analyzers import WordAnalyzer
-from tremorlake.search.scoring import analyse_queries
 
 FRAGMENT_LENGTH = 100
 FRAGMENT_LEAD_IN = 30
@@ -15,7 +14,7 @@ FRAGMENT_LEAD_IN = 30
 
 def with_highlights(hits: DataFrame, *fields: str) -> DataFrame:
     """Add <field>_highlight: the whole field with its matching words marked, or null without any."""
-    return hits.withColumns({f"{f}_highlight": text.highlight(F.col(f), F.col(f"{f}_matches")) for f in fields})
+    return hits.selectExpr("*", *(f"{text.highlight(field, f'{field}_terms')} AS {field}_highlight" for field in fields))
 
 
 def fragments(rows: DataFrame, analyzer: WordAnalyzer, field: str, query: str) -> DataFrame:
@@ -24,33 +23,29 @@ def fragments(rows: DataFrame, analyzer: WordAnalyzer, field: str, query: str) -
     `matches` counts the matching words of the whole text and `first_offset` locates the first,
     from 1. `fragment` shows it in its surroundings, with every match that fits inside marked.
     """
-    [terms] = analyse_queries(rows.sparkSession, analyzer, [query])
-    source = F.col(field)
-
-    def is_match(piece: Column) -> Column:
-        return F.lower(piece).isin(*terms)
-
-    cut = with_costly_column(rows.where(text.may_hold_any(source, terms)), "pieces", text.pieces(source))
-    flagged = with_costly_column(cut, "flags", F.transform("pieces", is_match))
-    located = flagged.where(F.array_contains("flags", True)).selectExpr(
+    [terms] = analyzer.analyse(rows.sparkSession, [query])
+    is_match = text.is_one_of("lower(piece)", terms)
+    pieces = F.expr(f"if({text.may_hold_any(field, terms)}, {text.pieces(field)}, array())")
+    flags = F.expr(f"transform(pieces, piece -> {is_match})")
+    flagged = with_costly_column(with_costly_column(rows, "pieces", pieces), "flags", flags)
+
+    next_piece = text.marked("left(piece, so_far.room)", f"{is_match} AND length(piece) <= so_far.room")
+    located = flagged.where("array_contains(flags, true)").selectExpr(
         "*",
         "bigint(size(array_remove(flags, false))) AS matches",
         "int(array_position(flags, true)) AS first_piece",
         "length(array_join(slice(pieces, 1, first_piece - 1), '')) + 1 AS first_offset",
         "length(element_at(pieces, first_piece)) AS first_length",
         f"greatest({FRAGMENT_LENGTH}, first_length) AS width",
-        f"greatest({FRAGMENT_LEAD_IN}, width - (length(`{field}`) - first_offset + 1)) AS wanted_lead_in",
+        f"greatest({FRAGMENT_LEAD_IN}, width - (length({field}) - first_offset + 1)) AS wanted_lead_in",
         "least(wanted_lead_in, first_offset - 1, width - first_length) AS lead_in",
+        f"""aggregate(
+                slice(pieces, first_piece, width),
+                struct(substring({field}, first_offset - lead_in, lead_in) AS shown, width - lead_in AS room),
+                (so_far, piece) -> struct(so_far.shown || {next_piece} AS shown, so_far.room - length(piece) AS room)
+            ).shown AS fragment""",
     )
-
-    def extend(so_far: Column, piece: Column) -> Column:
-        fits = F.length(piece) <= so_far["room"]
-        shown = F.concat(so_far["shown"], text.marked(F.left(piece, so_far["room"]), fits & is_match(piece)))
-        return F.struct(shown.alias("shown"), (so_far["room"] - F.length(piece)).alias("room"))
-
-    opening = F.expr(f"struct(substring(`{field}`, first_offset - lead_in, lead_in) AS shown, width - lead_in AS room)")
-    fragment = F.aggregate(F.expr("slice(pieces, first_piece, width)"), opening, extend)["shown"]
-    return located.select(*rows.drop(field).columns, "matches", "first_offset", fragment.alias("fragment"))
+    return located.select(*rows.drop(field).columns, "matches", "first_offset", "fragment")
 
 
 def digest_line(score: Column) -> Column:

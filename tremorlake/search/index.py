@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.text import bm25
+from tremorlake.functions import text
 from tremorlake.search import terms
 from tremorlake.search.analyzers import Analyzer
-from tremorlake.search.scoring import analyse_queries
 from tremorlake.sources.scratch import materialized
 from tremorlake.sources.store import Table, current_version, next_version
 from tremorlake.sources.tables import literal_table
@@ -66,7 +65,7 @@ class TextIndex:
 
         This reads no event, so it is the fastest way to search for rare terms.
         """
-        [tokens] = analyse_queries(self.spark, self.analyzer, [query])
+        [tokens] = self.analyzer.analyse(self.spark, [query])
         pairs = [{"query_term": token, "term": term} for token, its_terms in tokens.items() for term in its_terms]
         is_asked = (F.col("field_name") == field) & F.col("term").isin(*(pair["term"] for pair in pairs))
         version = current_version(self.spark, self.path)
@@ -76,13 +75,12 @@ class TextIndex:
             .join(literal_table(self.spark, "query_term string, term string", pairs), "term")
             .withColumn("doc_freq", F.max("doc_freq").over(Window.partitionBy("query_term")))
         )
-        statistics = ["field_length", "doc_freq", "field_docs", "mean_length"]
         return (
             version.read(POSTINGS)
             .where(is_asked)
             .join(F.broadcast(asked), "term")
-            .groupBy("id", "query_term", *statistics)
-            .agg(bm25(F.sum("term_count"), *map(F.col, statistics)).alias("score"))
+            .groupBy("id", "query_term", "field_length", "doc_freq", "field_docs", "mean_length")
+            .agg(F.expr(f"{text.rarity()} * {text.saturation('sum(term_count)')} AS score"))
             .groupBy("id")
             .agg(F.sum("score").alias("score"))
         )

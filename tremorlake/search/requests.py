@@ -31,9 +31,11 @@ FUZZY_CLAUSES = (
 SHOWN_FIELDS = ("title", "magnitude", "place", "time", "depth")
 
 
-def best_field(catalog: Corpus, query: str, boosts: Mapping[str, float] = FIELD_BOOSTS) -> DataFrame:
+def best_field(
+    catalog: Corpus, query: str, boosts: Mapping[str, float] = FIELD_BOOSTS, fuzzy: bool = False
+) -> DataFrame:
     """The events that match in any field, with each <field>_score and the best as `score`."""
-    clauses = {f"{field}_score": Match(field, query, boost) for field, boost in boosts.items()}
+    clauses = {f"{field}_score": Match(field, query, boost, fuzzy) for field, boost in boosts.items()}
     return catalog.scored(**clauses).withColumn("score", best_of(*clauses))
 
 

@@ -6,7 +6,7 @@ for any number of searches. Before that join, events that no search can tell apa
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import text, utc
@@ -15,56 +15,46 @@ from tremorlake.operators.buckets import fill_calendar, summarise
 from tremorlake.operators.ranking import by_score, top_k_per_group
 from tremorlake.operators.rows import require, rows_if_few
 from tremorlake.operators.series import running_total
+from tremorlake.search import terms
 from tremorlake.search.analyzers import Analyzer, WordAnalyzer
+from tremorlake.search.combining import best_of
 from tremorlake.search.expansion import close_terms, own_terms
 from tremorlake.search.requests import TEXT_FIELDS
 from tremorlake.search.scoring import Corpus
-from tremorlake.search.terms import FIELD_TOTAL, document_frequencies, per_field, with_analysed, with_field_statistics
 from tremorlake.sources.scratch import materialized
 
 DEFAULT_MAX_HITS = 10
 REPORTED_HITS_CAP = 10_000
 
-# Up to this many searched terms or magnitude floors are put into the scan of the events, where
-# they fold more of them. Beyond it the joins do all the work, with the same result.
-MAX_INLINED_VALUES = 5_000
+# While the searches have at most this many terms, those are put into the scan of the events, where
+# they fold more of them. Beyond that the joins do all the work, with the same result.
+MAX_INLINED_TERMS = 20_000
 
 PASSES_FLOOR = "min_magnitude IS NULL OR magnitude >= min_magnitude"
 
 
 def top_hits(catalog: Corpus, searches: DataFrame, boosts: Mapping[str, float], fuzzy: bool = False) -> DataFrame:
     """Each search's best `max_hits` events above its floor, scored by their best boosted field."""
-    fields = list(boosts)
     asked = _with_tokens(searches.fillna(DEFAULT_MAX_HITS, ["max_hits"]), catalog.analyzer).where("max_hits > 0")
-    expansions = materialized(_expansions(catalog, asked, fields, fuzzy))
-    most_hits = asked.agg(F.max("max_hits")).first()[0] or 1
-    contenders = _contenders(
-        with_analysed(catalog.rows, catalog.analyzer, fields, _few_values(expansions, F.col("term"))),
-        floors=_few_values(asked, F.col("min_magnitude")),
-        most_hits=most_hits,
-    )
+    weights = materialized(_weights(catalog, asked, boosts, fuzzy))
+    outline = rows_if_few(weights.select("term", "min_magnitude", "max_hits"), MAX_INLINED_TERMS)
+    if outline is None:
+        wanted, floors, most_hits = None, None, weights.agg(F.max("max_hits")).first()[0]
+    else:
+        wanted, floors = {row.term for row in outline}, {row.min_magnitude for row in outline} - {None}
+        most_hits = max((row.max_hits for row in outline), default=1)
+    matching = terms.holding(catalog.rows, catalog.analyzer, dict.fromkeys(boosts, wanted))
 
-    commonest = F.max("doc_freq").over(Window.partitionBy("field_name", "query_term"))
-    wanted = (
-        with_field_statistics(expansions)
-        .withColumn("doc_freq", commonest)
-        .join(asked.withColumn("query_term", F.explode("tokens")), "query_term")
-    )
     hit = ["id", "search_id", "max_hits"]
-    unit = ["query_term"] if catalog.analyzer.pools_terms else ["query_term", "term"]
-    statistics = ["field_length", "doc_freq", "field_docs", "mean_length"]
-    boost = F.create_map(*(F.lit(part) for pair in boosts.items() for part in pair))[F.col("field_name")]
     scores = (
-        per_field(contenders, "id", "magnitude")
+        terms.per_field(_contenders(matching, list(boosts), floors, most_hits), boosts, "id", "magnitude")
         .withColumn("term", F.explode("terms"))
-        .join(wanted, ["field_name", "term"])
+        .join(weights if outline is None else F.broadcast(weights), ["field_name", "term"])
         .where(PASSES_FLOOR)
-        .groupBy(*hit, "field_name", *unit, "weight", *statistics)
-        .agg(text.bm25(F.count("*"), *map(F.col, statistics)).alias("score"))
-        .groupBy(*hit, "field_name")
-        .agg(F.sum(F.col("score") * F.col("weight") * boost).alias("score"))
+        .groupBy(*hit, "field_name", "unit", "weight", "field_length", "mean_length")
+        .agg(F.expr(f"weight * {text.saturation('count(*)')} AS score"))
         .groupBy(*hit)
-        .agg(F.max("score").alias("score"))
+        .agg(best_of(*(F.expr(f"sum(if(field_name = '{field}', score, NULL))") for field in boosts)).alias("score"))
     )
     ranked = top_k_per_group(scores, ["search_id"], most_hits, by_score("id"), "hit_rank")
     return ranked.where("hit_rank <= max_hits").select("search_id", "hit_rank", "id", "score")
@@ -73,7 +63,7 @@ def top_hits(catalog: Corpus, searches: DataFrame, boosts: Mapping[str, float],
 def close_spellings(catalog: Corpus, searches: DataFrame, field: str) -> DataFrame:
     """For every word of any search, the close spellings that occur in the field."""
     expansions = _expansions(catalog, _with_tokens(searches, catalog.analyzer), [field], fuzzy=True)
-    return expansions.where(F.col("term") != FIELD_TOTAL).select("query_term", "term", "edits", "weight", "doc_freq")
+    return terms.real_terms(expansions).select("query_term", "term", "edits", "weight", "doc_freq")
 
 
 def hit_counts(
@@ -82,10 +72,11 @@ def hit_counts(
     """Every search's number of matches: exact, and as a result page would report it up to `cap`."""
     alike = summarise(with_searched_terms(events, searches, analyzer), ["held", "magnitude"])
     totals = matches(alike, searches, analyzer).groupBy("search_id").agg(F.sum("events").alias("found"))
-    return (
-        searches.join(totals, "search_id", "left")
-        .selectExpr("search_id", "coalesce(found, 0) AS total_hits")
-        .selectExpr("*", f"least(total_hits, {cap}) AS reported_hits", f"if(total_hits > {cap}, 'gte', 'eq') AS relation")
+    return searches.join(totals, "search_id", "left").selectExpr(
+        "search_id",
+        "coalesce(found, 0) AS total_hits",
+        f"least(total_hits, {cap}) AS reported_hits",
+        f"if(total_hits > {cap}, 'gte', 'eq') AS relation",
     )
 
 
@@ -111,10 +102,9 @@ def monthly_matches(events: DataFrame, searches: DataFrame, analyzer: WordAnalyz
 
 def with_searched_terms(events: DataFrame, searches: DataFrame, analyzer: WordAnalyzer) -> DataFrame:
     """The events that may match a search, with the different terms of place and title as `held`."""
-    searched = _few_values(_with_tokens(searches, analyzer), F.explode("tokens"))
-    analysed = with_analysed(events.withColumn("both", F.concat_ws(" ", *TEXT_FIELDS)), analyzer, ["both"], searched)
-    held = F.sort_array(F.array_distinct("analysed.both.terms"))
-    return analysed.where("size(analysed.both.terms) > 0").select(*events.columns, held.alias("held"))
+    searched = _searched_terms(_with_tokens(searches, analyzer), analyzer)
+    matching = terms.holding(events.withColumn("all_text", F.concat_ws(" ", *TEXT_FIELDS)), analyzer, {"all_text": searched})
+    return matching.select(*events.columns, F.expr("sort_array(array_distinct(all_text_terms)) AS held"))
 
 
 def matches(events: DataFrame, searches: DataFrame, analyzer: WordAnalyzer) -> DataFrame:
@@ -134,41 +124,53 @@ def matches(events: DataFrame, searches: DataFrame, analyzer: WordAnalyzer) -> D
 
 
 def _with_tokens(searches: DataFrame, analyzer: Analyzer) -> DataFrame:
-    return searches.withColumn("tokens", F.array_distinct(analyzer.tokens(F.col("query_text")))).drop("query_text")
+    return searches.selectExpr("* EXCEPT (query_text)", f"array_distinct({analyzer.tokens('query_text')}) AS tokens")
 
 
-def _few_values(rows: DataFrame, value: Column) -> set | None:
-    """The different non-null values, or None if there are too many to put into a plan."""
-    found = rows_if_few(rows.select(value).dropna().distinct(), MAX_INLINED_VALUES)
-    return None if found is None else {row[0] for row in found}
+def _searched_terms(asked: DataFrame, analyzer: Analyzer) -> set[str] | None:
+    """The terms of all searches, or None if there are too many to put into a plan."""
+    found = rows_if_few(asked.selectExpr(f"explode({analyzer.terms('tokens')}) AS term"), MAX_INLINED_TERMS)
+    return None if found is None else {row.term for row in found}
 
 
 def _expansions(catalog: Corpus, asked: DataFrame, fields: Sequence[str], fuzzy: bool) -> DataFrame:
     """The dictionary rows that each searched token stands for in each field, and the field totals."""
     queries = (
-        asked.select(F.explode(F.array_append("tokens", FIELD_TOTAL)).alias("query_term"))
+        asked.select(F.explode(F.array_append("tokens", terms.FIELD_TOTAL)).alias("query_term"))
         .distinct()
         .withColumn("field_name", F.explode(F.lit(list(fields))))
     )
-    dictionary = catalog.dictionary
-    if dictionary is None:
-        searched = None if fuzzy else _few_values(asked, F.explode(catalog.analyzer.terms(F.col("tokens"))))
-        dictionary = document_frequencies(with_analysed(catalog.rows, catalog.analyzer, fields, searched))
-    return close_terms(queries, dictionary) if fuzzy else own_terms(queries, dictionary, catalog.analyzer)
+    if fuzzy:
+        return close_terms(queries, catalog.frequencies(dict.fromkeys(fields)))
+    searched = _searched_terms(asked, catalog.analyzer)
+    return own_terms(queries, catalog.frequencies(dict.fromkeys(fields, searched)), catalog.analyzer)
 
 
-def _contenders(analysed: DataFrame, floors: Collection[float] | None, most_hits: int) -> DataFrame:
+def _weights(catalog: Corpus, asked: DataFrame, boosts: Mapping[str, float], fuzzy: bool) -> DataFrame:
+    """What each term is worth to each search in each field. Terms of one `unit` are counted together."""
+    boost = f"map({', '.join(f'{text.quoted(field)}, {float(value)}D' for field, value in boosts.items())})[field_name]"
+    commonest = F.max("doc_freq").over(Window.partitionBy("field_name", "query_term"))
+    return (
+        terms.with_field_statistics(materialized(_expansions(catalog, asked, list(boosts), fuzzy)))
+        .withColumn("doc_freq", commonest)
+        .join(asked.withColumn("query_term", F.explode("tokens")), "query_term")
+        .selectExpr(
+            *("search_id", "min_magnitude", "max_hits", "field_name", "term", "mean_length"),
+            "query_term AS unit" if catalog.analyzer.pools_terms else "query_term || ' ' || term AS unit",
+            f"{boost} * weight * {text.rarity()} AS weight",
+        )
+    )
+
+
+def _contenders(matching: DataFrame, fields: Sequence[str], floors: Collection[float] | None, most_hits: int) -> DataFrame:
     """The events that can be among the best `most_hits` of some search.
 
     Events with the same searched terms and field lengths that pass the same floors tie in every
     search, and ties go to the least id. So of each such kind only the first ids can ever be hits.
     """
-    magnitude = F.col("magnitude")
-    passed = magnitude if floors is None else F.size(F.filter(F.lit(sorted(floors)), lambda floor: floor <= magnitude))
-    profiles = F.expr("transform(map_values(analysed), f -> concat_ws(' ', string(f.field_length), sort_array(f.terms)))")
-    matching = analysed.where("exists(map_values(analysed), field -> size(field.terms) > 0)").select(
-        "id", "magnitude", "analysed", F.array_join(profiles, "|").alias("profile"), passed.alias("passed")
-    )
-    first = top_k_per_group(matching, ["profile", "passed"], most_hits, ["id"], "tie_rank")
+    passed = "magnitude" if floors is None else " + ".join(["0", *(f"int(magnitude >= {at!r}D)" for at in sorted(floors))])
+    kinds = ", '|', ".join(f"string({field}_length), sort_array({field}_terms)" for field in fields)
+    described = matching.selectExpr("*", f"concat_ws(' ', {kinds}) AS kind", f"{passed} AS passed")
+    first = top_k_per_group(described, ["kind", "passed"], most_hits, ["id"], "tie_rank")
     # Partitioned by id, the sums over each event's terms that follow need no further shuffle.
-    return first.select("id", "magnitude", "analysed").repartition("id")
+    return first.repartition(int(first.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")

@@ -1,31 +1,26 @@
 """Scoring a table against one query.
 
 A search has two phases. The first gathers the statistics of the query's terms over the whole
-table, or looks them up in a stored dictionary; the answer is a few rows per query word. The second
-scores each row on its own with those numbers. No row is shuffled, however common a term is, and
-filters applied to the hits reach the scan without touching the statistics.
+table, or looks them up in a stored dictionary; the answer is at most 50 rows per query word. The
+second scores each row on its own with those numbers. No row is shuffled, however common a term
+is, and filters applied to the hits reach the scan without touching the statistics.
 """
 
-import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tremorlake.functions import text
-from tremorlake.search.analyzers import Analyzer
+from tremorlake.search import terms
+from tremorlake.search.analyzers import AnalysedQuery, Analyzer
 from tremorlake.search.expansion import close_terms
-from tremorlake.search.terms import FIELD_TOTAL, document_frequencies, with_analysed
 from tremorlake.sources.scratch import materialized
 from tremorlake.sources.tables import literal_table
 
-# Up to this many terms, looking for them in the raw text is cheaper than tokenising it.
-MAX_PREFILTER_TERMS = 8
-
 
 @dataclass(frozen=True)
 class Match:
@@ -51,122 +46,123 @@ class Corpus:
     dictionary: DataFrame | None = None
     long_texts: bool = False
 
+    def frequencies(self, wanted: terms.Wanted) -> DataFrame:
+        """A dictionary that has at least the wanted terms: the stored one, or else counted now."""
+        if self.dictionary is not None:
+            return self.dictionary
+        return terms.document_frequencies(terms.with_terms(self.rows, self.analyzer, wanted), wanted)
+
     def with_dictionary(self, fields: Sequence[str]) -> "Corpus":
         """This corpus with the terms of some fields counted once, for several searches to share."""
-        counted = document_frequencies(with_analysed(self.rows, self.analyzer, fields))
-        return replace(self, dictionary=materialized(counted))
+        return replace(self, dictionary=materialized(self.frequencies(dict.fromkeys(fields))))
 
     def matching(self, field: str, query: str) -> DataFrame:
-        """The rows whose field has any term of `query`, unscored, with <field>_matches."""
-        [tokens] = analyse_queries(self.rows.sparkSession, self.analyzer, [query])
-        return self._holding({field: {term for terms in tokens.values() for term in terms}}).drop("analysed")
+        """The rows whose field has any term of `query`, unscored, with those as <field>_terms."""
+        [tokens] = self.analyzer.analyse(self.rows.sparkSession, [query])
+        return terms.holding(self.rows, self.analyzer, {field: set(chain(*tokens.values()))})
 
     def scored(self, **clauses: Match) -> DataFrame:
         """The rows for which any clause holds, with one BM25 score column per clause.
 
-        A score is null where its clause does not hold. For each field searched, <field>_matches
+        A score is null where its clause does not hold. For each field searched, <field>_terms
         lists the row's terms that some clause on that field looks for.
         """
-        queries = analyse_queries(self.rows.sparkSession, self.analyzer, [c.text for c in clauses.values()])
-        tokens = dict(zip(clauses.values(), queries))
-        fields = sorted({clause.field for clause in tokens})
-        literal_terms = {term for query in queries for terms in query.values() for term in terms}
-        analysed = with_analysed(self.rows, self.analyzer, fields, None if _any_fuzzy(tokens) else literal_terms)
+        texts = [clause.text for clause in clauses.values()]
+        queries = dict(zip(clauses.values(), self.analyzer.analyse(self.rows.sparkSession, texts)))
+        counted = _terms_to_count(queries)
         if self.long_texts:
-            analysed = materialized(analysed.drop(*fields))
-
-        dictionary = document_frequencies(analysed) if self.dictionary is None else self.dictionary
-        statistics = _Statistics(dictionary, tokens)
-        units = {clause: statistics.units(clause, self.analyzer.pools_terms) for clause in tokens}
-        wanted = {field: set() for field in fields}
-        for clause, its_units in units.items():
-            wanted[clause.field].update(term for unit in its_units for term in unit["terms"])
-        scores = {name: _score(c.field, units[c], *statistics.of_field(c.field)) for name, c in clauses.items()}
-        return self._holding(wanted, analysed if self.long_texts else None).withColumns(scores).drop("analysed")
-
-    def _holding(self, wanted: Mapping[str, Collection[str]], analysed: DataFrame | None = None) -> DataFrame:
-        """The analysed rows that have a wanted term in its field."""
-        if analysed is None:
-            rows = self.rows
-            if all(len(terms) <= MAX_PREFILTER_TERMS for terms in wanted.values()):
-                rows = rows.where(reduce(or_, (text.may_hold_any(F.col(f), terms) for f, terms in wanted.items())))
-            analysed = with_analysed(rows, self.analyzer, list(wanted), set().union(*wanted.values()))
-        matches = {f"{field}_matches": _held(field, terms) for field, terms in wanted.items()}
-        return analysed.withColumns(matches).where(" OR ".join(f"size(`{name}`) > 0" for name in matches))
-
-
-def analyse_queries(spark: SparkSession, analyzer: Analyzer, queries: Sequence[str]) -> list[dict[str, list[str]]]:
-    """For each query, its different tokens with the different terms of each."""
-
-    def analyse(query: Column) -> Column:
-        tokens = F.array_distinct(analyzer.tokens(query))
-        return F.transform(tokens, lambda token: F.struct(token, F.array_distinct(analyzer.terms(F.array(token)))))
-
-    [[analysed]] = spark.sql("VALUES (1)").select(F.transform(F.lit(list(queries)), analyse)).collect()
-    return [dict(map(tuple, tokens)) for tokens in analysed]
-
-
-class _Statistics:
-    """The dictionary rows of a query: its own terms, their close spellings and the field totals."""
-
-    def __init__(self, dictionary: DataFrame, tokens: Mapping[Match, Mapping[str, Sequence[str]]]):
-        self._tokens = tokens
-        asked = {(clause.field, FIELD_TOTAL) for clause in tokens}
-        asked |= {(c.field, term) for c, query in tokens.items() for terms in query.values() for term in terms}
-        if _any_fuzzy(tokens):
-            rows = ({"field_name": field, "query_term": term} for field, term in sorted(asked))
-            queries = literal_table(dictionary.sparkSession, "field_name string, query_term string", rows)
-            found = close_terms(queries, dictionary)
+            analysed = materialized(terms.with_terms(self.rows, self.analyzer, counted).drop(*counted))
+            weights = _Weights(queries, terms.document_frequencies(analysed, counted), self.analyzer)
+            held = {f"{f}_terms": F.expr(terms.only(f"{f}_terms", wanted)) for f, wanted in weights.wanted().items()}
+            hits = analysed.withColumns(held).where(terms.has_terms(counted))
         else:
-            known = dictionary.where(F.col("term").isin(*sorted({term for _, term in asked})))
-            found = known.selectExpr("*", "term AS query_term", "1D AS weight")
-        self._found: dict[tuple[str, str], list[Row]] = defaultdict(list)
-        for row in sorted(found.collect(), key=lambda row: row.term):
-            self._found[row.field_name, row.query_term].append(row)
-
-    def of_field(self, field: str) -> tuple[int, float]:
-        """The number of rows with a token in the field, and their mean length."""
-        for total in self._found[field, FIELD_TOTAL]:
-            return total.doc_freq, total.occurrences / total.doc_freq
-        return 0, 1.0
-
-    def units(self, clause: Match, pooled: bool) -> list[dict]:
-        """What the clause scores: sets of terms that each count as one term, with their weight.
-
-        All spellings of a query token take the frequency of the commonest, so that a rare
-        misspelling does not outrank the word itself.
-        """
-        units = []
-        for terms in self._tokens[clause].values():
-            found = [r for term in terms for r in self._found[clause.field, term] if clause.fuzzy or r.term == term]
-            for group in [found] if pooled and found else [[row] for row in found]:
-                units.append(
-                    {
-                        "terms": sorted({row.term for row in group}),
-                        "weight": clause.boost * max(row.weight for row in group),
-                        "doc_freq": max(row.doc_freq for row in found),
-                    }
-                )
-        return units
-
-
-def _any_fuzzy(clauses: Iterable[Match]) -> bool:
-    return any(clause.fuzzy for clause in clauses)
+            weights = _Weights(queries, self.frequencies(counted), self.analyzer)
+            hits = terms.holding(self.rows, self.analyzer, weights.wanted())
+        return hits.selectExpr("*", *(f"{weights.score(clause)} AS {name}" for name, clause in clauses.items()))
 
 
-def _held(field: str, terms: Collection[str]) -> Column:
-    return F.filter(F.col("analysed")[field]["terms"], lambda term: term.isin(*sorted(terms)))
+def _terms_to_count(queries: Mapping[Match, AnalysedQuery]) -> terms.Wanted:
+    """Each field's query terms, or all its terms if close spellings must be found among them."""
+    counted = defaultdict(set)
+    for clause, tokens in queries.items():
+        counted[clause.field].update(*tokens.values())
+    return {**counted, **{clause.field: None for clause in queries if clause.fuzzy}}
 
 
-def _score(field: str, units: Sequence[dict], field_docs: int, mean_length: float) -> Column:
-    """The summed score of the units that the row's field holds; null if it holds none."""
-    all_units = F.from_json(F.lit(json.dumps(units)), "array<struct<terms array<string>, weight double, doc_freq long>>")
-    matches, field_length = F.col(f"{field}_matches"), F.col("analysed")[field]["field_length"]
-
-    def add(score: Column, unit: Column) -> Column:
-        term_count = F.size(F.filter(matches, lambda term: F.array_contains(unit["terms"], term)))
-        relevance = text.bm25(term_count, field_length, unit["doc_freq"], F.lit(field_docs), F.lit(mean_length))
-        return F.zeroifnull(score) + unit["weight"] * relevance
-
-    held_units = F.filter(all_units, lambda unit: F.arrays_overlap(unit["terms"], matches))
-    return F.aggregate(held_units, F.lit(None).cast("double"), add)
+@dataclass(frozen=True)
+class _Unit:
+    """Terms whose occurrences are scored together as those of one term."""
+
+    terms: frozenset[str]
+    weight: float
+    doc_freq: int
+
+
+class _Weights:
+    """What the dictionary says about some clauses, turned into the expressions that score them."""
+
+    def __init__(self, queries: Mapping[Match, AnalysedQuery], dictionary: DataFrame, analyzer: Analyzer):
+        self._found = self._look_up(queries, dictionary)
+        self._units = {
+            clause: [unit for own in tokens.values() for unit in self._units_of(clause, own, analyzer.pools_terms)]
+            for clause, tokens in queries.items()
+        }
+
+    def wanted(self) -> terms.Wanted:
+        """The terms that any clause looks for in each field."""
+        wanted = defaultdict(set)
+        for clause, units in self._units.items():
+            wanted[clause.field].update(*(unit.terms for unit in units))
+        return wanted
+
+    def score(self, clause: Match) -> str:
+        """SQL for the summed score of the units that a row holds; null if it holds none."""
+        units = self._units[clause]
+        if not units:
+            return "double(NULL)"
+        numbers = defaultdict(list)
+        for number, unit in enumerate(units):
+            for term in sorted(unit.terms):
+                numbers[term].append(str(number))
+        units_of_term = ", ".join(f"{text.quoted(term)}, array({', '.join(its)})" for term, its in numbers.items())
+        held = f"flatten(transform({clause.field}_terms, term -> coalesce(map({units_of_term})[term], array())))"
+
+        [total] = self._found[clause.field, terms.FIELD_TOTAL]
+        weights = ", ".join(f"{unit.weight!r}D * {text.rarity(unit.doc_freq, total.doc_freq)}" for unit in units)
+        mean_length = f"{total.occurrences / total.doc_freq!r}D"
+        saturation = text.saturation("size(held) - size(array_remove(held, unit))", f"{clause.field}_length", mean_length)
+        add_unit = f"(score, unit) -> coalesce(score, 0D) + array({weights})[unit] * {saturation}"
+        return text.let("held", held, f"aggregate(array_distinct(held), double(NULL), {add_unit})")
+
+    @staticmethod
+    def _look_up(queries: Mapping[Match, AnalysedQuery], dictionary: DataFrame) -> dict[tuple[str, str], list[Row]]:
+        """By field and query term: its own dictionary row and, if asked for, its close spellings."""
+        asked = {(c.field, term) for c, query in queries.items() for term in chain([terms.FIELD_TOTAL], *query.values())}
+        if any(clause.fuzzy for clause in queries):
+            rows = ({"field_name": field, "query_term": term} for field, term in sorted(asked))
+            table = literal_table(dictionary.sparkSession, "field_name string, query_term string", rows)
+            entries = close_terms(table, dictionary)
+        else:
+            known = dictionary.where(text.is_one_of("term", {term for _, term in asked}))
+            entries = known.selectExpr("*", "term AS query_term", "1D AS weight")
+        found = defaultdict(list)
+        for row in sorted(entries.collect(), key=lambda row: row.term):
+            found[row.field_name, row.query_term].append(row)
+        return found
+
+    def _units_of(self, clause: Match, own_terms: Sequence[str], pooled: bool) -> list[_Unit]:
+        """The units of one query token.
+
+        All its spellings take the frequency of the commonest, so that a rare misspelling does not
+        outrank the word itself.
+        """
+        found = [row for own in own_terms for row in self._found[clause.field, own] if clause.fuzzy or row.term == own]
+        groups = [found] if pooled and found else [[row] for row in found]
+        return [
+            _Unit(
+                terms=frozenset(row.term for row in group),
+                weight=clause.boost * max(row.weight for row in group),
+                doc_freq=max(row.doc_freq for row in found),
+            )
+            for group in groups
+        ]

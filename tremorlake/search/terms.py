@@ -6,61 +6,83 @@ a token in the field and its `occurrences` their total length. So one aggregatio
 rule, serve the statistics of terms and of fields alike.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.text import words
+from tremorlake.functions import text
 from tremorlake.operators.rows import with_costly_column
 from tremorlake.search.analyzers import Analyzer, WordAnalyzer
 
 FIELD_TOTAL = ""
 
+# For each field the terms of interest, or None for all of them.
+Wanted = Mapping[str, Collection[str] | None]
 
-def occurrences(rows: DataFrame, analyzer: WordAnalyzer, fields: Sequence[str], key: str = "id") -> DataFrame:
+# Up to this many terms, looking for them in the raw text is cheaper than tokenising it.
+MAX_PREFILTER_TERMS = 48
+
+
+def occurrences(rows: DataFrame, analyzer: WordAnalyzer, fields: Sequence[str]) -> DataFrame:
     """One row per occurrence of a term, with its position among all words of its field."""
-    texts = rows.unpivot(key, list(fields), "field_name", "text")
-    located = texts.select(key, "field_name", F.posexplode(words(F.col("text"))).alias("position", "term"))
-    kept = located.where(~analyzer.is_stop_word(F.col("term")))
-    return kept.selectExpr(key, "field_name", "position + 1 AS word_no", "term")
+    return (
+        rows.unpivot("id", list(fields), "field_name", "text")
+        .selectExpr("id", "field_name", f"posexplode({text.words('text')}) AS (position, term)")
+        .where(f"NOT {text.is_one_of('term', analyzer.stop_words)}")
+        .selectExpr("id", "field_name", "position + 1 AS word_no", "term")
+    )
+
+
+def with_terms(rows: DataFrame, analyzer: Analyzer, wanted: Wanted) -> DataFrame:
+    """Add <field>_length and <field>_terms, the field's wanted terms with their repeats."""
+    for field, terms in wanted.items():
+        tokens = analyzer.tokens(f"coalesce({field}, '')")
+        described = f"size(tokens) AS {field}_length, {only(analyzer.terms('tokens'), terms)} AS {field}_terms"
+        # As a generator the tokenising runs once, however many filters use its columns.
+        rows = rows.selectExpr("*", f"inline(transform(array({tokens}), tokens -> struct({described})))")
+    return rows
 
 
-def with_analysed(
-    rows: DataFrame, analyzer: Analyzer, fields: Sequence[str], wanted: Collection[str] | None = None
-) -> DataFrame:
-    """Add `analysed`, a map from each field to its `field_length` and its (wanted) `terms`."""
-    texts = F.create_map(*(part for field in fields for part in (F.lit(field), F.coalesce(field, F.lit("")))))
+def holding(rows: DataFrame, analyzer: Analyzer, wanted: Wanted) -> DataFrame:
+    """`with_terms` for just the rows that have a wanted term; most others are never tokenised."""
+    if all(terms is not None and len(terms) <= MAX_PREFILTER_TERMS for terms in wanted.values()):
+        rows = rows.where(" OR ".join(text.may_hold_any(field, terms) for field, terms in wanted.items()))
+    return with_terms(rows, analyzer, wanted).where(has_terms(wanted))
 
-    def described(_: Column, tokens: Column) -> Column:
-        return F.struct(F.size(tokens).alias("field_length"), analyzer.terms(tokens, wanted).alias("terms"))
 
-    tokenised = F.transform_values(texts, lambda _, source: analyzer.tokens(source))
-    return with_costly_column(rows, "analysed", F.transform_values(tokenised, described))
+def only(term_array: str, wanted: Collection[str] | None) -> str:
+    """SQL for the wanted terms of an array."""
+    return term_array if wanted is None else f"filter({term_array}, term -> {text.is_one_of('term', wanted)})"
 
 
-def per_field(analysed: DataFrame, *keep: str) -> DataFrame:
-    """One row per analysed field that has tokens: `keep`, field_name, field_length and terms."""
-    fields = analysed.select(*keep, F.explode("analysed").alias("field_name", "field"))
-    return fields.select(*keep, "field_name", "field.*").where("field_length > 0")
+def has_terms(fields: Collection[str]) -> str:
+    """SQL for whether a row of `with_terms` has a term in any of the fields."""
+    return " OR ".join(f"size({field}_terms) > 0" for field in fields)
 
 
-def document_frequencies(analysed: DataFrame) -> DataFrame:
-    """A dictionary that is enough for scoring: `occurrences` is given only for the field totals."""
-    held = F.array_append(F.array_distinct("terms"), FIELD_TOTAL)
-    total_length = F.sum(F.when(F.col("term") == FIELD_TOTAL, F.col("field_length")))
+def per_field(analysed: DataFrame, fields: Collection[str], *keep: str) -> DataFrame:
+    """From `with_terms`, one row per field that has tokens: `keep`, field_name, field_length, terms."""
+    stacked = ", ".join(f"'{field}', {field}_length, {field}_terms" for field in fields)
+    columns = f"stack({len(fields)}, {stacked}) AS (field_name, field_length, terms)"
+    return analysed.selectExpr(*keep, columns).where("field_length > 0")
+
+
+def document_frequencies(analysed: DataFrame, fields: Collection[str]) -> DataFrame:
+    """From `with_terms`, a dictionary that is enough for scoring: only the totals have `occurrences`."""
+    held = f"explode(array_append(array_distinct(terms), '{FIELD_TOTAL}')) AS term"
     return (
-        per_field(analysed)
-        .select("field_name", "field_length", F.explode(held).alias("term"))
+        per_field(analysed, fields)
+        .selectExpr("field_name", "field_length", held)
         .groupBy("field_name", "term")
-        .agg(F.count("*").alias("doc_freq"), total_length.alias("occurrences"))
+        .agg(F.expr("count(*) AS doc_freq"), F.expr(f"sum(if(term = '{FIELD_TOTAL}', field_length, NULL)) AS occurrences"))
     )
 
 
 def postings(rows: DataFrame, analyzer: Analyzer, fields: Sequence[str]) -> DataFrame:
     """(id, field_name, term, term_count, field_length), counted within each row without a shuffle."""
-    fields_of_rows = per_field(with_analysed(rows, analyzer, fields), "id")
-    in_order = with_costly_column(fields_of_rows, "sorted", F.sort_array(F.array_append("terms", FIELD_TOTAL)))
+    analysed = per_field(with_terms(rows, analyzer, dict.fromkeys(fields)), fields, "id")
+    in_order = with_costly_column(analysed, "sorted", F.sort_array(F.array_append("terms", FIELD_TOTAL)))
     run_length = f"""CASE WHEN term = '{FIELD_TOTAL}' THEN field_length
                           WHEN term = sorted[position - 1] THEN int(position + 2 - array_position(sorted, term))
                           ELSE 1 END"""
@@ -71,17 +93,13 @@ def postings(rows: DataFrame, analyzer: Analyzer, fields: Sequence[str]) -> Data
     )
 
 
-def field_statistics(dictionary: DataFrame) -> DataFrame:
-    """Per field: `field_docs`, the rows that have a token in it, and their `mean_length`."""
-    totals = dictionary.where(F.col("term") == FIELD_TOTAL)
-    return totals.selectExpr("field_name", "doc_freq AS field_docs", "occurrences / doc_freq AS mean_length")
-
-
 def real_terms(dictionary: DataFrame) -> DataFrame:
     """A dictionary without its field totals."""
     return dictionary.where(F.col("term") != FIELD_TOTAL)
 
 
 def with_field_statistics(dictionary: DataFrame) -> DataFrame:
-    """The real terms, each with the statistics of its field; those are one row per field."""
-    return real_terms(dictionary).join(F.broadcast(field_statistics(dictionary)), "field_name")
+    """The real terms with `field_docs`, the rows with a token in their field, and those rows' `mean_length`."""
+    totals = dictionary.where(F.col("term") == FIELD_TOTAL)
+    one_row_per_field = totals.selectExpr("field_name", "doc_freq AS field_docs", "occurrences / doc_freq AS mean_length")
+    return real_terms(dictionary).join(F.broadcast(one_row_per_field), "field_name")

@@ -14,13 +14,13 @@ from tremorlake.sources.tables import spread
 
 PAGE_BODY = "struct<features: variant>"
 
-# A variant keeps the JSON type of a value, and tells an explicit null from an absent key.
+# Values stay text until they are converted one by one, or variants where their JSON type matters.
 FEATURE = """struct<
     id: variant,
     properties: struct<
-        mag: string, place: variant, time: variant, updated: variant, type: variant, title: variant,
-        status: variant, tsunami: variant, sig: variant, net: variant, nst: string, dmin: string,
-        rms: string, gap: string, magType: variant, url: variant>,
+        mag: string, place: string, time: variant, updated: variant, type: string, title: string,
+        status: string, tsunami: string, sig: string, net: string, nst: string, dmin: string,
+        rms: string, gap: string, magType: string, url: string>,
     geometry: struct<coordinates: array<string>>>"""
 
 # The event fields that the feed names differently or keeps in its coordinates, and the values
@@ -108,10 +108,13 @@ def _event_fields() -> tuple[Column, ...]:
             return only_if_typed(feature["id"], "string")
         if name in COORDINATES:
             return convert(F.get(feature["geometry"]["coordinates"], COORDINATES.index(name)), kind)
-        raw = feature["properties"][PROPERTY_NAMES.get(name, name)]
+        key = PROPERTY_NAMES.get(name, name)
+        raw = feature["properties"][key]
         if kind == "timestamp":
             return from_epoch_millis(only_if_typed(raw, "bigint"))
-        value = convert(raw.cast("string"), kind)
-        return F.when(raw.isNull(), DEFAULTS[name]).otherwise(value) if name in DEFAULTS else value
+        if name in DEFAULTS:
+            # As a variant, an explicit null is a value; only an absent key gives SQL's null.
+            raw = F.coalesce(raw, F.expr(f"if(variant_get(element, '$.properties.{key}') IS NULL, '{DEFAULTS[name]}', NULL)"))
+        return convert(raw, kind)
 
     return tuple(field(name, kind).alias(name) for name, kind in EVENT_FIELDS.items())

@@ -7,7 +7,8 @@ class Location:
     """A file or folder on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -25,6 +26,15 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of pieces of a Parquet file that separate tasks can read."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._system.getConf()))
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -1,16 +1,14 @@
 """The event topic: JSON values keyed by id.
 
-A topic location is a Parquet file or folder of messages, or kafka://host:port/name, which needs
-Spark's Kafka connector on the class path.
+A topic location is a Parquet file or folder of messages, or kafka://host:port/name.
 """
 
-from urllib.parse import urlsplit
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.schema import EVENT_FIELDS, MESSAGE
 from tremorlake.sources.json_text import RAW_EVENT, event_json, typed_event_fields, with_parsed_json
+from tremorlake.sources.kafka import KafkaTopic
 from tremorlake.sources.store import Table
 from tremorlake.sources.tables import MAX_FILES_PER_BATCH, spread, stream_parquet
 
@@ -23,41 +21,18 @@ PUBLISHED = "msg_key binary, msg_value binary, fetched_at timestamp, page_id big
 MESSAGE_REJECTS = Table("message_rejects", f"{MESSAGE}, reject_reason string", key=POSITION)
 
 
-def read_topic(spark: SparkSession, topic: str) -> DataFrame:
+def read_topic(spark: SparkSession, location: str) -> DataFrame:
     """All messages now in the topic."""
-    if options := kafka_options(topic):
-        return from_kafka_records(spark.read.format("kafka").options(**options).load())
-    return spread(spark.read.schema(MESSAGE).parquet(topic), *POSITION)
+    if topic := KafkaTopic.at(location):
+        return topic.load(spark.read)
+    return spread(spark.read.schema(MESSAGE).parquet(location), *POSITION)
 
 
-def stream_topic(spark: SparkSession, topic: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def stream_topic(spark: SparkSession, location: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The topic as a stream from its earliest message."""
-    if options := kafka_options(topic):
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
-    return stream_parquet(spark, topic, MESSAGE, POSITION, files_per_batch)
-
-
-def kafka_options(topic: str) -> dict[str, str] | None:
-    """The connector's options for a kafka:// location, and None for any other."""
-    address = urlsplit(topic)
-    if address.scheme != "kafka":
-        return None
-    return {
-        "kafka.bootstrap.servers": address.netloc,
-        "subscribe": address.path.strip("/"),
-        "startingOffsets": "earliest",
-    }
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The connector's rows under the column names of a message."""
-    return records.selectExpr(
-        "key AS msg_key",
-        "value AS msg_value",
-        "partition AS msg_partition",
-        "offset AS msg_offset",
-        "timestamp AS sent_at",
-    )
+    if topic := KafkaTopic.at(location):
+        return topic.load(spark.readStream)
+    return stream_parquet(spark, location, MESSAGE, POSITION, files_per_batch)
 
 
 def encode(events: DataFrame, *keep: Column | str) -> DataFrame:

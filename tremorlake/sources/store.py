@@ -15,6 +15,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremorlake.session import run_together
 from tremorlake.sources.files import Location
@@ -39,6 +40,11 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
+    @property
+    def part_schema(self) -> str:
+        """In a part, a row with `_cleared` set only says that its key has no earlier rows any more."""
+        return f"{self.schema}, _cleared boolean"
+
 
 class Version:
     """One unchanging state of a location: its tables, its own folder and the job's notes."""
@@ -65,7 +71,7 @@ class Version:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
-        if not self.has(table):
+        if not self.parts.get(table.name):
             return literal_table(self.spark, table.schema)
         first, *later = self.parts[table.name]
         rows = self._read_part(table, first).drop("_cleared")
@@ -83,7 +89,7 @@ class Version:
         return [f"{self.root}/{name}" for name in older if name not in used]
 
     def _read_part(self, table: Table, part: str) -> DataFrame:
-        return self.spark.read.schema(f"{table.schema}, _cleared boolean").parquet(f"{self.root}/{part}")
+        return self.spark.read.schema(table.part_schema).parquet(f"{self.root}/{part}")
 
     def _stacked(self, table: Table, parts: Sequence[str]) -> DataFrame:
         numbered = (self._read_part(table, part).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
@@ -105,6 +111,10 @@ class Draft(Version):
         super().__init__(previous.spark, previous.root, name, dict(previous.parts), dict(previous.notes))
         self._part_numbers = count(1)
 
+    def create(self, table: Table) -> None:
+        """Make the table empty."""
+        self.parts[table.name] = []
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
         self.parts[table.name] = [self._write_part(table, rows)]
@@ -112,7 +122,7 @@ class Draft(Version):
 
     def update(self, table: Table, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Replace the keys in `rows`, empty the other keys in `clear`, and return `rows` as written."""
-        if not self.has(table):
+        if not self.parts.get(table.name):
             return self.replace(table, rows)
         if clear is not None:
             markers = clear.select(*table.key, F.lit(True).alias("_cleared"))
@@ -132,10 +142,7 @@ class Draft(Version):
             self.parts[table.name] = [first, self._write_part(table, self._merged(table, later))]
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
-        declared = literal_table(self.spark, table.schema).schema
-        if "_cleared" in rows.columns:
-            declared = declared.add("_cleared", "boolean")
-        rows = rows.to(declared)
+        rows = rows.to(StructType.fromDDL(table.part_schema if "_cleared" in rows.columns else table.schema))
         if table.partition_by:
             # Unlike a repartition, a rebalance splits a partition that holds much of the table.
             rows = rows.hint("rebalance", *table.partition_by)

@@ -20,9 +20,10 @@ TABLE_SCHEMAS = {
     "documents": schema.LONG_TEXT,
 }
 
-# Inputs in this range of bytes hold too few row groups to occupy a machine, yet enough work to
-# repay a shuffle.
-SPREAD_BYTES = range(2**20, 2**28)
+# An input is worth spreading only in this range of bytes and up to this number of files: a smaller
+# one does not repay the shuffle, and a larger one is split well enough by its scan.
+SPREAD_BYTES = range(2**20, 2**30)
+MAX_SPREAD_FILES = 16
 
 MAX_FILES_PER_BATCH = 1_000
 
@@ -41,24 +42,17 @@ def stream_parquet(
 ) -> DataFrame:
     """Follow a Parquet folder from its oldest file. A single file is one batch, spread by `key`."""
     reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", files_per_batch)
-    location = Location(spark, path)
-    if not location.is_file():
+    if not Location(spark, path).is_file():
         return reader.parquet(path)
     # The file source takes a folder or a pattern, so the file is named by a pattern.
     folder, slash, name = path.rpartition("/")
-    rows = reader.parquet(f"{folder}{slash}{{{name}}}")
-    return rows.repartition(spark.sparkContext.defaultParallelism, *key) if location.size() in SPREAD_BYTES else rows
+    return _spread(reader.parquet(f"{folder}{slash}{{{name}}}"), [path], key)
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Share a small input among all cores before costly per-row work; leave a large one alone."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # The JVM's array is counted without copying what may be a million names.
-    files = rows._jdf.inputFiles()
-    if len(files) < cores and sum(Location(spark, path).size() for path in files) in SPREAD_BYTES:
-        return rows.repartition(cores, *key)
-    return rows
+    """Share Parquet input among all cores before costly per-row work, if its scan cannot."""
+    # The JVM's array can be counted without copying what may be a million names.
+    return _spread(rows, rows._jdf.inputFiles(), key)
 
 
 def literal_table(spark: SparkSession, declared: str, rows: Iterable[Mapping] = ()) -> DataFrame:
@@ -67,3 +61,13 @@ def literal_table(spark: SparkSession, declared: str, rows: Iterable[Mapping] =
     records = F.from_json(F.lit(json.dumps(rows, default=str)), f"array<struct<{declared}>>")
     table = spark.range(1, numPartitions=1).select(F.inline(records))
     return table if rows else table.limit(0)
+
+
+def _spread(rows: DataFrame, paths: Sequence[str], key: Sequence[str]) -> DataFrame:
+    if len(paths) > MAX_SPREAD_FILES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = [Location(rows.sparkSession, path) for path in paths]
+    if sum(file.size() for file in files) in SPREAD_BYTES and 2 * sum(file.row_groups() for file in files) <= cores:
+        return rows.repartition(cores, *key)
+    return rows

@@ -97,7 +97,8 @@ def _update_regions(draft: Draft, linked: DataFrame) -> None:
 
 
 def _cut_bursts(hours: DataFrame) -> DataFrame:
-    in_region = Window.partitionBy("region").orderBy("first_time", "last_time")
+    # A row that only recounts known sightings has no times of its own; it follows its hour's others.
+    in_region = Window.partitionBy("region").orderBy("hour", F.asc_nulls_last("first_time"))
     quiet_since = F.max("last_time").over(in_region.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_time") <= quiet_since + F.expr("INTERVAL 1 HOUR")
     is_first_in_burst = F.isnull("seen_before") | (F.col("seen_before") < utc.hour_start("burst_start"))

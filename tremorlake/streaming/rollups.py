@@ -34,7 +34,8 @@ class Rollup:
 
     @property
     def members(self) -> Table:
-        return Table("members", f"id string, {self._facts}, arrival {ARRIVAL}", key=["id"])
+        facts = f"struct<{self._facts}>"
+        return Table("members", f"id string, arrival {ARRIVAL}, now {facts}, formerly {facts}", key=["id"])
 
     @property
     def tally(self) -> Table:
@@ -47,24 +48,26 @@ class Rollup:
 
     def start(self, draft: Draft, events: DataFrame) -> None:
         """Begin anew from events that hold each id once; any message will replace them."""
-        members = draft.replace(self.members, self._as_members(events.withColumn("arrival", F.lit(None).cast(ARRIVAL))))
-        tally = draft.replace(self.tally, self._summed(members.withColumn("events", F.lit(1))))
-        draft.replace(self.totals, self._totals_of(tally))
+        members = self._as_members(events.withColumn("arrival", F.lit(None).cast(ARRIVAL)))
+        tally = self._summed(members.selectExpr("now.*", "1L AS events"))
+        run_together(
+            draft.spark,
+            lambda: draft.replace(self.members, members),
+            lambda: draft.replace(self.totals, self._totals_of(draft.replace(self.tally, tally))),
+        )
 
     def apply(self, draft: Draft, events: DataFrame) -> None:
         """Let each id count by its last `arrival`, among these events and all applied before."""
         with cached(latest(self._as_members(events), "id", "arrival")) as incoming:
             stored = draft.read(self.members).join(incoming, "id", "left_semi")
-            paired = incoming.selectExpr("id", "struct(*) AS new").join(
-                stored.selectExpr("id", "struct(*) AS old"), "id", "left"
-            )
-            moves = paired.where("old.arrival IS NULL OR old.arrival < new.arrival")
-            with cached(moves):
-                run_together(
-                    draft.spark,
-                    lambda: draft.update(self.members, moves.select("new.*")),
-                    lambda: self._move_counts(draft, moves),
-                )
+            paired = incoming.join(stored.selectExpr("id", "arrival AS stored_arrival", "now AS formerly"), "id", "left")
+            moves = draft.update(self.members, paired.where("stored_arrival IS NULL OR stored_arrival < arrival"))
+
+        shifts = moves.selectExpr("stack(2, now, 1L, formerly, -1L) AS (facts, events)").select("facts.*", "events")
+        touched = require(shifts, *self.group).select(*self.group).distinct()
+        former_tally = draft.read(self.tally).join(touched, list(self.group), "left_semi")
+        tally = draft.update(self.tally, self._summed(former_tally.unionByName(shifts)), clear=touched)
+        draft.update(self.totals, self._totals_of(tally), clear=touched)
 
     @property
     def _facts(self) -> str:
@@ -72,14 +75,8 @@ class Rollup:
 
     def _as_members(self, events: DataFrame) -> DataFrame:
         group = (column.alias(name) for name, column in zip(self.group, self.locate()))
-        return events.select("id", *group, "magnitude", has_tsunami_flag().alias("flagged"), "arrival")
-
-    def _move_counts(self, draft: Draft, moves: DataFrame) -> None:
-        shifts = moves.selectExpr("new.*", "1L AS events").unionByName(moves.selectExpr("old.*", "-1L AS events"))
-        touched = require(shifts, *self.group).select(*self.group).distinct()
-        stored = draft.read(self.tally).join(touched, list(self.group), "left_semi")
-        tally = draft.update(self.tally, self._summed(stored.unionByName(shifts.select(stored.columns))), clear=touched)
-        draft.update(self.totals, self._totals_of(tally), clear=touched)
+        facts = F.struct(*group, "magnitude", has_tsunami_flag().alias("flagged"))
+        return events.select("id", "arrival", facts.alias("now"))
 
     def _summed(self, counts: DataFrame) -> DataFrame:
         kinds = require(counts, *self.group).groupBy(*self.group, "magnitude", "flagged")
