@@ -6,8 +6,10 @@ import pytest
 
 from tremorlake.session import build_session
 
+pytest.register_assert_rewrite("tests.compare")
 
-@pytest.fixture(scope="session")
+
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
