@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.samples import at, column, events, feature, page, records, table
+from tests.samples import at, column, events, feature, page, table
 from tremorlake.schema import EVENT_FIELDS, EXPORT_FILE, FEED_PAGE
 from tremorlake.sources import catalog, exports, feed
 
@@ -62,8 +62,8 @@ def test_defaults_apply_to_absent_keys_only(spark):
         feature("given", type="", tsunami="1", magType="ml", coordinates=["-0.5", "x", 3]),
         feature("junk", tsunami="n/a"),
     ]
-    found = feed.accepted(unpack(spark, page(1, features))).select("type", "tsunami", "mag_type", "longitude", "latitude")
-    assert found.collect() == [
+    found = feed.accepted(unpack(spark, page(1, features)))
+    assert found.select("type", "tsunami", "mag_type", "longitude", "latitude").collect() == [
         ("earthquake", 0, "", 1.5, 2.5),
         (None, None, None, 1.5, 2.5),
         ("", 1, "ml", -0.5, None),

@@ -54,7 +54,8 @@ def test_a_stopped_backfill_completes_missing_slices_and_doubles_none(spark, tmp
 
 
 def test_all_stages_resume_after_a_stop_and_take_later_pages(spark, tmp_path, monkeypatch):
-    pages = land(tmp_path, "feed_pages", [page(5, [feature("a", mag=3), feature("a", mag=4), feature("b"), feature("")])])
+    history = page(5, [feature("a", mag=3), feature("a", mag=4), feature("b"), feature("")])
+    pages = land(tmp_path, "feed_pages", [history])
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(catalogs, "export_snapshot", stop)
         analysis.run_from_feed(spark, pages, f"{tmp_path}/work", PLAN)
@@ -62,7 +63,8 @@ def test_all_stages_resume_after_a_stop_and_take_later_pages(spark, tmp_path, mo
     earlier = page(9, [feature("a", mag=7), feature("c")], phase="live", fetched_at=at("2024-11-30"))
     later = page(1, [feature("b", "2020-01-01", mag=1)], phase="live", fetched_at=at("2024-12-02"))
     land(tmp_path, "feed_pages", [earlier, later])
-    assert_matches_sql(analysis.run_from_feed(spark, pages, f"{tmp_path}/work", PLAN), analyses_sql.FEED_TO_REPORT, tmp_path)
+    report = analysis.run_from_feed(spark, pages, f"{tmp_path}/work", PLAN)
+    assert_matches_sql(report, analyses_sql.FEED_TO_REPORT, tmp_path)
     assert column(exports.read_snapshot(spark, f"{tmp_path}/work/snapshot"), "magnitude", "id") == [4, 1, 3]
 
 
@@ -95,7 +97,8 @@ def test_a_failed_merge_leaves_the_catalog_and_a_repeated_one_changes_nothing(sp
 def test_a_missing_catalog_is_empty_and_fields_can_be_chosen(spark, tmp_path):
     missing = catalog.read_analysis_table(spark, str(tmp_path / "nowhere"))
     assert missing.isEmpty() and dict(missing.dtypes) == ANALYSIS_FIELDS
-    assert catalog.read_analysis_table(spark, str(tmp_path), ["id", "net", "url"], exclude=["net"]).columns == ["id", "url"]
+    chosen = catalog.read_analysis_table(spark, str(tmp_path), ["id", "net", "url"], exclude=["net"])
+    assert chosen.columns == ["id", "url"]
 
 
 def test_results_are_replaced_together_and_csv_equals_json(spark, tmp_path, monkeypatch):

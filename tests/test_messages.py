@@ -115,5 +115,6 @@ def test_the_encoded_catalog_is_plain_json_of_each_event(spark, data_dir):
 def test_kafka_locations_and_records(spark):
     assert kafka.KafkaTopic.at("/data/topic") is None
     assert kafka.KafkaTopic.at("kafka://one:9092,two:9092/quakes") == kafka.KafkaTopic("one:9092,two:9092", "quakes")
-    connector_rows = table(spark, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp", [])
+    record = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    connector_rows = table(spark, record, [])
     assert kafka.as_messages(connector_rows).dtypes == table(spark, MESSAGE, []).dtypes

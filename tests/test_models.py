@@ -51,7 +51,8 @@ def test_crowded_boxes_lose_no_link(spark, tmp_path, max_reports_per_box):
     for pair in range(12):
         for net, west in (("xa", 30.0), ("xb", 30.2)):
             time = at("2024-01-01") + timedelta(minutes=pair)
-            rows += [{"latitude": 0, "longitude": west + chance.uniform(0, 0.03), "time": time, "net": net} for _ in range(9)]
+            longitudes = [west + chance.uniform(0, 0.03) for _ in range(9)]
+            rows += [{"latitude": 0, "longitude": longitude, "time": time, "net": net} for longitude in longitudes]
     groups = duplicates.duplicate_groups(catalog_of(spark, tmp_path, rows), max_reports_per_box=max_reports_per_box)
     assert_matches_sql(groups, seismicity_sql.DUPLICATE_REPORT_GROUPS, tmp_path)
 
@@ -73,7 +74,8 @@ def distances_km(points, centres):
 
 def test_clusters_are_nearest_centred_and_tight(spark, data_dir):
     catalog = pd.DataFrame(stored(data_dir, "quake_catalog")).query("abs(latitude) <= 90 and abs(longitude) <= 180")
-    found = catalog.merge(seismicity.epicentre_clusters(spark, data_dir).toPandas(), on="id", how="outer", validate="1:1")
+    assigned = seismicity.epicentre_clusters(spark, data_dir).toPandas()
+    found = catalog.merge(assigned, on="id", how="outer", validate="1:1")
     named = found.groupby("cluster_no")[["centre_lat", "centre_lon"]].first()
     assert list(named.index) == list(range(1, 21))
 
@@ -125,7 +127,8 @@ def test_later_labels_have_no_influence_and_missing_inputs_are_scored(spark, tmp
     later = [{"time": at("2024-09-01"), "magnitude": size, "tsunami": flag} for size in (3, 7) for flag in (0, 1, 2)]
 
     def probabilities(name, rows):
-        trained = classifiers.train_and_score(events(spark, rows), classifiers.TSUNAMI_FLAG, date(2024, 9, 1), f"{tmp_path}/{name}")
+        catalog, target = events(spark, rows), str(tmp_path / name)
+        trained = classifiers.train_and_score(catalog, classifiers.TSUNAMI_FLAG, date(2024, 9, 1), target)
         return column(trained.read(classifiers.SCORES), "probability", "id")
 
     weak, weak_flagged, strong, strong_flagged = probabilities("both", earlier + later)
@@ -145,6 +148,7 @@ def test_forecasts_beat_the_moving_average_and_never_look_ahead(spark, data_dir,
     errors = {name: sum(abs(row[name] - row["events"]) for row in rows) for name in ("forecast", "baseline")}
     assert errors["forecast"] < errors["baseline"]
 
-    cut_short = read_table(spark, data_dir, "quake_catalog").where(F.col("time") < at(f"{last_date - timedelta(30)}T06:00"))
+    early_morning = at(f"{last_date - timedelta(30)}T06:00")
+    cut_short = read_table(spark, data_dir, "quake_catalog").where(F.col("time") < early_morning)
     for row in records(forecast.fit_and_forecast(cut_short, str(tmp_path), days=20).read(forecast.FORECASTS)):
         assert row["forecast"] == pytest.approx(forecasts[row["net"], row["event_date"]])

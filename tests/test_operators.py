@@ -49,7 +49,8 @@ def test_zero_is_a_coordinate_but_half_a_point_is_none(spark):
 
 def test_weeks_start_on_monday_in_utc(spark):
     times = events(spark, [{"time": at(t)} for t in ("2025-03-09T23:59:59.999", "2025-03-10", "1969-12-28T23:00")])
-    assert evaluate(times, utc.period_start("time", "week")) == [date(2025, 3, 3), date(2025, 3, 10), date(1969, 12, 22)]
+    mondays = [date(2025, 3, 3), date(2025, 3, 10), date(1969, 12, 22)]
+    assert evaluate(times, utc.period_start("time", "week")) == mondays
 
 
 def test_shortest_decimal_is_plain_and_reads_back(spark):
@@ -60,7 +61,8 @@ def test_shortest_decimal_is_plain_and_reads_back(spark):
 
 
 def test_range_bounds_follow_the_precision_of_the_column(spark):
-    assert column(rows.in_range(magnitudes(spark, 2.2, 2.3, 4.6, 4.7, None), "magnitude", 2.3, 4.7), "id") == ["e0001", "e0002"]
+    found = rows.in_range(magnitudes(spark, 2.2, 2.3, 4.6, 4.7, None), "magnitude", 2.3, 4.7)
+    assert column(found, "id") == ["e0001", "e0002"]
 
 
 def test_nested_and_absent_fields_can_be_dropped(spark):
@@ -130,7 +132,8 @@ def test_running_sums_carry_across_blocks(spark):
 
 def test_top_terms_break_ties_by_value_and_count_the_rest(spark):
     places = events(spark, [{"place": place} for place in ("b", "a", "c", "c", "", None, None, None)])
-    assert sorted(buckets.top_terms(places, "place", 3, "rank").collect()) == [(1, "c", 2, 1), (2, "", 1, 1), (3, "a", 1, 1)]
+    found = buckets.top_terms(places, "place", 3, "rank")
+    assert sorted(found.collect()) == [(1, "c", 2, 1), (2, "", 1, 1), (3, "a", 1, 1)]
 
 
 def test_a_deep_ranking_is_cut_in_shares_with_the_same_result(spark):

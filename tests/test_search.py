@@ -88,7 +88,9 @@ def test_edit_distance_and_blocking_agree_with_brute_force(spark):
 
     def mistyped(word):
         at = chance.randrange(len(word) - 1)
-        return word[:at] + chance.choice([word[at + 1], "𐐨" + word[at + 1], "b" + word[at : at + 2], word[at + 1] + word[at]]) + word[at + 2 :]
+        one, next_one = word[at : at + 2]
+        slips = [next_one, "𐐨" + next_one, "b" + one + next_one, next_one + one]
+        return word[:at] + chance.choice(slips) + word[at + 2 :]
 
     short = ["".join(letters) for size in range(1, 6) for letters in product("ab", repeat=size)]
     pairs = [*product(short, repeat=2), ("ca", "abc")]
@@ -107,7 +109,13 @@ def test_edit_distance_and_blocking_agree_with_brute_force(spark):
 
 @pytest.mark.parametrize(
     ("query", "terms"),
-    [("the alaska GULF, Alaska", ["alaska", "gulf"]), ("l'anse", ["l'anse"]), ("οδος", ["οδος"]), ("of", []), ("zz", [])],
+    [
+        ("the alaska GULF, Alaska", ["alaska", "gulf"]),
+        ("l'anse", ["l'anse"]),
+        ("οδος", ["οδος"]),
+        ("of", []),
+        ("zz", []),
+    ],
 )
 @pytest.mark.parametrize("long_texts", [False, True])
 def test_scores_are_bm25(spark, places, query, terms, long_texts):
@@ -133,7 +141,8 @@ def test_exact_and_fuzzy_clauses_on_one_field_stay_apart(places):
 
 @pytest.mark.parametrize("analyzer", [WORDS, GramAnalyzer()], ids=["words", "grams"])
 def test_a_refreshed_index_equals_a_fresh_one_and_scores_like_a_scan(spark, places, tmp_path, analyzer):
-    changed = events(spark, [{"id": "e0000"}, {"id": "e0001", "place": "lalala Alaska"}, {"id": "new", "place": "Atlas"}])
+    new_places = {"e0000": None, "e0001": "lalala Alaska", "new": "Atlas"}
+    changed = events(spark, [{"id": event, "place": place} for event, place in new_places.items()])
     merged = places.join(changed, "id", "left_anti").unionByName(changed)
     index, fresh = (TextIndex(spark, str(tmp_path / name), analyzer, ["place"]) for name in ("index", "fresh"))
     fresh.build(merged)
@@ -142,6 +151,9 @@ def test_a_refreshed_index_equals_a_fresh_one_and_scores_like_a_scan(spark, plac
     index.refresh(changed)
     assert_same_rows(index.dictionary(), fresh.dictionary())
 
+    with pytest.raises(ValueError, match="no index"):
+        TextIndex(spark, index.path, WordAnalyzer(), ["place"]).dictionary()
+
     clause = Match("place", "Alaska atlas")
     scanned = pytest.approx(scores(Corpus(merged, analyzer).scored(score=clause)))
     assert scores(index.lookup(clause.field, clause.text)) == scanned
@@ -211,4 +223,5 @@ def test_fragments_at_every_border(spark):
 
 def test_fragments_of_the_long_texts(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(data_dir, "documents")}
-    assert_right_fragments(records(searches.highlight_documents(spark, data_dir)), texts, searches.LONG_TEXT_QUERY.split())
+    found = records(searches.highlight_documents(spark, data_dir))
+    assert_right_fragments(found, texts, searches.LONG_TEXT_QUERY.split())

@@ -18,7 +18,9 @@ def folder(request, data_dir, tmp_path_factory):
     chance, made = random.Random(9), tmp_path_factory.mktemp("places")
     rows = numbered(
         {
-            "place": chance.choice([f"place {number}"] * 6 + [f"town {int(chance.paretovariate(0.5))}"] * 2 + ["", None]),
+            "place": chance.choice(
+                [f"place {number}"] * 6 + [f"town {int(chance.paretovariate(0.5))}"] * 2 + ["", None]
+            ),
             "mag_type": chance.choice(["ml", "ml", "", None]),
             "time": chance.choice([at("2024-01-31T23:59:59"), at("2024-02-01"), None]),
             "magnitude": chance.choice([chance.random(), None]),

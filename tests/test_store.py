@@ -69,7 +69,8 @@ def fake_session(master, setting):
 
 
 def test_work_goes_to_the_folder_that_the_cluster_names():
-    assert scratch.work_folder(fake_session("yarn", "hdfs:///shared/"), "job").startswith("hdfs:///shared/tremorlake/job-")
+    folder = scratch.work_folder(fake_session("yarn", "hdfs:///shared/"), "job")
+    assert folder.startswith("hdfs:///shared/tremorlake/job-")
 
 
 def test_a_cluster_never_gets_a_local_temporary_folder():

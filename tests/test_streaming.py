@@ -61,7 +61,8 @@ def consume(spark, data, monkeypatch):
 
     def run(job, **options):
         def once():
-            job(spark, table_path(str(data), "quake_messages"), f"{data}/view", f"{data}/progress", FILE_BY_FILE, **options)
+            topic = table_path(str(data), "quake_messages")
+            job(spark, topic, f"{data}/view", f"{data}/progress", FILE_BY_FILE, **options)
 
         def create_then_crash(location, text, create=Location.create):
             create(location, text)
@@ -87,7 +88,8 @@ def test_the_catalog_keeps_the_last_arrival_even_if_the_topic_is_read_again(spar
     indexer.index_topic(spark, first_batch, f"{data}/view", f"{data}/new-progress")
     assert_matches_sql(catalog.flatten(catalog.read_documents(spark, f"{data}/view")), ingest_sql.STREAM_UPSERT, data)
 
-    damaged = {(m["msg_partition"], m["msg_offset"]) for m in sum(unruly_topic(), []) if m["msg_value"] in (b"{cut", None)}
+    deliveries = sum(unruly_topic(), [])
+    damaged = {(m["msg_partition"], m["msg_offset"]) for m in deliveries if m["msg_value"] in (b"{cut", None)}
     rejects = current_version(spark, f"{data}/view").read(messages.MESSAGE_REJECTS)
     assert sorted(rejects.select(*messages.POSITION).collect()) == sorted(damaged)
     assert catalog.read_documents(spark, f"{data}/view", months=["2023-01"]).select("id").collect() == [("untouched",)]
@@ -95,11 +97,13 @@ def test_the_catalog_keeps_the_last_arrival_even_if_the_topic_is_read_again(spar
 
 def test_weekly_totals_withdraw_revised_events(data, consume):
     view = consume(rollups.keep_rollup_live, rollup=rollups.WEEKS)
-    assert_matches_sql(view.read(rollups.WEEKS.totals).drop("tsunami_events"), monitors_sql.STREAM_WEEKLY_TIMELINE, data)
+    weeks = view.read(rollups.WEEKS.totals).drop("tsunami_events")
+    assert_matches_sql(weeks, monitors_sql.STREAM_WEEKLY_TIMELINE, data)
 
 
 def test_relocated_events_empty_their_cells(data, consume):
-    view = consume(rollups.keep_rollup_live, rollup=rollups.MAP_CELLS, start_from=table_path(str(data), "quake_catalog"))
+    start = table_path(str(data), "quake_catalog")
+    view = consume(rollups.keep_rollup_live, rollup=rollups.MAP_CELLS, start_from=start)
     cells = view.read(rollups.MAP_CELLS.totals).drop("significant", "mean_magnitude")
     assert_matches_sql(cells, monitors_sql.STREAM_GEO_GRID, data)
 

@@ -1,3 +1 @@
 """Ingest, search and analytics for seismic event catalogs, on Spark."""
-
-__version__ = "0.1.0"

@@ -186,8 +186,9 @@ def watch_searches(
     follow: bool = False,
 ) -> None:
     """Keep one alert for each saved search and arriving event that matches it."""
-    options = {"searches": spark.read.schema(SAVED_SEARCH).parquet(searches), "analyzer": _word_analyzer(spark, stop_words)}
-    alerts.alert_saved_searches(spark, topic, target, progress, POLL if follow else DRAIN, **options)
+    saved, analyzer = spark.read.schema(SAVED_SEARCH).parquet(searches), _word_analyzer(spark, stop_words)
+    pace = POLL if follow else DRAIN
+    alerts.alert_saved_searches(spark, topic, target, progress, pace, searches=saved, analyzer=analyzer)
 
 
 @command
@@ -217,7 +218,8 @@ def _parser() -> argparse.ArgumentParser:
             option = f"--{parameter.name.replace('_', '-')}"
             convert = converters.get(parameter.annotation, str)
             if parameter.name in choices:
-                arguments.add_argument(parameter.name, choices=choices[parameter.name], metavar=parameter.name, help="%(choices)s")
+                allowed = choices[parameter.name]
+                arguments.add_argument(parameter.name, choices=allowed, metavar=parameter.name, help="%(choices)s")
             elif parameter.default is parameter.empty:
                 arguments.add_argument(parameter.name, type=convert)
             elif parameter.annotation is bool:

@@ -32,7 +32,11 @@ def severity(magnitude: str = "magnitude") -> Column:
 def region(place: str = "place") -> Column:
     """The trimmed text after the last ' of ', or else the place as it is."""
     text = F.col(place)
-    last_piece = F.split_part(text, F.lit(REGION_SEPARATOR), F.lit(-1))
+    separator = F.lit(REGION_SEPARATOR)
+    # Searching from the right is much faster than splitting, and differs only if separators overlap.
+    from_right = F.substring_index(text, REGION_SEPARATOR, -1)
+    overlapping = text.contains(REGION_SEPARATOR + REGION_SEPARATOR.lstrip())
+    last_piece = F.when(overlapping, F.split_part(text, separator, F.lit(-1))).otherwise(from_right)
     return (
         F.when(text.contains(REGION_SEPARATOR), F.trim(last_piece))
         .when(text != "", text)

@@ -9,7 +9,9 @@ FLOAT_DIGITS = 9
 
 def bucket_start(value: Column, width: float) -> Column:
     """The greatest multiple of `width` that is not above `value`."""
-    return F.floor(value.cast("double") / width) * float(width)
+    steps = value.cast("double") / width
+    # `floor` gives a 64-bit integer; a double that is too large for one is whole already.
+    return F.when(F.abs(steps) < 2**62, F.floor(steps)).otherwise(steps) * width
 
 
 def floor_div(whole: Column, divisor: Column | int) -> Column:

@@ -5,7 +5,9 @@ words, and as `Column` objects they would take longer to build than a small sear
 """
 
 import re
-from collections.abc import Collection, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import islice
 
 # A word is a run of letters, marks, numbers and '_' that goes on across a single inner point
 # or apostrophe. The outer repeat is possessive so that no word is too long for the stack.
@@ -20,6 +22,10 @@ ASCII_WORD_CHARACTERS = r"\w"
 K1 = 1.2
 B = 0.75
 
+# Looking for up to this many substrings in a raw text is cheaper than tokenising it.
+MAX_STEMS = 24
+STEM_LENGTH = 3
+
 MARK_START, MARK_END = "<em>", "</em>"
 
 
@@ -55,7 +61,9 @@ def grams(word_array: str, sizes: Sequence[int]) -> str:
 def may_hold_any(text: str, terms: Collection[str]) -> str:
     """A cheap test that is true at least for every text that holds one of the terms."""
     # A sigma may be lowered differently in a text than in a word alone, so it is not relied on.
-    stems = sorted({re.split("[σς]", term)[0] for term in terms})
+    stems = list(islice(_covering_stems({re.split("[σς]", term)[0] for term in terms}), MAX_STEMS + 1))
+    if len(stems) > MAX_STEMS:
+        return "true"
     if len(stems) == 1:
         return f"contains(lower({text}), {quoted(*stems)})"
     return let("lowered", f"lower({text})", f"exists(array({quoted(*stems)}), stem -> contains(lowered, stem))")
@@ -88,6 +96,18 @@ def highlight(text: str, term_array: str) -> str:
     return f"if(size({term_array}) > 0, array_join(transform({pieces(text)}, piece -> {tagged}), ''), NULL)"
 
 
+def _covering_stems(terms: set[str]) -> Iterator[str]:
+    """Substrings of which every term has one. Chosen greedily, a few cover all spellings of a word."""
+    while terms:
+        holders = defaultdict(set)
+        for term in terms:
+            for start in range(max(len(term) - STEM_LENGTH, 0) + 1):
+                holders[term[start : start + STEM_LENGTH]].add(term)
+        stem = max(sorted(holders), key=lambda candidate: len(holders[candidate]))
+        yield stem if len(holders[stem]) > 1 else min(holders[stem])
+        terms = terms - holders[stem]
+
+
 def _find_all(text: str, pattern: str) -> str:
     return f"regexp_extract_all({text}, {quoted(pattern)}, 0)"
 

@@ -35,9 +35,7 @@ def ingest_feed(spark: SparkSession, pages: str, target: str, work: str, plan: B
 
     Messages, rejects and progress are kept under `work`, so a later run does only what is left.
     """
-    if not current_version(spark, target).has(catalog.CATALOG):
-        with next_version(spark, target) as draft:
-            draft.create(catalog.CATALOG)
+    indexer.prepare_catalog(spark, target)
 
     publish_history(spark, pages, f"{work}/history", plan)
     history = current_version(spark, f"{work}/history")
@@ -56,18 +54,15 @@ def merge_topic(spark: SparkSession, topic: str, target: str, start_from: str |
     """Upsert all messages of a topic in one step; a new catalog begins as a copy of `start_from`.
 
     Returns every event of the merged catalog with its `outcome`: 'created', 'replaced' or 'kept'.
+    A message that an earlier merge applied already replaces nothing.
     """
-    if start_from:
-        indexer.seed_catalog(spark, start_from, target)
+    indexer.prepare_catalog(spark, target, start_from)
     before = current_version(spark, target).read(catalog.CATALOG)
     with next_version(spark, target) as draft:
-        indexer.index_batch(draft, messages.read_topic(spark, topic))
-    outcome = "CASE WHEN existed IS NULL THEN 'created' WHEN arrival <=> former THEN 'kept' ELSE 'replaced' END"
-    return (
-        draft.read(catalog.CATALOG)
-        .join(before.selectExpr("id", "true AS existed", "arrival AS former"), "id", "left")
-        .selectExpr(*EVENT_FIELDS, f"{outcome} AS outcome")
-    )
+        changed = indexer.index_batch(draft, messages.read_topic(spark, topic))
+    kept = before.join(changed, "id", "left_anti").selectExpr(*EVENT_FIELDS, "'kept' AS outcome")
+    replaced = before.join(changed, "id", "left_semi").selectExpr("id", "'replaced' AS outcome")
+    return kept.unionByName(changed.join(replaced, "id", "left").fillna("created", "outcome").select(kept.columns))
 
 
 def compact(spark: SparkSession, target: str) -> list[str]:

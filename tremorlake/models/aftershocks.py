@@ -83,7 +83,9 @@ def _parents(points: DataFrame, shocks: DataFrame, rule: Triggering, max_shocks:
     for step in count():
         grown = F.least(F.try_multiply("first_look_back", F.lit(LOOK_BACK_GROWTH**step)), F.lit(rule.micros))
         searching, reaching = (
-            rows.join(crowded, "cube", "inner" if step else "left").withColumn("look_back", grown).drop("first_look_back")
+            rows.join(crowded, "cube", "inner" if step else "left")
+            .withColumn("look_back", grown)
+            .drop("first_look_back")
             for rows in (searching, offered)
         )
         tried = materialized(_with_latest_shock(searching, reaching, rule.km))

@@ -27,7 +27,7 @@ AREA_SLOTS = 1_024
 
 # The weight of the prior on the coefficients, in events: it fades as the training set grows.
 PRIOR_EVENTS = 1.0
-OPTIMISER = {"maxIter": 30, "tol": 1e-4}
+OPTIMISER = {"maxIter": 30, "tol": 1e-4, "standardization": False}
 
 # Size and depth, scaled to about unit range. A missing value takes a usual one and sets a flag.
 SIZE_AND_DEPTH = {
@@ -128,7 +128,7 @@ def _train(training: DataFrame, problem: Problem, path: str) -> float:
     """Save a model at `path` if both labels occur, and return the share of label 1."""
     size, share = training.agg(F.sum("events"), F.zeroifnull(weighted_mean("label", "events"))).first()
     if 0 < share < 1:
-        learner = LogisticRegression(weightCol="events", regParam=PRIOR_EVENTS / size, standardization=False, **OPTIMISER)
+        learner = LogisticRegression(weightCol="events", regParam=PRIOR_EVENTS / size, **OPTIMISER)
         learner.fit(_with_vector(training, problem)).save(path)
     return share
 

@@ -96,7 +96,8 @@ def _near(points: DataFrame, others: DataFrame, rule: SameShock, reaches: int) -
 def _links(pairs: DataFrame, rule: SameShock) -> DataFrame:
     """The nodes of the pairs of reports that are linked."""
     simultaneous = pairs.where(f"abs(t - other_t) <= {rule.micros} AND net != other_net")
-    return simultaneous.where(spacetime.within_km(rule.km, "other_")).selectExpr("node AS source", "other_node AS target")
+    linked = simultaneous.where(spacetime.within_km(rule.km, "other_"))
+    return linked.selectExpr("node AS source", "other_node AS target")
 
 
 def _links_between_crowds(crowds: DataFrame, rule: SameShock) -> DataFrame:

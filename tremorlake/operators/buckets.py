@@ -25,7 +25,7 @@ def top_terms(rows: DataFrame, column: str, size: int, rank: str, measures: Sequ
     present = require(rows, column)
     counts = summarise(present, [column], measures)
     # Without measures, the total can reuse the shuffle of the counts; with them, a plain count is cheaper.
-    total = present.selectExpr("count(*) AS total") if measures else counts.selectExpr("zeroifnull(sum(events)) AS total")
+    total = (present.selectExpr("count(*)") if measures else counts.selectExpr("zeroifnull(sum(events))")).toDF("total")
     kept = top_k_with_total(counts, size, [F.desc("events"), column], rank, total)
     others = F.expr("total - sum(events) OVER () AS other_events")
     return kept.select(rank, column, "events", others, *counts.drop(column, "events").columns)

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def select_fields(rows: DataFrame, include: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
@@ -17,8 +18,8 @@ def drop_fields(rows: DataFrame, names: Iterable[str]) -> DataFrame:
         column, _, nested = name.partition(".")
         if not nested:
             rows = rows.drop(column)
-        elif column in rows.columns:
-            emptied = rows.schema[column].dataType.names == [nested]
+        elif column in rows.columns and isinstance(kind := rows.schema[column].dataType, StructType):
+            emptied = kind.names == [nested]
             rows = rows.drop(column) if emptied else rows.withColumn(column, rows[column].dropFields(nested))
     return rows
 

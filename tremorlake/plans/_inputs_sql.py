@@ -72,7 +72,8 @@ def _typed(text: str, kind: str) -> str:
 
 
 def _property(key: str, kind: str, default: str = "NULL") -> str:
-    return f"if(json_exists(doc, '$.properties.{key}'), {_typed(f'''(doc ->> '$.properties.{key}')''', kind)}, {default})"
+    path = f"'$.properties.{key}'"
+    return f"if(json_exists(doc, {path}), {_typed(f'(doc ->> {path})', kind)}, {default})"
 
 
 def _feed_time(key: str) -> str:
@@ -82,7 +83,8 @@ def _feed_time(key: str) -> str:
 
 _ID = "if(json_type(doc, '$.id') = 'VARCHAR', doc ->> '$.id', NULL) AS id"
 _FLAT_EVENT = ",\n".join(
-    _ID if name == "id" else f"""{_typed(f"(doc ->> '$.{name}')", kind)} AS {name}""" for name, kind in EVENT_FIELDS.items()
+    _ID if name == "id" else _typed(f"(doc ->> '$.{name}')", kind) + f" AS {name}"
+    for name, kind in EVENT_FIELDS.items()
 )
 
 MESSAGES_CTE = f"""

@@ -122,7 +122,8 @@ ACTIVITY_SPIKES = f"""
 WITH days AS (
     SELECT region, {DAY} AS event_date, count(*) AS events, max(magnitude) AS max_magnitude
     FROM ({_IN_REGIONS}) WHERE time IS NOT NULL GROUP BY ALL)
-SELECT day.region, day.event_date, day.events, coalesce(sum(earlier.events), 0)::BIGINT AS prior_events, day.max_magnitude
+SELECT day.region, day.event_date, day.events, coalesce(sum(earlier.events), 0)::BIGINT AS prior_events,
+    day.max_magnitude
 FROM days AS day LEFT JOIN days AS earlier
     ON day.region = earlier.region AND earlier.event_date BETWEEN day.event_date - 30 AND day.event_date - 1
 WHERE day.events >= 3 AND day.event_date >= (SELECT min(event_date) + 30 FROM days)

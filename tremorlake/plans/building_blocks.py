@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions import measures, utc
+from tremorlake.functions import measures
 from tremorlake.functions.events import SEVERITIES, band, has_tsunami_flag, location, region, severity
 from tremorlake.operators import buckets, quantiles, ranking, rows, series
 from tremorlake.plans import _inputs as inputs
@@ -32,7 +32,8 @@ def event_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid message, the transport metadata that indexing drops and the keys that are left."""
     deliveries = messages.read_topic(spark, inputs.topic_path(data_dir))
-    events = messages.valid(messages.decode(deliveries.withColumn("keys", F.expr("json_object_keys(string(msg_value))"))))
+    keys = F.json_object_keys(F.col("msg_value").cast("string"))
+    events = messages.valid(messages.decode(deliveries.withColumn("keys", keys)))
     metadata = F.lit(list(catalog.TRANSPORT_METADATA))
     return events.select(
         *messages.POSITION,
@@ -111,7 +112,8 @@ def top_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per severity, from the weakest class to the strongest."""
-    classes = buckets.summarise(rows.require(inputs.events(spark, data_dir), "magnitude"), [severity().alias("severity")])
+    measured = rows.require(inputs.events(spark, data_dir), "magnitude")
+    classes = buckets.summarise(measured, [severity().alias("severity")])
     stated_order = F.array_position(F.lit(list(SEVERITIES)), F.col("severity"))
     return ranking.top_k(classes, len(SEVERITIES), [stated_order], "class_no")
 

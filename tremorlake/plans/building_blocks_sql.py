@@ -5,7 +5,8 @@ from tremorlake.plans.analyses_sql import REGION_PROFILE, weekly_series
 from tremorlake.plans.dashboards_sql import exact_percentiles, top_within
 from tremorlake.plans.searches_sql import INDEX_CTE, marked, match
 
-EVENT_TIMESTAMP = f"WITH {MESSAGES_CTE} SELECT msg_partition, msg_offset, id, time AS event_timestamp FROM valid_messages"
+EVENT_TIMESTAMP = f"""
+WITH {MESSAGES_CTE} SELECT msg_partition, msg_offset, id, time AS event_timestamp FROM valid_messages"""
 
 DROP_METADATA = f"""
 WITH {MESSAGES_CTE}

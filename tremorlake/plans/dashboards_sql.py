@@ -51,7 +51,8 @@ WEEKLY_TIMELINE = f"""
 WITH dated AS (SELECT *, {WEEK} AS week_start FROM quake_catalog),
 weeks AS (
     SELECT week_start, count(id) AS events, avg(magnitude) AS mean_magnitude, max(magnitude)::DOUBLE AS max_magnitude,
-        min(magnitude)::DOUBLE AS min_magnitude, avg(depth) AS mean_depth, count(*) FILTER (magnitude >= 4) AS significant
+        min(magnitude)::DOUBLE AS min_magnitude, avg(depth) AS mean_depth,
+        count(*) FILTER (magnitude >= 4) AS significant
     FROM (SELECT {calendar("week_start", "WEEK")} FROM dated) LEFT JOIN dated USING (week_start) GROUP BY ALL),
 lagged AS (
     SELECT week_start,
@@ -84,7 +85,8 @@ FROM (SELECT *, unnest(['all', {SEVERITY}]) AS layer FROM quake_catalog WHERE {O
 WHERE layer IS NOT NULL GROUP BY ALL"""
 
 HEATMAP_COUNTS = """
-SELECT floor(magnitude::DOUBLE * 2) / 2 AS magnitude_from, floor(depth::DOUBLE / 25) * 25 AS depth_from, count(*) AS events
+SELECT floor(magnitude::DOUBLE * 2) / 2 AS magnitude_from, floor(depth::DOUBLE / 25) * 25 AS depth_from,
+    count(*) AS events
 FROM quake_catalog WHERE magnitude IS NOT NULL AND depth IS NOT NULL GROUP BY ALL"""
 
 MAP_VIEWPORT = f"""

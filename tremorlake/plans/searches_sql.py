@@ -90,7 +90,8 @@ def _fuzzy(field: str, query: str | None = None, boost: float = 1) -> str:
 
 def _partial(query: str | None = None) -> str:
     return f"""(
-    WITH lengths AS (SELECT id, count(*) AS dl FROM all_words WHERE field_name = 'place' AND length(term) >= 3 GROUP BY id),
+    WITH lengths AS (
+        SELECT id, count(*) AS dl FROM all_words WHERE field_name = 'place' AND length(term) >= 3 GROUP BY id),
     wanted AS (
         SELECT search_id, term, field_name, gram, max(doc_freq) OVER (PARTITION BY term) AS doc_freq
         FROM (SELECT DISTINCT search_id, term, {_GRAMS} AS gram FROM {_asked(query)} asked(search_id, term))
@@ -117,7 +118,8 @@ def _both_fields(query: str | None = None) -> str:
 
 def _best_of_each_search(scores: str) -> str:
     return f"""
-    SELECT search_id, (row_number() OVER (PARTITION BY search_id ORDER BY {_BEST_FIRST}, id))::INT AS hit_rank, id, score
+    SELECT search_id, (row_number() OVER (PARTITION BY search_id ORDER BY {_BEST_FIRST}, id))::INT AS hit_rank,
+        id, score
     FROM {scores} JOIN quake_catalog USING (id) JOIN saved_searches USING (search_id)
     WHERE min_magnitude IS NULL OR magnitude >= min_magnitude QUALIFY hit_rank <= coalesce(max_hits, 10)"""
 

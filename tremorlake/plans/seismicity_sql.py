@@ -4,7 +4,8 @@ from tremorlake.plans._inputs_sql import ON_MAP, REGION
 
 _POINTS_CTE = f"""
 points AS (
-    SELECT id, net, magnitude, epoch_us(time) AS micros, radians(latitude::DOUBLE) AS lat, radians(longitude::DOUBLE) AS lon
+    SELECT id, net, magnitude, epoch_us(time) AS micros,
+        radians(latitude::DOUBLE) AS lat, radians(longitude::DOUBLE) AS lon
     FROM quake_catalog WHERE time IS NOT NULL AND {ON_MAP})"""
 
 _HAVERSINE_KM = """2 * 6371 * asin(least(1, sqrt(
@@ -37,7 +38,8 @@ parents AS (
 chains(id, parent_id, root_id, generation) AS (
     SELECT id, NULL::VARCHAR, id, 0 FROM points ANTI JOIN parents USING (id) WHERE magnitude IS NOT NULL
     UNION ALL
-    SELECT parents.id, parents.parent_id, root_id, generation + 1 FROM parents JOIN chains ON parents.parent_id = chains.id)
+    SELECT parents.id, parents.parent_id, root_id, generation + 1
+    FROM parents JOIN chains ON parents.parent_id = chains.id)
 SELECT *, count(*) OVER (PARTITION BY root_id) AS sequence_events FROM chains"""
 
 DUPLICATE_REPORT_GROUPS = f"""
@@ -68,6 +70,7 @@ modes AS (
     SELECT region, size AS completeness FROM binned GROUP BY region, size
     QUALIFY row_number() OVER (PARTITION BY region ORDER BY count(*) DESC, size) = 1)
 SELECT region, count(*) AS events, completeness, count(*) FILTER (size >= completeness) AS fitted_events,
-    if(fitted_events >= 50, 1 / (ln(10) * (avg(size) FILTER (size >= completeness) - completeness + 0.05)), NULL) AS b_value,
+    if(fitted_events >= 50, 1 / (ln(10) * (avg(size) FILTER (size >= completeness) - completeness + 0.05)), NULL)
+        AS b_value,
     log10(fitted_events) + b_value * completeness AS a_value
 FROM binned JOIN modes USING (region) GROUP BY region, completeness"""

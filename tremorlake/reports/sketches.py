@@ -71,8 +71,10 @@ def frequent_places(events: DataFrame, share: float = 0.002) -> DataFrame:
         ["merge_group"],
         [F.expr(f"approx_top_k_accumulate(place, {tracked}) AS summary")],
     )
+    # Grouped by a constant, no events give no row; combining no summaries at all would be an error.
     return (
-        groups.selectExpr("sum(events) AS total_events", f"approx_top_k_combine(summary, {tracked}) AS summary")
+        groups.groupBy(F.lit("all"))
+        .agg(F.sum("events").alias("total_events"), F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"))
         .selectExpr(f"inline(approx_top_k_estimate(summary, {listed})) AS (place, estimated_events)", "total_events")
         .where(F.col("estimated_events") >= F.col("total_events") * (0.75 * share))
     )

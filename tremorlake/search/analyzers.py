@@ -29,11 +29,16 @@ class Analyzer(ABC):
     def terms(self, tokens: str) -> str:
         """SQL for the array of the terms of an array of tokens, repeats included."""
 
+    def description(self) -> dict[str, list]:
+        """The analyzer's settings, as they are noted in a stored index."""
+        return {name: sorted(values) for name, values in vars(self).items()}
+
     def analyse(self, spark: SparkSession, queries: Sequence[str]) -> list[AnalysedQuery]:
         """Analyse query texts with the very expressions that analyse the fields. Runs no job."""
         tokens = f"array_distinct({self.tokens('query')})"
         with_terms = f"transform({tokens}, token -> (token, array_distinct({self.terms('array(token)')})))"
-        rows = spark.sql(f"VALUES {', '.join('(?)' for _ in queries)} AS queries(query)", args=[q or "" for q in queries])
+        placeholders = ", ".join("(?)" for _ in queries)
+        rows = spark.sql(f"VALUES {placeholders} AS queries(query)", args=[query or "" for query in queries])
         return [dict(map(tuple, pairs)) for [pairs] in rows.selectExpr(with_terms).collect()]
 
 

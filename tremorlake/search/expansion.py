@@ -21,7 +21,8 @@ def own_terms(queries: DataFrame, dictionary: DataFrame, analyzer: Analyzer) ->
     """The terms that the analyzer derives from each query token: the word itself, or its grams."""
     token = "array(query_term)"
     derived = f"if(query_term = '{FIELD_TOTAL}', {token}, array_distinct({analyzer.terms(token)}))"
-    return queries.selectExpr("*", f"explode({derived}) AS term", "1D AS weight").join(dictionary, ["field_name", "term"])
+    terms = queries.selectExpr("*", f"explode({derived}) AS term", "1D AS weight")
+    return terms.join(dictionary, ["field_name", "term"])
 
 
 def close_terms(queries: DataFrame, dictionary: DataFrame, max_expansions: int = MAX_EXPANSIONS) -> DataFrame:

@@ -14,7 +14,8 @@ FRAGMENT_LEAD_IN = 30
 
 def with_highlights(hits: DataFrame, *fields: str) -> DataFrame:
     """Add <field>_highlight: the whole field with its matching words marked, or null without any."""
-    return hits.selectExpr("*", *(f"{text.highlight(field, f'{field}_terms')} AS {field}_highlight" for field in fields))
+    highlights = (f"{text.highlight(field, f'{field}_terms')} AS {field}_highlight" for field in fields)
+    return hits.selectExpr("*", *highlights)
 
 
 def fragments(rows: DataFrame, analyzer: WordAnalyzer, field: str, query: str) -> DataFrame:

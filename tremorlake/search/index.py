@@ -10,7 +10,7 @@ from tremorlake.functions import text
 from tremorlake.search import terms
 from tremorlake.search.analyzers import Analyzer
 from tremorlake.sources.scratch import materialized
-from tremorlake.sources.store import Table, current_version, next_version
+from tremorlake.sources.store import Table, Version, current_version, next_version
 from tremorlake.sources.tables import literal_table
 
 # Sorting by term lets a lookup skip nearly all Parquet pages, at the cost of no shuffle.
@@ -39,11 +39,12 @@ class TextIndex:
 
     def dictionary(self) -> DataFrame:
         """The current dictionary, which a `Corpus` can use in place of its statistics scan."""
-        return current_version(self.spark, self.path).read(DICTIONARY)
+        return self._current().read(DICTIONARY)
 
     def build(self, events: DataFrame) -> None:
         """Index `events`, in place of whatever was indexed before."""
         with next_version(self.spark, self.path) as draft:
+            draft.notes["recipe"] = self._recipe()
             postings = draft.replace(POSTINGS, terms.postings(events, self.analyzer, self.fields))
             draft.replace(DICTIONARY, _summed(_contributions(postings, +1)))
 
@@ -52,9 +53,9 @@ class TextIndex:
 
         The old postings of these ids are withdrawn first, so a repeated refresh changes nothing.
         """
+        ids = changed.select("id")
+        old = self._current().read(POSTINGS).join(ids, "id", "left_semi")
         with next_version(self.spark, self.path) as draft:
-            ids = changed.select("id")
-            old = draft.read(POSTINGS).join(ids, "id", "left_semi")
             new = draft.update(POSTINGS, terms.postings(changed, self.analyzer, self.fields), clear=ids)
             shifts = materialized(_summed(_contributions(new, +1).unionByName(_contributions(old, -1))))
             stored = draft.read(DICTIONARY).join(shifts, list(DICTIONARY.key), "left_semi")
@@ -68,7 +69,7 @@ class TextIndex:
         [tokens] = self.analyzer.analyse(self.spark, [query])
         pairs = [{"query_term": token, "term": term} for token, its_terms in tokens.items() for term in its_terms]
         is_asked = (F.col("field_name") == field) & F.col("term").isin(*(pair["term"] for pair in pairs))
-        version = current_version(self.spark, self.path)
+        version = self._current()
         asked = (
             terms.with_field_statistics(version.read(DICTIONARY))
             .where(is_asked)
@@ -85,6 +86,16 @@ class TextIndex:
             .agg(F.sum("score").alias("score"))
         )
 
+    def _recipe(self) -> dict:
+        return {"fields": list(self.fields), "terms": self.analyzer.description()}
+
+    def _current(self) -> Version:
+        """Another analyzer's statistics would give wrong scores without any error, so that is one."""
+        version = current_version(self.spark, self.path)
+        if version.notes.get("recipe") != self._recipe():
+            raise ValueError(f"{self.path} holds no index of these fields by this analyzer")
+        return version
+
 
 def _contributions(postings: DataFrame, sign: int) -> DataFrame:
     return postings.selectExpr("field_name", "term", f"{sign}L AS doc_freq", f"{sign}L * term_count AS occurrences")

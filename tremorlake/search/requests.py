@@ -93,4 +93,5 @@ def digest(hit_lists: Mapping[str, DataFrame], size: int = 10) -> DataFrame:
     named = (hits.withColumn("request_name", F.lit(name)) for name, hits in hit_lists.items())
     hits = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
     score = F.col("score") if "score" in hits.columns else F.lit(None).cast("double")
-    return hits.where(F.col("hit_rank") <= size).select("request_name", "hit_rank", "id", digest_line(score).alias("line"))
+    first = hits.where(F.col("hit_rank") <= size)
+    return first.select("request_name", "hit_rank", "id", digest_line(score).alias("line"))

@@ -103,7 +103,8 @@ def monthly_matches(events: DataFrame, searches: DataFrame, analyzer: WordAnalyz
 def with_searched_terms(events: DataFrame, searches: DataFrame, analyzer: WordAnalyzer) -> DataFrame:
     """The events that may match a search, with the different terms of place and title as `held`."""
     searched = _searched_terms(_with_tokens(searches, analyzer), analyzer)
-    matching = terms.holding(events.withColumn("all_text", F.concat_ws(" ", *TEXT_FIELDS)), analyzer, {"all_text": searched})
+    joined = events.withColumn("all_text", F.concat_ws(" ", *TEXT_FIELDS))
+    matching = terms.holding(joined, analyzer, {"all_text": searched})
     return matching.select(*events.columns, F.expr("sort_array(array_distinct(all_text_terms)) AS held"))
 
 
@@ -162,13 +163,18 @@ def _weights(catalog: Corpus, asked: DataFrame, boosts: Mapping[str, float], fuz
     )
 
 
-def _contenders(matching: DataFrame, fields: Sequence[str], floors: Collection[float] | None, most_hits: int) -> DataFrame:
+def _contenders(
+    matching: DataFrame, fields: Sequence[str], floors: Collection[float] | None, most_hits: int
+) -> DataFrame:
     """The events that can be among the best `most_hits` of some search.
 
     Events with the same searched terms and field lengths that pass the same floors tie in every
     search, and ties go to the least id. So of each such kind only the first ids can ever be hits.
     """
-    passed = "magnitude" if floors is None else " + ".join(["0", *(f"int(magnitude >= {at!r}D)" for at in sorted(floors))])
+    if floors is None:
+        passed = "magnitude"
+    else:
+        passed = f"size(filter(array({', '.join(f'{at!r}D' for at in sorted(floors))}), at -> magnitude >= at))"
     kinds = ", '|', ".join(f"string({field}_length), sort_array({field}_terms)" for field in fields)
     described = matching.selectExpr("*", f"concat_ws(' ', {kinds}) AS kind", f"{passed} AS passed")
     first = top_k_per_group(described, ["kind", "passed"], most_hits, ["id"], "tie_rank")

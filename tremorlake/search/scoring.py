@@ -130,14 +130,19 @@ class _Weights:
         [total] = self._found[clause.field, terms.FIELD_TOTAL]
         weights = ", ".join(f"{unit.weight!r}D * {text.rarity(unit.doc_freq, total.doc_freq)}" for unit in units)
         mean_length = f"{total.occurrences / total.doc_freq!r}D"
-        saturation = text.saturation("size(held) - size(array_remove(held, unit))", f"{clause.field}_length", mean_length)
+        term_count = "size(held) - size(array_remove(held, unit))"
+        saturation = text.saturation(term_count, f"{clause.field}_length", mean_length)
         add_unit = f"(score, unit) -> coalesce(score, 0D) + array({weights})[unit] * {saturation}"
         return text.let("held", held, f"aggregate(array_distinct(held), double(NULL), {add_unit})")
 
     @staticmethod
     def _look_up(queries: Mapping[Match, AnalysedQuery], dictionary: DataFrame) -> dict[tuple[str, str], list[Row]]:
         """By field and query term: its own dictionary row and, if asked for, its close spellings."""
-        asked = {(c.field, term) for c, query in queries.items() for term in chain([terms.FIELD_TOTAL], *query.values())}
+        asked = {
+            (clause.field, term)
+            for clause, tokens in queries.items()
+            for term in chain([terms.FIELD_TOTAL], *tokens.values())
+        }
         if any(clause.fuzzy for clause in queries):
             rows = ({"field_name": field, "query_term": term} for field, term in sorted(asked))
             table = literal_table(dictionary.sparkSession, "field_name string, query_term string", rows)

@@ -20,9 +20,6 @@ FIELD_TOTAL = ""
 # For each field the terms of interest, or None for all of them.
 Wanted = Mapping[str, Collection[str] | None]
 
-# Up to this many terms, looking for them in the raw text is cheaper than tokenising it.
-MAX_PREFILTER_TERMS = 48
-
 
 def occurrences(rows: DataFrame, analyzer: WordAnalyzer, fields: Sequence[str]) -> DataFrame:
     """One row per occurrence of a term, with its position among all words of its field."""
@@ -37,18 +34,21 @@ def occurrences(rows: DataFrame, analyzer: WordAnalyzer, fields: Sequence[str])
 def with_terms(rows: DataFrame, analyzer: Analyzer, wanted: Wanted) -> DataFrame:
     """Add <field>_length and <field>_terms, the field's wanted terms with their repeats."""
     for field, terms in wanted.items():
-        tokens = analyzer.tokens(f"coalesce({field}, '')")
-        described = f"size(tokens) AS {field}_length, {only(analyzer.terms('tokens'), terms)} AS {field}_terms"
-        # As a generator the tokenising runs once, however many filters use its columns.
-        rows = rows.selectExpr("*", f"inline(transform(array({tokens}), tokens -> struct({described})))")
+        rows = _with_field_terms(rows, analyzer, field, field, terms)
     return rows
 
 
 def holding(rows: DataFrame, analyzer: Analyzer, wanted: Wanted) -> DataFrame:
-    """`with_terms` for just the rows that have a wanted term; most others are never tokenised."""
-    if all(terms is not None and len(terms) <= MAX_PREFILTER_TERMS for terms in wanted.values()):
-        rows = rows.where(" OR ".join(text.may_hold_any(field, terms) for field, terms in wanted.items()))
-    return with_terms(rows, analyzer, wanted).where(has_terms(wanted))
+    """`with_terms` for just the rows that have a wanted term.
+
+    Most fields without such a term are never tokenised, so their length is not to be used.
+    """
+    tests = {field: "true" if terms is None else text.may_hold_any(field, terms) for field, terms in wanted.items()}
+    rows = rows.where(" OR ".join(tests.values()))
+    for field, terms in wanted.items():
+        source = field if len(wanted) == 1 else f"if({tests[field]}, {field}, NULL)"
+        rows = _with_field_terms(rows, analyzer, field, source, terms)
+    return rows.where(has_terms(wanted))
 
 
 def only(term_array: str, wanted: Collection[str] | None) -> str:
@@ -75,7 +75,10 @@ def document_frequencies(analysed: DataFrame, fields: Collection[str]) -> DataFr
         per_field(analysed, fields)
         .selectExpr("field_name", "field_length", held)
         .groupBy("field_name", "term")
-        .agg(F.expr("count(*) AS doc_freq"), F.expr(f"sum(if(term = '{FIELD_TOTAL}', field_length, NULL)) AS occurrences"))
+        .agg(
+            F.expr("count(*) AS doc_freq"),
+            F.expr(f"sum(if(term = '{FIELD_TOTAL}', field_length, NULL)) AS occurrences"),
+        )
     )
 
 
@@ -101,5 +104,15 @@ def real_terms(dictionary: DataFrame) -> DataFrame:
 def with_field_statistics(dictionary: DataFrame) -> DataFrame:
     """The real terms with `field_docs`, the rows with a token in their field, and those rows' `mean_length`."""
     totals = dictionary.where(F.col("term") == FIELD_TOTAL)
-    one_row_per_field = totals.selectExpr("field_name", "doc_freq AS field_docs", "occurrences / doc_freq AS mean_length")
+    statistics = ("doc_freq AS field_docs", "occurrences / doc_freq AS mean_length")
+    one_row_per_field = totals.selectExpr("field_name", *statistics)
     return real_terms(dictionary).join(F.broadcast(one_row_per_field), "field_name")
+
+
+def _with_field_terms(
+    rows: DataFrame, analyzer: Analyzer, field: str, source: str, wanted: Collection[str] | None
+) -> DataFrame:
+    """As a generator the tokenising runs once, however many filters use its columns."""
+    tokens = f"transform(array(coalesce({source}, '')), source -> {analyzer.tokens('source')})"
+    described = f"size(tokens) AS {field}_length, {only(analyzer.terms('tokens'), wanted)} AS {field}_terms"
+    return rows.selectExpr("*", f"inline(transform({tokens}, tokens -> struct({described})))")

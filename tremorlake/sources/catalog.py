@@ -6,6 +6,7 @@ plain Parquet with the event fields.
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ CATALOG = Table(
     partition_by=["month"],
 )
 
+NO_FILES = "UNABLE_TO_INFER_SCHEMA"
+
 # What message transports add to a document.
 TRANSPORT_METADATA = ("@version", "event.original", "event")
 
@@ -45,7 +48,7 @@ def read_documents(spark: SparkSession, path: str, months: Sequence[str] | None
 
     `months` (yyyy-MM) keeps only the events of those months, and skips the others' files.
     """
-    if _is_plain_parquet(spark, path):
+    if is_plain_parquet(spark, path):
         stored = _with_month(enrich(spark.read.schema(EVENT).parquet(path)))
     else:
         stored = current_version(spark, path).read(CATALOG)
@@ -63,23 +66,33 @@ def read_analysis_table(
 
 def absent_fields(spark: SparkSession, path: str) -> list[str]:
     """The event fields that the files lack, which a declared schema would silently read as null."""
-    if not _is_plain_parquet(spark, path) or not Location(spark, path).size():
+    if not is_plain_parquet(spark, path):
+        return []
+    try:
+        stored = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != NO_FILES:
+            raise
         return []
-    stored = spark.read.parquet(path).columns
     return [name for name in EVENT_FIELDS if name not in stored]
 
 
+def is_plain_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether something other than a versioned catalog is at `path`."""
+    return Location(spark, path).exists() and not version_names(spark, path)
+
+
 def replace_documents(draft: Draft, events: DataFrame) -> None:
     """Make `events`, which hold each id once, the whole catalog. Any message will replace them."""
     documents = enrich(events.select(*EVENT_FIELDS)).withColumn("arrival", F.lit(None).cast(ARRIVAL))
     draft.replace(CATALOG, _with_month(documents))
 
 
-def upsert_documents(draft: Draft, events: DataFrame) -> None:
+def upsert_documents(draft: Draft, events: DataFrame) -> DataFrame:
     """Store the last arrival of each id in `events`, unless that or a later one is stored already.
 
-    Only the changed rows are written. Only stored rows that arrived after the batch began can
-    overrule it, so Parquet statistics let a batch that comes in order skip the whole catalog.
+    Only the changed rows are written, and returned. Only stored rows that arrived after the batch
+    began can overrule it, so Parquet statistics let a batch that comes in order skip the catalog.
     """
     first_position = events.agg(F.min("arrival.position")).scalar()
     stored = draft.read(CATALOG).where(F.col("arrival.position") >= first_position)
@@ -87,12 +100,8 @@ def upsert_documents(draft: Draft, events: DataFrame) -> None:
     winners = latest(events.select(*EVENT_FIELDS, "arrival"), "id", "arrival").join(
         stored.selectExpr("id AS stored_id", "arrival AS stored_arrival"), overruled, "left_anti"
     )
-    draft.update(CATALOG, _with_month(enrich(winners)))
+    return draft.update(CATALOG, _with_month(enrich(winners)))
 
 
 def _with_month(documents: DataFrame) -> DataFrame:
     return documents.withColumn("month", utc.month_key(utc.day("time")))
-
-
-def _is_plain_parquet(spark: SparkSession, path: str) -> bool:
-    return Location(spark, path).exists() and not version_names(spark, path)

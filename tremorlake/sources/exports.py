@@ -28,7 +28,9 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"There is no export at {path}")
     if path.endswith(".json") or location.names("*.json"):
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
-        return files.selectExpr("xxhash64(path) AS file_id", "modificationTime AS written_at", "string(content) AS body")
+        return files.selectExpr(
+            "xxhash64(path) AS file_id", "modificationTime AS written_at", "string(content) AS body"
+        )
     return spread(spark.read.schema(EXPORT_FILE).parquet(path), "file_id")
 
 

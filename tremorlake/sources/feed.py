@@ -114,7 +114,8 @@ def _event_fields() -> tuple[Column, ...]:
             return from_epoch_millis(only_if_typed(raw, "bigint"))
         if name in DEFAULTS:
             # As a variant, an explicit null is a value; only an absent key gives SQL's null.
-            raw = F.coalesce(raw, F.expr(f"if(variant_get(element, '$.properties.{key}') IS NULL, '{DEFAULTS[name]}', NULL)"))
+            is_absent = F.isnull(F.variant_get("element", f"$.properties.{key}", "variant"))
+            raw = F.coalesce(raw, F.when(is_absent, str(DEFAULTS[name])))
         return convert(raw, kind)
 
     return tuple(field(name, kind).alias(name) for name, kind in EVENT_FIELDS.items())

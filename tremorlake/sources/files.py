@@ -29,12 +29,17 @@ class Location:
     def row_groups(self) -> int:
         """The number of pieces of a Parquet file that separate tasks can read."""
         parquet = self._jvm.org.apache.parquet.hadoop
-        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._system.getConf()))
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._system.getConf())
+        reader = parquet.ParquetFileReader.open(file)
         try:
             return reader.getRowGroups().size()
         finally:
             reader.close()
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run has made."""
+        self._system.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,11 +28,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialized(rows: DataFrame) -> DataFrame:
-    """`rows` written to the shared folder and read back.
+    """`rows` written to a new folder in the shared folder, until the application ends, and read back.
 
     This cuts the lineage in a way that survives the loss of executors, and it gives the planner
     the true size of the table, on which it bases the choice between broadcast and shuffle.
     """
     path = work_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
+    Location(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,12 +50,17 @@ class Table:
 class Version:
     """One unchanging state of a location: its tables, its own folder and the job's notes."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None, parts: dict, notes: dict):
+    def __init__(self, spark: SparkSession, root: str, name: str | None, manifest: Mapping):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
-        self.parts: dict[str, list[str]] = parts
-        self.notes = notes
+        self.parts: dict[str, list[str]] = dict(manifest.get("parts", {}))
+        self.schemas: dict[str, str] = dict(manifest.get("schemas", {}))
+        self.notes: dict[str, Any] = dict(manifest.get("notes", {}))
+
+    @property
+    def manifest(self) -> dict:
+        return {"parts": self.parts, "schemas": self.schemas, "notes": self.notes}
 
     @property
     def exists(self) -> bool:
@@ -108,15 +114,17 @@ class Draft(Version):
     """The next version of a location while it is written. It reads its own writes."""
 
     def __init__(self, previous: Version, name: str):
-        super().__init__(previous.spark, previous.root, name, dict(previous.parts), dict(previous.notes))
+        super().__init__(previous.spark, previous.root, name, previous.manifest)
         self._part_numbers = count(1)
 
     def create(self, table: Table) -> None:
-        """Make the table empty."""
+        """Declare the table, without rows."""
+        self.schemas[table.name] = table.schema
         self.parts[table.name] = []
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
+        self.create(table)
         self.parts[table.name] = [self._write_part(table, rows)]
         return self.read(table)
 
@@ -158,8 +166,8 @@ def current_version(spark: SparkSession, root: str) -> Version:
     for name in reversed(version_names(spark, root)):
         manifest = Location(spark, f"{root}/{name}/{MANIFEST}")
         if manifest.exists():
-            return Version(spark, root, name, **json.loads(manifest.read_text()))
-    return Version(spark, root, None, parts={}, notes={})
+            return Version(spark, root, name, json.loads(manifest.read_text()))
+    return Version(spark, root, None, {})
 
 
 @contextmanager
@@ -168,7 +176,7 @@ def next_version(spark: SparkSession, root: str) -> Iterator[Draft]:
     taken = [int(name[1:]) for name in version_names(spark, root)]
     draft = Draft(current_version(spark, root), f"v{max(taken, default=0) + 1:0{VERSION_DIGITS}d}")
     yield draft
-    Location(spark, draft.path(MANIFEST)).create(json.dumps({"parts": draft.parts, "notes": draft.notes}))
+    Location(spark, draft.path(MANIFEST)).create(json.dumps(draft.manifest, indent=2))
 
 
 def publish(root: str, tables: Mapping[Table, DataFrame]) -> Version:

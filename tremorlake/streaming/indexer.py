@@ -31,24 +31,29 @@ def index_topic(
 
     A new catalog begins as a copy of the one at `start_from`.
     """
-    if start_from:
-        seed_catalog(spark, start_from, target)
+    prepare_catalog(spark, target, start_from)
     maintain(messages.stream_topic(spark, topic, pace.files_per_batch), index_batch, target, progress, pace)
 
 
-def seed_catalog(spark: SparkSession, source: str, target: str) -> None:
-    """Copy the catalog at `source` to `target`, unless there is one already."""
-    if not current_version(spark, target).has(catalog.CATALOG):
-        with next_version(spark, target) as draft:
-            catalog.replace_documents(draft, catalog.read_documents(spark, source))
+def prepare_catalog(spark: SparkSession, target: str, start_from: str | None = None) -> None:
+    """Create the catalog at `target` unless there is one: empty, or as a copy of `start_from`."""
+    if current_version(spark, target).has(catalog.CATALOG):
+        return
+    if catalog.is_plain_parquet(spark, target) and not catalog.read_documents(spark, target).isEmpty():
+        raise ValueError(f"{target} is plain Parquet and cannot be updated; start a new catalog from it instead")
+    with next_version(spark, target) as draft:
+        if start_from:
+            catalog.replace_documents(draft, catalog.read_documents(spark, start_from))
+        else:
+            draft.create(catalog.CATALOG)
 
 
-def index_batch(draft: Draft, deliveries: DataFrame) -> None:
-    """Upsert the valid messages of a batch and set the others aside."""
+def index_batch(draft: Draft, deliveries: DataFrame) -> DataFrame:
+    """Upsert the valid messages of a batch, set the others aside, and return the changed documents."""
     with cached(messages.decode(deliveries)) as decoded:
-        rejects = messages.invalid(decoded).distinct()
-        run_together(
+        changed, _ = run_together(
             draft.spark,
             lambda: catalog.upsert_documents(draft, messages.with_arrival(messages.valid(decoded))),
-            lambda: draft.update(messages.MESSAGE_REJECTS, rejects),
+            lambda: draft.update(messages.MESSAGE_REJECTS, messages.invalid(decoded).distinct()),
         )
+    return changed

@@ -43,7 +43,8 @@ class Rollup:
 
     @property
     def totals(self) -> Table:
-        measures = "events bigint, significant bigint, tsunami_events bigint, mean_magnitude double, max_magnitude double"
+        counts = "events bigint, significant bigint, tsunami_events bigint"
+        measures = f"{counts}, mean_magnitude double, max_magnitude double"
         return Table("totals", f"{ddl(self.group)}, {measures}", key=list(self.group))
 
     def start(self, draft: Draft, events: DataFrame) -> None:
@@ -60,7 +61,8 @@ class Rollup:
         """Let each id count by its last `arrival`, among these events and all applied before."""
         with cached(latest(self._as_members(events), "id", "arrival")) as incoming:
             stored = draft.read(self.members).join(incoming, "id", "left_semi")
-            paired = incoming.join(stored.selectExpr("id", "arrival AS stored_arrival", "now AS formerly"), "id", "left")
+            former = stored.selectExpr("id", "arrival AS stored_arrival", "now AS formerly")
+            paired = incoming.join(former, "id", "left")
             moves = draft.update(self.members, paired.where("stored_arrival IS NULL OR stored_arrival < arrival"))
 
         shifts = moves.selectExpr("stack(2, now, 1L, formerly, -1L) AS (facts, events)").select("facts.*", "events")

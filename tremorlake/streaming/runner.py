@@ -42,7 +42,7 @@ def appending(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def maintain(
-    rows: DataFrame, apply: Callable[[Draft, DataFrame], None], target: str, progress: str, pace: Pace
+    rows: DataFrame, apply: Callable[[Draft, DataFrame], object], target: str, progress: str, pace: Pace
 ) -> None:
     """Publish a new version of `target` for each batch of new or updated rows.
 
