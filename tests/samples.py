@@ -83,9 +83,11 @@ def land(data_dir: Path, name: str, rows: Iterable[Mapping | tuple]) -> str:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number:03d}.parquet"
-    pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), path)
-    os.utime(path, (path.stat().st_atime, path.stat().st_mtime + number))
+    # Spark ignores a hidden file, so a running stream never sees one half written.
+    pending = folder / ".pending"
+    pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), pending)
+    os.utime(pending, (pending.stat().st_atime, pending.stat().st_mtime + number))
+    pending.rename(folder / f"part-{number:03d}.parquet")
     return str(folder)
 
 

@@ -47,7 +47,7 @@ def test_a_reader_keeps_its_version_and_nothing_is_deleted(spark, tmp_path):
     assert Path(unused).is_dir() and not unused.endswith(after.name)
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1_000], ids=["rewriting", "merging changes"])
+@pytest.mark.parametrize("rewrite_share", [0, 1_000], ids=["rewriting all", "merging the newest"])
 def test_updates_agree_with_a_dictionary_across_merges(spark, tmp_path, monkeypatch, rewrite_share):
     monkeypatch.setattr(store, "MAX_PARTS", 3)
     monkeypatch.setattr(store, "REWRITE_SHARE", rewrite_share)
@@ -59,8 +59,10 @@ def test_updates_agree_with_a_dictionary_across_merges(spark, tmp_path, monkeypa
         with next_version(spark, str(tmp_path)) as draft:
             rows = pairs(spark, *((name, amount) for name in written for amount in expected[name]))
             draft.update(PAIRS, rows, clear=pairs(spark, (cleared, None), (written[0], None)))
+            draft.update(LOG, pairs(spark, ("step", step)))
         assert len(draft.parts[PAIRS.name]) <= 3
         assert contents(spark, tmp_path) == sorted((name, n) for name, amounts in expected.items() for n in amounts)
+    assert contents(spark, tmp_path, LOG) == [("step", step) for step in range(7)]
 
 
 def fake_session(master, setting):

@@ -1,14 +1,17 @@
 """The streaming jobs give the same result however the topic is cut, ordered, repeated or stopped."""
 
 import random
-from datetime import timedelta
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql
 from tests.samples import at, feature, land, message, numbered, page
-from tremorlake.jobs import conversions
+from tremorlake.jobs import catalogs, conversions
+from tremorlake.jobs.backfill import Backfill
 from tremorlake.plans import ingest_sql, monitors_sql
 from tremorlake.reports import audits, revisions
 from tremorlake.search.analyzers import WordAnalyzer
@@ -125,7 +128,7 @@ def test_redeliveries_count_once_in_the_lag(data, consume):
 
 
 def test_late_events_join_bursts(data, consume):
-    assert_matches_sql(consume(bursts.detect_bursts).read(bursts.BURSTS), monitors_sql.STREAM_REGION_BURSTS, data)
+    assert_matches_sql(bursts.read_bursts(consume(bursts.detect_bursts)), monitors_sql.STREAM_REGION_BURSTS, data)
 
 
 def test_enriching_handles_each_delivery_once_across_restarts(spark, data):
@@ -146,6 +149,28 @@ def test_the_collector_publishes_each_live_feature_once_across_restarts(spark, t
     assert spark.read.parquet(f"{tmp_path}/out/rejects").count() == 2
 
 
+def test_a_following_ingest_stores_pages_as_they_land(spark, tmp_path):
+    pages, target = land(tmp_path, "feed_pages", [page(1, [feature("old")])]), f"{tmp_path}/catalog"
+
+    def wait_until(condition):
+        deadline = monotonic() + 120
+        while not condition():
+            assert monotonic() < deadline and not job.done()
+            sleep(0.5)
+
+    with ThreadPoolExecutor() as pool:
+        plan, pace = Backfill(date(2024, 12, 1)), Pace(every_seconds=1)
+        job = pool.submit(catalogs.ingest_feed, spark, pages, target, f"{tmp_path}/work", plan, pace)
+        try:
+            wait_until(lambda: len(spark.streams.active) == 3)
+            land(tmp_path, "feed_pages", [page(2, [feature("new")], phase="live")])
+            wait_until(lambda: catalog.read_documents(spark, target).count() == 2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        job.result()
+
+
 @pytest.mark.parametrize("offsets_per_block", [1, 40])
 def test_history_and_numbering_do_not_depend_on_the_blocks(spark, data, offsets_per_block):
     topic = land(data, "quake_messages", sum(unruly_topic(), []))

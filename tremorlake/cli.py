@@ -46,7 +46,8 @@ def backfill(
     spark: SparkSession, pages: str, target: str, as_of: date, slices: int = 12, min_magnitude: float = 2.0
 ) -> DataFrame:
     """Publish the history before a date as messages, in 30-day slices."""
-    return publish_history(spark, pages, target, Backfill(as_of, slices, min_magnitude=min_magnitude))
+    plan = Backfill(as_of, slices, min_magnitude=min_magnitude)
+    return publish_history(spark, pages, target, plan, slices_per_commit=1)
 
 
 @command
@@ -76,9 +77,9 @@ def merge(spark: SparkSession, topic: str, catalog: str, start_from: str | None
 
 
 @command
-def ingest(spark: SparkSession, pages: str, catalog: str, work: str, as_of: date) -> None:
+def ingest(spark: SparkSession, pages: str, catalog: str, work: str, as_of: date, follow: bool = False) -> None:
     """Build the catalog from feed pages: the history before a date, then the live pages."""
-    catalogs.ingest_feed(spark, pages, catalog, work, Backfill(as_of))
+    catalogs.ingest_feed(spark, pages, catalog, work, Backfill(as_of), POLL if follow else DRAIN)
 
 
 @command
@@ -210,25 +211,32 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tremorlake", description="Ingest, search and analyse seismic events.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    converters = {int: int, float: float, date: date.fromisoformat}
-    choices = {"view": list(LIVE_VIEWS), "name": list(named_queries())}
     for name, function in COMMANDS.items():
-        arguments = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            option = f"--{parameter.name.replace('_', '-')}"
-            convert = converters.get(parameter.annotation, str)
-            if parameter.name in choices:
-                allowed = choices[parameter.name]
-                arguments.add_argument(parameter.name, choices=allowed, metavar=parameter.name, help="%(choices)s")
-            elif parameter.default is parameter.empty:
-                arguments.add_argument(parameter.name, type=convert)
-            elif parameter.annotation is bool:
-                arguments.add_argument(option, action="store_true")
-            else:
-                arguments.add_argument(option, type=convert, default=parameter.default)
+        arguments = commands.add_parser(
+            name, help=function.__doc__, description=function.__doc__, formatter_class=argparse.RawTextHelpFormatter
+        )
+        _, *parameters = inspect.signature(function).parameters.values()
+        for parameter in parameters:
+            _add_argument(arguments, parameter)
     return parser
 
 
+def _add_argument(arguments: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option = f"--{parameter.name.replace('_', '-')}"
+    convert = {int: int, float: float, date: date.fromisoformat}.get(parameter.annotation, str)
+    if parameter.name == "name":
+        purposes = "\n".join(f"{name}: {function.__doc__}" for name, function in named_queries().items())
+        arguments.add_argument("name", choices=named_queries(), metavar="name", help=purposes)
+    elif parameter.name == "view":
+        arguments.add_argument("view", choices=LIVE_VIEWS)
+    elif parameter.default is parameter.empty:
+        arguments.add_argument(parameter.name, type=convert)
+    elif parameter.annotation is bool:
+        arguments.add_argument(option, action="store_true")
+    else:
+        arguments.add_argument(option, type=convert, default=parameter.default)
+
+
 def _word_analyzer(spark: SparkSession, stop_words: str | None) -> WordAnalyzer:
     return WordAnalyzer.from_table(spark.read.schema(STOP_WORD).parquet(stop_words)) if stop_words else WordAnalyzer()
 

@@ -7,7 +7,7 @@ words, and as `Column` objects they would take longer to build than a small sear
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import groupby, islice
 
 # A word is a run of letters, marks, numbers and '_' that goes on across a single inner point
 # or apostrophe. The outer repeat is possessive so that no word is too long for the stack.
@@ -52,10 +52,19 @@ def words(text: str) -> str:
     return _if_ascii(text, at_once, word_by_word)
 
 
-def grams(word_array: str, sizes: Sequence[int]) -> str:
-    """The array of every substring of the given sizes of every word, repeats included."""
-    of_each_size = (f"regexp_extract_all(joined, '(?=([^ ]{{{size}}}))[^ ]', 1)" for size in sizes)
-    return let("joined", f"array_join({word_array}, ' ')", f"concat({', '.join(of_each_size)})")
+def only(term_array: str, wanted: Collection[str] | None) -> str:
+    """The wanted terms of an array, repeats included; None wants them all."""
+    return term_array if wanted is None else f"filter({term_array}, term -> {is_one_of('term', wanted)})"
+
+
+def grams(word_array: str, sizes: Sequence[int], wanted: Collection[str] | None = None) -> str:
+    """The array of every (wanted) substring of the given sizes of every word, repeats included."""
+
+    def of_size(size: int) -> str:
+        gram = f"[^ ]{{{size}}}" if wanted is None else _any_of(sorted(g for g in wanted if len(g) == size))
+        return f"regexp_extract_all(joined, {quoted(f'(?=({gram}))[^ ]')}, 1)"
+
+    return let("joined", f"array_join({word_array}, ' ')", f"concat({', '.join(map(of_size, sizes))})")
 
 
 def may_hold_any(text: str, terms: Collection[str]) -> str:
@@ -96,6 +105,15 @@ def highlight(text: str, term_array: str) -> str:
     return f"if(size({term_array}) > 0, array_join(transform({pieces(text)}, piece -> {tagged}), ''), NULL)"
 
 
+def _any_of(sorted_grams: Sequence[str]) -> str:
+    """A pattern for any of the grams, which tries only those that begin with the right character."""
+    branches = (
+        f"{re.escape(first)}(?:{'|'.join(re.escape(gram[1:]) for gram in alike)})"
+        for first, alike in groupby(sorted_grams, key=lambda gram: gram[0])
+    )
+    return "|".join(branches) or "(?!)"
+
+
 def _covering_stems(terms: set[str]) -> Iterator[str]:
     """Substrings of which every term has one. Chosen greedily, a few cover all spellings of a word."""
     while terms:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,21 +51,20 @@ def publish_history(
             step = slices_per_commit or len(missing)
             for first in range(0, len(missing), step):
                 with next_version(spark, target) as draft:
-                    _publish_slices(draft, unpacked, plan, missing[first : first + step])
+                    _publish_slices(draft, unpacked, plan, missing[first : first + step], first == 0)
                     draft.notes["settings"] = settings
     return _slice_report(current_version(spark, target).read(HISTORY), plan)
 
 
-def _publish_slices(draft: Draft, unpacked: DataFrame, plan: Backfill, starts: list[str]) -> None:
+def _publish_slices(draft: Draft, unpacked: DataFrame, plan: Backfill, starts: list[str], with_rejects: bool) -> None:
     event_date = utc.day("time")
     slice_start = F.date_sub(event_date, F.pmod(F.datediff(event_date, F.lit(plan.as_of)), F.lit(plan.days)))
     events = in_range(feed.accepted(unpacked), "magnitude", plan.min_magnitude).withColumn("slice_start", slice_start)
     published = messages.encode(events.where(F.col("slice_start").isin(starts)), *feed.ORIGIN, "slice_start")
-    run_together(
-        draft.spark,
-        lambda: draft.update(HISTORY, published),
-        lambda: draft.replace(feed.FEED_REJECTS, feed.rejected(unpacked)),
-    )
+    writes = [partial(draft.update, HISTORY, published)]
+    if with_rejects:
+        writes.append(partial(draft.replace, feed.FEED_REJECTS, feed.rejected(unpacked)))
+    run_together(draft.spark, *writes)
     draft.notes["slices"] = sorted([*draft.notes.get("slices", []), *starts])
 
 

@@ -11,7 +11,7 @@ from tremorlake.sources import catalog, exports, messages
 from tremorlake.sources.store import Draft, current_version, next_version
 from tremorlake.sources.tables import spread
 from tremorlake.streaming import collector, indexer
-from tremorlake.streaming.runner import DRAIN, maintain
+from tremorlake.streaming.runner import DRAIN, Pace, maintaining, run
 
 
 def create_from_export(spark: SparkSession, export: str, target: str) -> None:
@@ -30,7 +30,7 @@ def create_from_export(spark: SparkSession, export: str, target: str) -> None:
             )
 
 
-def ingest_feed(spark: SparkSession, pages: str, target: str, work: str, plan: Backfill) -> None:
+def ingest_feed(spark: SparkSession, pages: str, target: str, work: str, plan: Backfill, pace: Pace = DRAIN) -> None:
     """Run the whole ingest: publish the history, then the live pages, and store what was published.
 
     Messages, rejects and progress are kept under `work`, so a later run does only what is left.
@@ -45,9 +45,11 @@ def ingest_feed(spark: SparkSession, pages: str, target: str, work: str, plan: B
             _store_messages(draft, history.read(HISTORY))
             draft.notes["history"] = consumed
 
-    collector.follow_feed(spark, pages, f"{work}/live", f"{work}/collector-progress")
-    published = collector.stream_published(spark, f"{work}/live")
-    maintain(published, _store_messages, target, f"{work}/indexer-progress", DRAIN)
+    collecting = collector.writers(spark, pages, f"{work}/live", f"{work}/collector-progress", pace)
+    run(collecting, DRAIN)
+    published = collector.stream_published(spark, f"{work}/live", pace)
+    storing = {f"{work}/indexer-progress": maintaining(published, _store_messages, target)}
+    run(collecting | storing if pace.every_seconds else storing, pace)
 
 
 def merge_topic(spark: SparkSession, topic: str, target: str, start_from: str | None = None) -> DataFrame:

@@ -33,8 +33,9 @@ def unpack_feed(spark: SparkSession, pages: str, target: str) -> Version:
 
 def decode_topic(spark: SparkSession, topic: str, target: str) -> Version:
     """Write each valid message once as `DECODED`, and each invalid one as `MESSAGE_REJECTS`."""
-    with cached(messages.decode(messages.read_topic(spark, topic).distinct())) as decoded:
-        return publish(target, {DECODED: messages.valid(decoded), messages.MESSAGE_REJECTS: messages.invalid(decoded)})
+    with cached(messages.decode(messages.read_topic(spark, topic))) as decoded:
+        tables = {DECODED: messages.valid(decoded), messages.MESSAGE_REJECTS: messages.invalid(decoded)}
+        return publish(target, {table: deliveries.distinct() for table, deliveries in tables.items()})
 
 
 def encode_catalog(spark: SparkSession, source: str, target: str) -> None:

@@ -35,7 +35,8 @@ def top_k_per_group(
 
 def by_score(*tie_breakers: Column | str) -> list[Column | str]:
     """Best score first. Scores count to 6 decimals, so summation order cannot change a rank."""
-    return [F.round("score", 6).desc(), *tie_breakers]
+    # `round` would go through a decimal for every comparison.
+    return [F.expr("floor(score * 1000000 + 0.5D)").desc(), *tie_breakers]
 
 
 def top_k_with_total(rows: DataFrame, k: int, order: Sequence[Column | str], rank: str, total: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def stream_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_region_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of events in each region."""
-    return _drained(spark, data_dir, bursts.detect_bursts).read(bursts.BURSTS)
+    return bursts.read_bursts(_drained(spark, data_dir, bursts.detect_bursts))
 
 
 def _drained(spark: SparkSession, data_dir: str, job: Callable[..., None], **options: object) -> Version:

@@ -1,7 +1,7 @@
 """How text becomes search terms. The same analyzer treats the fields and the query."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +26,8 @@ class Analyzer(ABC):
         """SQL for the array of a text's tokens in order; null for null."""
 
     @abstractmethod
-    def terms(self, tokens: str) -> str:
-        """SQL for the array of the terms of an array of tokens, repeats included."""
+    def terms(self, tokens: str, wanted: Collection[str] | None = None) -> str:
+        """SQL for the terms of an array of tokens, repeats included: all of them, or the wanted."""
 
     def description(self) -> dict[str, list]:
         """The analyzer's settings, as they are noted in a stored index."""
@@ -60,8 +60,8 @@ class WordAnalyzer(Analyzer):
     def tokens(self, source: str) -> str:
         return f"filter({text.words(source)}, word -> NOT {text.is_one_of('word', self.stop_words)})"
 
-    def terms(self, tokens: str) -> str:
-        return tokens
+    def terms(self, tokens: str, wanted: Collection[str] | None = None) -> str:
+        return text.only(tokens, wanted)
 
 
 @dataclass(frozen=True)
@@ -74,5 +74,5 @@ class GramAnalyzer(Analyzer):
     def tokens(self, source: str) -> str:
         return f"filter({text.words(source)}, word -> length(word) >= {min(self.sizes)})"
 
-    def terms(self, tokens: str) -> str:
-        return text.grams(tokens, self.sizes)
+    def terms(self, tokens: str, wanted: Collection[str] | None = None) -> str:
+        return text.grams(tokens, self.sizes, wanted)

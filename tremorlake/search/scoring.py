@@ -73,7 +73,7 @@ class Corpus:
         if self.long_texts:
             analysed = materialized(terms.with_terms(self.rows, self.analyzer, counted).drop(*counted))
             weights = _Weights(queries, terms.document_frequencies(analysed, counted), self.analyzer)
-            held = {f"{f}_terms": F.expr(terms.only(f"{f}_terms", wanted)) for f, wanted in weights.wanted().items()}
+            held = {f"{f}_terms": F.expr(text.only(f"{f}_terms", wanted)) for f, wanted in weights.wanted().items()}
             hits = analysed.withColumns(held).where(terms.has_terms(counted))
         else:
             weights = _Weights(queries, self.frequencies(counted), self.analyzer)
@@ -132,8 +132,8 @@ class _Weights:
         mean_length = f"{total.occurrences / total.doc_freq!r}D"
         term_count = "size(held) - size(array_remove(held, unit))"
         saturation = text.saturation(term_count, f"{clause.field}_length", mean_length)
-        add_unit = f"(score, unit) -> coalesce(score, 0D) + array({weights})[unit] * {saturation}"
-        return text.let("held", held, f"aggregate(array_distinct(held), double(NULL), {add_unit})")
+        add_unit = f"(score, unit) -> score + array({weights})[unit] * {saturation}"
+        return text.let("held", held, f"if(size(held) = 0, NULL, aggregate(array_distinct(held), 0D, {add_unit}))")
 
     @staticmethod
     def _look_up(queries: Mapping[Match, AnalysedQuery], dictionary: DataFrame) -> dict[tuple[str, str], list[Row]]:

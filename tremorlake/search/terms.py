@@ -51,11 +51,6 @@ def holding(rows: DataFrame, analyzer: Analyzer, wanted: Wanted) -> DataFrame:
     return rows.where(has_terms(wanted))
 
 
-def only(term_array: str, wanted: Collection[str] | None) -> str:
-    """SQL for the wanted terms of an array."""
-    return term_array if wanted is None else f"filter({term_array}, term -> {text.is_one_of('term', wanted)})"
-
-
 def has_terms(fields: Collection[str]) -> str:
     """SQL for whether a row of `with_terms` has a term in any of the fields."""
     return " OR ".join(f"size({field}_terms) > 0" for field in fields)
@@ -114,5 +109,5 @@ def _with_field_terms(
 ) -> DataFrame:
     """As a generator the tokenising runs once, however many filters use its columns."""
     tokens = f"transform(array(coalesce({source}, '')), source -> {analyzer.tokens('source')})"
-    described = f"size(tokens) AS {field}_length, {only(analyzer.terms('tokens'), wanted)} AS {field}_terms"
+    described = f"size(tokens) AS {field}_length, {analyzer.terms('tokens', wanted)} AS {field}_terms"
     return rows.selectExpr("*", f"inline(transform({tokens}, tokens -> struct({described})))")

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Without this, a small cached batch keeps all shuffle partitions and is written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A key given twice in one feature should not cost the whole page.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state grows with the number of ids, so it belongs on disk.

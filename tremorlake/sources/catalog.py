@@ -79,7 +79,7 @@ def absent_fields(spark: SparkSession, path: str) -> list[str]:
 
 def is_plain_parquet(spark: SparkSession, path: str) -> bool:
     """Whether something other than a versioned catalog is at `path`."""
-    return Location(spark, path).exists() and not version_names(spark, path)
+    return Location(spark, path).exists() and not any(version_names(spark, path))
 
 
 def replace_documents(draft: Draft, events: DataFrame) -> None:

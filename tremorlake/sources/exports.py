@@ -26,7 +26,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"There is no export at {path}")
-    if path.endswith(".json") or location.names("*.json"):
+    if path.endswith(".json") or any(location.names("*.json")):
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
         return files.selectExpr(
             "xxhash64(path) AS file_id", "modificationTime AS written_at", "string(content) AS body"

@@ -1,5 +1,7 @@
 """The few file system calls that jobs need, for any location that Spark can read."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -17,10 +19,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def names(self, pattern: str) -> list[str]:
-        """The names in a folder that fit a glob pattern, sorted; none if there is no such folder."""
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names in a folder that fit a glob pattern, from the greatest down; none without a folder."""
         found = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
-        return sorted(status.getPath().getName() for status in found)
+        return (status.getPath().getName() for status in reversed(found))
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""

@@ -25,9 +25,9 @@ from tremorlake.sources.tables import literal_table
 VERSION_DIGITS = 10
 MANIFEST = "_manifest.json"
 
-# Parts are merged when a table has more than this many. The first and largest is rewritten only
-# once the others reach the given share of its size.
-MAX_PARTS = 8
+# Parts are merged when a table has more than this many. A part is rewritten only once the parts
+# after it reach the given share of its size, so a row is rewritten a logarithmic number of times.
+MAX_PARTS = 12
 REWRITE_SHARE = 0.25
 
 
@@ -42,9 +42,9 @@ class Table:
     sort_by: Sequence[str] = ()
 
     @property
-    def part_schema(self) -> str:
-        """In a part, a row with `_cleared` set only says that its key has no earlier rows any more."""
-        return f"{self.schema}, _cleared boolean"
+    def change_schema(self) -> str:
+        """A change notes the position of its part. One that is `_cleared` only hides earlier rows."""
+        return f"{self.schema}, _part int, _cleared boolean"
 
 
 class Version:
@@ -77,16 +77,14 @@ class Version:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
-        if not self.parts.get(table.name):
+        parts = self.parts.get(table.name)
+        if not parts:
             return literal_table(self.spark, table.schema)
-        first, *later = self.parts[table.name]
-        rows = self._read_part(table, first).drop("_cleared")
-        if not later:
-            return rows
-        changes = self._merged(table, later)
-        if table.key:
-            rows = rows.join(self._stacked(table, later), list(table.key), "left_anti").select(rows.columns)
-        return rows.unionByName(changes.where(F.isnull("_cleared")).drop("_cleared"))
+        if len(parts) == 1 or not table.key:
+            return self._read_rows(table, parts)
+        first, later = self._read_rows(table, parts[:1]), parts[1:]
+        unchanged = first.join(self._read_changes(table, later), list(table.key), "left_anti")
+        return _without_markers(self._newest_changes(table, later)).unionByName(unchanged)
 
     def unused_folders(self) -> list[str]:
         """Older version folders that this version does not need, for the operator to expire."""
@@ -94,20 +92,20 @@ class Version:
         older = (name for name in version_names(self.spark, self.root) if self.exists and name < self.name)
         return [f"{self.root}/{name}" for name in older if name not in used]
 
-    def _read_part(self, table: Table, part: str) -> DataFrame:
-        return self.spark.read.schema(table.part_schema).parquet(f"{self.root}/{part}")
+    def _read_rows(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.schema)
+        return reduce(DataFrame.unionByName, (reader.parquet(f"{self.root}/{part}") for part in parts))
 
-    def _stacked(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        numbered = (self._read_part(table, part).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
-        return reduce(DataFrame.unionByName, numbered)
+    def _read_changes(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(table.change_schema).parquet(*(f"{self.root}/{part}" for part in parts))
 
-    def _merged(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        """For each key, the rows of the newest of `parts` that mentions it."""
-        rows = self._stacked(table, parts)
-        if table.key and len(parts) > 1:
-            age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_part")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.drop("_part", "_age")
+    def _newest_changes(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        """For each key, the changes in the last of `parts` that mentions it."""
+        changes = self._read_changes(table, parts)
+        if len(parts) == 1:
+            return changes
+        age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_part")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 class Draft(Version):
@@ -115,7 +113,7 @@ class Draft(Version):
 
     def __init__(self, previous: Version, name: str):
         super().__init__(previous.spark, previous.root, name, previous.manifest)
-        self._part_numbers = count(1)
+        self._folder_numbers = count(1)
 
     def create(self, table: Table) -> None:
         """Declare the table, without rows."""
@@ -125,45 +123,58 @@ class Draft(Version):
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
         self.create(table)
-        self.parts[table.name] = [self._write_part(table, rows)]
-        return self.read(table)
+        return self._add_rows(table, rows)
 
     def update(self, table: Table, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Replace the keys in `rows`, empty the other keys in `clear`, and return `rows` as written."""
         if not self.parts.get(table.name):
             return self.replace(table, rows)
-        if clear is not None:
-            markers = clear.select(*table.key, F.lit(True).alias("_cleared"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        part = self._write_part(table, rows)
-        self.parts[table.name] = [*self.parts[table.name], part]
-        if len(self.parts[table.name]) > MAX_PARTS:
+        if len(self.parts[table.name]) >= MAX_PARTS:
             self._merge_parts(table)
-        return self._read_part(table, part).where(F.isnull("_cleared")).drop("_cleared")
+        if not table.key:
+            return self._add_rows(table, rows)
+        changes = rows.withColumn("_cleared", F.lit(False))
+        if clear is not None:
+            changes = changes.unionByName(clear.selectExpr(*table.key, "true AS _cleared"), allowMissingColumns=True)
+        return _without_markers(self._add_changes(table, changes))
 
     def _merge_parts(self, table: Table) -> None:
-        first, *later = self.parts[table.name]
-        first_size, *later_sizes = (Location(self.spark, f"{self.root}/{p}").size() for p in (first, *later))
-        if sum(later_sizes) >= REWRITE_SHARE * first_size:
+        parts = self.parts[table.name]
+        sizes = [Location(self.spark, f"{self.root}/{part}").size() for part in parts]
+        outgrown = (n for n in range(len(parts) - 1) if sum(sizes[n + 1 :]) >= REWRITE_SHARE * sizes[n])
+        start = next(outgrown, len(parts) - 2)
+        if start == 0:
             self.replace(table, self.read(table))
+            return
+        self.parts[table.name] = parts[:start]
+        if table.key:
+            self._add_changes(table, self._newest_changes(table, parts[start:]))
         else:
-            self.parts[table.name] = [first, self._write_part(table, self._merged(table, later))]
+            self._add_rows(table, self._read_rows(table, parts[start:]))
 
-    def _write_part(self, table: Table, rows: DataFrame) -> str:
-        rows = rows.to(StructType.fromDDL(table.part_schema if "_cleared" in rows.columns else table.schema))
+    def _add_rows(self, table: Table, rows: DataFrame) -> DataFrame:
+        rows = rows.to(StructType.fromDDL(table.schema))
         if table.partition_by:
             # Unlike a repartition, a rebalance splits a partition that holds much of the table.
             rows = rows.hint("rebalance", *table.partition_by)
+        return self._read_rows(table, [self._add_part(table, rows, table.partition_by)])
+
+    def _add_changes(self, table: Table, changes: DataFrame) -> DataFrame:
+        numbered = changes.withColumn("_part", F.lit(len(self.parts[table.name])))
+        return self._read_changes(table, [self._add_part(table, numbered.to(StructType.fromDDL(table.change_schema)))])
+
+    def _add_part(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        part = f"{self.name}/{table.name}-{next(self._part_numbers)}"
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{part}")
+            rows = rows.sortWithinPartitions(*partition_by, *table.sort_by)
+        part = f"{self.name}/{table.name}-{next(self._folder_numbers)}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{part}")
+        self.parts[table.name] = [*self.parts[table.name], part]
         return part
 
 
 def current_version(spark: SparkSession, root: str) -> Version:
     """The newest complete version at `root`, or an empty state if there is none."""
-    for name in reversed(version_names(spark, root)):
+    for name in version_names(spark, root):
         manifest = Location(spark, f"{root}/{name}/{MANIFEST}")
         if manifest.exists():
             return Version(spark, root, name, json.loads(manifest.read_text()))
@@ -173,8 +184,8 @@ def current_version(spark: SparkSession, root: str) -> Version:
 @contextmanager
 def next_version(spark: SparkSession, root: str) -> Iterator[Draft]:
     """Write a version in a block; it is published only if the block ends without an error."""
-    taken = [int(name[1:]) for name in version_names(spark, root)]
-    draft = Draft(current_version(spark, root), f"v{max(taken, default=0) + 1:0{VERSION_DIGITS}d}")
+    last_number = int(next(version_names(spark, root), "v0").removeprefix("v"))
+    draft = Draft(current_version(spark, root), f"v{last_number + 1:0{VERSION_DIGITS}d}")
     yield draft
     Location(spark, draft.path(MANIFEST)).create(json.dumps(draft.manifest, indent=2))
 
@@ -187,6 +198,10 @@ def publish(root: str, tables: Mapping[Table, DataFrame]) -> Version:
     return draft
 
 
-def version_names(spark: SparkSession, root: str) -> list[str]:
-    """The version folders at `root`, complete or not, oldest first."""
+def version_names(spark: SparkSession, root: str) -> Iterator[str]:
+    """The version folders at `root`, complete or not, newest first."""
     return Location(spark, root).names("v" + "[0-9]" * VERSION_DIGITS)
+
+
+def _without_markers(changes: DataFrame) -> DataFrame:
+    return changes.where("NOT _cleared").drop("_part", "_cleared")

@@ -15,7 +15,7 @@ from tremorlake.search.analyzers import WordAnalyzer
 from tremorlake.session import cached
 from tremorlake.sources import messages
 from tremorlake.sources.store import Draft, Table
-from tremorlake.streaming.runner import DRAIN, Pace, maintain
+from tremorlake.streaming.runner import DRAIN, Pace, maintaining, run
 
 SEARCH_ALERTS = Table(
     "search_alerts",
@@ -49,7 +49,7 @@ def alert_saved_searches(
         .agg(first_match.alias("first"))
         .select("search_id", "id", "first.*")
     )
-    maintain(alerts, lambda draft, batch: draft.update(SEARCH_ALERTS, batch), target, progress, pace)
+    run({progress: maintaining(alerts, lambda draft, batch: draft.update(SEARCH_ALERTS, batch), target)}, pace)
 
 
 def track_severity_changes(spark: SparkSession, topic: str, target: str, progress: str, pace: Pace = DRAIN) -> None:
@@ -67,7 +67,7 @@ def track_severity_changes(spark: SparkSession, topic: str, target: str, progres
     )
     # An event that never left its class was never listed, so it needs no write at all.
     ever_changed = histories.where(severity("least_magnitude") != severity("peak_magnitude"))
-    maintain(ever_changed, _update_severity_changes, target, progress, pace)
+    run({progress: maintaining(ever_changed, _update_severity_changes, target)}, pace)
 
 
 def _update_severity_changes(draft: Draft, histories: DataFrame) -> None:

@@ -7,7 +7,7 @@ the region. A burst's different ids are then its sightings with no predecessor i
 which stays right when a late event joins two bursts.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import utc
@@ -15,22 +15,22 @@ from tremorlake.functions.events import region
 from tremorlake.operators.rows import require
 from tremorlake.session import cached, run_together
 from tremorlake.sources import messages
-from tremorlake.sources.store import Draft, Table
-from tremorlake.streaming.runner import DRAIN, Pace, maintain
-
-MIN_BURST_EVENTS = 2
+from tremorlake.sources.store import Draft, Table, Version
+from tremorlake.streaming.runner import DRAIN, Pace, maintaining, run
 
 SIGHTINGS = Table("sightings", "region string, id string, hour timestamp")
 HOURS = Table(
     "hours",
     "region string, hour timestamp, seen_before timestamp, ids bigint, "
     "first_time timestamp, last_time timestamp, max_magnitude float",
-    key=["region"],
+    key=["region", "hour"],
 )
+
+# Runs of a single event are kept too, since a later event can make them part of a burst.
 BURSTS = Table(
     "bursts",
     "region string, burst_start timestamp, burst_end timestamp, events bigint, max_magnitude float",
-    key=["region"],
+    key=["region", "burst_start"],
 )
 
 
@@ -45,10 +45,15 @@ def detect_bursts(spark: SparkSession, topic: str, target: str, progress: str, p
         F.col("time").alias("last_time"),
         F.col("magnitude").alias("max_magnitude"),
     )
-    maintain(sightings, _add_sightings, target, progress, pace)
+    run({progress: maintaining(sightings, _add_sightings, target)}, pace)
+
 
+def read_bursts(view: Version, min_events: int = 2) -> DataFrame:
+    """The bursts that have enough different events, those still going on included."""
+    return view.read(BURSTS).where(F.col("events") >= min_events)
 
-def _extremes() -> list:
+
+def _extremes() -> list[Column]:
     return [
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
@@ -76,12 +81,12 @@ def _add_sightings(draft: Draft, batch: DataFrame) -> None:
             run_together(
                 draft.spark,
                 lambda: draft.update(SIGHTINGS, linked.where("NOT known")),
-                lambda: _update_regions(draft, linked),
+                lambda: _recut(draft, _update_hours(draft, linked)),
             )
 
 
-def _update_regions(draft: Draft, linked: DataFrame) -> None:
-    """Count each sighting under its present predecessor, withdraw it from its former, and recut."""
+def _update_hours(draft: Draft, linked: DataFrame) -> DataFrame:
+    """Count each sighting under its present predecessor instead of its former; return the hours written."""
     shifts = linked.selectExpr(
         "region",
         "hour",
@@ -90,10 +95,26 @@ def _update_regions(draft: Draft, linked: DataFrame) -> None:
         "last_time",
         "max_magnitude",
     ).where("ids != 0")
-    stored = draft.read(HOURS).join(linked.select("region").distinct(), "region", "left_semi")
+    stored = draft.read(HOURS).join(linked.select(*HOURS.key).distinct(), list(HOURS.key), "left_semi")
     merged = stored.unionByName(shifts).groupBy("region", "hour", "seen_before")
-    hours = draft.update(HOURS, merged.agg(F.sum("ids").alias("ids"), *_extremes()))
-    draft.update(BURSTS, _cut_bursts(hours))
+    return draft.update(HOURS, merged.agg(F.sum("ids").alias("ids"), *_extremes()))
+
+
+def _recut(draft: Draft, touched_hours: DataFrame) -> None:
+    """Cut each region anew from the first to the last burst that a touched hour can reach."""
+    touched = _stretches(touched_hours.selectExpr("region", "hour AS since", "hour AS until"))
+    reached = (
+        draft.read(BURSTS)
+        .join(touched, "region")
+        .where("burst_end >= since - INTERVAL 1 HOUR AND burst_start < until + INTERVAL 2 HOURS")
+    )
+    stretches = _stretches(touched.union(reached.select("region", utc.hour_start("burst_start"), "burst_end")))
+    hours = draft.read(HOURS).join(stretches, "region").where("hour BETWEEN since AND until")
+    draft.update(BURSTS, _cut_bursts(hours), clear=reached)
+
+
+def _stretches(periods: DataFrame) -> DataFrame:
+    return periods.groupBy("region").agg(F.min("since").alias("since"), F.max("until").alias("until"))
 
 
 def _cut_bursts(hours: DataFrame) -> DataFrame:
@@ -111,5 +132,4 @@ def _cut_bursts(hours: DataFrame) -> DataFrame:
             F.sum(F.when(is_first_in_burst, F.col("ids"))).alias("events"),
             F.max("max_magnitude").alias("max_magnitude"),
         )
-        .where(F.col("events") >= MIN_BURST_EVENTS)
     )

@@ -1,6 +1,7 @@
 """The live collector: from feed pages as they land to keyed messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tremorlake.operators.rows import has_term, in_range
 from tremorlake.schema import FEED_PAGE
@@ -11,23 +12,21 @@ from tremorlake.streaming.runner import DRAIN, Pace, appending, run
 LIVE_MIN_MAGNITUDE = 1.0
 
 
-def follow_feed(
-    spark: SparkSession,
-    pages: str,
-    target: str,
-    progress: str,
-    pace: Pace = DRAIN,
-    min_magnitude: float = LIVE_MIN_MAGNITUDE,
-) -> None:
+def follow_feed(spark: SparkSession, pages: str, target: str, progress: str, pace: Pace = DRAIN) -> None:
     """Publish every event of the live pages that reaches the floor, once, however late it is.
 
     Messages go to `target`/messages; unusable pages and rejected features to `target`/rejects.
     """
+    run(writers(spark, pages, target, progress, pace), pace)
+
+
+def writers(spark: SparkSession, pages: str, target: str, progress: str, pace: Pace) -> dict[str, DataStreamWriter]:
+    """The streams of `follow_feed`, for running them together with others."""
     landed = stream_parquet(spark, pages, FEED_PAGE, ["page_id"], pace.files_per_batch)
     unpacked = feed.unpack(has_term(landed, "phase", "live"))
-    published = messages.encode(in_range(feed.accepted(unpacked), "magnitude", min_magnitude), *feed.ORIGIN)
+    published = messages.encode(in_range(feed.accepted(unpacked), "magnitude", LIVE_MIN_MAGNITUDE), *feed.ORIGIN)
     outputs = {"messages": published, "rejects": feed.rejected(unpacked)}
-    run({f"{progress}/{name}": appending(rows, f"{target}/{name}") for name, rows in outputs.items()}, pace)
+    return {f"{progress}/{name}": appending(rows, f"{target}/{name}") for name, rows in outputs.items()}
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tremorlake.schema import DOCUMENT_FIELDS, ddl
 from tremorlake.session import cached, run_together
 from tremorlake.sources import catalog, messages
 from tremorlake.sources.store import Draft, current_version, next_version
-from tremorlake.streaming.runner import DRAIN, Pace, appending, maintain, run
+from tremorlake.streaming.runner import DRAIN, Pace, appending, maintaining, run
 
 ENRICHED = f"msg_partition int, msg_offset bigint, {ddl(DOCUMENT_FIELDS)}"
 
@@ -32,7 +32,8 @@ def index_topic(
     A new catalog begins as a copy of the one at `start_from`.
     """
     prepare_catalog(spark, target, start_from)
-    maintain(messages.stream_topic(spark, topic, pace.files_per_batch), index_batch, target, progress, pace)
+    deliveries = messages.stream_topic(spark, topic, pace.files_per_batch)
+    run({progress: maintaining(deliveries, index_batch, target)}, pace)
 
 
 def prepare_catalog(spark: SparkSession, target: str, start_from: str | None = None) -> None:

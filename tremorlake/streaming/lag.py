@@ -7,7 +7,7 @@ from tremorlake.functions import utc
 from tremorlake.session import cached, run_together
 from tremorlake.sources import messages
 from tremorlake.sources.store import Draft, Table
-from tremorlake.streaming.runner import DRAIN, POLL, Pace, maintain
+from tremorlake.streaming.runner import DRAIN, POLL, Pace, maintaining, run
 
 # A message is late if it was sent more than one poll interval after its event.
 LATE_MICROS = POLL.every_seconds * utc.MICROS_PER_SECOND
@@ -36,7 +36,7 @@ def monitor_ingest_lag(spark: SparkSession, topic: str, target: str, progress: s
         F.expr("reject_reason IS NOT NULL AS invalid"),
         F.expr("if(reject_reason IS NULL, unix_micros(sent_at) - unix_micros(time), NULL) AS lag"),
     )
-    maintain(deliveries, _count_new_messages, target, progress, pace)
+    run({progress: maintaining(deliveries, _count_new_messages, target)}, pace)
 
 
 def in_seconds(hours: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tremorlake.schema import ARRIVAL, ddl
 from tremorlake.session import cached, run_together
 from tremorlake.sources import catalog, messages
 from tremorlake.sources.store import Draft, Table, current_version, next_version
-from tremorlake.streaming.runner import DRAIN, Pace, maintain
+from tremorlake.streaming.runner import DRAIN, Pace, maintaining, run
 
 
 @dataclass(frozen=True)
@@ -116,4 +116,4 @@ def keep_rollup_live(
         with next_version(spark, target) as draft:
             rollup.start(draft, catalog.read_documents(spark, start_from))
     events = messages.arriving_events(messages.stream_topic(spark, topic, pace.files_per_batch))
-    maintain(events, rollup.apply, target, progress, pace)
+    run({progress: maintaining(events, rollup.apply, target)}, pace)

@@ -41,10 +41,8 @@ def appending(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", folder)
 
 
-def maintain(
-    rows: DataFrame, apply: Callable[[Draft, DataFrame], object], target: str, progress: str, pace: Pace
-) -> None:
-    """Publish a new version of `target` for each batch of new or updated rows.
+def maintaining(rows: DataFrame, apply: Callable[[Draft, DataFrame], object], target: str) -> DataStreamWriter:
+    """A writer that publishes a new version of `target` for each batch of new or updated rows.
 
     After a stop the last batch may come again, so applying it twice must change nothing.
     """
@@ -53,4 +51,4 @@ def maintain(
         with next_version(batch.sparkSession, target) as draft:
             apply(draft, batch)
 
-    run({progress: rows.writeStream.outputMode("update").foreachBatch(publish)}, pace)
+    return rows.writeStream.outputMode("update").foreachBatch(publish)
