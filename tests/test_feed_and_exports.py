@@ -71,6 +71,11 @@ def test_defaults_apply_to_absent_keys_only(spark):
     ]
 
 
+def test_downloaded_answers_can_be_read_from_disk(spark, tmp_path):
+    (tmp_path / "month.geojson").write_text(json.dumps({"features": [feature("a"), feature("b")]}, indent=2))
+    assert column(feed.accepted(feed.unpack(feed.read_pages(spark, str(tmp_path)))), "id") == ["a", "b"]
+
+
 def test_only_objects_of_complete_arrays_are_documents(spark):
     mixed = json.dumps([{"id": "a", "place": ""}, 5, '{"id": "quoted"}', None, {"id": "", "place": " "}], indent=2)
     bodies = [mixed, mixed[:-1], mixed + "]", '{"id": "a"}', "", None, "[]"]

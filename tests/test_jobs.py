@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import at, column, events, feature, land, message, numbered, page
@@ -23,6 +24,11 @@ EVENTS = numbered(
 )
 
 
+@pytest.fixture
+def analyse(spark, tmp_path):
+    return lambda source, fallback: analysis.run_analyses(spark, source, fallback, str(tmp_path / "results"))
+
+
 def stop(*_):
     raise OSError("stopped")
 
@@ -108,8 +114,8 @@ def test_results_are_replaced_together_and_csv_equals_json(spark, tmp_path, monk
     assert measure(analysis.run_analyses(spark, source, "unused", target), "events") == 2
     published = current_version(spark, target)
 
-    monkeypatch.setattr(results, "write_json", stop)
-    with pytest.raises(OSError):
+    monkeypatch.setattr(results, "write_json", lambda rows, _: rows.write.json(source))
+    with pytest.raises(AnalysisException, match="already exists"):
         analysis.run_analyses(spark, source, "unused", target)
     assert current_version(spark, target).name == published.name
 
@@ -122,27 +128,27 @@ def test_results_are_replaced_together_and_csv_equals_json(spark, tmp_path, monk
             assert_same_rows(results.read_csv(spark, published.path(f"{name}.csv"), schema), as_json)
 
 
-def test_one_damaged_file_sends_the_analyses_to_the_snapshot(spark, tmp_path, caplog):
+def test_one_damaged_file_sends_the_analyses_to_the_snapshot(spark, analyse, tmp_path, caplog):
     source, snapshot = land(tmp_path, "quake_catalog", EVENTS[:1]), str(tmp_path / "snapshot")
     exports.write_snapshot(catalog.enrich(events(spark, EVENTS)), snapshot)
     Path(source, "part-999.parquet").write_text("not Parquet")
-    assert analysis.load_events(spark, source, snapshot).count() == 2
+    assert measure(analyse(source, snapshot), "events") == 2
     assert "Cannot read the catalog" in caplog.text and "part-999" in caplog.text
 
     with pytest.raises(FileNotFoundError):
-        analysis.load_events(spark, source, str(tmp_path / "nowhere"))
+        analyse(source, str(tmp_path / "nowhere"))
     with pytest.raises(ValidationError, match="no rows"):
-        analysis.load_events(spark, source, land(tmp_path, "export_files", [(1, at("2024-01-01"), "[]")]))
+        analyse(source, land(tmp_path, "export_files", [(1, at("2024-01-01"), "[]")]))
 
 
-def test_a_readable_but_unfit_catalog_fails_instead_of_falling_back(spark, tmp_path):
+def test_a_readable_but_unfit_catalog_fails_instead_of_falling_back(spark, analyse, tmp_path):
     fallback = land(tmp_path, "export_files", [(1, at("2024-01-01"), '[{"id": "a", "magnitude": 3}]')])
     events(spark, EVENTS).drop("depth").write.parquet(str(tmp_path / "flat"))
     with pytest.raises(ValidationError, match="depth"):
-        analysis.load_events(spark, str(tmp_path / "flat"), fallback)
+        analyse(str(tmp_path / "flat"), fallback)
     for empty in (land(tmp_path, "quake_catalog", []), str(tmp_path / "nowhere")):
         with pytest.raises(ValidationError, match="no rows"):
-            analysis.load_events(spark, empty, fallback)
+            analyse(empty, fallback)
 
 
 def test_refreshing_the_daily_report_twice_changes_nothing(spark, tmp_path):

@@ -19,11 +19,12 @@ from tremorlake.session import run_together
 from tremorlake.sources import catalog, exports
 from tremorlake.sources.results import export_result
 from tremorlake.sources.scratch import materialized
-from tremorlake.sources.store import Draft, current_version, next_version
+from tremorlake.sources.store import current_version, next_version
 
 log = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = ("magnitude", "depth")
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
@@ -50,10 +51,7 @@ def run_analyses(spark: SparkSession, source: str, fallback: str, target: str) -
 
     The answer has one row per measure of each result row: analysis, row_key, measure and amount.
     """
-    events = load_events(spark, source, fallback)
-    with next_version(spark, target) as draft:
-        exported = run_together(spark, *(partial(_export, draft, name, events) for name in ANALYSES))
-    return reduce(DataFrame.unionByName, map(_as_measures, ANALYSES, exported))
+    return use_events(spark, source, fallback, partial(_publish_results, target))
 
 
 def run_from_feed(spark: SparkSession, pages: str, work: str, plan: Backfill) -> DataFrame:
@@ -63,21 +61,36 @@ def run_from_feed(spark: SparkSession, pages: str, work: str, plan: Backfill) ->
     return run_analyses(spark, f"{work}/catalog", f"{work}/snapshot", f"{work}/results")
 
 
-def load_events(spark: SparkSession, source: str, fallback: str) -> DataFrame:
-    """The validated input of the analyses: the catalog or, if that cannot be read, the fallback.
+def use_events(spark: SparkSession, source: str, fallback: str, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run `use` on the validated catalog or, if that cannot be read, on the validated fallback.
 
-    An empty or missing catalog can be read, so it fails validation instead of falling back.
+    Reading is lazy, so a damaged file shows only as a failure of `use`. Only then is the catalog
+    scanned on its own, to tell that from any other failure. An empty or missing catalog can be
+    read, so it fails validation instead of falling back.
     """
     try:
-        events = catalog.read_analysis_table(
-            spark, source, analyses.ANALYSED_COLUMNS, exclude=catalog.absent_fields(spark, source)
-        )
-        # Reading is lazy: only a scan of every file shows that the catalog is whole.
-        events.write.format("noop").mode("append").save()
-    except (PySparkException, Py4JJavaError) as error:
-        log.warning("Cannot read the catalog at %s, so using %s instead: %s", source, fallback, _headline(error))
-        events = materialized(_read_fallback(spark, fallback).select(*analyses.ANALYSED_COLUMNS))
-    return validate(events, REQUIRED_COLUMNS)
+        return use(validate(_read_catalog(spark, source), REQUIRED_COLUMNS))
+    except SPARK_ERRORS:
+        problem = _read_problem(spark, source)
+        if problem is None:
+            raise
+    log.warning("Cannot read the catalog at %s, so using %s instead: %s", source, fallback, problem)
+    parsed_once = materialized(_read_fallback(spark, fallback).select(*analyses.ANALYSED_COLUMNS))
+    return use(validate(parsed_once, REQUIRED_COLUMNS))
+
+
+def _read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.read_analysis_table(spark, path, analyses.ANALYSED_COLUMNS, catalog.absent_fields(spark, path))
+
+
+def _read_problem(spark: SparkSession, path: str) -> str | None:
+    """Why a full scan of the catalog fails, or None if it does not."""
+    try:
+        _read_catalog(spark, path).write.format("noop").mode("append").save()
+    except SPARK_ERRORS as error:
+        cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+        return cause.partition("\n")[0]
+    return None
 
 
 def _read_fallback(spark: SparkSession, path: str) -> DataFrame:
@@ -87,13 +100,13 @@ def _read_fallback(spark: SparkSession, path: str) -> DataFrame:
     return exports.documents(exports.unpack(exports.read_export_files(spark, path)))
 
 
-def _headline(error: Exception) -> str:
-    cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return cause.partition("\n")[0]
+def _publish_results(target: str, events: DataFrame) -> DataFrame:
+    def export(name: str, analysis: Analysis) -> DataFrame:
+        return export_result(draft, name, analysis.compute(events), analysis.as_csv)
 
-
-def _export(draft: Draft, name: str, events: DataFrame) -> DataFrame:
-    return export_result(draft, name, ANALYSES[name].compute(events), ANALYSES[name].as_csv)
+    with next_version(events.sparkSession, target) as draft:
+        exported = run_together(draft.spark, *(partial(export, *named) for named in ANALYSES.items()))
+    return reduce(DataFrame.unionByName, map(_as_measures, ANALYSES, exported))
 
 
 def _as_measures(name: str, result: DataFrame) -> DataFrame:

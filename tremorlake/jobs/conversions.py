@@ -66,10 +66,10 @@ def sample_topic(
     with cached(deliveries.select(*messages.POSITION).distinct()) as positions, next_version(spark, target) as draft:
         block = floor_div(F.col("msg_offset"), offsets_per_block)
         numbered = running_sums(positions, ["msg_offset", "msg_partition"], block, {"message_no": F.lit(1)})
-        chosen = deliveries.join(numbered.where(F.col("message_no") % every == 0), list(messages.POSITION)).distinct()
+        chosen = deliveries.join(numbered.where(F.col("message_no") % every == 0), list(messages.POSITION))
         shown = (f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in ("id", "magnitude", "place", "time"))
         sample = messages.decode(chosen).selectExpr("message_no", *messages.POSITION, *shown)
-        saved = export_result(draft, "sample", sample)
+        saved = export_result(draft, "sample", sample.dropDuplicates(["message_no"]))
         draft.notes["messages"] = positions.count()
     log.info("Consumed %d messages", draft.notes["messages"])
     return saved

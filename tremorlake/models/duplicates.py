@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions import geo, utc
 from tremorlake.models import spacetime
 from tremorlake.models.spacetime import COORDINATES, prefixed
+from tremorlake.operators.buckets import summarise
 from tremorlake.operators.graph import connected_components
 from tremorlake.operators.rows import require
 from tremorlake.sources.scratch import materialized
@@ -69,12 +70,10 @@ def duplicate_groups(
 
 def _crowded_boxes(boxed: DataFrame, max_reports: int) -> DataFrame:
     """Each crowded box's two `probes`, of different networks if it has two, and then its `merged_node`."""
-    crowded = boxed.groupBy("box").count().where(F.col("count") > max_reports)
     report = F.struct("net", "id")
     return (
-        boxed.join(materialized(crowded), "box", "left_semi")
-        .groupBy("box")
-        .agg(F.min(report).alias("one"), F.max(report).alias("other"))
+        summarise(boxed, ["box"], [F.min(report).alias("one"), F.max(report).alias("other")])
+        .where(F.col("events") > max_reports)
         .selectExpr("box", "array(one.id, other.id) AS probes", "if(one.net = other.net, NULL, one.id) AS merged_node")
     )
 

@@ -13,16 +13,16 @@ from tremorlake.operators.buckets import summarise
 
 
 def value_counts(
-    rows: DataFrame, column: str, by: Sequence[str] = (), measures: Sequence[Column] = ()
+    rows: DataFrame, column: str, by: Sequence[str] = (), measures: Sequence[Column] = (), split_by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and value, null included, ready for `percentile` and `lower_median`.
 
-    `events` counts the value's rows, `up_to` the group's non-null values that are not above it,
-    and `measured` all the group's non-null values.
+    `events` counts the value's rows, `up_to` the group's non-null values so far in their order,
+    and `measured` all of them. With `split_by`, a value has a row for each value of those columns.
     """
     group = Window.partitionBy(*by).orderBy(column)
     counted = F.when(F.isnotnull(column), F.col("events"))
-    return summarise(rows, [*by, column], measures).withColumns(
+    return summarise(rows, [*by, column, *split_by], measures).withColumns(
         {
             "up_to": F.sum(counted).over(group.rowsBetween(Window.unboundedPreceding, 0)),
             "measured": F.sum(counted).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),

@@ -75,9 +75,8 @@ def coverage_gaps(pages: DataFrame) -> DataFrame:
         "failed_closed": "NOT usable AND NOT opens",
     }
     instants = bounds.groupBy("instant").agg(*(F.expr(f"count_if({test}) AS {k}_now") for k, test in kinds.items()))
-    swept = running_sums(
-        materialized(instants), ["instant"], utc.day("instant"), {kind: F.col(f"{kind}_now") for kind in kinds}
-    )
+    counts = {kind: F.col(f"{kind}_now") for kind in kinds}
+    swept = running_sums(materialized(instants), ["instant"], utc.hour_start("instant"), counts)
     gap_no = """CASE WHEN opened = closed THEN opened
                      WHEN opened - opened_now = closed - closed_now THEN opened - opened_now END"""
     return (

@@ -37,20 +37,19 @@ def profile(events: DataFrame) -> DataFrame:
         strongest_id().alias("strongest_id"),
         F.max("magnitude").alias("strongest_magnitude"),
     ]
-    medians = (
-        value_counts(measured, "magnitude", ["region"])
+    type_events = F.sum("events").over(Window.partitionBy("region", "mag_type"))
+    typical = (
+        value_counts(measured, "magnitude", ["region"], split_by=["mag_type"])
+        .withColumn("type_events", type_events)
         .groupBy("region")
-        .agg(lower_median("magnitude").alias("median_magnitude"))
-    )
-    usual_types = (
-        summarise(measured.where(F.col("mag_type") != ""), ["region", "mag_type"])
-        .groupBy("region")
-        .agg(F.min_by("mag_type", F.struct(-F.col("events"), "mag_type")).alias("usual_type"))
+        .agg(
+            lower_median("magnitude").alias("median_magnitude"),
+            F.expr("min_by(mag_type, (-type_events, mag_type)) FILTER (WHERE mag_type != '') AS usual_type"),
+        )
     )
     return (
         summarise(measured, ["region"], measures)
-        .join(medians, "region", "left")
-        .join(usual_types, "region", "left")
+        .join(typical, "region", "left")
         .select("region", "events", "median_magnitude", "pearson", "usual_type", "strongest_id", "strongest_magnitude")
     )
 

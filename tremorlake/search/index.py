@@ -13,7 +13,7 @@ from tremorlake.sources.scratch import materialized
 from tremorlake.sources.store import Table, Version, current_version, next_version
 from tremorlake.sources.tables import literal_table
 
-# Sorting by term lets a lookup skip nearly all Parquet pages, at the cost of no shuffle.
+# Each file is sorted by term, which takes no shuffle and lets a lookup skip most Parquet pages.
 POSTINGS = Table(
     "postings",
     "id string, field_name string, term string, term_count int, field_length int",
@@ -90,7 +90,7 @@ class TextIndex:
         return {"fields": list(self.fields), "terms": self.analyzer.description()}
 
     def _current(self) -> Version:
-        """Another analyzer's statistics would give wrong scores without any error, so that is one."""
+        """The stored index, checked: one built by another analyzer would silently give wrong scores."""
         version = current_version(self.spark, self.path)
         if version.notes.get("recipe") != self._recipe():
             raise ValueError(f"{self.path} holds no index of these fields by this analyzer")

@@ -175,7 +175,7 @@ def _contenders(
         passed = "magnitude"
     else:
         passed = f"size(filter(array({', '.join(f'{at!r}D' for at in sorted(floors))}), at -> magnitude >= at))"
-    kinds = ", '|', ".join(f"string({field}_length), sort_array({field}_terms)" for field in fields)
+    kinds = ", '|', ".join(f"if(size({f}_terms) > 0, string({f}_length), ''), sort_array({f}_terms)" for f in fields)
     described = matching.selectExpr("*", f"concat_ws(' ', {kinds}) AS kind", f"{passed} AS passed")
     first = top_k_per_group(described, ["kind", "passed"], most_hits, ["id"], "tie_rank")
     # Partitioned by id, the sums over each event's terms that follow need no further shuffle.

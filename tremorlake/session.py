@@ -22,7 +22,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # Jobs repeat many small plans, whose generated classes soon overflow the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

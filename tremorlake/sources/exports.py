@@ -9,7 +9,7 @@ from tremorlake.sources.files import Location
 from tremorlake.sources.json_text import RAW_EVENT, typed_event_fields, with_parsed_json
 from tremorlake.sources.results import read_json, write_json
 from tremorlake.sources.store import Table, current_version, next_version
-from tremorlake.sources.tables import spread
+from tremorlake.sources.tables import read_whole_files, spread
 
 # Where a document came from, in the order that decides which one was written last.
 ORIGIN = ("written_at", "file_id", "doc_no")
@@ -23,15 +23,10 @@ SNAPSHOT = ddl({SNAPSHOT_NAMES.get(name, name): kind for name, kind in ANALYSIS_
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per export file, from a Parquet table of them or from the .json files themselves."""
-    location = Location(spark, path)
-    if not location.exists():
+    if not Location(spark, path).exists():
         raise FileNotFoundError(f"There is no export at {path}")
-    if path.endswith(".json") or any(location.names("*.json")):
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
-        return files.selectExpr(
-            "xxhash64(path) AS file_id", "modificationTime AS written_at", "string(content) AS body"
-        )
-    return spread(spark.read.schema(EXPORT_FILE).parquet(path), "file_id")
+    files = read_whole_files(spark, path, ".json")
+    return spread(spark.read.schema(EXPORT_FILE).parquet(path), "file_id") if files is None else files
 
 
 def unpack(files: DataFrame) -> DataFrame:
@@ -42,12 +37,8 @@ def unpack(files: DataFrame) -> DataFrame:
     """
     elements = (
         with_parsed_json(files, "elements", F.col("body"), "array<variant>")
-        .selectExpr(
-            "written_at",
-            "file_id",
-            "elements IS NULL AS unusable",
-            "posexplode_outer(elements) AS (position, element)",
-        )
+        .withColumn("unusable", F.isnull("elements"))
+        .selectExpr("written_at", "file_id", "unusable", "posexplode_outer(elements) AS (position, element)")
         .where("position IS NOT NULL OR unusable")
     )
     documents = with_costly_column(elements, "raw", F.col("element").try_cast(RAW_EVENT)).select(

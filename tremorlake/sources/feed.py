@@ -4,13 +4,14 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremorlake.functions.conversions import convert, from_epoch_millis, only_if_typed
 from tremorlake.operators.rows import with_costly_column
 from tremorlake.schema import EVENT_FIELDS, FEED_PAGE
 from tremorlake.sources.json_text import with_parsed_json
 from tremorlake.sources.store import Table
-from tremorlake.sources.tables import spread
+from tremorlake.sources.tables import read_whole_files, spread
 
 PAGE_BODY = "struct<features: variant>"
 
@@ -47,7 +48,12 @@ FEED_REJECTS = Table("feed_rejects", "page_id bigint, feature_no int, reject_rea
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    return spread(spark.read.schema(FEED_PAGE).parquet(path), "page_id")
+    """The pages of a Parquet table, or downloaded .geojson files as successful history pages."""
+    files = read_whole_files(spark, path, ".geojson")
+    if files is None:
+        return spread(spark.read.schema(FEED_PAGE).parquet(path), "page_id")
+    pages = files.toDF("page_id", "fetched_at", "body").selectExpr("*", "'history' AS phase", "200 AS http_status")
+    return pages.to(StructType.fromDDL(FEED_PAGE))
 
 
 def with_page_status(pages: DataFrame) -> DataFrame:
@@ -63,16 +69,13 @@ def unpack(pages: DataFrame) -> DataFrame:
     Each has its origin, the event fields and a `reject_reason`, which is null for an accepted
     feature. Rejected rows keep their JSON as `payload`.
     """
+    # The body is let go before the features are multiplied, so that it is never copied for each.
     elements = (
         with_page_status(pages)
-        .selectExpr(
-            "fetched_at",
-            "page_id",
-            "page_problem",
-            "if(page_problem IS NULL, NULL, body) AS rejected_body",
-            "posexplode_outer(try_cast(page.features AS array<variant>)) AS (position, element)",
-        )
+        .withColumn("rejected_body", F.expr("if(page_problem IS NULL, NULL, body)"))
+        .selectExpr("*", "posexplode_outer(try_cast(page.features AS array<variant>)) AS (position, element)")
         .where("position IS NOT NULL OR page_problem IS NOT NULL")
+        .select("fetched_at", "page_id", "page_problem", "rejected_body", "position", "element")
     )
     features = with_costly_column(elements, "feature", F.col("element").try_cast(FEATURE))
     reason = """CASE WHEN page_problem IS NOT NULL THEN page_problem

@@ -37,6 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_whole_files(spark: SparkSession, path: str, suffix: str) -> DataFrame | None:
+    """(file_id, written_at, body) for the file or files with that suffix at `path`; None without any."""
+    if not (path.endswith(suffix) or any(Location(spark, path).names(f"*{suffix}"))):
+        return None
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(path)
+    return files.selectExpr("xxhash64(path) AS file_id", "modificationTime AS written_at", "string(content) AS body")
+
+
 def stream_parquet(
     spark: SparkSession, path: str, declared: str, key: Sequence[str], files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
