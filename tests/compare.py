@@ -27,9 +27,13 @@ def specification(query: Query) -> str | None:
     return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with connect(data_dir) as connection:
-        assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())
+        return connection.sql(sql).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
 
 def assert_same_rows(result: DataFrame, expected: DataFrame) -> None:

@@ -38,3 +38,10 @@ def test_a_search_gives_the_same_hits_with_a_stored_index(run, small_data_dir, t
 def test_a_named_query_can_be_written_out(run, spark, small_data_dir, tmp_path):
     run("query", "top_regions", small_data_dir, "--output", tmp_path / "regions")
     assert spark.read.parquet(str(tmp_path / "regions")).count() == 20
+
+
+def test_a_live_view_can_be_shown(run, small_data_dir, tmp_path):
+    run("watch", "lag", table_path(small_data_dir, "quake_messages"), tmp_path / "view", tmp_path / "progress")
+    assert "hour_start" in run("show", tmp_path / "view", "hours")
+    with pytest.raises(SystemExit, match="seen_offsets"):
+        run("show", tmp_path / "view", "minutes")

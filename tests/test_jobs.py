@@ -74,6 +74,17 @@ def test_all_stages_resume_after_a_stop_and_take_later_pages(spark, tmp_path, mo
     assert column(exports.read_snapshot(spark, f"{tmp_path}/work/snapshot"), "magnitude", "id") == [4, 1, 3]
 
 
+def test_a_topic_is_not_merged_into_a_catalog_that_would_lose_rows_or_ignore_it(spark, tmp_path):
+    topic = land(tmp_path, "quake_messages", [message(1, {"id": "a"})])
+    with pytest.raises(ValueError, match="plain Parquet"):
+        catalogs.merge_topic(spark, topic, land(tmp_path, "quake_catalog", EVENTS))
+
+    pages, target = land(tmp_path, "feed_pages", [page(1, [feature("a")])]), str(tmp_path / "catalog")
+    catalogs.ingest_feed(spark, pages, target, str(tmp_path / "work"), PLAN)
+    with pytest.raises(ValueError, match="follows the feed"):
+        catalogs.merge_topic(spark, topic, target)
+
+
 def test_creating_a_catalog_leaves_nothing_of_the_one_before(spark, tmp_path):
     target = str(tmp_path / "catalog")
     catalogs.merge_topic(spark, land(tmp_path, "quake_messages", [message(1, {"id": "old"})]), target)

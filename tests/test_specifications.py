@@ -1,17 +1,28 @@
 """Every named query that has SQL returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import assert_matches_sql, specification
+from tests.compare import assert_same_table, run_sql, specification
 from tremorlake.plans.registry import named_queries
 
 SPECIFIED = {name: query for name, query in named_queries().items() if specification(query)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run side by side: on small tables one alone leaves most cores idle."""
+    tests = (item for item in request.session.items if item.originalname == test_query_matches_its_sql.__name__)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), SPECIFIED[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = SPECIFIED[name]
-    assert_matches_sql(query(spark, data_dir), specification(query), data_dir)
+def test_query_matches_its_sql(results, data_dir, name):
+    assert_same_table(results[name].result(), run_sql(specification(SPECIFIED[name]), data_dir))
 
 
 def test_only_queries_with_an_open_result_lack_sql():

@@ -21,6 +21,7 @@ from tremorlake.search.requests import SHOWN_FIELDS, TEXT_FIELDS, best_field
 from tremorlake.search.scoring import Corpus
 from tremorlake.session import build_session
 from tremorlake.sources.catalog import read_documents
+from tremorlake.sources.store import current_version
 from tremorlake.streaming import alerts, bursts, collector, indexer, lag, rollups
 from tremorlake.streaming.runner import DRAIN, POLL
 
@@ -192,6 +193,15 @@ def watch_searches(
     alerts.alert_saved_searches(spark, topic, target, progress, pace, searches=saved, analyzer=analyzer)
 
 
+@command
+def show(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Show a stored table of a catalog, index or live view, such as its rejects."""
+    version = current_version(spark, location)
+    if table not in version.tables:
+        raise SystemExit(f"The tables at {location} are: {', '.join(version.tables) or 'none'}")
+    return version.read(version.tables[table])
+
+
 @command
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame | None:
     """Run a named query on the tables of a folder; show it, or write it to a new Parquet folder."""

@@ -84,4 +84,4 @@ def export_snapshot(spark: SparkSession, source: str, target: str) -> None:
 
 def _store_messages(draft: Draft, published: DataFrame) -> None:
     with cached(messages.arriving_events(published)) as events:
-        catalog.upsert_documents(draft, events)
+        catalog.upsert_documents(draft, events, "feed")

@@ -86,14 +86,20 @@ def replace_documents(draft: Draft, events: DataFrame) -> None:
     """Make `events`, which hold each id once, the whole catalog. Any message will replace them."""
     documents = enrich(events.select(*EVENT_FIELDS)).withColumn("arrival", F.lit(None).cast(ARRIVAL))
     draft.replace(CATALOG, _with_month(documents))
+    draft.notes.clear()
 
 
-def upsert_documents(draft: Draft, events: DataFrame) -> DataFrame:
+def upsert_documents(draft: Draft, events: DataFrame, arrived_by: str) -> DataFrame:
     """Store the last arrival of each id in `events`, unless that or a later one is stored already.
 
     Only the changed rows are written, and returned. Only stored rows that arrived after the batch
     began can overrule it, so Parquet statistics let a batch that comes in order skip the catalog.
     """
+    if draft.notes.setdefault("arrived_by", arrived_by) != arrived_by:
+        raise ValueError(
+            f"{draft.root} follows the {draft.notes['arrived_by']}, whose order cannot be compared with that "
+            f"of the {arrived_by}; start a new catalog from it instead"
+        )
     first_position = events.agg(F.min("arrival.position")).scalar()
     stored = draft.read(CATALOG).where(F.col("arrival.position") >= first_position)
     overruled = (F.col("id") == F.col("stored_id")) & (F.col("arrival") <= F.col("stored_arrival"))

@@ -9,7 +9,7 @@ the earlier parts. A location takes one writer at a time.
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import count
 from typing import Any
@@ -55,12 +55,12 @@ class Version:
         self.root = root.rstrip("/")
         self.name = name
         self.parts: dict[str, list[str]] = dict(manifest.get("parts", {}))
-        self.schemas: dict[str, str] = dict(manifest.get("schemas", {}))
+        self.tables = {declared["name"]: Table(**declared) for declared in manifest.get("tables", [])}
         self.notes: dict[str, Any] = dict(manifest.get("notes", {}))
 
     @property
     def manifest(self) -> dict:
-        return {"parts": self.parts, "schemas": self.schemas, "notes": self.notes}
+        return {"tables": [asdict(table) for table in self.tables.values()], "parts": self.parts, "notes": self.notes}
 
     @property
     def exists(self) -> bool:
@@ -117,7 +117,7 @@ class Draft(Version):
 
     def create(self, table: Table) -> None:
         """Declare the table, without rows."""
-        self.schemas[table.name] = table.schema
+        self.tables[table.name] = table
         self.parts[table.name] = []
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def index_batch(draft: Draft, deliveries: DataFrame) -> DataFrame:
     with cached(messages.decode(deliveries)) as decoded:
         changed, _ = run_together(
             draft.spark,
-            lambda: catalog.upsert_documents(draft, messages.with_arrival(messages.valid(decoded))),
+            lambda: catalog.upsert_documents(draft, messages.with_arrival(messages.valid(decoded)), "topic"),
             lambda: draft.update(messages.MESSAGE_REJECTS, messages.invalid(decoded).distinct()),
         )
     return changed
