@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import numpy as np
+import pytest
 
 from tests.compare import assert_same_rows
 from tests.samples import at, column, events, message, records, stored, table
@@ -12,11 +13,13 @@ from tremorlake.schema import EVENT_FIELDS, MESSAGE
 from tremorlake.sources import kafka, messages
 
 
-def decode(spark, values):
-    return messages.decode(table(spark, MESSAGE, [message(offset, value) for offset, value in enumerate(values)]))
+def decode(spark, values, fields=EVENT_FIELDS):
+    deliveries = table(spark, MESSAGE, [message(offset, value) for offset, value in enumerate(values)])
+    return messages.decode(deliveries, fields)
 
 
-def test_only_one_complete_object_with_a_string_id_is_valid(spark):
+@pytest.mark.parametrize("fields", [EVENT_FIELDS, ["id"]], ids=["all fields", "id alone"])
+def test_only_one_complete_object_with_a_string_id_is_valid(spark, fields):
     cases = {
         b'{"id": "a"}': None,
         b' \n{"id": " ", "extra": {"deep": [1]}}\n': None,
@@ -35,6 +38,8 @@ def test_only_one_complete_object_with_a_string_id_is_valid(spark):
         b'{"id": "a"}]}': "not_an_object",
         b'{"id": "a", "magnitude": 1.2.3}': "not_an_object",
         b'{"id": "a", "place": nowhere}': "not_an_object",
+        b'{"id": "a", "place": "bad \\q escape"}': "not_an_object",
+        b'{"id": "a", "place": "raw \n break"}': "not_an_object",
         b'{"id": "a",}': "not_an_object",
         b"{'id': 'a'}": "not_an_object",
         b"{}": "no_id",
@@ -43,7 +48,7 @@ def test_only_one_complete_object_with_a_string_id_is_valid(spark):
         b'{"id": null}': "no_id",
         b'{"ID": "a"}': "no_id",
     }
-    decoded = decode(spark, cases)
+    decoded = decode(spark, cases, fields)
     assert dict(zip(cases, column(decoded, "reject_reason", "msg_offset"))) == cases
     assert column(messages.invalid(decoded), "msg_value", "msg_offset") == [v for v, reason in cases.items() if reason]
 

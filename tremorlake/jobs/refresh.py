@@ -17,7 +17,7 @@ DAILY_REPORT = Table(
 
 def refresh_index(index: TextIndex, topic: str) -> None:
     """Index the last valid message of each id in the topic, in place of that id's earlier text."""
-    events = messages.arriving_events(messages.read_topic(index.spark, topic))
+    events = messages.arriving_events(messages.read_topic(index.spark, topic), index.fields)
     with cached(latest(events.select("id", *index.fields, "arrival"), "id", "arrival")) as changed:
         index.refresh(changed)
 
@@ -32,7 +32,7 @@ def store_daily_report(spark: SparkSession, source: str, target: str) -> DataFra
 def refresh_daily_report(spark: SparkSession, topic: str, target: str) -> DataFrame:
     """Apply late events and revisions to the stored daily report, and return it."""
     with next_version(spark, target) as draft:
-        MEASURED_DAYS.apply(draft, messages.arriving_events(messages.read_topic(spark, topic)))
+        MEASURED_DAYS.apply(draft, messages.arriving_events(messages.read_topic(spark, topic), MEASURED_DAYS.fields))
         return _smooth(draft)
 
 

@@ -33,7 +33,7 @@ def drop_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid message, the transport metadata that indexing drops and the keys that are left."""
     deliveries = messages.read_topic(spark, inputs.topic_path(data_dir))
     keys = F.json_object_keys(F.col("msg_value").cast("string"))
-    events = messages.valid(messages.decode(deliveries.withColumn("keys", keys)))
+    events = messages.valid(messages.decode(deliveries.withColumn("keys", keys), ["id"]))
     metadata = F.lit(list(catalog.TRANSPORT_METADATA))
     return events.select(
         *messages.POSITION,

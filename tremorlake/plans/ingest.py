@@ -38,7 +38,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the events of the live pages as a stream, and decode what was published."""
     work = work_folder(spark, "collector")
     collector.follow_feed(spark, inputs.pages_path(data_dir), work, f"{work}/progress")
-    published = messages.decode(collector.read_published(spark, work))
+    published = messages.decode(collector.read_published(spark, work), ["magnitude", "place", "time"])
     return published.selectExpr("page_id", "feature_no", "string(msg_key) AS msg_key", "magnitude", "place", "time")
 
 

@@ -46,7 +46,8 @@ DUPLICATE_REPORT_GROUPS = f"""
 WITH RECURSIVE {_POINTS_CTE},
 links AS (
     SELECT one.id, other.id AS linked
-    FROM points one JOIN points other ON other.micros BETWEEN one.micros - 4000000 AND one.micros + 4000000
+    FROM (SELECT *, micros // 4000000 + unnest([-1, 0, 1]) AS slot FROM points) one
+    JOIN points other ON other.micros // 4000000 = slot AND abs(one.micros - other.micros) <= 4000000
     WHERE one.net != '' AND other.net != '' AND one.net != other.net AND {_HAVERSINE_KM} <= 20),
 reached(id, origin) AS (SELECT id, id FROM links UNION SELECT linked, origin FROM reached JOIN links USING (id))
 SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_events,

@@ -18,7 +18,8 @@ def topic_audit(deliveries: DataFrame) -> DataFrame:
     Deliveries are folded into messages, then values, then ids. Each step aggregates before its
     shuffle, so the work is shared among all tasks however few partitions the topic has.
     """
-    described = messages.decode(deliveries.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))).selectExpr(
+    digested = deliveries.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
+    described = messages.decode(digested, ["id"]).selectExpr(
         *messages.POSITION,
         "msg_key IS NULL AS keyless",
         "if(reject_reason IS NULL, id, NULL) AS id",
@@ -64,7 +65,7 @@ def coverage_gaps(pages: DataFrame) -> DataFrame:
     A sweep over the window bounds counts the windows opened and closed so far. The instants in
     and around one gap have all seen the same number of usable windows open, which names the gap.
     """
-    windows = feed.with_page_status(pages.where("window_end > window_start"))
+    windows = feed.with_page_status(pages.where("window_end > window_start"), feed.ANY_OBJECT)
     bounds = windows.selectExpr(
         "page_problem IS NULL AS usable", "stack(2, window_start, true, window_end, false) AS (instant, opens)"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tremorlake.operators.rows import empty_as_null, with_costly_column
 from tremorlake.schema import ANALYSIS_FIELDS, EVENT_FIELDS, EXPORT_FILE, ddl
 from tremorlake.sources.files import Location
-from tremorlake.sources.json_text import RAW_EVENT, typed_event_fields, with_parsed_json
+from tremorlake.sources.json_text import raw_event, typed_field, with_parsed_json
 from tremorlake.sources.results import read_json, write_json
 from tremorlake.sources.store import Table, current_version, next_version
 from tremorlake.sources.tables import read_whole_files, spread
@@ -41,11 +41,11 @@ def unpack(files: DataFrame) -> DataFrame:
         .selectExpr("written_at", "file_id", "unusable", "posexplode_outer(elements) AS (position, element)")
         .where("position IS NOT NULL OR unusable")
     )
-    documents = with_costly_column(elements, "raw", F.col("element").try_cast(RAW_EVENT)).select(
+    documents = with_costly_column(elements, "raw", F.col("element").try_cast(raw_event())).select(
         "written_at",
         "file_id",
         F.expr("position + 1 AS doc_no"),
-        *typed_event_fields("raw"),
+        *(typed_field("raw", name) for name in EVENT_FIELDS),
         F.expr("CASE WHEN unusable THEN 'not_an_array' WHEN raw IS NULL THEN 'not_an_object' END AS reject_reason"),
     )
     return empty_as_null(documents)

@@ -15,6 +15,9 @@ from tremorlake.sources.tables import read_whole_files, spread
 
 PAGE_BODY = "struct<features: variant>"
 
+# For checking that a body is whole without building its features.
+ANY_OBJECT = "struct<type: string>"
+
 # Values stay text until they are converted one by one, or variants where their JSON type matters.
 FEATURE = """struct<
     id: variant,
@@ -56,10 +59,10 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return pages.to(StructType.fromDDL(FEED_PAGE))
 
 
-def with_page_status(pages: DataFrame) -> DataFrame:
+def with_page_status(pages: DataFrame, declared: str = PAGE_BODY) -> DataFrame:
     """Add the parsed `page`, and as `page_problem` why it is unusable: 'http_status' or 'body'."""
     succeeded = F.col("http_status").eqNullSafe(200)
-    parsed = with_parsed_json(pages, "page", F.when(succeeded, F.col("body")), PAGE_BODY)
+    parsed = with_parsed_json(pages, "page", F.when(succeeded, F.col("body")), declared)
     return parsed.withColumn("page_problem", F.when(~succeeded, "http_status").when(F.isnull("page"), "body"))
 
 

@@ -1,5 +1,6 @@
 """Events as JSON text, in both directions."""
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,14 @@ from tremorlake.functions.conversions import convert, only_if_typed
 from tremorlake.operators.rows import with_costly_column
 from tremorlake.schema import EVENT_FIELDS, ddl
 
-# A flat event as it is parsed. Fields stay text until they are converted one by one, so that a
-# bad value harms no other; the id keeps its JSON type, because only a string is an id.
-RAW_EVENT = f"struct<{ddl(dict.fromkeys(EVENT_FIELDS, 'string') | {'id': 'variant'})}>"
+
+def raw_event(fields: Iterable[str] = EVENT_FIELDS) -> str:
+    """The type that a flat event is parsed as.
+
+    Fields stay text until they are converted one by one, so that a bad value harms no other. The id
+    keeps its JSON type, because only a string is an id.
+    """
+    return f"struct<{ddl({name: 'variant' if name == 'id' else 'string' for name in fields})}>"
 
 
 def with_parsed_json(rows: DataFrame, name: str, text: Column, declared: str) -> DataFrame:
@@ -31,13 +37,10 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, declared: str) ->
 
 
 @cache
-def typed_event_fields(raw_event: str) -> tuple[Column, ...]:
-    """The event fields converted from a `RAW_EVENT` column."""
-    raw = F.col(raw_event)
-    return tuple(
-        (only_if_typed(raw[name], "string") if name == "id" else convert(raw[name], kind)).alias(name)
-        for name, kind in EVENT_FIELDS.items()
-    )
+def typed_field(parsed: str, name: str) -> Column:
+    """An event field converted from a column of the type `raw_event`."""
+    raw = F.col(parsed)[name]
+    return (only_if_typed(raw, "string") if name == "id" else convert(raw, EVENT_FIELDS[name])).alias(name)
 
 
 @cache

@@ -3,11 +3,13 @@
 A topic location is a Parquet file or folder of messages, or kafka://host:port/name.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.schema import EVENT_FIELDS, MESSAGE
-from tremorlake.sources.json_text import RAW_EVENT, event_json, typed_event_fields, with_parsed_json
+from tremorlake.sources.json_text import event_json, raw_event, typed_field, with_parsed_json
 from tremorlake.sources.kafka import KafkaTopic
 from tremorlake.sources.store import Table
 from tremorlake.sources.tables import MAX_FILES_PER_BATCH, spread, stream_parquet
@@ -41,20 +43,25 @@ def encode(events: DataFrame, *keep: Column | str) -> DataFrame:
     return events.select(key.cast("binary").alias("msg_key"), event_json().cast("binary").alias("msg_value"), *keep)
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the event fields and a `reject_reason`, which is null for a valid message.
+def decode(messages: DataFrame, fields: Collection[str] = EVENT_FIELDS) -> DataFrame:
+    """Add the id, other event fields and a `reject_reason`, which is null for a valid message.
 
-    Valid means one complete UTF-8 JSON object whose id is a non-empty string. Only the declared
-    fields are read, which drops transport metadata such as '@version' and 'event'. Only invalid
-    messages keep their value.
+    Valid means one complete UTF-8 JSON object whose id is a non-empty string. Only the named
+    fields are read, which drops transport metadata such as '@version' and 'event'; Catalyst cannot
+    prune them here, so naming few saves time. Only invalid messages keep their value.
     """
     text = F.col("msg_value").cast("string")
-    parsed = with_parsed_json(messages, "raw", F.try_validate_utf8(text), RAW_EVENT)
+    wanted = [name for name in EVENT_FIELDS if name == "id" or name in fields]
+    parsed = with_parsed_json(messages, "raw", F.try_validate_utf8(text), raw_event(wanted))
     reason = """CASE WHEN msg_value IS NULL THEN 'no_value'
                      WHEN raw IS NULL THEN if(is_valid_utf8(string(msg_value)), 'not_an_object', 'not_utf8')
                      WHEN coalesce(id, '') = '' THEN 'no_id' END"""
-    decoded = parsed.select("*", *typed_event_fields("raw")).withColumn("reject_reason", F.expr(reason))
-    return decoded.withColumn("msg_value", F.expr("if(reject_reason IS NULL, NULL, msg_value)")).drop("raw")
+    return (
+        parsed.select("*", *(typed_field("raw", name) for name in wanted))
+        .withColumn("reject_reason", F.expr(reason))
+        .withColumn("msg_value", F.expr("if(reject_reason IS NULL, NULL, msg_value)"))
+        .drop("raw")
+    )
 
 
 def valid(decoded: DataFrame) -> DataFrame:
@@ -76,6 +83,6 @@ def with_arrival(messages: DataFrame) -> DataFrame:
     return messages.withColumn("arrival", F.expr(f"struct({order})"))
 
 
-def arriving_events(messages: DataFrame) -> DataFrame:
+def arriving_events(messages: DataFrame, fields: Collection[str] = EVENT_FIELDS) -> DataFrame:
     """The events of the valid messages, each with its `arrival`."""
-    return with_arrival(valid(decode(messages)))
+    return with_arrival(valid(decode(messages, fields)))

@@ -12,6 +12,7 @@ from tremorlake.functions.events import severity
 from tremorlake.operators.rows import require
 from tremorlake.search import saved
 from tremorlake.search.analyzers import WordAnalyzer
+from tremorlake.search.requests import TEXT_FIELDS
 from tremorlake.session import cached
 from tremorlake.sources import messages
 from tremorlake.sources.store import Draft, Table
@@ -41,7 +42,8 @@ def alert_saved_searches(
     analyzer: WordAnalyzer,
 ) -> None:
     """Keep one alert per search and event, taken from the first message that matched."""
-    events = messages.arriving_events(messages.stream_topic(spark, topic, pace.files_per_batch))
+    deliveries = messages.stream_topic(spark, topic, pace.files_per_batch)
+    events = messages.arriving_events(deliveries, ["magnitude", *TEXT_FIELDS])
     first_match = F.min_by(F.struct(*messages.POSITION, "magnitude", "place"), "arrival")
     alerts = (
         saved.matches(saved.with_searched_terms(events, searches, analyzer), searches, analyzer)
@@ -54,7 +56,8 @@ def alert_saved_searches(
 
 def track_severity_changes(spark: SparkSession, topic: str, target: str, progress: str, pace: Pace = DRAIN) -> None:
     """Keep the events whose severity now differs from that of their first report."""
-    events = messages.arriving_events(messages.stream_topic(spark, topic, pace.files_per_batch))
+    deliveries = messages.stream_topic(spark, topic, pace.files_per_batch)
+    events = messages.arriving_events(deliveries, ["magnitude"])
     histories = (
         require(events, "magnitude")
         .groupBy("id")

@@ -36,7 +36,8 @@ BURSTS = Table(
 
 def detect_bursts(spark: SparkSession, topic: str, target: str, progress: str, pace: Pace = DRAIN) -> None:
     """Keep `BURSTS` at `target` current. Every version of an event counts at its own time and place."""
-    events = require(messages.arriving_events(messages.stream_topic(spark, topic, pace.files_per_batch)), "time")
+    deliveries = messages.stream_topic(spark, topic, pace.files_per_batch)
+    events = require(messages.arriving_events(deliveries, ["magnitude", "place", "time"]), "time")
     sightings = events.select(
         region().alias("region"),
         "id",

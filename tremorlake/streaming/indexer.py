@@ -13,9 +13,9 @@ ENRICHED = f"msg_partition int, msg_offset bigint, {ddl(DOCUMENT_FIELDS)}"
 
 def enrich_topic(spark: SparkSession, topic: str, target: str, progress: str, pace: Pace = DRAIN) -> None:
     """Append each valid delivery to `target`/documents, enriched, and the rest to `target`/rejects."""
-    decoded = messages.decode(messages.stream_topic(spark, topic, pace.files_per_batch))
-    documents = catalog.enrich(messages.valid(decoded)).select(*messages.POSITION, *DOCUMENT_FIELDS)
-    outputs = {"documents": documents, "rejects": messages.invalid(decoded)}
+    deliveries = messages.stream_topic(spark, topic, pace.files_per_batch)
+    documents = catalog.enrich(messages.valid(messages.decode(deliveries))).select(*messages.POSITION, *DOCUMENT_FIELDS)
+    outputs = {"documents": documents, "rejects": messages.invalid(messages.decode(deliveries, ["id"]))}
     run({f"{progress}/{name}": appending(rows, f"{target}/{name}") for name, rows in outputs.items()}, pace)
 
 

@@ -28,7 +28,7 @@ HOURS = Table(
 
 def monitor_ingest_lag(spark: SparkSession, topic: str, target: str, progress: str, pace: Pace = DRAIN) -> None:
     """Keep the hourly table at `target` current, counting each message once."""
-    deliveries = messages.decode(messages.stream_topic(spark, topic, pace.files_per_batch)).select(
+    deliveries = messages.decode(messages.stream_topic(spark, topic, pace.files_per_batch), ["time"]).select(
         "msg_partition",
         F.expr("msg_offset >> 6 AS word"),
         F.expr("1L << int(msg_offset & 63) AS bit"),

@@ -27,11 +27,17 @@ from tremorlake.streaming.runner import DRAIN, Pace, maintaining, run
 
 @dataclass(frozen=True)
 class Rollup:
-    """Totals per group. `locate` gives the group's columns, null for an event that counts nowhere."""
+    """Totals per group. `locate` derives the group's columns from `located_by`; null counts nowhere."""
 
     group: Mapping[str, str]
+    located_by: Sequence[str]
     locate: Callable[[], Sequence[Column]]
 
+    @property
+    def fields(self) -> list[str]:
+        """The event fields that the rollup reads besides the id."""
+        return ["magnitude", "tsunami", *self.located_by]
+
     @property
     def members(self) -> Table:
         facts = f"struct<{self._facts}>"
@@ -94,10 +100,12 @@ class Rollup:
         )
 
 
-WEEKS = Rollup({"week_start": "date"}, lambda: [utc.period_start("time", "week")])
-MEASURED_DAYS = Rollup({"event_date": "date"}, lambda: [F.when(F.isnotnull("magnitude"), utc.day("time"))])
+WEEKS = Rollup({"week_start": "date"}, ["time"], lambda: [utc.period_start("time", "week")])
+MEASURED_DAYS = Rollup({"event_date": "date"}, ["time"], lambda: [F.when(F.isnotnull("magnitude"), utc.day("time"))])
 MAP_CELLS = Rollup(
-    {"cell_lat": "int", "cell_lon": "int"}, lambda: [F.when(geo.is_on_map(), axis) for axis in geo.grid_cell()]
+    {"cell_lat": "int", "cell_lon": "int"},
+    ["latitude", "longitude"],
+    lambda: [F.when(geo.is_on_map(), axis) for axis in geo.grid_cell()],
 )
 
 
@@ -115,5 +123,5 @@ def keep_rollup_live(
     if start_from and not current_version(spark, target).has(rollup.totals):
         with next_version(spark, target) as draft:
             rollup.start(draft, catalog.read_documents(spark, start_from))
-    events = messages.arriving_events(messages.stream_topic(spark, topic, pace.files_per_batch))
+    events = messages.arriving_events(messages.stream_topic(spark, topic, pace.files_per_batch), rollup.fields)
     run({progress: maintaining(events, rollup.apply, target)}, pace)
