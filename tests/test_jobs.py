@@ -74,10 +74,13 @@ def test_all_stages_resume_after_a_stop_and_take_later_pages(spark, tmp_path, mo
     assert column(exports.read_snapshot(spark, f"{tmp_path}/work/snapshot"), "magnitude", "id") == [4, 1, 3]
 
 
-def test_a_topic_is_not_merged_into_a_catalog_that_would_lose_rows_or_ignore_it(spark, tmp_path):
+def test_writes_that_would_hide_rows_or_be_ignored_are_refused(spark, tmp_path):
     topic = land(tmp_path, "quake_messages", [message(1, {"id": "a"})])
+    plain = land(tmp_path, "quake_catalog", EVENTS)
     with pytest.raises(ValueError, match="plain Parquet"):
-        catalogs.merge_topic(spark, topic, land(tmp_path, "quake_catalog", EVENTS))
+        catalogs.merge_topic(spark, topic, plain)
+    with pytest.raises(ValueError, match="no stored catalog"):
+        catalogs.compact(spark, plain)
 
     pages, target = land(tmp_path, "feed_pages", [page(1, [feature("a")])]), str(tmp_path / "catalog")
     catalogs.ingest_feed(spark, pages, target, str(tmp_path / "work"), PLAN)
@@ -91,6 +94,7 @@ def test_creating_a_catalog_leaves_nothing_of_the_one_before(spark, tmp_path):
     export = land(tmp_path, "export_files", [(1, at("2024-01-01"), '[{"id": ""}]'), (2, at("2024-01-01"), "[")])
     catalogs.create_from_export(spark, export, target)
     assert catalog.read_documents(spark, target).isEmpty()
+    assert current_version(spark, target).tables.keys() == {"catalog", "export_rejects"}
     rejects = current_version(spark, target).read(exports.EXPORT_REJECTS)
     assert column(rejects, "reject_reason", "file_id") == ["no_id", "not_an_array"]
 

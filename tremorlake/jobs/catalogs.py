@@ -22,7 +22,7 @@ def create_from_export(spark: SparkSession, export: str, target: str) -> None:
     reason = F.expr("coalesce(reject_reason, if(id IS NULL, 'no_id', NULL))")
     files = exports.read_export_files(spark, export)
     with cached(exports.unpack(files).withColumn("reject_reason", reason)) as unpacked:
-        with next_version(spark, target) as draft:
+        with next_version(spark, target, afresh=True) as draft:
             run_together(
                 spark,
                 lambda: catalog.replace_documents(draft, latest(exports.documents(unpacked), "id", *exports.ORIGIN)),
@@ -72,6 +72,8 @@ def compact(spark: SparkSession, target: str) -> list[str]:
 
     Returns the folders that no longer matter once readers of earlier versions have finished.
     """
+    if not current_version(spark, target).has(catalog.CATALOG):
+        raise ValueError(f"{target} holds no stored catalog")
     with next_version(spark, target) as draft:
         draft.replace(catalog.CATALOG, draft.read(catalog.CATALOG))
     return draft.unused_folders()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import floor_div
 from tremorlake.operators.series import running_sums
-from tremorlake.reports.revisions import OFFSETS_PER_BLOCK
 from tremorlake.schema import EVENT
 from tremorlake.session import cached
 from tremorlake.sources import catalog, exports, feed, messages
@@ -55,7 +54,7 @@ def unpack_export(spark: SparkSession, export: str, target: str) -> Version:
 
 
 def sample_topic(
-    spark: SparkSession, topic: str, target: str, every: int = 100, offsets_per_block: int = OFFSETS_PER_BLOCK
+    spark: SparkSession, topic: str, target: str, every: int = 100, offsets_per_block: int = messages.OFFSETS_PER_BLOCK
 ) -> DataFrame:
     """Number all messages by offset and partition, and save every hundredth as JSON.
 

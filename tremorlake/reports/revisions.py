@@ -15,10 +15,8 @@ REVISIONS = Table(
     "magnitude float, previous_magnitude float, updated timestamp, stale boolean",
 )
 
-OFFSETS_PER_BLOCK = 65_536
 
-
-def revision_history(deliveries: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
+def revision_history(deliveries: DataFrame, offsets_per_block: int = messages.OFFSETS_PER_BLOCK) -> DataFrame:
     """One row per version: a run of messages of one id that agree in all event fields.
 
     A version is `stale` if an earlier one was updated later. One id may have a large share of the

@@ -11,6 +11,9 @@ from tremorlake.search.analyzers import WordAnalyzer
 FRAGMENT_LENGTH = 100
 FRAGMENT_LEAD_IN = 30
 
+# A hit's summary line: rank, score, magnitude, place, time and depth.
+DIGEST_FORMAT = "%4d. [score=%s] M%s | %s | %s | prof=%skm"
+
 
 def with_highlights(hits: DataFrame, *fields: str) -> DataFrame:
     """Add <field>_highlight: the whole field with its matching words marked, or null without any."""
@@ -52,7 +55,7 @@ def fragments(rows: DataFrame, analyzer: WordAnalyzer, field: str, query: str) -
 def digest_line(score: Column) -> Column:
     """One readable line for a ranked event; `score` may be null."""
     return F.format_string(
-        "%4d. [score=%s] M%s | %s | %s | prof=%skm",
+        DIGEST_FORMAT,
         "hit_rank",
         F.when(score.isNull(), "-").otherwise(F.format_string("%.2f", score)),
         F.coalesce(shortest_decimal(F.col("magnitude")), F.lit("?")),

@@ -86,7 +86,6 @@ def replace_documents(draft: Draft, events: DataFrame) -> None:
     """Make `events`, which hold each id once, the whole catalog. Any message will replace them."""
     documents = enrich(events.select(*EVENT_FIELDS)).withColumn("arrival", F.lit(None).cast(ARRIVAL))
     draft.replace(CATALOG, _with_month(documents))
-    draft.notes.clear()
 
 
 def upsert_documents(draft: Draft, events: DataFrame, arrived_by: str) -> DataFrame:

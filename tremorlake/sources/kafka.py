@@ -6,6 +6,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+MAX_MESSAGES_PER_BATCH = 100_000_000
+
 # The connector's name for each column of a message.
 RECORD_COLUMNS = {
     "msg_key": "key",
@@ -30,6 +32,8 @@ class KafkaTopic:
     def load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """The topic's messages from the earliest, as a table or a stream."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        if isinstance(reader, DataStreamReader):
+            options["maxOffsetsPerTrigger"] = MAX_MESSAGES_PER_BATCH
         return as_messages(reader.format("kafka").options(**options).load())
 
     def send(self, messages: DataFrame) -> None:

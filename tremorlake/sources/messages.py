@@ -17,6 +17,9 @@ from tremorlake.sources.tables import MAX_FILES_PER_BATCH, spread, stream_parque
 # Rows that agree in these two columns are deliveries of one message.
 POSITION = ("msg_partition", "msg_offset")
 
+# Jobs that need messages in order sort this many offsets of all partitions in one task.
+OFFSETS_PER_BLOCK = 65_536
+
 # A message published from the feed has no place in a topic yet; it carries its origin instead.
 PUBLISHED = "msg_key binary, msg_value binary, fetched_at timestamp, page_id bigint, feature_no int"
 

@@ -111,8 +111,8 @@ class Version:
 class Draft(Version):
     """The next version of a location while it is written. It reads its own writes."""
 
-    def __init__(self, previous: Version, name: str):
-        super().__init__(previous.spark, previous.root, name, previous.manifest)
+    def __init__(self, spark: SparkSession, root: str, name: str, manifest: Mapping):
+        super().__init__(spark, root, name, manifest)
         self._folder_numbers = count(1)
 
     def create(self, table: Table) -> None:
@@ -182,10 +182,14 @@ def current_version(spark: SparkSession, root: str) -> Version:
 
 
 @contextmanager
-def next_version(spark: SparkSession, root: str) -> Iterator[Draft]:
-    """Write a version in a block; it is published only if the block ends without an error."""
+def next_version(spark: SparkSession, root: str, afresh: bool = False) -> Iterator[Draft]:
+    """Write a version in a block; it is published only if the block ends without an error.
+
+    It begins with the tables and notes of the current version, or `afresh` with none.
+    """
     last_number = int(next(version_names(spark, root), "v0").removeprefix("v"))
-    draft = Draft(current_version(spark, root), f"v{last_number + 1:0{VERSION_DIGITS}d}")
+    inherited = {} if afresh else current_version(spark, root).manifest
+    draft = Draft(spark, root, f"v{last_number + 1:0{VERSION_DIGITS}d}", inherited)
     yield draft
     Location(spark, draft.path(MANIFEST)).create(json.dumps(draft.manifest, indent=2))
 

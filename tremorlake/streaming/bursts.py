@@ -64,21 +64,8 @@ def _extremes() -> list[Column]:
 
 def _add_sightings(draft: Draft, batch: DataFrame) -> None:
     with cached(batch.groupBy("region", "id", "hour").agg(*_extremes())) as incoming:
-        known = draft.read(SIGHTINGS).join(incoming, ["region", "id"], "left_semi").withColumn("known", F.lit(True))
-        sightings = (
-            incoming.withColumn("known", F.lit(False))
-            .unionByName(known, allowMissingColumns=True)
-            .groupBy("region", "id", "hour")
-            .agg(*_extremes(), F.bool_or("known").alias("known"))
-        )
-        earlier = Window.partitionBy("region", "id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-        linked = sightings.withColumns(
-            {
-                "before_now": F.max("hour").over(earlier),
-                "before_then": F.max(F.when(F.col("known"), F.col("hour"))).over(earlier),
-            }
-        )
-        with cached(linked):
+        known = draft.read(SIGHTINGS).join(incoming, ["region", "id"], "left_semi")
+        with cached(_relinked(incoming, known)) as linked:
             run_together(
                 draft.spark,
                 lambda: draft.update(SIGHTINGS, linked.where("NOT known")),
@@ -86,6 +73,20 @@ def _add_sightings(draft: Draft, batch: DataFrame) -> None:
             )
 
 
+def _relinked(incoming: DataFrame, known: DataFrame) -> DataFrame:
+    """The incoming sightings and the known ones that they precede, with their predecessors now and then."""
+    earlier = Window.partitionBy("region", "id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        incoming.withColumn("known", F.lit(False))
+        .unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+        .groupBy("region", "id", "hour")
+        .agg(*_extremes(), F.bool_or("known").alias("known"))
+        .withColumn("before_now", F.max("hour").over(earlier))
+        .withColumn("before_then", F.max(F.when(F.col("known"), F.col("hour"))).over(earlier))
+        .where("first_time IS NOT NULL OR before_now IS DISTINCT FROM before_then")
+    )
+
+
 def _update_hours(draft: Draft, linked: DataFrame) -> DataFrame:
     """Count each sighting under its present predecessor instead of its former; return the hours written."""
     shifts = linked.selectExpr(
