@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache, wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,6 +40,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Remember expressions that are slow to build, for as long as their Spark context lives."""
+    remembered = cache(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkSession.active().sparkContext, *arguments))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the length of a block.

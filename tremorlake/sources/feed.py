@@ -1,7 +1,5 @@
 """Landed answers of the GeoJSON event feed, from pages to flat events."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +7,7 @@ from pyspark.sql.types import StructType
 from tremorlake.functions.conversions import convert, from_epoch_millis, only_if_typed
 from tremorlake.operators.rows import with_costly_column
 from tremorlake.schema import EVENT_FIELDS, FEED_PAGE
+from tremorlake.session import built_once
 from tremorlake.sources.json_text import with_parsed_json
 from tremorlake.sources.store import Table
 from tremorlake.sources.tables import read_whole_files, spread
@@ -105,7 +104,7 @@ def rejected(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("reject_reason IS NOT NULL").select("page_id", "feature_no", "reject_reason", "payload")
 
 
-@cache
+@built_once
 def _event_fields() -> tuple[Column, ...]:
     feature = F.col("feature")
 

@@ -1,7 +1,6 @@
 """Events as JSON text, in both directions."""
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from tremorlake.functions import utc
 from tremorlake.functions.conversions import convert, only_if_typed
 from tremorlake.operators.rows import with_costly_column
 from tremorlake.schema import EVENT_FIELDS, ddl
+from tremorlake.session import built_once
 
 
 def raw_event(fields: Iterable[str] = EVENT_FIELDS) -> str:
@@ -36,14 +36,14 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, declared: str) ->
     return with_costly_column(rows, name, envelope).withColumn(name, F.expr(f"if({whole}, {name}.values[0], NULL)"))
 
 
-@cache
+@built_once
 def typed_field(parsed: str, name: str) -> Column:
     """An event field converted from a column of the type `raw_event`."""
     raw = F.col(parsed)[name]
     return (only_if_typed(raw, "string") if name == "id" else convert(raw, EVENT_FIELDS[name])).alias(name)
 
 
-@cache
+@built_once
 def event_json() -> Column:
     """The row's event fields as one JSON object, with nulls written out and times as ISO text."""
     fields = (utc.iso_text(name).alias(name) if kind == "timestamp" else name for name, kind in EVENT_FIELDS.items())
