@@ -55,6 +55,11 @@ def test_each_feature_gets_the_first_reason_that_applies(spark):
     assert column(unpacked, "feature_no", "feature_no") == list(range(1, len(cases) + 1))
 
 
+def test_a_key_given_twice_does_not_cost_the_page(spark):
+    body = json.dumps({"features": [feature("a"), feature("b")]}).replace('"mag": 3.0', '"mag": 3.0, "mag": 4.0', 1)
+    assert column(feed.accepted(unpack(spark, page(1, body))), "magnitude", "id") == [4, 3]
+
+
 def test_defaults_apply_to_absent_keys_only(spark):
     features = [
         feature("absent"),
