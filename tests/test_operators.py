@@ -13,6 +13,7 @@ from tremorlake.functions import measures, utc
 from tremorlake.functions.events import location, region, severity
 from tremorlake.functions.numbers import floor_div, shortest_decimal
 from tremorlake.operators import buckets, graph, quantiles, ranking, rows, series
+from tremorlake.operators.skew import salted_join
 from tremorlake.operators.validation import ValidationError, completeness
 
 
@@ -170,3 +171,12 @@ def test_roots_of_a_long_chain_and_a_fork(spark):
     links = table(spark, "node int, parent int", [*((n + 1, n) for n in range(70)), (101, 100), (102, 100)])
     expected = [*((n, 0, n) for n in range(1, 71)), (101, 100, 1), (102, 100, 1)]
     assert sorted(graph.tree_roots(links).collect()) == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
+    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id > 9 THEN id END AS key")
+    table = spark.range(20_000).selectExpr("id DIV 2 AS key", "id AS value").hint("merge")
+    joined = salted_join(rows, table, "key", "id", how)
+    assert sorted(joined.collect(), key=str) == sorted(rows.join(table, "key", how).collect(), key=str)
+    assert "_salt" in joined._jdf.queryExecution().executedPlan().toString()

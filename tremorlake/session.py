@@ -40,6 +40,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
     """Remember expressions that are slow to build, for as long as their Spark context lives."""
     remembered = cache(lambda context, *arguments: build(*arguments))
