@@ -70,29 +70,29 @@ class Tokenizer:
         readable[np.searchsorted(bounds, np.flatnonzero(np.diff(byte_bounds) == 0), side="right") - 1] = False
         return pc.if_else(readable, binary_array(data, byte_bounds[bounds]).cast(pa.binary()), None)
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """The ids that merging gives. A piece that is itself a token is that token."""
+    def _encode_piece(self, piece: bytes) -> bytes:
+        """The ids that merging gives, as 32-bit integers. A piece that is itself a token is that token."""
         if piece in self._ranks:
-            return [self._ranks[piece]]
-        longest = [None] * len(piece)
-        for last, (token, length) in self._automaton.iter(piece.decode("latin-1")):
-            longest[last + 1 - length] = token
-        tokens, shorter, compatible, size = self.tokens, self._shorter, self._compatible, len(self.tokens)
-        chosen, dead_ends, position, token = [], set(), 0, longest[0]
+            return array("i", [self._ranks[piece]]).tobytes()
+        spelt, reach, size = piece.decode("latin-1"), self._longest_token, len(self.tokens)
+        matched, openings, compatible = self._automaton.longest_prefix, self._openings, self._compatible
+        chosen, untried, dead_ends, position = array("i"), [], set(), 0
+        options = iter(openings[spelt[: matched(spelt[:reach])]])
         while True:
-            if token is None:
+            for token, length in options:
+                end = position + length
+                if end not in dead_ends and (not position or compatible[chosen[-1] * size + token]):
+                    chosen.append(token)
+                    if end == len(piece):
+                        return chosen.tobytes()
+                    untried.append((position, options))
+                    position, ahead = end, spelt[end : end + reach]
+                    options = iter(openings.get(ahead) or openings[ahead[: matched(ahead)]])
+                    break
+            else:
                 dead_ends.add(position)
-                position -= len(tokens[chosen[-1]])
-                token = shorter[chosen.pop()]
-                continue
-            end = position + len(tokens[token])
-            if end in dead_ends or (chosen and not compatible[chosen[-1] * size + token]):
-                token = shorter[token]
-                continue
-            chosen.append(token)
-            if end == len(piece):
-                return chosen
-            position, token = end, longest[end]
+                chosen.pop()
+                position, options = untried.pop()
 
     @cached_property
     def _ranks(self) -> dict[bytes, int]:
@@ -107,27 +107,31 @@ class Tokenizer:
     def _spellings(self) -> pa.Array:
         return pa.array(self.tokens, pa.large_binary())
 
+    @cached_property
+    def _longest_token(self) -> int:
+        return max(map(len, self.tokens))
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         """The mergeable tokens, spelt in Latin-1 so that one character of the automaton is one byte."""
-        automaton = ahocorasick.Automaton()
-        for token, rank in self._mergeable.items():
-            automaton.add_word(token.decode("latin-1"), (rank, len(token)))
-        automaton.make_automaton()
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for token in self._mergeable:
+            automaton.add_word(token.decode("latin-1"))
         return automaton
 
     @cached_property
-    def _shorter(self) -> list[int | None]:
-        """For each token, the longest other mergeable token that it starts with."""
-        ranks = self._mergeable
-        return [next((ranks[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ranks), None) for t in self.tokens]
+    def _openings(self) -> dict[str, tuple[tuple[int, int], ...]]:
+        """For each text that the automaton can follow, the (id, length) of its opening tokens, longest first."""
+        own = {token.decode("latin-1"): ((rank, len(token)),) for token, rank in self._mergeable.items()}
+        openings = {"": ()}
+        for prefix in (token[:end] for token in own for end in range(1, len(token) + 1)):
+            if prefix not in openings:
+                openings[prefix] = own.get(prefix, ()) + openings[prefix[:-1]]
+        return openings
 
     @cached_property
     def _encoded(self) -> "_Memo":
-        def packed_ids(piece: bytes) -> bytes:
-            return array("i", self.encode_piece(piece)).tobytes()
-
-        return _Memo(packed_ids, worth_keeping=lambda piece: len(piece) <= MAX_MEMO_PIECE_BYTES)
+        return _Memo(self._encode_piece, worth_keeping=lambda piece: len(piece) <= MAX_MEMO_PIECE_BYTES)
 
     @cached_property
     def _compatible(self) -> "_Memo":

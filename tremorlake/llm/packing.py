@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, list_lengths, owners_of, ranges
-from tremorlake.llm.batches import slices, sorted_groups
+from tremorlake.llm.batches import sorted_groups
 from tremorlake.llm.bpe import Tokenizer
 
 SEQUENCE_LENGTH = 2048
@@ -144,9 +144,10 @@ def _numbered_parts(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Itera
 
 
 def _pack_pool(docs: pa.RecordBatch, tokenizer: Tokenizer, layout: Layout, first_sequence: int) -> pa.RecordBatch:
-    encoded = pa.concat_arrays([tokenizer.encode(docs["text"][rows]) for rows in slices(docs["text"])])
+    encoded = tokenizer.encode(docs["text"])
     tokens = np.insert(encoded.flatten().to_numpy(), bounds_of(list_lengths(encoded))[1:], layout.end_id)
     doc_lengths = list_lengths(encoded).astype(np.int64) + 1
+    doc_starts = bounds_of(doc_lengths)
 
     segment_counts = -(-doc_lengths // layout.length)
     owners, offsets = owners_of(segment_counts), ranges(0, segment_counts) * layout.length
@@ -158,11 +159,11 @@ def _pack_pool(docs: pa.RecordBatch, tokenizer: Tokenizer, layout: Layout, first
     per_row = np.bincount(rows)
     row_bounds, packed = bounds_of(per_row), bounds_of(lengths)
     ends = packed[1:] - packed[row_bounds[rows]]
-    cells = ranges(rows * layout.length + ends - lengths, lengths)
-    ids = np.full(len(per_row) * layout.length, layout.end_id, layout.id_type)
-    ids[cells] = tokens[ranges(bounds_of(doc_lengths)[owners] + offsets, lengths)]
-    positions = np.zeros(len(ids), layout.position_type)
-    positions[cells] = ranges(0, lengths)
+    ids = np.full((len(per_row), layout.length), layout.end_id, layout.id_type)
+    positions, counting = np.zeros(ids.shape, layout.position_type), np.arange(layout.length)
+    for row, end, length, first in np.column_stack((rows, ends, lengths, doc_starts[owners] + offsets)).tolist():
+        ids[row, end - length : end] = tokens[first : first + length]
+        positions[row, end - length : end] = counting[:length]
 
     def matrix_rows(matrix: np.ndarray) -> pa.Array:
         return binary_array(matrix, np.arange(len(per_row) + 1) * layout.length * matrix.itemsize).cast(pa.binary())
