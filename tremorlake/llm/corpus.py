@@ -16,13 +16,20 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), "text").dropna()
 
 
+def hashed(decisions: DataFrame) -> DataFrame:
+    """The side of a join that is held while the texts stream past it, so that no text is sorted.
+
+    Decisions are far smaller than their texts, but they grow with the corpus and are never broadcast.
+    """
+    return decisions.hint("shuffle_hash")
+
+
 def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each document as the struct `doc`, beside the columns of its row of `decisions`, if it has one.
 
-    The struct keeps the caller's column names apart from ours. `decisions` should be stored, so that
-    Spark knows its size and broadcasts it only when it is small.
+    The struct keeps the caller's column names apart from ours.
     """
-    return docs.select(*key_columns(), F.struct("*").alias("doc")).join(decisions, TEXT_KEY, "left")
+    return docs.select(*key_columns(), F.struct("*").alias("doc")).join(hashed(decisions), TEXT_KEY, "left")
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import bounds_of, list_array, struct_array
 from tremorlake.llm.batches import per_row
-from tremorlake.llm.corpus import TEXT_KEY, key_columns, keyed_texts, with_decisions
+from tremorlake.llm.corpus import TEXT_KEY, hashed, key_columns, keyed_texts, with_decisions
 from tremorlake.llm.minhash import Banding, ShingleSets
 from tremorlake.operators.graph import connected_components
 from tremorlake.operators.skew import salted_join
@@ -104,7 +104,7 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
         shingles = list_array(sets.hashes.view(np.int64), sets.counts)
         return struct_array(size=sets.counts, parity=_as_lists(sets.parities(PARITY_WORDS)), shingles=shingles)
 
-    texts = keyed_texts(docs).join(candidates.select(*TEXT_KEY, "node"), TEXT_KEY).dropDuplicates(TEXT_KEY)
+    texts = keyed_texts(docs).join(hashed(candidates.select(*TEXT_KEY, "node")), TEXT_KEY).dropDuplicates(TEXT_KEY)
     described = per_row(describe, "size long, parity array<long>, shingles array<long>", "text").alias("set")
     return materialized(texts.select("node", described).select("node", "set.*"))
 

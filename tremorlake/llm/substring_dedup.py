@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import list_lengths, owners_of, runs, scramble, struct_array
 from tremorlake.llm.batches import SLICE_BYTES, flat_map, per_row, sorted_groups
-from tremorlake.llm.corpus import TEXT_KEY, keyed_texts, with_decisions, with_fields
+from tremorlake.llm.corpus import TEXT_KEY, hashed, keyed_texts, with_decisions, with_fields
 from tremorlake.llm.phrases import repeated_windows
 from tremorlake.llm.spans import CUT_TYPE, cut_spans, spans_among
 from tremorlake.llm.words import Words
@@ -92,7 +92,8 @@ def _routed(stretches: DataFrame, window: int, anchor_words: int, holders_per_sh
     route = F.struct("anchor", shard.alias("shard"), (F.col("salts") > 1).alias("salted"))
     routes = materialized(recurring.groupBy("stretch").agg(F.collect_set(route).alias("routes")))
     cutting = partial(_cut_by_shard, window=window, anchor_words=anchor_words)
-    return flat_map(stretches.join(routes, "stretch"), cutting, f"{_PLACE}, shard long, salted boolean, text string")
+    affected = stretches.join(hashed(routes), "stretch")
+    return flat_map(affected, cutting, f"{_PLACE}, shard long, salted boolean, text string")
 
 
 def _anchor_runs(words: Words, window: int, anchor_words: int) -> tuple[np.ndarray, ...]:
