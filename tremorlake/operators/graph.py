@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.operators.skew import salted_join
 from tremorlake.sources.scratch import materialized
 
 # A graph is contracted until it has at most this many edges, which one task then finishes.
@@ -18,25 +19,27 @@ MAX_EDGES_PER_TASK = 200_000
 JUMPS_PER_STEP = 3
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges_per_task: int | None = None) -> DataFrame:
     """(node, component) for the nodes of the undirected (source, target) edges, loops left out.
 
     A component is named by one of its nodes. The graph shrinks by randomised contraction
     (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with the least hash.
-    That is an aggregate, so a node with very many neighbours is no burden to any one task.
+    That is an aggregate and the joins are salted, so a node with very many neighbours crowds no task.
     """
+    limit = MAX_EDGES_PER_TASK if max_edges_per_task is None else max_edges_per_task
     edges = materialized(_simple(edges))
     contractions = []
-    while edges.count() > max_edges_per_task:
+    while edges.count() > limit:
         leaders = materialized(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        for end in ("source", "target"):
-            edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        edges = materialized(_simple(edges))
+        merged = edges
+        for end, other in (("source", "target"), ("target", "source")):
+            merged = salted_join(merged, leaders.toDF(end, f"{end}_leader"), end, other, keys_from=edges)
+        edges = materialized(_simple(merged.selectExpr("source_leader AS source", "target_leader AS target")))
 
     labels = materialized(_label_small_graph(edges))
     for leaders in reversed(contractions):
-        expanded = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        expanded = salted_join(leaders, labels.withColumnRenamed("node", "leader"), "leader", "node", "left")
         labels = materialized(expanded.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 

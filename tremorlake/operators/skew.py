@@ -26,7 +26,9 @@ def salted_join(
     if hot is None:
         return rows.join(table, key, how)
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    # A null key matches nothing, so its rows may go anywhere.
+    salt = F.when(F.isnull(key), F.hash(spread_by)).otherwise(F.pmod(F.hash(spread_by), salts))
+    dealt = rows.join(hot, key, "left").withColumn("_salt", salt)
     repeated = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
