@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql
 from tests.samples import at, column, events, land, numbered, records, stored
 from tremorlake.models import aftershocks, classifiers, clusters, duplicates, forecast, zones
+from tremorlake.operators import graph
 from tremorlake.plans import seismicity, seismicity_sql
+from tremorlake.sources.scratch import materialized
+from tremorlake.sources.store import current_version
 from tremorlake.sources.tables import read_table
 
 
@@ -36,13 +39,55 @@ def scattered(chance, count, degrees, step, steps):
     return [*rows, *rows[:5] * 8, {"latitude": 91, "longitude": 0, "time": at("1970-01-01"), "magnitude": 9}, {}]
 
 
-@pytest.mark.parametrize("max_shocks", [4, aftershocks.MAX_SHOCKS_PER_LOOK_BACK])
-def test_short_look_backs_find_the_same_parents(spark, tmp_path, max_shocks):
+def rows_written(monkeypatch, module, job):
+    """The rows of all intermediate tables that a job of the module writes."""
+    counts = []
+
+    def counting(rows):
+        stored_rows = materialized(rows)
+        counts.append(stored_rows.count())
+        return stored_rows
+
+    monkeypatch.setattr(module, "materialized", counting)
+    job()
+    return sum(counts)
+
+
+@pytest.mark.parametrize("block_size", [4, aftershocks.ENTRIES_PER_BLOCK])
+def test_blocks_of_any_size_give_the_same_parents(spark, tmp_path, block_size):
     catalog = catalog_of(spark, tmp_path, scattered(random.Random(7), 400, 1.5, timedelta(hours=12), 60))
-    chains = aftershocks.aftershock_chains(catalog, max_shocks=max_shocks)
+    chains = aftershocks.aftershock_chains(catalog, block_size=block_size)
     assert_matches_sql(chains, seismicity_sql.AFTERSHOCK_CHAINS, tmp_path)
 
 
+def test_events_after_a_swarm_open_a_few_blocks_each(spark, monkeypatch):
+    swarm = spark.range(64_000, numPartitions=8).selectExpr(
+        "string(id) AS id",
+        "float(if(id % 2 = 0, 5 + rand(1), 3)) AS magnitude",
+        "timestamp_seconds(id % 2 * 172800 + rand(2) * 3600) AS time",
+        "float(rand(3) / 20) AS latitude",
+        "float(rand(4) / 20) AS longitude",
+    )
+    assert rows_written(monkeypatch, aftershocks, lambda: aftershocks.parents(swarm)) < 25 * 64_000
+
+
+def test_two_swarms_at_the_edge_of_reach_are_not_paired_up(spark, monkeypatch):
+    swarms = spark.range(8_000, numPartitions=8).selectExpr(
+        "string(id) AS id",
+        "if(id % 2 = 0, 'xa', 'xb') AS net",
+        "timestamp_seconds(rand(1)) AS time",
+        "float(0.02 + rand(2) / 100) AS latitude",
+        "float(30 + id % 2 * 0.18 + rand(3) / 100) AS longitude",
+    )
+    assert rows_written(monkeypatch, duplicates, lambda: duplicates.duplicate_groups(swarms)) < 4_000**2 / 50
+
+
+@pytest.mark.parametrize("name", ["active_zones", "duplicate_report_groups"])
+def test_graphs_too_large_for_one_task_give_the_same_groups(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(graph, "MAX_EDGES_PER_TASK", 5)
+    assert_matches_sql(getattr(seismicity, name)(spark, data_dir), getattr(seismicity_sql, name.upper()), data_dir)
+
+
 @pytest.mark.parametrize("max_reports_per_box", [1, duplicates.MAX_REPORTS_PER_BOX])
 def test_crowded_boxes_lose_no_link(spark, tmp_path, max_reports_per_box):
     chance = random.Random(8)
@@ -72,12 +117,15 @@ def distances_km(points, centres):
     return 2 * 6371 * np.arcsin(np.minimum(1, np.linalg.norm(points[:, None] - centres[None], axis=2) / 2))
 
 
-def test_clusters_are_nearest_centred_and_tight(spark, data_dir):
+def test_clusters_are_nearest_centred_and_tight(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(seismicity, "work_folder", lambda *_: str(tmp_path))
     catalog = pd.DataFrame(stored(data_dir, "quake_catalog")).query("abs(latitude) <= 90 and abs(longitude) <= 180")
     assigned = seismicity.epicentre_clusters(spark, data_dir).toPandas()
     found = catalog.merge(assigned, on="id", how="outer", validate="1:1")
     named = found.groupby("cluster_no")[["centre_lat", "centre_lon"]].first()
     assert list(named.index) == list(range(1, 21))
+    saved = current_version(spark, str(tmp_path)).read(clusters.CENTRES)
+    assert records(saved, "cluster_no") == named.reset_index().to_dict("records")
 
     points, centres = directions(found.latitude, found.longitude), directions(named.centre_lat, named.centre_lon)
     assert found.distance_km.to_numpy() == pytest.approx(distances_km(points, centres).min(axis=1), abs=1e-6)
@@ -152,3 +200,15 @@ def test_forecasts_beat_the_moving_average_and_never_look_ahead(spark, data_dir,
     cut_short = read_table(spark, data_dir, "quake_catalog").where(F.col("time") < early_morning)
     for row in records(forecast.fit_and_forecast(cut_short, str(tmp_path), days=20).read(forecast.FORECASTS)):
         assert row["forecast"] == pytest.approx(forecasts[row["net"], row["event_date"]])
+
+
+def test_the_oldest_counts_reach_the_saved_model_and_the_errors_are_reported(spark, tmp_path):
+    steady = [{"net": "xa", "time": at("2024-12-01") - timedelta(back)} for back in range(400)]
+    plain, burst = (
+        forecast.fit_and_forecast(events(spark, rows), str(tmp_path / str(len(rows))))
+        for rows in (steady, steady + [steady[300]] * 200)
+    )
+    before, after = (column(fit.read(forecast.MODEL), "training_error", "event_date")[-1] for fit in (plain, burst))
+    assert after > before + 0.4
+    misses = [abs(row["forecast"] - row["events"]) for row in records(burst.read(forecast.FORECASTS))]
+    assert burst.read(forecast.ERRORS).first() == pytest.approx((np.mean(misses), 0))

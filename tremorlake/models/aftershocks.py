@@ -1,8 +1,9 @@
 """Aftershock sequences: each event traced back through stronger nearby shocks to its main shock.
 
-Pairing each event with all shocks of the week before it would be quadratic in a dense sequence.
-But only the latest shock counts, so where shocks crowd, events first look back a short time, and
-only those that find no parent look back further. The last look-back is the whole period.
+Pairing each event with all shocks of the week before it would be quadratic in a dense sequence. So
+the shocks that reach a cell of space and time are kept in blocks of bounded size, and where they
+crowd, in blocks of such blocks. An event opens only the blocks that may hold a better parent than the
+best it has seen, which in a swarm is one or two on each level.
 """
 
 from dataclasses import dataclass
@@ -12,16 +13,19 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions import utc
+from tremorlake.functions import geo, utc
 from tremorlake.models import spacetime
+from tremorlake.models.spacetime import COORDINATES
 from tremorlake.operators.graph import tree_roots
-from tremorlake.operators.rows import require
+from tremorlake.operators.rows import require, with_costly_column
+from tremorlake.operators.skew import salted_join
 from tremorlake.sources.scratch import materialized
 
-# A cube's first look-back is so short that it never holds more shocks than this, and each next
-# one is longer by this factor.
-MAX_SHOCKS_PER_LOOK_BACK = 256
-LOOK_BACK_GROWTH = 32
+ENTRIES_PER_BLOCK = 32
+
+# Shocks are blocked by time within patches that are this much smaller than the reach, so that a block is
+# mostly all near an event or all far from it.
+PATCHES_PER_REACH = 2
 
 
 @dataclass(frozen=True)
@@ -43,84 +47,95 @@ class Triggering:
 
 
 def aftershock_chains(
-    events: DataFrame, rule: Triggering = Triggering(), max_shocks: int = MAX_SHOCKS_PER_LOOK_BACK
+    events: DataFrame, rule: Triggering = Triggering(), block_size: int = ENTRIES_PER_BLOCK
 ) -> DataFrame:
-    """Each event's parent, its root, its generation below the root and the size of its sequence.
-
-    The parent is the latest shock that can have triggered the event, ties going to the least id.
-    """
-    points = spacetime.located(require(events, "magnitude"), "magnitude")
-    is_strong = F.col("magnitude") >= rule.min_magnitude
-    shocks = materialized(_by_precedence(points.where(is_strong)))
-    parents = _parents(points, shocks, rule, max_shocks)
-    links = parents.join(shocks.selectExpr("precedence", "id AS parent_id"), "precedence")
-
-    ancestry = tree_roots(links.where(is_strong).selectExpr("id AS node", "parent_id AS parent"))
-    triggered = links.join(ancestry.withColumnRenamed("node", "parent_id"), "parent_id", "left").selectExpr(
-        "id", "parent_id", "coalesce(root, parent_id) AS root_id", "coalesce(steps, 0) + 1 AS generation"
-    )
-    sizes = materialized(triggered.groupBy("root_id").agg(F.count("*").alias("descendants")))
-    roots = parents.where("precedence IS NULL").selectExpr("id", "id AS root_id", "0 AS generation")
-    return (
-        triggered.unionByName(roots, allowMissingColumns=True)
-        .join(sizes, "root_id", "left")
-        .selectExpr("id", "parent_id", "root_id", "generation", "coalesce(descendants, 0) + 1 AS sequence_events")
+    """Each event's parent, its root, its generation below the root and the size of its sequence."""
+    links = parents(events, rule, block_size)
+    between_shocks = links.where(F.col("magnitude") >= rule.min_magnitude)
+    ancestry = tree_roots(between_shocks.selectExpr("id AS node", "parent_id AS parent"))
+    triggered = materialized(
+        salted_join(links, ancestry.withColumnRenamed("node", "parent_id"), "parent_id", "id", "left").selectExpr(
+            "id", "parent_id", "coalesce(root, parent_id) AS root_id", "coalesce(steps, 0) + 1 AS generation"
+        )
     )
+    roots = traceable(events).join(links, "id", "left_anti").selectExpr("id", "id AS root_id", "0 AS generation")
+    everyone = triggered.unionByName(roots, allowMissingColumns=True)
+    sized = salted_join(everyone, triggered.groupBy("root_id").count(), "root_id", "id", "left", keys_from=triggered)
+    return sized.selectExpr("id", "parent_id", "root_id", "generation", "coalesce(count, 0) + 1 AS sequence_events")
+
+
+def traceable(events: DataFrame) -> DataFrame:
+    """The events that have a time, a magnitude and a place on the map."""
+    return require(events, "time", "magnitude").where(geo.is_on_map())
+
+
+def parents(events: DataFrame, rule: Triggering = Triggering(), block_size: int = ENTRIES_PER_BLOCK) -> DataFrame:
+    """(id, magnitude, parent_id) of the triggered events: the latest possible shock, ties to the least id."""
+    points = spacetime.located(traceable(events), "magnitude")
+    shocks = materialized(_by_precedence(points.where(F.col("magnitude") >= rule.min_magnitude)))
+    blocks = _blocks(shocks, rule, block_size)
+    cell = F.concat_ws("/", spacetime.cube(rule.cube_km), spacetime.slot(rule.micros))
+    opening, found = points.withColumns({"block": cell, "precedence": F.lit(-1).cast("long")}), []
+    while not (found and opening.isEmpty()):
+        opened = materialized(_open(opening, blocks, rule))
+        found.append(opened.where("precedence >= 0"))
+        opening = opened.withColumn("block", F.explode("promising")).drop("promising")
+    best = reduce(DataFrame.unionByName, found).groupBy("id", "magnitude").agg(F.max("precedence").alias("precedence"))
+    names = shocks.selectExpr("precedence", "id AS parent_id")
+    return materialized(salted_join(materialized(best), names, "precedence", "id").drop("precedence"))
 
 
 def _by_precedence(strong: DataFrame) -> DataFrame:
     """Number the shocks so that the better parent has the greater number; of copies, keep that one."""
-    distinct = strong.groupBy("magnitude", *spacetime.COORDINATES).agg(F.min("id").alias("id"))
+    distinct = strong.groupBy("magnitude", *COORDINATES).agg(F.min("id").alias("id"))
     return distinct.orderBy("t", F.desc("id")).withColumn("precedence", F.monotonically_increasing_id())
 
 
-def _parents(points: DataFrame, shocks: DataFrame, rule: Triggering, max_shocks: int) -> DataFrame:
-    """Every point's id and magnitude with the `precedence` of its parent, null without one."""
-    offered = spacetime.copied_to_cubes(shocks.drop("id"), rule.cube_km, rule.km)
-    crowded = materialized(_first_look_backs(offered, rule, max_shocks))
-    searching = points.withColumn("cube", spacetime.cube(rule.cube_km))
-    settled = []
-    for step in count():
-        grown = F.least(F.try_multiply("first_look_back", F.lit(LOOK_BACK_GROWTH**step)), F.lit(rule.micros))
-        searching, reaching = (
-            rows.join(crowded, "cube", "inner" if step else "left")
-            .withColumn("look_back", grown)
-            .drop("first_look_back")
-            for rows in (searching, offered)
-        )
-        tried = materialized(_with_latest_shock(searching, reaching, rule.km))
-        must_go_on = F.isnull("precedence") & (F.col("look_back") < rule.micros)
-        settled.append(tried.where(~must_go_on))
-        searching = tried.where(must_go_on).drop("precedence")
-        if searching.isEmpty():
-            return reduce(DataFrame.unionByName, settled).select("id", "magnitude", "precedence")
-
-
-def _first_look_backs(offered: DataFrame, rule: Triggering, max_shocks: int) -> DataFrame:
-    """The cubes that are too crowded for the whole period, with the longest look-back that suits each."""
-    ladder = [rule.micros]
-    while ladder[-1] >= LOOK_BACK_GROWTH**2:
-        ladder.append(ladder[-1] // LOOK_BACK_GROWTH)
-    busy = offered.groupBy("cube", spacetime.slot(rule.micros)).count().where(F.col("count") > max_shocks)
-    return (
-        offered.join(busy, "cube", "left_semi")
-        .withColumn("look_back", F.explode(F.lit(ladder)))
-        .groupBy("cube", "look_back", spacetime.slot(F.col("look_back")))
-        .count()
-        .where(F.col("count") > max_shocks)
-        .groupBy("cube")
-        .agg(F.expr(f"min(look_back) div {LOOK_BACK_GROWTH} AS first_look_back"))
-    )
+def _blocks(shocks: DataFrame, rule: Triggering, size: int) -> DataFrame:
+    """(block, entries), where a cell's top block has the cell's name.
 
-
-def _with_latest_shock(points: DataFrame, offered: DataFrame, km: float) -> DataFrame:
-    """Add the `precedence` of the latest stronger shock within the distance and the `look_back`."""
-    look_back = F.col("look_back")
-    shocks = spacetime.prefixed(spacetime.copied_to_slots(offered, look_back, 1, look_back), "shock_")
-    can_trigger = (
-        F.expr("cube = shock_cube AND shock_magnitude > magnitude AND t > shock_t AND t - shock_t <= look_back")
-        & (spacetime.slot(look_back) == F.col("shock_slot"))
-        & spacetime.within_km(km, "shock_")
+    An entry sums up a shock or an `inner` block: the corners of the box around it, its greatest
+    precedence as `latest`, and its strongest shock.
+    """
+    near = spacetime.copied_to_cubes(shocks, rule.cube_km, rule.km)
+    point = f"struct({', '.join(COORDINATES)})"
+    level = spacetime.copied_to_slots(near, rule.micros, 1, rule.micros).select(
+        F.concat_ws("/", "cube", "slot").alias("cell"),
+        F.struct(spacetime.cube(rule.km / PATCHES_PER_REACH), "precedence").alias("place"),
+        F.expr(f"""struct({point} AS low, {point} AS high, precedence AS latest, string(NULL) AS inner,
+                          struct(magnitude, precedence, {point} AS at) AS strongest) AS entry"""),
+    )
+    low = ", ".join(f"min(entry.low.{c}) AS {c}" for c in COORDINATES)
+    high = ", ".join(f"max(entry.high.{c}) AS {c}" for c in COORDINATES)
+    summary = f"""struct(struct({low}) AS low, struct({high}) AS high, max(entry.latest) AS latest, block AS inner,
+                         max(entry.strongest) AS strongest) AS entry"""
+    entries, blocks = F.collect_list("entry").alias("entries"), []
+    for depth in count():
+        crowded = materialized(level.groupBy("cell").count().where(F.col("count") > size))
+        if crowded.isEmpty():
+            blocks.append(level.groupBy(F.col("cell").alias("block")).agg(entries))
+            return materialized(reduce(DataFrame.unionByName, blocks))
+        level = materialized(salted_join(level, crowded, "cell", "place", "left"))
+        blocks.append(level.where("count IS NULL").groupBy(F.col("cell").alias("block")).agg(entries))
+        ordered = level.where("count IS NOT NULL").orderBy("cell", "place")
+        numbered = ordered.withColumn("place", F.expr(f"monotonically_increasing_id() DIV {size}"))
+        named = numbered.withColumn("block", F.concat_ws("/", "cell", F.lit(depth), "place"))
+        level = materialized(named.groupBy("cell", "place", "block").agg(entries, F.expr(summary)))
+        blocks.append(level.select("block", "entries"))
+        level = level.select("cell", "place", "entry")
+
+
+def _open(points: DataFrame, blocks: DataFrame, rule: Triggering) -> DataFrame:
+    """Raise each point's `precedence` by the shocks named in its block, and list the blocks still `promising`."""
+
+    def in_reach(low: str, high: str) -> str:
+        gaps = " + ".join(f"pow(greatest({low}.{axis} - {axis}, {axis} - {high}.{axis}, 0), 2)" for axis in geo.AXES)
+        timely = f"{low}.t < t AND t - {high}.t <= {rule.micros}"
+        return f"e.strongest.magnitude > magnitude AND {timely} AND {gaps} <= {geo.chord_km(rule.km) ** 2!r}D"
+
+    possible = f"filter(entries, e -> {in_reach('e.strongest.at', 'e.strongest.at')})"
+    best = F.expr(f"greatest(precedence, array_max(transform({possible}, e -> e.strongest.precedence)))")
+    promising = f"filter(entries, e -> e.inner IS NOT NULL AND e.latest > best AND {in_reach('e.low', 'e.high')})"
+    return with_costly_column(salted_join(points, blocks, "block", "id"), "best", best).selectExpr(
+        "id", "magnitude", *COORDINATES, "best AS precedence", f"{promising}.inner AS promising"
     )
-    pairs = points.join(shocks, can_trigger, "left")
-    return pairs.groupBy(points.columns).agg(F.max("shock_precedence").alias("precedence"))

@@ -23,7 +23,7 @@ SPLIT = 4
 CELLS_PER_CLUSTER = 25
 
 SEEDINGS = 12
-MAX_STEPS = 100
+STEPS_PER_SEEDING = 100
 
 # Refinement ends once no centre is further than this from the mean of its events.
 SETTLED_KM = 25.0
@@ -39,15 +39,21 @@ def fit_centres(events: DataFrame, clusters: int = 20, seed: int = 0) -> np.ndar
     fits = [_fit_summary(cells, weights, _seeds(cells, weights, clusters, random)) for _ in range(SEEDINGS)]
     centres = min(fits, key=lambda fit: weights @ _squared_chords(cells, fit).min(axis=1))
 
-    for _ in range(MAX_STEPS):
-        totals = np.zeros_like(centres)
-        for cluster_no, *total in _with_nearest(points, centres).groupBy("cluster_no").sum(*geo.AXES).collect():
-            totals[cluster_no - 1] = total
-        moved = _recentred(totals, centres, cells)
-        if totals.any(axis=1).all() and np.linalg.norm(moved - centres, axis=1).max() <= SETTLED_KM:
-            break
+    # Every step lowers the sum of squared chords, so the loop ends.
+    farthest = F.max(F.struct("squared_chord", *geo.AXES))
+    while True:
+        found = _with_nearest(points, centres).groupBy("cluster_no").agg(farthest, *map(F.sum, geo.AXES)).collect()
+        moved, empty = centres.copy(), set(range(clusters))
+        for cluster_no, _, *total in found:
+            empty.remove(cluster_no - 1)
+            if any(total):
+                moved[cluster_no - 1] = _on_surface(np.array([total]))[0]
+        squared_chord, *outlier = max(row[1] for row in found)
+        if empty and squared_chord > 0:
+            moved[min(empty)] = outlier
+        elif np.linalg.norm(moved - centres, axis=1).max() <= SETTLED_KM:
+            return centres
         centres = moved
-    return centres
 
 
 def centre_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
@@ -103,8 +109,8 @@ def _seeds(cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.ran
 
 
 def _fit_summary(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's algorithm on the weighted summary."""
-    for _ in range(MAX_STEPS):
+    """Lloyd's algorithm on the weighted summary, which only has to give the refinement a good start."""
+    for _ in range(STEPS_PER_SEEDING):
         totals = np.zeros_like(centres)
         np.add.at(totals, _squared_chords(cells, centres).argmin(axis=1), cells * weights[:, None])
         centres, before = _recentred(totals, centres, cells), centres

@@ -7,12 +7,14 @@ packed into boxes so small that all reports in a box are close to each other:
 1. A crowded box with two networks or more is connected throughout, and becomes a single node.
 2. Every report is compared with the probes near it: two from each crowded box, and all reports of
    the other boxes.
-3. Two crowded boxes are compared in full only if they are within reach of each other and step 2
-   has not put them wholly into one group. That makes the result exact.
+3. Two crowded boxes that are within reach, and not yet wholly in one group, are halved again and again.
+   Halves that are wholly within reach need one link per report, and those out of reach or in one group
+   by then need none. That makes the result exact.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tremorlake.models.spacetime import COORDINATES, prefixed
 from tremorlake.operators.buckets import summarise
 from tremorlake.operators.graph import connected_components
 from tremorlake.operators.rows import require
+from tremorlake.operators.skew import salted_join
 from tremorlake.sources.scratch import materialized
 
 # A box with more reports than this is crowded.
@@ -48,24 +51,24 @@ def duplicate_groups(
     events: DataFrame, rule: SameShock = SameShock(), max_reports_per_box: int = MAX_REPORTS_PER_BOX
 ) -> DataFrame:
     """Each linked report with its group's least id and its numbers of reports and networks."""
-    box = F.struct(spacetime.cube(geo.chord_km(rule.km) / math.sqrt(3)), spacetime.slot(rule.micros))
+    box = F.concat_ws("/", spacetime.cube(geo.chord_km(rule.km) / math.sqrt(3)), spacetime.slot(rule.micros))
     boxed = spacetime.located(events.where(F.col("net") != ""), "net").withColumn("box", box)
     crowded = materialized(_crowded_boxes(boxed, max_reports_per_box))
-    reports = boxed.join(crowded, "box", "left").withColumn("node", F.coalesce("merged_node", "id"))
+    reports = materialized(salted_join(boxed, crowded, "box", "id", "left"))
+    reports = reports.withColumn("node", F.coalesce("merged_node", "id"))
 
     probes = reports.where("probes IS NULL OR array_contains(probes, id)")
     labels = connected_components(_links(_near(reports, probes, rule, reaches=1), rule))
     if not crowded.isEmpty():
         remaining = _links_between_crowds(materialized(_labelled(require(reports, "probes"), labels)), rule)
-        if not remaining.isEmpty():
-            labels = connected_components(remaining.union(labels))
+        if remaining:
+            labels = connected_components(reduce(DataFrame.union, [*remaining, labels]))
 
     members = materialized(require(_labelled(reports, labels), "component").select("id", "net", "component"))
     totals = members.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_events"), F.count_distinct("net").alias("group_nets")
     )
-    # From a written table, adaptive execution can split the join of a very large group.
-    return members.join(materialized(totals), "component").drop("component", "net")
+    return salted_join(members, totals, "component", "id").drop("component", "net")
 
 
 def _crowded_boxes(boxed: DataFrame, max_reports: int) -> DataFrame:
@@ -80,7 +83,8 @@ def _crowded_boxes(boxed: DataFrame, max_reports: int) -> DataFrame:
 
 def _labelled(reports: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the `component`, which is null for a report that has no link so far."""
-    return reports.join(labels, "node", "left").withColumn("component", F.coalesce("component", "merged_node"))
+    labelled = salted_join(reports, labels, "node", "id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "merged_node"))
 
 
 def _near(points: DataFrame, others: DataFrame, rule: SameShock, reaches: int) -> DataFrame:
@@ -99,22 +103,57 @@ def _links(pairs: DataFrame, rule: SameShock) -> DataFrame:
     return linked.selectExpr("node AS source", "other_node AS target")
 
 
-def _links_between_crowds(crowds: DataFrame, rule: SameShock) -> DataFrame:
-    """The links between reports of crowded boxes, leaving out those that can join no two groups."""
-    bounds = [*(F.min(c).alias(c) for c in COORDINATES), *(F.max(c).alias(f"max_{c}") for c in COORDINATES)]
-    shared_by_all = (
-        F.expr(f"if(count({name}) = count(*) AND min({name}) = max({name}), min({name}), NULL) AS {name}")
-        for name in ("component", "net")
-    )
-    boxes = crowds.groupBy("box").agg(*bounds, *shared_by_all)
-    gaps = {c: f"greatest({c} - other_max_{c}, other_{c} - max_{c}, 0)" for c in COORDINATES}
-    unsettled = materialized(
-        # A box is smaller than the reach, so boxes within reach have corners within twice that.
-        _near(boxes, boxes, rule, reaches=2)
-        .where("box < other_box AND (component = other_component OR net = other_net) IS NOT TRUE")
-        .where(f"{gaps['t']} <= {rule.micros} AND hypot(hypot({gaps['x']}, {gaps['y']}), {gaps['z']}) <= {rule.km}")
-        .select("box", "other_box")
-    )
-    reports = crowds.selectExpr("coalesce(component, node) AS node", "box", "net", *COORDINATES).distinct()
-    pairs = reports.join(unsettled, "box").join(prefixed(reports, "other_"), "other_box")
-    return materialized(_links(pairs, rule).where("source != target").distinct())
+def _links_between_crowds(crowds: DataFrame, rule: SameShock) -> list[DataFrame]:
+    """Tables of edges that connect whatever the links between crowded boxes connect."""
+    reports = materialized(crowds.selectExpr("coalesce(component, node) node", "box", "net", *COORDINATES).distinct())
+    boxes = materialized(_outlines(reports))
+    # A box is smaller than the reach, so boxes within reach have corners within twice that.
+    pairs, edges = _open_pairs(_near(boxes, boxes, rule, reaches=2).where("box < other_box"), rule), []
+    while not pairs.isEmpty():
+        if not (linked := pairs.where("all_linked")).isEmpty():
+            edges.append(materialized(_spanning_edges(reports, linked)))
+            merged = salted_join(reports, connected_components(edges[-1]), "node", "t", "left")
+            reports = merged.withColumn("node", F.coalesce("component", "node")).drop("component")
+        pairs = pairs.where("NOT all_linked").selectExpr("box AS whole", "other_box AS other_whole")
+        involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("box")).distinct()
+        reports = materialized(_halved(reports, boxes.join(involved, "box")))
+        boxes = materialized(_outlines(reports))
+        halves = boxes.withColumn("whole", F.expr(f"left(box, length(box) - {len(COORDINATES)})"))
+        pairs = _open_pairs(pairs.join(halves, "whole").join(prefixed(halves, "other_"), "other_whole"), rule)
+    return edges
+
+
+def _outlines(reports: DataFrame) -> DataFrame:
+    """Each box's corners, one of its nodes as `hub`, and the node and the network if all its reports share one."""
+    corners = [*(F.min(c).alias(c) for c in COORDINATES), *(F.max(c).alias(f"max_{c}") for c in COORDINATES)]
+    shared = (F.expr(f"if(min({name}) = max({name}), min({name}), NULL) AS {name}") for name in ("node", "net"))
+    return reports.groupBy("box").agg(*corners, F.min("node").alias("hub"), *shared)
+
+
+def _open_pairs(pairs: DataFrame, rule: SameShock) -> DataFrame:
+    """The pairs of boxes that may join two groups, and whether their reports are `all_linked` in time and space."""
+
+    def within_reach(distance: str) -> str:
+        squares = " + ".join(f"pow({distance.format(axis)}, 2)" for axis in geo.AXES)
+        return f"{distance.format('t')} <= {rule.micros} AND {squares} <= {geo.chord_km(rule.km) ** 2!r}D"
+
+    nearest = within_reach("greatest({0} - other_max_{0}, other_{0} - max_{0}, 0)")
+    farthest = within_reach("greatest(max_{0} - other_{0}, other_max_{0} - {0})")
+    useful = pairs.where(f"(node = other_node OR net = other_net) IS NOT TRUE AND {nearest}")
+    return materialized(useful.selectExpr("box", "hub", "other_box", "other_hub", f"{farthest} AS all_linked"))
+
+
+def _spanning_edges(reports: DataFrame, linked: DataFrame) -> DataFrame:
+    """One edge per pair of wholly linked boxes, and one from each of their reports to its box's hub."""
+    hubs = linked.selectExpr("stack(2, box, hub, other_box, other_hub) AS (box, hub)").distinct()
+    spokes = salted_join(reports, hubs, "box", "node").selectExpr("node AS source", "hub AS target")
+    return spokes.union(linked.select("hub", "other_hub")).distinct()
+
+
+def _halved(reports: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The reports of these boxes, with a digit added to the box's name for the side that they take on each axis."""
+    cuts = boxes.selectExpr("box", *(f"struct({c} AS low, max_{c} AS high) AS {c}_span" for c in COORDINATES))
+    sides = (f"int({c} - {c}_span.low > {c}_span.high - {c})" for c in COORDINATES)
+    placed = reports.withColumn("point", F.struct("node", *COORDINATES))
+    halved = salted_join(placed, cuts, "box", "point").withColumn("box", F.expr(f"concat(box, {', '.join(sides)})"))
+    return halved.select(reports.columns)

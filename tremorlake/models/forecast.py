@@ -2,12 +2,14 @@
 
 The model is exponential smoothing of the square roots of the counts, which keeps one burst of
 aftershocks from inflating the following days. Its smoothing weight is fitted walk-forward: each
-network and date takes the weight that had the least absolute error on the dates before it.
+network and date takes the weight that had the least absolute error on all dates before it.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import utc
@@ -23,18 +25,18 @@ FORECASTS = Table("forecasts", "net string, event_date date, events bigint, base
 ERRORS = Table("errors", "forecast_error double, baseline_error double")
 
 SMOOTHING_WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.3, 0.45, 0.6, 0.8, 0.95)
-SMOOTHED_DAYS = 28
-TRAINING_DAYS = 120
 BASELINE_DAYS = 3
 
 
 def fit_and_forecast(events: DataFrame, target: str, days: int = 90) -> Version:
     """Publish `MODEL`, the `FORECASTS` for the last `days` dates and their mean absolute `ERRORS`."""
-    series = materialized(_series(events, days + TRAINING_DAYS))
+    series = _series(events, days)
+    added = "smoothing double, training_error double, forecast double"
+    walked = series.groupBy("net").applyInArrow(_walk_forward, f"{series.schema.toDDL()}, {added}")
+    fitted = materialized(walked.where("is_reported"))
     with next_version(events.sparkSession, target) as draft:
-        model = draft.replace(MODEL, _fit(series).where(F.col("days_back") < days))
-        forecasts = series.join(model, ["net", "event_date"]).withColumn("forecast", _smoothed())
-        errors = draft.replace(FORECASTS, forecasts).selectExpr(
+        draft.replace(MODEL, fitted)
+        errors = draft.replace(FORECASTS, fitted).selectExpr(
             "avg(abs(forecast - events)) AS forecast_error", "avg(abs(baseline - events)) AS baseline_error"
         )
         log.info("Mean absolute error: forecast %s, baseline %s", *draft.replace(ERRORS, errors).first())
@@ -42,37 +44,28 @@ def fit_and_forecast(events: DataFrame, target: str, days: int = 90) -> Version:
 
 
 def _series(events: DataFrame, days: int) -> DataFrame:
-    """Each network's count on each of the last dates, with its `recent` counts, latest first."""
+    """Each network's count on every date of the catalog, and on at least the last `days`, with the baseline."""
     reported = require(events, "time").where(F.col("net") != "")
     counts = materialized(summarise(reported, ["net", utc.day("time").alias("event_date")]))
-    calendar = (
-        counts.select("net")
-        .distinct()
-        .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days + SMOOTHED_DAYS))))
-        .withColumn("event_date", F.date_sub(counts.agg(F.max("event_date")).scalar(), "days_back"))
-    )
-    backwards = Window.partitionBy("net").orderBy("days_back")
+    span = {name: counts.agg(end("event_date")).scalar() for name, end in (("first", F.min), ("last", F.max))}
+    dates = f"explode(sequence(least(first, last - {days + BASELINE_DAYS}), last)) AS event_date"
+    calendar = counts.select("net").distinct().withColumns(span).selectExpr("net", "last", dates)
+    before = Window.partitionBy("net").orderBy("event_date").rowsBetween(-BASELINE_DAYS, -1)
     return (
         calendar.join(counts, ["net", "event_date"], "left")
-        .fillna(0, "events")
-        .withColumn("baseline", F.avg("events").over(backwards.rowsBetween(1, BASELINE_DAYS)))
-        .withColumn("recent", F.collect_list("events").over(backwards.rowsBetween(1, SMOOTHED_DAYS)))
-        .where(F.col("days_back") < days)
-    )
-
-
-def _fit(series: DataFrame) -> DataFrame:
-    trials = series.withColumn("smoothing", F.explode(F.lit(list(SMOOTHING_WEIGHTS))))
-    before = Window.partitionBy("net", "smoothing").orderBy("days_back").rowsBetween(1, TRAINING_DAYS)
-    return (
-        trials.withColumn("training_error", F.avg(F.abs(_smoothed() - F.col("events"))).over(before))
-        .groupBy("net", "event_date", "days_back")
-        .agg(F.min(F.struct("training_error", "smoothing")).alias("best"))
-        .select("net", "event_date", "days_back", "best.*")
+        .selectExpr("net", "event_date", "zeroifnull(events) AS events", f"event_date > last - {days} AS is_reported")
+        .withColumn("baseline", F.avg("events").over(before))
     )
 
 
-def _smoothed() -> Column:
-    """The square of the mean root of the `recent` counts, each day weighing less by `smoothing`."""
-    roots = "aggregate(reverse(recent), 0D, (older, count) -> older * (1 - smoothing) + sqrt(count))"
-    return F.expr(f"pow({roots} * smoothing / (1 - pow(1 - smoothing, size(recent))), 2)")
+def _walk_forward(series: pa.Table) -> pa.Table:
+    """Smoothing is a recurrence, so one task walks a network's calendar, with all weights side by side."""
+    series, weights = series.sort_by("event_date"), np.array(SMOOTHING_WEIGHTS)
+    levels, errors, chosen = np.zeros(len(weights)), np.zeros(len(weights)), []
+    for days_seen, count in enumerate(series["events"].to_pylist()):
+        best = errors.argmin()
+        chosen.append((weights[best], errors[best] / max(days_seen, 1), levels[best] ** 2))
+        errors += np.abs(levels**2 - count)
+        levels += weights * (np.sqrt(count) - levels)
+    names = [*series.column_names, "smoothing", "training_error", "forecast"]
+    return pa.table([*series.columns, *np.array(chosen).T], names)
