@@ -5,15 +5,20 @@ import json
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.samples import at, column, events, feature, page, table
-from tremorlake.schema import EVENT_FIELDS, EXPORT_FILE, FEED_PAGE
-from tremorlake.sources import catalog, exports, feed
+from tests.samples import at, column, events, feature, message, page, table
+from tremorlake.schema import EVENT_FIELDS, EXPORT_FILE, FEED_PAGE, MESSAGE
+from tremorlake.sources import catalog, exports, feed, messages
+from tremorlake.sources.json_text import REPEATED_KEYS_SETTING
 
 
 def unpack(spark, *pages):
     return feed.unpack(table(spark, FEED_PAGE, pages))
 
 
+def exported(spark, body):
+    return exports.documents(exports.unpack(table(spark, EXPORT_FILE, [(1, at("2024-01-01"), body)])))
+
+
 def test_unusable_pages_are_rejected_whole(spark):
     body = json.dumps({"features": [feature("a"), feature("b")]})
     unpacked = unpack(
@@ -55,9 +60,27 @@ def test_each_feature_gets_the_first_reason_that_applies(spark):
     assert column(unpacked, "feature_no", "feature_no") == list(range(1, len(cases) + 1))
 
 
-def test_a_key_given_twice_does_not_cost_the_page(spark):
+def test_a_key_given_twice_costs_no_page_or_file_in_a_session_that_forbade_it(spark):
     body = json.dumps({"features": [feature("a"), feature("b")]}).replace('"mag": 3.0', '"mag": 3.0, "mag": 4.0', 1)
+    spark.conf.set(REPEATED_KEYS_SETTING, "false")
     assert column(feed.accepted(unpack(spark, page(1, body))), "magnitude", "id") == [4, 3]
+    spark.conf.set(REPEATED_KEYS_SETTING, "false")
+    assert column(exported(spark, '[{"id": "a", "zz": 1, "zz": 2}, {"id": "b"}]'), "id") == ["a", "b"]
+
+
+@pytest.mark.parametrize("rest", ['],"x":[1', '],"closed":true} junk', '],"values":[{}', '],"values":[{},{}', ",{}]}"])
+def test_no_reader_takes_a_value_with_something_after_it(spark, rest):
+    sent = table(spark, MESSAGE, [message(1, ('{"id":"a"}' + rest).encode())])
+    assert messages.valid(messages.decode(sent)).isEmpty()
+    assert feed.accepted(unpack(spark, page(1, json.dumps({"features": [feature("a")]}) + rest))).isEmpty()
+    assert exported(spark, '[{"id":"a"}]' + rest.replace("{}", "[]")).isEmpty()
+
+
+def test_times_convert_alike_in_exports_and_messages(spark):
+    values = [{"id": "a", "time": time} for time in (1710037800123, 1710037800123.0, "1710037800123", True)]
+    decoded = messages.decode(table(spark, MESSAGE, [message(*numbered) for numbered in enumerate(values)]))
+    expected = [at("2024-03-10T02:30:00.123"), None] * 2
+    assert column(exported(spark, json.dumps(values)), "time") == column(decoded, "time", "msg_offset") == expected
 
 
 def test_defaults_apply_to_absent_keys_only(spark):

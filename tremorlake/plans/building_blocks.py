@@ -1,6 +1,6 @@
 """Small queries that each apply one of the library's operators, to use as they are or to start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions import measures
@@ -11,11 +11,13 @@ from tremorlake.reports import regions
 from tremorlake.reports.analyses import DEPTH_BAND_EDGES, DEPTH_BANDS
 from tremorlake.reports.profiles import SCALE_PERCENTS
 from tremorlake.reports.sketches import percentiles as estimated_percentiles
+from tremorlake.schema import EVENT_FIELDS
 from tremorlake.search import requests
 from tremorlake.search.combining import sum_of
 from tremorlake.search.highlights import with_highlights
 from tremorlake.search.scoring import Match
 from tremorlake.sources import catalog, messages, results
+from tremorlake.sources.json_text import raw_event, typed_field, with_parsed_json
 from tremorlake.sources.scratch import work_folder
 from tremorlake.sources.store import next_version
 
@@ -25,21 +27,25 @@ GAP_RANGES = {"tight": (None, 90), "usable": (None, 180), "one-sided": (180, 360
 
 def event_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instant of each valid message's event, whichever way its time was spelt."""
-    events = messages.arriving_events(messages.read_topic(spark, inputs.topic_path(data_dir)))
-    return catalog.enrich(events).select(*messages.POSITION, "id", "event_timestamp").distinct()
+    events = messages.arriving_events(messages.read_topic(spark, inputs.topic_path(data_dir)), ["time"])
+    return events.selectExpr(*messages.POSITION, "id", "time AS event_timestamp").distinct()
 
 
 def drop_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each valid message, the transport metadata that indexing drops and the keys that are left."""
+    """For each valid message, the transport metadata that indexing drops and the fields that are left with a value."""
     deliveries = messages.read_topic(spark, inputs.topic_path(data_dir))
-    keys = F.json_object_keys(F.col("msg_value").cast("string"))
-    events = messages.valid(messages.decode(deliveries.withColumn("keys", keys), ["id"]))
-    metadata = F.lit(list(catalog.TRANSPORT_METADATA))
-    return events.select(
-        *messages.POSITION,
-        F.array_join(F.array_intersect(metadata, "keys"), ",").alias("dropped"),
-        F.size(F.array_except("keys", metadata)).alias("other_keys"),
-    ).distinct()
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    parsed = with_parsed_json(deliveries, "raw", text, raw_event([*EVENT_FIELDS, "@version", "event"]))
+    sent = parsed.where(typed_field("raw", "id") != "").select(*messages.POSITION, "raw.*")
+
+    def filled(documents: DataFrame) -> Column:
+        names = documents.drop(*messages.POSITION, "sent").columns
+        return F.array_compact(F.array(*(F.when(F.isnotnull(name), name) for name in names)))
+
+    cleaned = rows.drop_fields(sent.withColumn("sent", filled(sent)), catalog.TRANSPORT_METADATA)
+    dropped, kept = F.array_except("sent", filled(cleaned)), filled(cleaned)
+    listed = F.array_join(dropped, ",").alias("dropped"), F.array_join(kept, ",").alias("kept")
+    return cleaned.select(*messages.POSITION, *listed).distinct()
 
 
 def geo_point(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from tremorlake.plans._inputs_sql import DEPTH_LABEL, MESSAGES_CTE, PEARSON, REG
 from tremorlake.plans.analyses_sql import REGION_PROFILE, weekly_series
 from tremorlake.plans.dashboards_sql import exact_percentiles, top_within
 from tremorlake.plans.searches_sql import INDEX_CTE, marked, match
+from tremorlake.schema import EVENT_FIELDS
 
 EVENT_TIMESTAMP = f"""
 WITH {MESSAGES_CTE} SELECT msg_partition, msg_offset, id, time AS event_timestamp FROM valid_messages"""
@@ -11,9 +12,9 @@ WITH {MESSAGES_CTE} SELECT msg_partition, msg_offset, id, time AS event_timestam
 DROP_METADATA = f"""
 WITH {MESSAGES_CTE}
 SELECT msg_partition, msg_offset,
-    concat_ws(',', if('@version' IN names, '@version', NULL), if('event' IN names, 'event', NULL)) AS dropped,
-    len(list_filter(names, lambda name: name NOT IN ('@version', 'event')))::INT AS other_keys
-FROM (SELECT *, json_keys(decode(msg_value)) AS names FROM valid_messages)"""
+    array_to_string([name FOR name IN ['@version', 'event'] IF (doc ->> name) IS NOT NULL], ',') AS dropped,
+    array_to_string([name FOR name IN {list(EVENT_FIELDS)} IF (doc ->> name) IS NOT NULL], ',') AS kept
+FROM (SELECT *, decode(msg_value)::JSON AS doc FROM valid_messages)"""
 
 GEO_POINT = """
 SELECT id, if(longitude IS NULL, NULL, latitude)::DOUBLE AS lat, if(latitude IS NULL, NULL, longitude)::DOUBLE AS lon

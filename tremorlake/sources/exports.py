@@ -1,6 +1,6 @@
 """JSON dumps of the catalog: older exports made of arrays, and the library's own snapshots."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators.rows import empty_as_null, with_costly_column
@@ -41,7 +41,7 @@ def unpack(files: DataFrame) -> DataFrame:
         .selectExpr("written_at", "file_id", "unusable", "posexplode_outer(elements) AS (position, element)")
         .where("position IS NOT NULL OR unusable")
     )
-    documents = with_costly_column(elements, "raw", F.col("element").try_cast(raw_event())).select(
+    documents = with_costly_column(elements, "raw", _raw_event("element")).select(
         "written_at",
         "file_id",
         F.expr("position + 1 AS doc_no"),
@@ -70,3 +70,12 @@ def write_snapshot(catalog_documents: DataFrame, path: str) -> None:
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The analysis fields of the newest snapshot, exactly as they were written."""
     return read_json(spark, current_version(spark, path).path("documents"), SNAPSHOT).toDF(*ANALYSIS_FIELDS)
+
+
+def _raw_event(element: str) -> Column:
+    """A variant forgets a number's '.0', so a time that is a number but no JSON integer is dropped here."""
+    raw = F.col(element).try_cast(raw_event())
+    for name in (name for name, kind in EVENT_FIELDS.items() if kind == "timestamp"):
+        value = F.variant_get(element, f"$.{name}", "variant")
+        raw = raw.withField(name, F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.cast("string")))
+    return raw

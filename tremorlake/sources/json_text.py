@@ -1,5 +1,6 @@
 """Events as JSON text, in both directions."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,10 @@ from tremorlake.operators.rows import with_costly_column
 from tremorlake.schema import EVENT_FIELDS, ddl
 from tremorlake.session import built_once
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+_SEAL = secrets.token_hex(8)
+
 
 def raw_event(fields: Iterable[str] = EVENT_FIELDS) -> str:
     """The type that a flat event is parsed as.
@@ -22,18 +27,28 @@ def raw_event(fields: Iterable[str] = EVENT_FIELDS) -> str:
 
 
 def with_parsed_json(rows: DataFrame, name: str, text: Column, declared: str) -> DataFrame:
-    """Add `text` parsed as the declared type; null unless it is exactly one such JSON value.
+    """Add `text` parsed as the declared struct or array; null unless it is exactly one such JSON value.
 
     Spark's parser keeps what it read before an error and ignores whatever follows the first value.
-    Parsing the text inside an envelope exposes both: the envelope then does not come out whole.
+    So the text is parsed as the middle of a list, between two seals that it cannot forge. Anything but
+    one whole value then breaks the list.
+
+    A key that is given twice takes its last value. Spark offers that only as a setting that its tasks
+    read, so this call switches it on for the session of `rows`.
     """
+    rows.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
+    if declared.startswith("struct<"):
+        sealed, seal, opened = declared.replace("<", "<_seal: string, ", 1), f'{{"_seal":"{_SEAL}"}}', "{}._seal"
+    else:
+        sealed, seal, opened = declared, f'["{_SEAL}"]', "try_cast(get({}, 0) AS string)"
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{declared}>, closed boolean, damaged string",
+        F.concat(F.lit(f'{{"values":[{seal},'), text, F.lit(f",{seal}]}}")),
+        f"values array<{sealed}>, damaged string",
         {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"},
     )
-    whole = f"{name}.closed AND {name}.damaged IS NULL AND size({name}.values) = 1"
-    return with_costly_column(rows, name, envelope).withColumn(name, F.expr(f"if({whole}, {name}.values[0], NULL)"))
+    seals = " AND ".join(f"{opened.format(f'get({name}.values, {place})')} = '{_SEAL}'" for place in (0, 2))
+    whole = f"{name}.damaged IS NULL AND size({name}.values) = 3 AND {seals}"
+    return with_costly_column(rows, name, envelope).withColumn(name, F.expr(f"if({whole}, {name}.values[1], NULL)"))
 
 
 @built_once
