@@ -1,8 +1,13 @@
 """The command line, from arguments to output."""
 
+import json
+from pathlib import Path
+
 import pytest
 
+from tests.samples import feature
 from tremorlake import cli
+from tremorlake.sources.store import current_version
 from tremorlake.sources.tables import table_path
 
 
@@ -45,3 +50,28 @@ def test_a_live_view_can_be_shown(run, small_data_dir, tmp_path):
     assert "hour_start" in run("show", tmp_path / "view", "hours")
     with pytest.raises(SystemExit, match="seen_offsets"):
         run("show", tmp_path / "view", "minutes")
+
+
+def test_a_search_shows_and_saves_every_hit_asked_for(run, spark, small_data_dir, tmp_path):
+    filters = ("--min-magnitude", 2.3, "--event-type", "earthquake", "--size", 100, "--results", tmp_path)
+    shown = run("search", table_path(small_data_dir, "quake_catalog"), "Alaska", *filters)
+    saved = current_version(spark, str(tmp_path))
+    hits = spark.read.json(saved.path("responses.json")).collect()
+    assert "|     100|" in shown and len(hits) == 100 and all(hit.magnitude >= 2.3 for hit in hits)
+    assert spark.read.json(saved.path("requests.json")).first().query_text == "Alaska"
+    summary = "".join(part.read_text() for part in sorted(Path(saved.path("summary.txt")).glob("part-*")))
+    assert summary.startswith(f"Search 1, 'Alaska': {hits[0].total_hits} hits\n")
+    assert summary.count("[score=") == 10 and "<em>Alaska</em>" in summary
+
+
+def test_a_collected_revision_is_found_by_its_new_word_only(run, tmp_path):
+    (tmp_path / "answers").mkdir()
+    index = ("--index", tmp_path / "index")
+    for place in ("Oldtown", "Newhaven"):
+        answer = {"features": [feature("a", mag=1.2, place=place)]}
+        (tmp_path / "answers" / f"{place}.geojson").write_text(json.dumps(answer))
+        run("collect", tmp_path / "out", "2024-12-01", "--answers", tmp_path / "answers")
+        run("upsert", tmp_path / "out/topic", tmp_path / "catalog", tmp_path / "progress", *index)
+    assert "<em>Newhaven</em>" in run("search", tmp_path / "catalog", "newhaven", *index)
+    assert "Newhaven" in run("search", tmp_path / "catalog", "haven", "--grams", *index)
+    assert "Newhaven" not in run("search", tmp_path / "catalog", "oldtown", *index)

@@ -8,12 +8,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import at, column, events, feature, land, message, numbered, page
-from tremorlake.jobs import analysis, backfill, catalogs, refresh
+from tests.samples import at, column, events, feature, land, message, numbered, page, table
+from tremorlake.jobs import analysis, backfill, catalogs, conversions, reconciliation, refresh
+from tremorlake.jobs.dashboard import PANELS, publish_dashboard
+from tremorlake.jobs.request_suite import run_requests
 from tremorlake.operators.validation import ValidationError
 from tremorlake.plans import analyses_sql, ingest, ingest_sql
-from tremorlake.schema import ANALYSIS_FIELDS
-from tremorlake.sources import catalog, exports, results
+from tremorlake.schema import ANALYSIS_FIELDS, SAVED_SEARCH
+from tremorlake.search.analyzers import WordAnalyzer
+from tremorlake.search.index import TextIndex
+from tremorlake.sources import catalog, exports, feed, messages, results
 from tremorlake.sources.store import current_version
 
 PLAN = backfill.Backfill(date(2024, 12, 1))
@@ -55,10 +59,62 @@ def test_a_stopped_backfill_completes_missing_slices_and_doubles_none(spark, tmp
     for _ in range(2):
         report = backfill.publish_history(spark, pages, target, PLAN)
         assert column(report, "events", "slice_no") == [2, 1, *[0] * 9, 1]
+    assert column(current_version(spark, target).read(feed.FEED_REJECTS), "payload") == ["cut {"]
     with pytest.raises(ValueError, match="another date"):
         backfill.publish_history(spark, pages, target, backfill.Backfill(date(2024, 12, 2)))
 
 
+def test_a_history_page_landed_between_runs_reaches_the_catalog_once(spark, tmp_path):
+    for number, day in enumerate(["2024-03-05", "2024-08-05"]):
+        pages = land(tmp_path, "feed_pages", [page(number, [feature(day, day)])])
+        catalogs.ingest_feed(spark, pages, f"{tmp_path}/catalog", f"{tmp_path}/work", PLAN)
+    assert column(catalog.read_documents(spark, f"{tmp_path}/catalog"), "id", "id") == ["2024-03-05", "2024-08-05"]
+    assert max(column(backfill.publish_history(spark, pages, f"{tmp_path}/work/history", PLAN), "running_total")) == 2
+
+
+def test_conversions_store_what_they_reject(spark, tmp_path):
+    pages = land(tmp_path, "feed_pages", [page(1, [feature("a"), feature(7)]), page(2, "cut {")])
+    rejects = conversions.unpack_feed(spark, pages, f"{tmp_path}/features").read(feed.FEED_REJECTS)
+    assert column(rejects, "reject_reason", "page_id") == ["id", "body"]
+    topic = land(tmp_path, "quake_messages", [message(1, {"id": "a"}), *[message(2, b"\xff")] * 2])
+    rejects = conversions.decode_topic(spark, topic, f"{tmp_path}/events").read(messages.MESSAGE_REJECTS)
+    assert column(rejects, "msg_value") == [b"\xff"]
+    export = land(tmp_path, "export_files", [(1, at("2024-01-01"), "[{}, 5]"), (2, at("2024-01-01"), "[")])
+    rejects = conversions.unpack_export(spark, export, f"{tmp_path}/documents").read(exports.EXPORT_REJECTS)
+    assert column(rejects, "reject_reason", "file_id") == ["not_an_object", "not_an_array"]
+
+
+def test_an_older_message_does_not_displace_a_newer_one_in_the_index(spark, tmp_path):
+    index = TextIndex(spark, f"{tmp_path}/index", WordAnalyzer(), ["place"])
+    index.build(events(spark, [{"id": "a", "place": "first"}]))
+    for offset, place in ((10, "newer"), (5, "older")):
+        topic = land(tmp_path / place, "quake_messages", [message(offset, {"id": "a", "place": place})])
+        refresh.refresh_index(index, topic)
+    assert column(index.postings(), "term") == ["newer"] and column(index.dictionary(), "term", "term") == ["", "newer"]
+
+
+def test_reconciliation_names_what_a_catalog_has_lost_and_what_it_cannot_explain(spark, tmp_path):
+    pages = land(tmp_path, "feed_pages", [page(1, [feature("missing"), feature("altered"), feature("altered")])])
+    source = land(tmp_path, "quake_catalog", [{"id": "altered"}, {"id": "stray"}, {"id": "other"}])
+    report = reconciliation.reconcile(spark, pages, source, f"{tmp_path}/report", PLAN)
+    assert report.read(reconciliation.PAGES).collect() == [(1, "history", True, 3, 0, 0, 0, 1, 0, 2)]
+    assert sorted(report.read(reconciliation.LOST).collect()) == [(1, 1, "missing"), (1, 3, "altered")]
+    assert column(report.read(reconciliation.UNEXPLAINED), "id", "id") == ["other", "stray"]
+    assert report.notes == {"catalog_rows": 3, "expected_rows": 2}
+
+
+def test_reruns_of_the_requests_and_the_dashboard_replace_their_results(spark, tmp_path):
+    searches, target = table(spark, SAVED_SEARCH, [(7, "c", None, 1)]), f"{tmp_path}/dashboard"
+    for stored_events, event in enumerate(EVENTS, 1):
+        source = land(tmp_path, "quake_catalog", [event])
+        run_requests(spark, source, f"{tmp_path}/requests", WordAnalyzer())
+        saved = spark.read.json(current_version(spark, f"{tmp_path}/requests").path("timeline_stats.json"))
+        assert column(saved, "magnitudes") == [stored_events]
+    for narrowed, expected in [({"severities": ["moderate"]}, ["all"]), ({"before": date(2024, 5, 3)}, ["7", "all"])]:
+        publish_dashboard(spark, source, target, searches, WordAnalyzer(), **narrowed)
+        assert column(current_version(spark, target).read(PANELS[-1]), "view_name", "view_name") == expected
+
+
 def test_all_stages_resume_after_a_stop_and_take_later_pages(spark, tmp_path, monkeypatch):
     history = page(5, [feature("a", mag=3), feature("a", mag=4), feature("b"), feature("")])
     pages = land(tmp_path, "feed_pages", [history])
@@ -109,7 +165,9 @@ def test_a_failed_merge_leaves_the_catalog_and_a_repeated_one_changes_nothing(sp
 
     merged = catalogs.merge_topic(spark, topic, target, start_from=source)
     assert_matches_sql(merged, ingest_sql.CATALOG_UPSERT, tmp_path)
-    assert_same_rows(catalogs.merge_topic(spark, topic, target).drop("outcome"), merged.drop("outcome"))
+    again = catalogs.merge_topic(spark, topic, target)
+    assert_same_rows(again.drop("outcome"), merged.drop("outcome"))
+    assert column(again, "outcome", "id") == ["replaced", "kept", "replaced"]
 
     assert catalogs.compact(spark, target)
     assert_same_rows(catalog.read_analysis_table(spark, target, merged.columns[:-1]), merged.drop("outcome"))

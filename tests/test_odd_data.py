@@ -32,8 +32,10 @@ QUERIES = [
     searches.hit_digest,
     searches.search_timelines,
     searches.batch_partial_search,
+    searches.search_run,
     seismicity.magnitude_regression,
     seismicity.magnitude_frequency_fit,
+    seismicity.declustered_frequency_fit,
 ]
 
 # Made-up text: search words, look-alikes, and characters that quoting, patterns or sorting can trip on.

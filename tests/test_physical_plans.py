@@ -1,11 +1,22 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.samples import at, land, message
 from tremorlake.jobs import catalogs
+from tremorlake.jobs.request_suite import OUTPUTS, shared_days
+from tremorlake.operators.ranking import top_hits
+from tremorlake.operators.rows import lookup_filter
 from tremorlake.plans import analyses, dashboards, ingest, searches
-from tremorlake.sources import catalog
+from tremorlake.schema import EVENT
+from tremorlake.search.analyzers import WordAnalyzer
+from tremorlake.search.index import TextIndex
+from tremorlake.search.scoring import Match
+from tremorlake.session import setting
+from tremorlake.sources import catalog, tables
+from tremorlake.sources.store import ROWS_PER_SORTED_PAGE, next_version
+from tremorlake.streaming import rollups
 
 
 @pytest.fixture
@@ -18,6 +29,19 @@ def plan(capsys):
     return explained
 
 
+def records_read(rows):
+    """How many records the Parquet scans of a query deliver when it runs."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def many_events(spark, count):
+    fields = ("md5(string(id)) AS id", "'near town' || id AS place", "timestamp_seconds(id) AS time")
+    return spark.range(count, numPartitions=4).selectExpr(*fields).to(StructType.fromDDL(EVENT))
+
+
 def test_scoring_shuffles_and_joins_nothing_and_pushes_its_filters(spark, small_data_dir, plan):
     tree, details = plan(searches.bool_query(spark, small_data_dir))
     assert "Exchange" not in tree and "Join" not in tree
@@ -56,3 +80,48 @@ def test_reading_one_month_of_the_catalog_skips_the_others(spark, tmp_path, plan
     february = catalog.read_documents(spark, str(tmp_path / "catalog"), months=["2024-02"])
     assert "PartitionFilters" in plan(february)[1]
     assert february.select("id").collect() == [("2",)]
+
+
+def test_a_file_that_cannot_be_split_is_spread_once_after_its_filters(spark, small_data_dir, plan, monkeypatch):
+    monkeypatch.setattr(tables, "SPREAD_BYTES", range(2**30))
+    tree, details = plan(searches.bool_query(spark, small_data_dir))
+    assert tree.count("Exchange") == 1 and "Join" not in tree and "EqualTo(status,reviewed)" in details
+
+
+def test_the_first_hits_and_their_total_take_one_pass(spark):
+    spark.sparkContext.setJobGroup("hits", "one pass")
+    first = top_hits(spark.range(1_000, numPartitions=4).where("id % 2 = 1"), 2, ["id"])
+    assert first.collect() == [(1, 1, 500), (2, 3, 500)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("hits")) == 1
+    assert top_hits(spark.range(2), 5, ["id"]).collect() == [(1, 0, 2), (2, 1, 2)]
+
+
+def test_the_profile_of_the_scales_scans_twice(spark, small_data_dir, plan):
+    assert plan(dashboards.profile_by_type(spark, small_data_dir))[0].count("Scan parquet") == 2
+
+
+def test_the_five_timelines_share_one_scan_of_the_catalog(spark, small_data_dir, plan):
+    days = shared_days(tables.read_table(spark, small_data_dir, "quake_catalog"))
+    outputs = [output for output in OUTPUTS.values() if output.request_no == 5]
+    assert [output.source for output in outputs] == ["days"] * 5
+    assert not any("quake_catalog" in plan(output.compute(days))[1] for output in outputs)
+
+
+@pytest.mark.parametrize("stored_events", [20_000, 200_000])
+def test_a_few_ids_cost_a_page_each_however_many_are_stored(spark, tmp_path, stored_events):
+    with next_version(spark, str(tmp_path)) as draft:
+        catalog.replace_documents(draft, many_events(spark, stored_events))
+        rollups.WEEKS.start(draft, many_events(spark, stored_events))
+    for table in (catalog.CATALOG, rollups.WEEKS.members):
+        found = draft.read(table).where(lookup_filter(many_events(spark, 3), "id"))
+        assert found.count() == 3 and records_read(found) <= 3 * ROWS_PER_SORTED_PAGE
+
+
+def test_a_rare_word_is_found_without_reading_the_other_postings_and_events(spark, tmp_path):
+    with next_version(spark, f"{tmp_path}/catalog") as draft:
+        catalog.replace_documents(draft, many_events(spark, 50_000))
+    index = TextIndex(spark, f"{tmp_path}/index", WordAnalyzer(), ["place"])
+    index.build(draft.read(catalog.CATALOG))
+    hits = index.corpus(draft.read(catalog.CATALOG)).scored(score=Match("place", "town77"))
+    assert hits.count() == 1 and records_read(hits) <= ROWS_PER_SORTED_PAGE
+    assert records_read(index.postings().where("term = 'town77'")) <= ROWS_PER_SORTED_PAGE

@@ -14,7 +14,8 @@ from tremorlake.functions import spelling, text
 from tremorlake.plans import searches
 from tremorlake.search import highlights, saved
 from tremorlake.search.analyzers import GramAnalyzer, WordAnalyzer
-from tremorlake.search.index import TextIndex
+from tremorlake.search.combining import scaled_by
+from tremorlake.search.index import DICTIONARY, TextIndex
 from tremorlake.search.scoring import Corpus, Match
 
 WORDS = WordAnalyzer(frozenset({"of", "the", "l'"}))
@@ -225,3 +226,15 @@ def test_fragments_of_the_long_texts(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(data_dir, "documents")}
     found = records(searches.highlight_documents(spark, data_dir))
     assert_right_fragments(found, texts, searches.LONG_TEXT_QUERY.split())
+
+
+@pytest.mark.parametrize(
+    "boost, length, magnitude, expected", [(3, 4, None, 19.1234), (3, 5, None, 17.5698), (2, 5, 3.8, 25.0125)]
+)
+def test_known_scores_of_a_word_in_125_of_42635_places(spark, boost, length, magnitude, expected):
+    statistics = [("place", "", 42_635, round(42_635 * 5.06006)), ("place", "california", 125, 125)]
+    event = events(spark, [{"place": "word " * (length - 1) + "California", "magnitude": magnitude}])
+    corpus = Corpus(event, WORDS, table(spark, DICTIONARY.schema, statistics))
+    hit = corpus.scored(score=Match("place", "California", boost))
+    [score] = hit.select(scaled_by("score", "magnitude") if magnitude else "score").first()
+    assert score == pytest.approx(expected, abs=1e-4)

@@ -34,6 +34,7 @@ def test_only_queries_with_an_open_result_lack_sql():
         "blast_classifier",
         "daily_count_forecast",
         "epicentre_clusters",
+        "feed_to_topic",
         "highlight_documents",
         "message_encode",
         "tsunami_flag_model",

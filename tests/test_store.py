@@ -8,6 +8,7 @@ import pytest
 
 from tests.samples import table
 from tremorlake.sources import scratch, store
+from tremorlake.sources.files import Location
 from tremorlake.sources.store import Table, current_version, next_version, publish
 
 PAIRS = Table("pairs", "name string, amount int", key=["name"])
@@ -47,6 +48,24 @@ def test_a_reader_keeps_its_version_and_nothing_is_deleted(spark, tmp_path):
     assert Path(unused).is_dir() and not unused.endswith(after.name)
 
 
+def test_of_two_overlapping_writers_the_second_to_finish_fails(spark, tmp_path):
+    publish(str(tmp_path), {PAIRS: pairs(spark, ("a", 1))})
+    with pytest.raises(FileExistsError), next_version(spark, str(tmp_path)) as slow:
+        slow.replace(PAIRS, slow.read(PAIRS))
+        with next_version(spark, str(tmp_path)) as quick:
+            quick.update(PAIRS, pairs(spark, ("b", 2)))
+    assert contents(spark, tmp_path) == [("a", 1), ("b", 2)]
+    assert quick.unused_folders() == [f"{tmp_path}/{slow.name}"]
+
+
+def test_versions_are_found_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "names")
+    for number in range(20):
+        assert current_version(spark, str(tmp_path)).number == number
+        with next_version(spark, str(tmp_path)):
+            pass
+
+
 @pytest.mark.parametrize("rewrite_share", [0, 1_000], ids=["rewriting all", "merging the newest"])
 def test_updates_agree_with_a_dictionary_across_merges(spark, tmp_path, monkeypatch, rewrite_share):
     monkeypatch.setattr(store, "MAX_PARTS", 3)

@@ -1,25 +1,28 @@
 """The streaming jobs give the same result however the topic is cut, ordered, repeated or stopped."""
 
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, timedelta
 from time import monotonic, sleep
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
-from tests.compare import assert_matches_sql
-from tests.samples import at, feature, land, message, numbered, page
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.samples import at, column, feature, land, message, numbered, page, records
 from tremorlake.jobs import catalogs, conversions
 from tremorlake.jobs.backfill import Backfill
-from tremorlake.plans import ingest_sql, monitors_sql
+from tremorlake.plans import ingest, ingest_sql, monitors_sql, searches_sql
 from tremorlake.reports import audits, revisions
 from tremorlake.search.analyzers import WordAnalyzer
+from tremorlake.search.indexed_catalog import indexed_fields, indexes_of
 from tremorlake.sources import catalog, messages
 from tremorlake.sources.files import Location
 from tremorlake.sources.store import current_version
 from tremorlake.sources.tables import read_table, table_path
-from tremorlake.streaming import alerts, bursts, collector, indexer, lag, rollups
+from tremorlake.streaming import alerts, bursts, collector, indexer, lag, publisher, rollups
 from tremorlake.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -149,6 +152,57 @@ def test_the_collector_publishes_each_live_feature_once_across_restarts(spark, t
     assert spark.read.parquet(f"{tmp_path}/out/rejects").count() == 2
 
 
+def test_staged_messages_are_refused_as_a_topic(spark, tmp_path):
+    pages = land(tmp_path, "feed_pages", [page(1, [feature("a")], phase="live")])
+    collector.follow_feed(spark, pages, f"{tmp_path}/out", f"{tmp_path}/progress")
+    with pytest.raises(PySparkException, match="no topic"):
+        messages.read_topic(spark, f"{tmp_path}/out/messages").collect()
+
+
+def test_the_published_topic_is_ordered_and_gives_the_ingested_catalog(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "work_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(messages, "OFFSETS_PER_BLOCK", 100)
+    offsets, partitions, arrivals = {}, {}, Counter()
+    for sent in records(ingest.feed_to_topic(spark, data_dir), "sent_at", "page_id", "feature_no"):
+        key, partition = sent["msg_key"], sent["msg_partition"]
+        assert sent["msg_offset"] > offsets.get(partition, -1)
+        offsets[partition] = sent["msg_offset"]
+        arrivals[key] += 1
+        assert sent["arrival_no"] == (key and arrivals[key])
+        assert key is None or partitions.setdefault(key, partition) == partition
+    assert offsets.keys() == set(range(publisher.PARTITIONS))
+    indexer.index_topic(spark, f"{tmp_path}/topic", f"{tmp_path}/catalog", f"{tmp_path}/indexer")
+    documents = catalog.flatten(catalog.read_documents(spark, f"{tmp_path}/catalog"))
+    assert_matches_sql(documents, ingest_sql.FEED_TO_CATALOG, data_dir)
+
+
+def test_a_restarted_collector_doubles_nothing_and_appends_late_history(spark, tmp_path, monkeypatch):
+    def publish_then_crash(*arguments, publish=publisher._publish):
+        publish(*arguments)
+        raise OSError("lost before the batch was marked as done")
+
+    pages, plan = land(tmp_path, "feed_pages", [page(5, [feature("a"), feature(7)])]), Backfill(date(2024, 12, 1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="marked as done"):
+        patch.setattr(publisher, "_publish", publish_then_crash)
+        publisher.publish_feed(spark, pages, f"{tmp_path}/out", plan)
+    land(tmp_path, "feed_pages", [page(1, [feature("a")], fetched_at=at("2024-11-20"))])
+    for _ in range(2):
+        publisher.publish_feed(spark, pages, f"{tmp_path}/out", plan)
+    assert column(publisher.read_sent(spark, f"{tmp_path}/out"), "page_id", "msg_offset") == [5, 1]
+    assert spark.read.parquet(f"{tmp_path}/out/rejects/*").count() == 1
+    assert conversions.sample_topic(spark, f"{tmp_path}/out/topic", f"{tmp_path}/sample", every=1).count() == 2
+
+
+def test_the_indexes_equal_a_fresh_build_after_a_crash_between_index_and_catalog(spark, data, consume):
+    options = {"start_from": table_path(str(data), "quake_catalog"), "analyzer": WordAnalyzer(frozenset({"of"}))}
+    view = consume(indexer.index_topic, index=f"{data}/index", **options)
+    assert_matches_sql(indexed_fields(view), searches_sql.STREAM_TEXT_INDEX, data)
+    for index in indexes_of(view).values():
+        fresh = replace(index, path=f"{index.path}-fresh", version=None)
+        fresh.build(view.read(catalog.CATALOG))
+        assert_same_rows(index.dictionary(), fresh.dictionary())
+
+
 def test_a_following_ingest_stores_pages_as_they_land(spark, tmp_path):
     pages, target = land(tmp_path, "feed_pages", [page(1, [feature("old")])]), f"{tmp_path}/catalog"
 

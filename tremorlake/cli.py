@@ -6,26 +6,33 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tremorlake.jobs import analysis, catalogs, conversions, refresh
+from tremorlake.jobs import analysis, catalogs, conversions, reconciliation, refresh
 from tremorlake.jobs.backfill import Backfill, publish_history
+from tremorlake.jobs.dashboard import publish_dashboard
 from tremorlake.jobs.request_suite import run_requests
-from tremorlake.operators.ranking import by_score, top_hits
+from tremorlake.jobs.search_requests import run_searches, search_from_feed
 from tremorlake.plans.registry import named_queries
 from tremorlake.schema import SAVED_SEARCH, STOP_WORD
 from tremorlake.search.analyzers import Analyzer, GramAnalyzer, WordAnalyzer
 from tremorlake.search.index import TextIndex
-from tremorlake.search.requests import SHOWN_FIELDS, TEXT_FIELDS, best_field
+from tremorlake.search.indexed_catalog import GRAMS, WORDS, indexed_corpus, indexes_of
+from tremorlake.search.requests import TEXT_FIELDS
+from tremorlake.search.saved import responses
 from tremorlake.search.scoring import Corpus
 from tremorlake.session import build_session
 from tremorlake.sources.catalog import read_documents
 from tremorlake.sources.store import current_version
-from tremorlake.streaming import alerts, bursts, collector, indexer, lag, rollups
+from tremorlake.sources.tables import literal_table
+from tremorlake.streaming import alerts, bursts, collector, indexer, lag, publisher, rollups
 from tremorlake.streaming.runner import DRAIN, POLL
 
 SHOWN_ROWS = 50
+SHOWN_CHARACTERS = 60
 
 LIVE_VIEWS = {
     "weeks": partial(rollups.keep_rollup_live, rollup=rollups.WEEKS),
@@ -52,8 +59,22 @@ def backfill(
 
 
 @command
-def collect(spark: SparkSession, pages: str, target: str, progress: str, follow: bool = False) -> None:
-    """Publish the events of live pages: those landed so far or, with --follow, every 60 seconds."""
+def collect(
+    spark: SparkSession,
+    target: str,
+    as_of: date,
+    pages: str | None = None,
+    answers: str | None = None,
+    kafka: str | None = None,
+    follow: bool = False,
+) -> None:
+    """Publish the history before a date and the live events, from pages or .geojson answers, to TARGET/topic."""
+    publisher.publish_feed(spark, pages, target, Backfill(as_of), POLL if follow else DRAIN, answers, kafka)
+
+
+@command
+def follow_feed(spark: SparkSession, pages: str, target: str, progress: str, follow: bool = False) -> None:
+    """Stage the events of live pages for `ingest`: those landed so far or, with --follow, every 60 seconds."""
     collector.follow_feed(spark, pages, target, progress, POLL if follow else DRAIN)
 
 
@@ -65,10 +86,18 @@ def enrich(spark: SparkSession, topic: str, target: str, progress: str, follow:
 
 @command
 def upsert(
-    spark: SparkSession, topic: str, catalog: str, progress: str, start_from: str | None = None, follow: bool = False
+    spark: SparkSession,
+    topic: str,
+    catalog: str,
+    progress: str,
+    start_from: str | None = None,
+    index: str | None = None,
+    stop_words: str | None = None,
+    follow: bool = False,
 ) -> None:
-    """Consume a topic as a stream and keep the last version of each event in the catalog."""
-    indexer.index_topic(spark, topic, catalog, progress, POLL if follow else DRAIN, start_from)
+    """Consume a topic as a stream and keep the last version of each event in the catalog and its text indexes."""
+    analyzer = _word_analyzer(spark, stop_words)
+    indexer.index_topic(spark, topic, catalog, progress, POLL if follow else DRAIN, start_from, index, analyzer)
 
 
 @command
@@ -156,12 +185,63 @@ def search(
     index: str | None = None,
     fuzzy: bool = False,
     grams: bool = False,
+    min_magnitude: float | None = None,
+    event_type: str | None = None,
     size: int = 10,
-) -> DataFrame:
+    results: str | None = None,
+) -> None:
     """Search place and title by words, by close spellings (--fuzzy) or by parts of words (--grams)."""
-    dictionary = _text_index(spark, index, stop_words, grams).dictionary() if index else None
-    corpus = Corpus(read_documents(spark, catalog), _analyzer(spark, stop_words, grams), dictionary)
-    return top_hits(best_field(corpus, text, fuzzy=fuzzy).select("id", "score", *SHOWN_FIELDS), size, by_score("id"))
+    request = {"query_text": text, "min_magnitude": min_magnitude, "max_hits": size, "event_type": event_type}
+    typed = literal_table(spark, f"{SAVED_SEARCH}, event_type string", [{"search_id": 1, **request}])
+    corpus = _corpus(spark, catalog, index, stop_words, grams)
+    hits = run_searches(corpus, typed, results, fuzzy) if results else responses(corpus, typed, fuzzy)
+    hits.drop("search_id").orderBy("hit_rank").show(max(size, 1), truncate=SHOWN_CHARACTERS)
+
+
+@command
+def search_all(
+    spark: SparkSession,
+    catalog: str,
+    searches: str,
+    results: str,
+    stop_words: str | None = None,
+    event_type: str | None = None,
+) -> DataFrame:
+    """Answer a table of searches, and save the requests, the responses and a readable summary."""
+    typed = _saved_searches(spark, searches).withColumn("event_type", F.lit(event_type).cast("string"))
+    return run_searches(_corpus(spark, catalog, None, stop_words, grams=False), typed, results)
+
+
+@command
+def search_feed(
+    spark: SparkSession, pages: str, searches: str, work: str, as_of: date, stop_words: str | None = None
+) -> DataFrame:
+    """Run every stage from feed pages to the saved hits of a table of searches."""
+    analyzer = _word_analyzer(spark, stop_words)
+    return search_from_feed(spark, pages, work, Backfill(as_of), _saved_searches(spark, searches), analyzer)
+
+
+@command
+def dashboard(
+    spark: SparkSession,
+    catalog: str,
+    searches: str,
+    results: str,
+    stop_words: str | None = None,
+    since: date | None = None,
+    before: date | None = None,
+    severities: str = "",
+) -> None:
+    """Save the dashboard's panels for all events and each search; --severities takes a list like light,major."""
+    saved, analyzer = _saved_searches(spark, searches), _word_analyzer(spark, stop_words)
+    publish_dashboard(spark, catalog, results, saved, analyzer, since, before, severities.replace(",", " ").split())
+
+
+@command
+def reconcile(spark: SparkSession, pages: str, catalog: str, results: str, as_of: date) -> DataFrame:
+    """Account for every landed feature, and save those that the catalog has lost."""
+    report = reconciliation.reconcile(spark, pages, catalog, results, Backfill(as_of))
+    return report.read(reconciliation.PAGES).groupBy("phase").sum("features", *reconciliation.FATES)
 
 
 @command
@@ -188,7 +268,7 @@ def watch_searches(
     follow: bool = False,
 ) -> None:
     """Keep one alert for each saved search and arriving event that matches it."""
-    saved, analyzer = spark.read.schema(SAVED_SEARCH).parquet(searches), _word_analyzer(spark, stop_words)
+    saved, analyzer = _saved_searches(spark, searches), _word_analyzer(spark, stop_words)
     pace = POLL if follow else DRAIN
     alerts.alert_saved_searches(spark, topic, target, progress, pace, searches=saved, analyzer=analyzer)
 
@@ -215,7 +295,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = COMMANDS[options.pop("command")](spark or build_session(), **options)
     if result is not None:
-        result.show(SHOWN_ROWS, truncate=60)
+        result.show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -233,7 +313,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_argument(arguments: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option = f"--{parameter.name.replace('_', '-')}"
-    convert = {int: int, float: float, date: date.fromisoformat}.get(parameter.annotation, str)
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    convert = {int: int, float: float, date: date.fromisoformat}.get(kind, str)
     if parameter.name == "name":
         purposes = "\n".join(f"{name}: {function.__doc__}" for name, function in named_queries().items())
         arguments.add_argument("name", choices=named_queries(), metavar="name", help=purposes)
@@ -247,6 +328,19 @@ def _add_argument(arguments: argparse.ArgumentParser, parameter: inspect.Paramet
         arguments.add_argument(option, type=convert, default=parameter.default)
 
 
+def _saved_searches(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SAVED_SEARCH).parquet(path)
+
+
+def _corpus(spark: SparkSession, catalog: str, index: str | None, stop_words: str | None, grams: bool) -> Corpus:
+    """A catalog that keeps its own indexes is searched with those, as no other can be as current."""
+    if indexes_of(version := current_version(spark, catalog)):
+        return indexed_corpus(version, GRAMS if grams else WORDS)
+    if index:
+        return _text_index(spark, index, stop_words, grams).corpus(read_documents(spark, catalog))
+    return Corpus(read_documents(spark, catalog), _analyzer(spark, stop_words, grams))
+
+
 def _word_analyzer(spark: SparkSession, stop_words: str | None) -> WordAnalyzer:
     return WordAnalyzer.from_table(spark.read.schema(STOP_WORD).parquet(stop_words)) if stop_words else WordAnalyzer()
 

@@ -3,21 +3,26 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions import utc
 from tremorlake.operators.buckets import summarise
 from tremorlake.operators.rows import has_term, in_range
 from tremorlake.operators.series import running_total
-from tremorlake.session import cached, run_together
+from tremorlake.session import run_together
 from tremorlake.sources import feed, messages
+from tremorlake.sources.scratch import materialized
 from tremorlake.sources.store import Draft, Table, current_version, next_version
 from tremorlake.sources.tables import literal_table
 
 HISTORY = Table("history", f"{messages.PUBLISHED}, slice_start date", partition_by=["slice_start"])
 
+# For each page, the slices whose events have been published from it.
+PAGES_DONE = Table("pages_done", "page_id bigint, slices array<date>", key=["page_id"])
+
 
 @dataclass(frozen=True)
 class Backfill:
@@ -32,40 +37,48 @@ class Backfill:
         """The first date of each slice, oldest first."""
         return [self.as_of - timedelta(self.days * back) for back in range(self.slices, 0, -1)]
 
+    def takes_event(self) -> Column:
+        """Whether an event reaches the floor and lies in one of the slices."""
+        in_slices = utc.day("time").between(self.starts()[0], self.as_of - timedelta(1))
+        return in_slices & (F.col("magnitude") >= F.lit(self.min_magnitude).cast("float"))
+
 
 def publish_history(
     spark: SparkSession, pages: str, target: str, plan: Backfill, slices_per_commit: int | None = None
 ) -> DataFrame:
-    """Publish the slices that `target` lacks, and report the messages of all slices.
+    """Publish what `target` lacks, of slices and of pages, and report the messages of all slices.
 
     An event belongs to the slice of its own time, whichever page holds it. Pages are parsed once;
     with `slices_per_commit`, a stop loses no more than that many slices of writing.
     """
-    notes = current_version(spark, target).notes
+    stored = current_version(spark, target)
     settings = [str(plan.as_of), plan.days, plan.min_magnitude]
-    if notes.get("settings", settings) != settings:
-        raise ValueError(f"{target} holds slices for another date, length or floor: {notes['settings']}")
-    missing = [str(start) for start in plan.starts() if str(start) not in notes.get("slices", [])]
-    if missing:
-        with cached(feed.unpack(has_term(feed.read_pages(spark, pages), "phase", "history"))) as unpacked:
-            step = slices_per_commit or len(missing)
-            for first in range(0, len(missing), step):
-                with next_version(spark, target) as draft:
-                    _publish_slices(draft, unpacked, plan, missing[first : first + step], first == 0)
-                    draft.notes["settings"] = settings
+    if stored.notes.get("settings", settings) != settings:
+        raise ValueError(f"{target} holds slices for another date, length or floor: {stored.notes['settings']}")
+    finished = stored.read(PAGES_DONE).where(F.size(F.array_except(F.lit(plan.starts()), "slices")) == 0)
+    pending = has_term(feed.read_pages(spark, pages), "phase", "history").join(finished, "page_id", "left_anti")
+    unpacked, page_ids = materialized(feed.unpack(pending)), materialized(pending.select("page_id"))
+    if not page_ids.isEmpty():
+        for starts in batched(plan.starts(), slices_per_commit or plan.slices):
+            with next_version(spark, target) as draft:
+                _publish_slices(draft, unpacked, page_ids, plan, list(starts))
+                draft.notes["settings"] = settings
     return _slice_report(current_version(spark, target).read(HISTORY), plan)
 
 
-def _publish_slices(draft: Draft, unpacked: DataFrame, plan: Backfill, starts: list[str], with_rejects: bool) -> None:
-    event_date = utc.day("time")
+def _publish_slices(draft: Draft, unpacked: DataFrame, page_ids: DataFrame, plan: Backfill, starts: list[date]) -> None:
+    done, event_date = draft.read(PAGES_DONE), utc.day("time")
     slice_start = F.date_sub(event_date, F.pmod(F.datediff(event_date, F.lit(plan.as_of)), F.lit(plan.days)))
     events = in_range(feed.accepted(unpacked), "magnitude", plan.min_magnitude).withColumn("slice_start", slice_start)
-    published = messages.encode(events.where(F.col("slice_start").isin(starts)), *feed.ORIGIN, "slice_start")
-    writes = [partial(draft.update, HISTORY, published)]
-    if with_rejects:
-        writes.append(partial(draft.replace, feed.FEED_REJECTS, feed.rejected(unpacked)))
-    run_together(draft.spark, *writes)
-    draft.notes["slices"] = sorted([*draft.notes.get("slices", []), *starts])
+    published = done.select("page_id", F.explode("slices").alias("slice_start"))
+    new = events.where(F.col("slice_start").isin(starts)).join(published, published.columns, "left_anti")
+    slices = F.array_union(F.coalesce("slices", F.array()), F.lit(starts))
+    run_together(
+        draft.spark,
+        partial(draft.update, HISTORY, messages.encode(new, *feed.ORIGIN, "slice_start")),
+        partial(draft.update, feed.FEED_REJECTS, feed.rejected(unpacked).join(done, "page_id", "left_anti")),
+        partial(draft.update, PAGES_DONE, page_ids.join(done, "page_id", "left").withColumn("slices", slices)),
+    )
 
 
 def _slice_report(history: DataFrame, plan: Backfill) -> DataFrame:

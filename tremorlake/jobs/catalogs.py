@@ -8,6 +8,7 @@ from tremorlake.operators.latest import latest
 from tremorlake.schema import EVENT_FIELDS
 from tremorlake.session import cached, run_together
 from tremorlake.sources import catalog, exports, messages
+from tremorlake.sources.scratch import materialized
 from tremorlake.sources.store import Draft, current_version, next_version
 from tremorlake.sources.tables import spread
 from tremorlake.streaming import collector, indexer
@@ -21,13 +22,13 @@ def create_from_export(spark: SparkSession, export: str, target: str) -> None:
     """
     reason = F.expr("coalesce(reject_reason, if(id IS NULL, 'no_id', NULL))")
     files = exports.read_export_files(spark, export)
-    with cached(exports.unpack(files).withColumn("reject_reason", reason)) as unpacked:
-        with next_version(spark, target, afresh=True) as draft:
-            run_together(
-                spark,
-                lambda: catalog.replace_documents(draft, latest(exports.documents(unpacked), "id", *exports.ORIGIN)),
-                lambda: draft.replace(exports.EXPORT_REJECTS, exports.rejected(unpacked)),
-            )
+    unpacked = materialized(exports.unpack(files).withColumn("reject_reason", reason))
+    with next_version(spark, target, based_on=0) as draft:
+        run_together(
+            spark,
+            lambda: catalog.replace_documents(draft, latest(exports.documents(unpacked), "id", *exports.ORIGIN)),
+            lambda: draft.replace(exports.EXPORT_REJECTS, exports.rejected(unpacked)),
+        )
 
 
 def ingest_feed(spark: SparkSession, pages: str, target: str, work: str, plan: Backfill, pace: Pace = DRAIN) -> None:
@@ -39,10 +40,10 @@ def ingest_feed(spark: SparkSession, pages: str, target: str, work: str, plan: B
 
     publish_history(spark, pages, f"{work}/history", plan)
     history = current_version(spark, f"{work}/history")
-    consumed = history.path(HISTORY.name)
+    consumed = [history.root, history.name]
     if current_version(spark, target).notes.get("history") != consumed:
         with next_version(spark, target) as draft:
-            _store_messages(draft, history.read(HISTORY))
+            indexer.store_events(draft, materialized(messages.arriving_events(history.read(HISTORY))), "feed")
             draft.notes["history"] = consumed
 
     collecting = collector.writers(spark, pages, f"{work}/live", f"{work}/collector-progress", pace)
@@ -56,15 +57,15 @@ def merge_topic(spark: SparkSession, topic: str, target: str, start_from: str |
     """Upsert all messages of a topic in one step; a new catalog begins as a copy of `start_from`.
 
     Returns every event of the merged catalog with its `outcome`: 'created', 'replaced' or 'kept'.
-    A message that an earlier merge applied already replaces nothing.
+    An id with a valid message counts as replaced, even if an earlier merge applied that message already.
     """
     indexer.prepare_catalog(spark, target, start_from)
-    before = current_version(spark, target).read(catalog.CATALOG)
+    decoded = materialized(messages.decode(messages.read_topic(spark, topic)))
     with next_version(spark, target) as draft:
-        changed = indexer.index_batch(draft, messages.read_topic(spark, topic))
-    kept = before.join(changed, "id", "left_anti").selectExpr(*EVENT_FIELDS, "'kept' AS outcome")
-    replaced = before.join(changed, "id", "left_semi").selectExpr("id", "'replaced' AS outcome")
-    return kept.unionByName(changed.join(replaced, "id", "left").fillna("created", "outcome").select(kept.columns))
+        before = draft.read(catalog.CATALOG).selectExpr("id", "'replaced' AS outcome")
+        indexer.store_decoded(draft, decoded)
+    outcomes = messages.valid(decoded).select("id").distinct().join(before, "id", "left").fillna("created", "outcome")
+    return draft.read(catalog.CATALOG).select(*EVENT_FIELDS).join(outcomes, "id", "left").fillna("kept", "outcome")
 
 
 def compact(spark: SparkSession, target: str) -> list[str]:
@@ -86,4 +87,4 @@ def export_snapshot(spark: SparkSession, source: str, target: str) -> None:
 
 def _store_messages(draft: Draft, published: DataFrame) -> None:
     with cached(messages.arriving_events(published)) as events:
-        catalog.upsert_documents(draft, events, "feed")
+        indexer.store_events(draft, events, "feed")

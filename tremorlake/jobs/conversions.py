@@ -12,6 +12,7 @@ from tremorlake.session import cached
 from tremorlake.sources import catalog, exports, feed, messages
 from tremorlake.sources.kafka import KafkaTopic
 from tremorlake.sources.results import export_result
+from tremorlake.sources.scratch import materialized
 from tremorlake.sources.store import Table, Version, next_version, publish
 from tremorlake.sources.tables import spread
 
@@ -22,19 +23,21 @@ DECODED = Table("events", f"msg_partition int, msg_offset bigint, sent_at timest
 ENCODED = Table("messages", "msg_key binary, msg_value binary")
 EXPORTED = Table("documents", f"file_id bigint, doc_no int, {EVENT}")
 
+SAMPLED_FIELDS = ("id", "magnitude", "place", "time")
+
 
 def unpack_feed(spark: SparkSession, pages: str, target: str) -> Version:
     """Write all features as `FEATURES`, and rejected ones and unusable pages as `FEED_REJECTS`."""
-    with cached(feed.unpack(feed.read_pages(spark, pages))) as unpacked:
-        features = unpacked.where("feature_no IS NOT NULL")
-        return publish(target, {FEATURES: features, feed.FEED_REJECTS: feed.rejected(unpacked)})
+    unpacked = materialized(feed.unpack(feed.read_pages(spark, pages)))
+    features = unpacked.where("feature_no IS NOT NULL")
+    return publish(target, {FEATURES: features, feed.FEED_REJECTS: feed.rejected(unpacked)})
 
 
 def decode_topic(spark: SparkSession, topic: str, target: str) -> Version:
     """Write each valid message once as `DECODED`, and each invalid one as `MESSAGE_REJECTS`."""
-    with cached(messages.decode(messages.read_topic(spark, topic))) as decoded:
-        tables = {DECODED: messages.valid(decoded), messages.MESSAGE_REJECTS: messages.invalid(decoded)}
-        return publish(target, {table: deliveries.distinct() for table, deliveries in tables.items()})
+    decoded = materialized(messages.decode(messages.read_topic(spark, topic)))
+    tables = {DECODED: messages.valid(decoded), messages.MESSAGE_REJECTS: messages.invalid(decoded)}
+    return publish(target, {table: deliveries.distinct() for table, deliveries in tables.items()})
 
 
 def encode_catalog(spark: SparkSession, source: str, target: str) -> None:
@@ -48,9 +51,8 @@ def encode_catalog(spark: SparkSession, source: str, target: str) -> None:
 
 def unpack_export(spark: SparkSession, export: str, target: str) -> Version:
     """Write the documents of all export files as `EXPORTED`, and the rest as `EXPORT_REJECTS`."""
-    with cached(exports.unpack(exports.read_export_files(spark, export))) as unpacked:
-        tables = {EXPORTED: exports.documents(unpacked), exports.EXPORT_REJECTS: exports.rejected(unpacked)}
-        return publish(target, tables)
+    unpacked = materialized(exports.unpack(exports.read_export_files(spark, export)))
+    return publish(target, {EXPORTED: exports.documents(unpacked), exports.EXPORT_REJECTS: exports.rejected(unpacked)})
 
 
 def sample_topic(
@@ -66,8 +68,8 @@ def sample_topic(
         block = floor_div(F.col("msg_offset"), offsets_per_block)
         numbered = running_sums(positions, ["msg_offset", "msg_partition"], block, {"message_no": F.lit(1)})
         chosen = deliveries.join(numbered.where(F.col("message_no") % every == 0), list(messages.POSITION))
-        shown = (f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in ("id", "magnitude", "place", "time"))
-        sample = messages.decode(chosen).selectExpr("message_no", *messages.POSITION, *shown)
+        shown = (f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in SAMPLED_FIELDS)
+        sample = messages.decode(chosen, SAMPLED_FIELDS).selectExpr("message_no", *messages.POSITION, *shown)
         saved = export_result(draft, "sample", sample.dropDuplicates(["message_no"]))
         draft.notes["messages"] = positions.count()
     log.info("Consumed %d messages", draft.notes["messages"])

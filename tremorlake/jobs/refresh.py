@@ -16,7 +16,7 @@ DAILY_REPORT = Table(
 
 
 def refresh_index(index: TextIndex, topic: str) -> None:
-    """Index the last valid message of each id in the topic, in place of that id's earlier text."""
+    """Index the last valid message of each id in the topic, unless a later one is indexed already."""
     events = messages.arriving_events(messages.read_topic(index.spark, topic), index.fields)
     with cached(latest(events.select("id", *index.fields, "arrival"), "id", "arrival")) as changed:
         index.refresh(changed)

@@ -39,11 +39,11 @@ OUTPUTS = {
     "facet_places": Output(3, "matches", requests.frequent_places),
     "facet_histogram": Output(3, "matches", requests.magnitude_histogram),
     "fuzzy_search": Output(4, "corpus", requests.fuzzy_search, "score"),
-    "weekly_timeline": Output(5, "events", timelines.weekly),
-    "weekly_types": Output(5, "events", timelines.weekly_types),
-    "monthly_timeline": Output(5, "events", timelines.monthly),
-    "monthly_types": Output(5, "events", timelines.monthly_types),
-    "timeline_stats": Output(5, "events", profiles.magnitude_stats, "sum_magnitude"),
+    "weekly_timeline": Output(5, "days", timelines.weekly),
+    "weekly_types": Output(5, "days", timelines.weekly_types),
+    "monthly_timeline": Output(5, "days", timelines.monthly),
+    "monthly_types": Output(5, "days", timelines.monthly_types),
+    "timeline_stats": Output(5, "days", timelines.overall, "sum_magnitude"),
 }
 
 
@@ -51,23 +51,29 @@ def run_requests(spark: SparkSession, source: str, target: str, analyzer: WordAn
     """Publish every output as JSON under its name, with a recap of them all, and return the recap.
 
     The catalog's files are listed once and never change, so all requests see the same events. The
-    searches share one dictionary, and the facets one list of matches.
+    searches share one dictionary, the facets one list of matches and the timelines one table of days.
     """
     events = catalog.read_documents(spark, source)
     corpus = Corpus(spread(events, "id"), analyzer)
-    corpus, matches, catalog_rows = run_together(
+    corpus, matches, days, catalog_rows = run_together(
         spark,
         partial(corpus.with_dictionary, requests.TEXT_FIELDS),
         partial(_facet_matches, corpus),
+        partial(shared_days, events),
         events.count,
     )
-    inputs = {"events": events, "corpus": corpus, "matches": matches}
+    inputs = {"events": events, "corpus": corpus, "matches": matches, "days": days}
     with next_version(spark, target) as draft:
         saves = (partial(_save, draft, name, partial(o.compute, inputs[o.source])) for name, o in OUTPUTS.items())
         saved = dict(zip(OUTPUTS, run_together(spark, *saves)))
         return _save(draft, "recap", partial(_recap, saved, catalog_rows))
 
 
+def shared_days(events: DataFrame) -> DataFrame:
+    """The stored day totals. They are only dates times scales, so each report of them runs without a shuffle."""
+    return materialized(timelines.day_totals(events)).coalesce(1)
+
+
 def _facet_matches(corpus: Corpus) -> DataFrame:
     needed = ("id", *requests.SHOWN_FIELDS, "latitude", "longitude", "place_terms")
     return materialized(requests.facet_matches(corpus).select(*needed))

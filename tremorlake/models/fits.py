@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.events import region
 from tremorlake.functions.measures import varies
+from tremorlake.models import aftershocks
 from tremorlake.operators.buckets import summarise
 from tremorlake.operators.rows import has_term, require
 
@@ -58,3 +59,12 @@ def magnitude_frequency(events: DataFrame, min_events: int = 50) -> DataFrame:
             "log10(fitted_events) + b_value * completeness AS a_value",
         )
     )
+
+
+def declustered_frequency(events: DataFrame, min_events: int = 50) -> DataFrame:
+    """`magnitude_frequency` of the main shocks, which no stronger shock of any type or region triggered."""
+    used = has_term(aftershocks.traceable(events), "type", "earthquake")
+    fitted = magnitude_frequency(used.join(aftershocks.parents(events), "id", "left_anti"), min_events)
+    regions = summarise(used, [region().alias("region")])
+    joined = regions.join(fitted.withColumnRenamed("events", "main_shocks"), "region", "left")
+    return joined.fillna(0, ["main_shocks", "fitted_events"])

@@ -33,7 +33,11 @@ def top_terms(rows: DataFrame, column: str, size: int, rank: str, measures: Sequ
 
 def top_terms_within(rows: DataFrame, parent: str, column: str, size: int, rank: str) -> DataFrame:
     """`top_terms` inside each non-null value of `parent`."""
-    counts = summarise(require(rows, parent, column), [parent, column])
+    return top_counts_within(summarise(require(rows, parent, column), [parent, column]), parent, column, size, rank)
+
+
+def top_counts_within(counts: DataFrame, parent: str, column: str, size: int, rank: str) -> DataFrame:
+    """`top_terms_within` from the `events` of each pair of values."""
     totals = counts.groupBy(parent).agg(F.sum("events").alias("total"))
     kept = top_k_per_group(counts, [parent], size, [F.desc("events"), column], rank)
     kept = kept.withColumn("listed", F.sum("events").over(Window.partitionBy(parent)))

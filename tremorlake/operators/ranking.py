@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 RANK_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -51,5 +52,15 @@ def top_k_with_total(rows: DataFrame, k: int, order: Sequence[Column | str], ran
 
 
 def top_hits(hits: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
-    """The first `k` hits with their `hit_rank`, and the number of all hits as `total_hits`."""
-    return top_k_with_total(hits, k, order, "hit_rank", hits.selectExpr("count(*) AS total_hits"))
+    """The first `k` hits with their `hit_rank`, and the number of all hits as `total_hits`.
+
+    The hits are computed once, at this call: they are counted on their way to the top.
+    """
+    passing = Observation()
+    counted = hits.observe(passing, F.count("*").alias("hits"))
+    # The hash decides nothing. It keeps Spark from stopping early on hits that it knows to be in order.
+    first = counted.orderBy(*order, F.hash(hits.columns[0])).limit(max(k, 0)).toArrow()
+    # A plan that is known to be empty is not run, and so counts nothing.
+    total = pa.repeat(passing.get["hits"] if len(first) else 0, len(first))
+    ranked = first.add_column(0, "hit_rank", pa.array(range(1, len(first) + 1), pa.int32()))
+    return hits.sparkSession.createDataFrame(ranked.append_column("total_hits", total))

@@ -1,11 +1,16 @@
 """Projections and filters. They work on streams as well as on tables."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MAX_LOOKUP_VALUES = 500
+
 
 def select_fields(rows: DataFrame, include: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
     """The columns in `include` (all by default) that are not in `exclude`."""
@@ -76,3 +81,14 @@ def rows_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
     """All rows if there are at most `limit`, else None. Never fetches more than `limit + 1`."""
     fetched = rows.take(limit + 1)
     return fetched if len(fetched) <= limit else None
+
+
+def any_of(column: str, values: Iterable) -> Column:
+    """`isin`, in the short lists for which Parquet skips by each value and not just by the extremes."""
+    return reduce(or_, (F.col(column).isin(*few) for few in batched(sorted(values), 10)), F.lit(False))
+
+
+def lookup_filter(wanted: DataFrame, column: str) -> Column:
+    """A filter that keeps at least the rows with the `wanted` values. If those are few, a scan can skip the rest."""
+    found = rows_if_few(wanted.select(column), MAX_LOOKUP_VALUES)
+    return F.lit(True) if found is None else any_of(column, {value for [value] in found})

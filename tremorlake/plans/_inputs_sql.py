@@ -141,11 +141,12 @@ features AS (
     FROM feature_docs),
 feed_events AS (SELECT * FROM features WHERE reject_reason IS NULL)"""
 
+IS_PUBLISHED = f"""coalesce(phase = 'live' AND magnitude >= 1
+    OR phase = 'history' AND magnitude >= 2 AND {DAY} >= DATE '2023-12-07' AND {DAY} < DATE '2024-12-01', false)"""
+
 INGESTED_CTE = f"""{FEED_CTE},
 ingested AS (
-    SELECT {FIELDS} FROM feed_events
-    WHERE id != '' AND (phase = 'live' AND magnitude >= 1
-        OR phase = 'history' AND magnitude >= 2 AND {DAY} >= DATE '2023-12-07' AND {DAY} < DATE '2024-12-01')
+    SELECT {FIELDS} FROM feed_events WHERE id != '' AND {IS_PUBLISHED}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_id DESC, feature_no DESC) = 1)"""
 
 EXPORT_CTE = f"""

@@ -1,8 +1,11 @@
 """Queries for profiles, time charts and maps, exact and approximate."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.functions import utc
+from tremorlake.jobs.dashboard import PANELS, publish_dashboard
 from tremorlake.operators.rows import in_range
 from tremorlake.plans import _inputs as inputs
 from tremorlake.reports import maps, profiles, sketches, timelines
@@ -73,6 +76,13 @@ def map_viewport(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.markers(in_range(matches, "time", utc.midnight("2024-06-01"), utc.midnight("2024-12-01")), ALASKA_VIEW)
 
 
+def dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the map, heatmap, histogram and timeline for all events and for each saved search, and read them back."""
+    searches, analyzer = inputs.searches(spark, data_dir), inputs.word_analyzer(spark, data_dir)
+    saved = publish_dashboard(spark, inputs.catalog_path(data_dir), work_folder(spark, "dashboard"), searches, analyzer)
+    return reduce(DataFrame.unionByName, map(saved.read, PANELS))
+
+
 def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated places per magnitude scale, by month and overall, from stored summaries."""
     summaries = {sketches.PLACE_SKETCHES: sketches.place_sketches(inputs.events(spark, data_dir))}

@@ -1,6 +1,17 @@
 """What the exact dashboard queries return, in DuckDB SQL."""
 
-from tremorlake.plans._inputs_sql import DAY, MAP_CELL, MONTH, ON_MAP, SEVERITY, WEEK, calendar, extended_stats, words
+from tremorlake.plans._inputs_sql import (
+    DAY,
+    MAP_CELL,
+    MONTH,
+    ON_MAP,
+    SEVERITY,
+    WEEK,
+    calendar,
+    extended_stats,
+    search_matches,
+    words,
+)
 
 
 def exact_percentiles(column: str) -> str:
@@ -98,3 +109,18 @@ WHERE list_contains({words("place")}, 'alaska') AND 'alaska' NOT IN (SELECT word
     AND {DAY} >= DATE '2024-06-01' AND {DAY} < DATE '2024-12-01'
     AND lat BETWEEN 48 AND 66 AND (lon BETWEEN 170 AND 180 OR lon BETWEEN -180 AND -140)
 GROUP BY ALL"""
+
+DASHBOARD_RUN = f"""
+WITH members AS (
+    SELECT 'all' AS view_name, id FROM quake_catalog
+    UNION ALL SELECT search_id::VARCHAR, id FROM ({search_matches("quake_catalog", "id")})),
+viewed AS (
+    SELECT *, floor(magnitude::DOUBLE * 2) / 2 AS size
+    FROM members JOIN quake_catalog USING (id) WHERE time IS NOT NULL),
+placed(view_name, magnitude, panel, x, y) AS (
+    SELECT view_name, magnitude, 'map', cell_lon, cell_lat FROM (SELECT *, {MAP_CELL} FROM viewed WHERE {ON_MAP})
+    UNION ALL SELECT view_name, magnitude, 'heatmap', size, floor(depth::DOUBLE / 25) * 25 FROM viewed
+    UNION ALL SELECT view_name, magnitude, 'histogram', size, 0 FROM viewed
+    UNION ALL SELECT view_name, magnitude, 'timeline', {DAY} - DATE '1970-01-01', 0 FROM viewed)
+SELECT view_name, panel, x::DOUBLE AS bucket_x, y::DOUBLE AS bucket_y, count(*) AS events, max(magnitude) max_magnitude
+FROM placed WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL"""

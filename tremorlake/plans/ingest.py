@@ -5,18 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.jobs import catalogs, conversions
+from tremorlake.jobs import catalogs, conversions, reconciliation
 from tremorlake.jobs.backfill import Backfill, publish_history
 from tremorlake.plans import _inputs as inputs
 from tremorlake.reports import audits, revisions
 from tremorlake.sources import catalog, exports, feed, messages
-from tremorlake.sources.scratch import work_folder
-from tremorlake.sources.store import current_version, publish
-from tremorlake.streaming import collector, indexer
+from tremorlake.sources.scratch import materialized, work_folder
+from tremorlake.sources.store import current_version, next_version, publish
+from tremorlake.streaming import collector, indexer, publisher
 
 # The history ends, and live polling begins, on this date.
 HISTORY_PLAN = Backfill(as_of=date(2024, 12, 1))
 
+PENDING_BATCHES = 3
+
 
 def geojson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of the usable feed pages, with the reason why it cannot become an event, if any."""
@@ -91,6 +93,39 @@ def feed_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.flatten(catalog.read_documents(spark, f"{work}/catalog"))
 
 
+def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish history and live pages to one ordered topic, and number each key's messages as read back."""
+    work = work_folder(spark, "collector")
+    publisher.publish_feed(spark, inputs.pages_path(data_dir), work, HISTORY_PLAN)
+    shown = ["magnitude", "place", "time"]
+    sent = messages.decode(messages.with_arrival_no(publisher.read_sent(spark, work)), shown)
+    key = "string(msg_key) AS msg_key"
+    return sent.selectExpr("page_id", "feature_no", key, *messages.POSITION, "sent_at", "arrival_no", *shown)
+
+
+def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest, and count per page the features that were rejected, filtered, superseded, stored or lost."""
+    work, pages = work_folder(spark, "reconciliation"), inputs.pages_path(data_dir)
+    catalogs.ingest_feed(spark, pages, f"{work}/catalog", work, HISTORY_PLAN)
+    report = reconciliation.reconcile(spark, pages, f"{work}/catalog", f"{work}/report", HISTORY_PLAN)
+    return report.read(reconciliation.PAGES)
+
+
+def catalog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after the topic is upserted in batches and compacted, with the message that each row came from."""
+    target = work_folder(spark, "catalog")
+    indexer.prepare_catalog(spark, target, start_from=inputs.catalog_path(data_dir))
+    decoded = materialized(messages.decode(messages.read_topic(spark, inputs.topic_path(data_dir))))
+    for batch in range(PENDING_BATCHES):
+        with next_version(spark, target) as draft:
+            indexer.store_decoded(draft, decoded.where(F.pmod("msg_partition", F.lit(PENDING_BATCHES)) == batch))
+    catalogs.compact(spark, target)
+    position = "int(arrival.source) AS msg_partition", "arrival.position AS msg_offset"
+    compacted = current_version(spark, target).read(catalog.CATALOG).selectExpr("*", *position)
+    flat = catalog.flatten(compacted, *messages.POSITION)
+    return flat.select(*flat.drop(*messages.POSITION).columns, *messages.POSITION)
+
+
 def catalog_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog created anew from the export files."""
     target = work_folder(spark, "catalog")

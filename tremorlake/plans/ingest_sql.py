@@ -7,6 +7,7 @@ from tremorlake.plans._inputs_sql import (
     FEED_CTE,
     FIELDS,
     INGESTED_CTE,
+    IS_PUBLISHED,
     MERGED_CTE,
     MESSAGES_CTE,
     SEVERITY,
@@ -56,6 +57,24 @@ FROM merged"""
 
 FEED_TO_CATALOG = f"WITH {INGESTED_CTE} SELECT *, {DERIVED_FIELDS} FROM ingested"
 
+INGEST_RECONCILIATION = f"""
+WITH {FEED_CTE},
+sifted AS (
+    SELECT *, CASE WHEN reject_reason IS NOT NULL THEN 'rejected' WHEN NOT {IS_PUBLISHED} THEN 'filtered'
+                   WHEN id = '' THEN 'empty_id' END AS early_fate,
+        row_number() OVER (PARTITION BY early_fate, id ORDER BY fetched_at DESC, page_id DESC, feature_no DESC) AS age
+    FROM features),
+fates AS (SELECT page_id, coalesce(early_fate, if(age = 1, 'stored', 'superseded')) AS fate FROM sifted)
+SELECT page_id, phase, usable, count(fate) AS features, count(*) FILTER (fate = 'rejected') AS rejected,
+    count(*) FILTER (fate = 'filtered') AS filtered, count(*) FILTER (fate = 'empty_id') AS empty_id,
+    count(*) FILTER (fate = 'superseded') AS superseded, count(*) FILTER (fate = 'stored') AS stored, 0::BIGINT AS lost
+FROM checked_pages LEFT JOIN fates USING (page_id) GROUP BY page_id, phase, usable"""
+
+CATALOG_COMPACT = f"""
+WITH {MERGED_CTE}
+SELECT merged.*, {DERIVED_FIELDS}, msg_partition, msg_offset
+FROM merged LEFT JOIN (SELECT id, msg_partition, msg_offset FROM last_messages) USING (id)"""
+
 CATALOG_CREATE = f"WITH {EXPORT_CTE} SELECT *, {DERIVED_FIELDS} FROM last_exported"
 
 CATALOG_SCAN = f"SELECT * {blanks_as_null('id')}, time AS event_timestamp, {SEVERITY} AS severity FROM quake_catalog"

@@ -3,19 +3,25 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake.jobs.refresh import refresh_index
 from tremorlake.jobs.request_suite import run_requests
+from tremorlake.jobs.search_requests import run_searches, search_from_feed
 from tremorlake.operators.ranking import by_score, top_hits
 from tremorlake.operators.rows import has_term, in_range
 from tremorlake.plans import _inputs as inputs
+from tremorlake.plans.ingest import HISTORY_PLAN
 from tremorlake.reports.profiles import magnitude_stats
 from tremorlake.search import highlights, requests, saved, terms
 from tremorlake.search.combining import boolean, scaled_by
 from tremorlake.search.index import TextIndex
+from tremorlake.search.indexed_catalog import indexed_fields
 from tremorlake.search.scoring import Corpus, Match
 from tremorlake.session import run_together
 from tremorlake.sources.scratch import work_folder
+from tremorlake.sources.store import current_version
+from tremorlake.streaming.indexer import index_topic
 
 LONG_TEXT_QUERY = "thing hehely orantion"
 
@@ -178,6 +184,27 @@ def batch_partial_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.top_hits(inputs.gram_corpus(spark, data_dir), inputs.searches(spark, data_dir), {"place": 1.0})
 
 
+def search_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every saved search for earthquakes with boosts, highlights and its total, and save the responses."""
+    typed = inputs.searches(spark, data_dir).withColumn("event_type", F.lit("earthquake"))
+    return run_searches(inputs.word_corpus(spark, data_dir), typed, work_folder(spark, "responses"))
+
+
+def feed_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect, store and index the feed pages, and answer the saved searches by word, misspelling and fragment."""
+    searches, analyzer = inputs.searches(spark, data_dir), inputs.word_analyzer(spark, data_dir)
+    work = work_folder(spark, "search-service")
+    return search_from_feed(spark, inputs.pages_path(data_dir), work, HISTORY_PLAN, searches, analyzer)
+
+
+def stream_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored place and title beside what the word and gram indexes hold of it, after the topic is consumed."""
+    work, analyzer = work_folder(spark, "indexer"), inputs.word_analyzer(spark, data_dir)
+    options = {"start_from": inputs.catalog_path(data_dir), "index": f"{work}/index", "analyzer": analyzer}
+    index_topic(spark, inputs.topic_path(data_dir), f"{work}/catalog", f"{work}/progress", **options)
+    return indexed_fields(current_version(spark, f"{work}/catalog"))
+
+
 def _built_index(corpus: Corpus) -> TextIndex:
     spark = corpus.rows.sparkSession
     index = TextIndex(spark, work_folder(spark, "index"), corpus.analyzer, requests.TEXT_FIELDS)

@@ -1,7 +1,16 @@
 """What the search queries return, in DuckDB SQL, by the textbook route through postings."""
 
 from tremorlake.plans import dashboards_sql
-from tremorlake.plans._inputs_sql import MERGED_CTE, MONTH, WORD, calendar, extended_stats, search_matches, words
+from tremorlake.plans._inputs_sql import (
+    INGESTED_CTE,
+    MERGED_CTE,
+    MONTH,
+    WORD,
+    calendar,
+    extended_stats,
+    search_matches,
+    words,
+)
 
 _BM25 = """ln(1 + (field_docs - doc_freq + 0.5) / (doc_freq + 0.5))
     * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * dl / mean_length))"""
@@ -282,3 +291,37 @@ BATCH_SEARCH = f"WITH {INDEX_CTE} {_best_of_each_search(_both_fields())}"
 BATCH_FUZZY_SEARCH = f"WITH {INDEX_CTE} {_best_of_each_search(_fuzzy('place'))}"
 
 BATCH_PARTIAL_SEARCH = f"WITH {_GRAM_INDEX_CTE} {_best_of_each_search(_partial())}"
+
+SEARCH_RUN = f"""
+WITH {INDEX_CTE},
+hits AS (
+    SELECT * REPLACE (score + if(magnitude >= 4.5, 2, 0) + if(tsunami = 1, 3, 0) AS score)
+    FROM {_both_fields()} JOIN quake_catalog USING (id) JOIN saved_searches USING (search_id)
+    WHERE (min_magnitude IS NULL OR magnitude >= min_magnitude) AND type = 'earthquake'),
+listed AS (
+    SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY {_BEST_FIRST}, magnitude DESC NULLS LAST, id) AS rank
+    FROM hits QUALIFY rank <= coalesce(max_hits, 10))
+SELECT search_id, coalesce(rank, 0)::INT AS hit_rank, coalesce(total, 0) AS total_hits,
+    id, score, title, magnitude, place, time, depth, tsunami,
+    {marked("place", "place_held")} AS place_highlight, {marked("title", "title_held")} AS title_highlight
+FROM saved_searches LEFT JOIN (SELECT search_id, count(*) AS total FROM hits GROUP BY ALL) USING (search_id)
+LEFT JOIN listed USING (search_id)"""
+
+FEED_TO_SEARCH = f"""
+WITH {INGESTED_CTE}, quake_catalog AS (FROM ingested)
+SELECT search_mode, search_id, hit_rank, id, score, magnitude, place
+FROM (
+    SELECT 'word' AS search_mode, * FROM ({BATCH_SEARCH})
+    UNION ALL SELECT 'fuzzy', * FROM ({BATCH_FUZZY_SEARCH})
+    UNION ALL SELECT 'partial', * FROM ({BATCH_PARTIAL_SEARCH}))
+JOIN quake_catalog USING (id)"""
+
+STREAM_TEXT_INDEX = f"""
+WITH {MERGED_CTE}, {_index_cte(_event_texts("merged"))},
+spelt AS (SELECT id, field_name, string_agg(term, ' ' ORDER BY term) AS terms FROM tokens GROUP BY ALL),
+counted AS (
+    SELECT id, field_name, count(DISTINCT gram) AS different, count(*) AS total
+    FROM (SELECT id, field_name, {_GRAMS} AS gram FROM all_words) GROUP BY ALL)
+SELECT id, field_name, text AS field_text, coalesce(terms, '') AS terms,
+    coalesce(different, 0) AS distinct_grams, coalesce(total, 0) AS gram_occurrences
+FROM ({_event_texts("merged")}) NATURAL LEFT JOIN spelt NATURAL LEFT JOIN counted"""

@@ -46,6 +46,11 @@ def magnitude_frequency_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.magnitude_frequency(inputs.events(spark, data_dir))
 
 
+def declustered_frequency_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region's magnitude-frequency fit on its main shocks alone, since aftershocks bias it."""
+    return fits.declustered_frequency(inputs.spread_events(spark, data_dir))
+
+
 def tsunami_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of a tsunami flag for each later event, learnt from the earlier ones."""
     return _held_out_scores(spark, data_dir, classifiers.TSUNAMI_FLAG)

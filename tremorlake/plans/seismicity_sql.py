@@ -75,3 +75,10 @@ SELECT region, count(*) AS events, completeness, count(*) FILTER (size >= comple
         AS b_value,
     log10(fitted_events) + b_value * completeness AS a_value
 FROM binned JOIN modes USING (region) GROUP BY region, completeness"""
+
+DECLUSTERED_FREQUENCY_FIT = f"""
+WITH traced AS (SELECT * FROM quake_catalog JOIN ({AFTERSHOCK_CHAINS}) USING (id) WHERE type = 'earthquake'),
+fitted AS (WITH quake_catalog AS (FROM traced WHERE parent_id IS NULL) FROM ({MAGNITUDE_FREQUENCY_FIT}))
+SELECT region, regions.events, coalesce(fitted.events, 0) AS main_shocks, completeness,
+    coalesce(fitted_events, 0) AS fitted_events, b_value, a_value
+FROM (SELECT {REGION} AS region, count(*) AS events FROM traced GROUP BY ALL) regions LEFT JOIN fitted USING (region)"""

@@ -12,6 +12,10 @@ from tremorlake.operators.buckets import heatmap, summarise
 
 ALL_LAYER = "all"
 
+# The widths of the heatmap's buckets; depth is in km.
+MAGNITUDE_STEP = 0.5
+DEPTH_STEP = 25.0
+
 
 @dataclass(frozen=True)
 class Viewport:
@@ -63,6 +67,8 @@ def markers(events: DataFrame, view: Viewport, degrees: float = 0.25) -> DataFra
     return summarise(events.where(view.holds_event()), cell, measures)
 
 
-def magnitude_by_depth(events: DataFrame, magnitude_step: float = 0.5, depth_step: float = 25.0) -> DataFrame:
+def magnitude_by_depth(
+    events: DataFrame, magnitude_step: float = MAGNITUDE_STEP, depth_step: float = DEPTH_STEP
+) -> DataFrame:
     """The heatmap: events per occupied pair of magnitude and depth buckets."""
     return heatmap(events, {"magnitude": magnitude_step, "depth": depth_step})

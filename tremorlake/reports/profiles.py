@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.events import has_tsunami_flag
-from tremorlake.functions.measures import cardinality, extended_stats
-from tremorlake.operators.buckets import range_buckets, top_terms
+from tremorlake.functions.measures import Totals, cardinality, extended_stats
+from tremorlake.operators.buckets import range_buckets
 from tremorlake.operators.quantiles import percentile, value_counts
 from tremorlake.operators.rows import require
 
@@ -26,7 +26,7 @@ OVERALL_PERCENTS = (10, 25, 50, 75, 90, 95, 99)
 
 def magnitude_stats(events: DataFrame) -> DataFrame:
     """One row of extended statistics over all magnitudes."""
-    return events.agg(*_magnitude_stats())
+    return events.agg(*extended_stats("magnitude", count_name="magnitudes"))
 
 
 def magnitude_percentiles(events: DataFrame, percents: Sequence[int] = OVERALL_PERCENTS) -> DataFrame:
@@ -37,17 +37,20 @@ def magnitude_percentiles(events: DataFrame, percents: Sequence[int] = OVERALL_P
 
 def by_type(events: DataFrame, size: int = 10, percents: Sequence[int] = SCALE_PERCENTS) -> DataFrame:
     """The most used magnitude scales with statistics, percentiles, mean depth and distinct places."""
-    typed = require(events, "mag_type")
-    measures = [*_magnitude_stats(), F.avg("depth").alias("mean_depth")]
-    scales = top_terms(typed, "mag_type", size, "type_rank", measures)
-    quantiles = {f"p{percent}": percentile("magnitude", percent) for percent in percents}
-    spread = value_counts(typed, "magnitude", ["mag_type"]).groupBy("mag_type")
-    places = typed.groupBy("mag_type").agg(cardinality("place").alias("distinct_places"))
-    return (
-        scales.join(spread.agg(*(value.alias(name) for name, value in quantiles.items())), "mag_type")
-        .join(places, "mag_type")
-        .select(*scales.drop("mean_depth").columns, *quantiles, "mean_depth", "distinct_places")
+    typed, value = require(events, "mag_type"), F.col("magnitude").cast("double")
+    counts = value_counts(typed, "magnitude", ["mag_type"], [F.sum("depth").alias("km"), F.count("depth").alias("n")])
+    weighted = value * F.col("events")
+    totals = Totals(F.max("measured"), F.min(value), F.max(value), F.sum(weighted), F.sum(weighted * value))
+    scales = counts.groupBy("mag_type").agg(
+        F.sum("events").alias("events"),
+        *totals.described("magnitude", "magnitudes"),
+        *(percentile("magnitude", percent).alias(f"p{percent}") for percent in percents),
+        F.try_divide(F.sum("km"), F.sum("n")).alias("mean_depth"),
     )
+    scales = scales.join(typed.groupBy("mag_type").agg(cardinality("place").alias("distinct_places")), "mag_type")
+    ranked = scales.withColumn("type_rank", F.row_number().over(Window.orderBy(F.desc("events"), "mag_type")))
+    others = F.expr(f"sum(if(type_rank > {size}, events, 0)) OVER () AS other_events")
+    return ranked.select("type_rank", *scales.columns[:2], others, *scales.columns[2:]).where(f"type_rank <= {size}")
 
 
 def by_depth(events: DataFrame) -> DataFrame:
@@ -58,7 +61,3 @@ def by_depth(events: DataFrame) -> DataFrame:
         F.count_if(has_tsunami_flag()).alias("tsunami_events"),
     ]
     return range_buckets(events, "depth", DEPTH_RANGES, measures, counts=["tsunami_events"])
-
-
-def _magnitude_stats() -> list[Column]:
-    return extended_stats("magnitude", count_name="magnitudes")

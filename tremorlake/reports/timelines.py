@@ -1,11 +1,12 @@
-"""Activity over the UTC calendar."""
+"""Activity over the UTC calendar. Reports that take `rows` accept events or their `day_totals`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tremorlake.functions import utc
 from tremorlake.functions.events import SEVERITIES, has_tsunami_flag, severity
-from tremorlake.operators.buckets import date_histogram, top_terms_within
+from tremorlake.functions.measures import Totals
+from tremorlake.operators.buckets import date_histogram, fill_calendar, top_counts_within
 from tremorlake.operators.rows import require
 from tremorlake.operators.series import lagged_average, running_total
 
@@ -14,17 +15,25 @@ WEEKLY_SIGNIFICANT = 4.0
 MONTHLY_SIGNIFICANT = 4.5
 
 
-def weekly(events: DataFrame) -> DataFrame:
+def day_totals(events: DataFrame) -> DataFrame:
+    """One row per date and magnitude scale, from which the five reports below need no further scan."""
+    singles = _totals(events)
+    merge = {"least": F.min, "greatest": F.max}
+    measures = (merge.get(name, F.sum)(name).alias(name) for name in singles.drop("day", "mag_type").columns)
+    return singles.groupBy("day", "mag_type").agg(*measures)
+
+
+def weekly(rows: DataFrame) -> DataFrame:
     """Every week, empty ones too, with the mean magnitude of the weeks before and a running total."""
-    magnitude = F.col("magnitude").cast("double")
-    measures = [
-        F.avg(magnitude).alias("mean_magnitude"),
-        F.max(magnitude).alias("max_magnitude"),
-        F.min(magnitude).alias("min_magnitude"),
-        F.avg("depth").alias("mean_depth"),
-        F.count_if(magnitude >= WEEKLY_SIGNIFICANT).alias("significant"),
-    ]
-    return date_histogram(events, "time", "week", "week_start", measures, counts=["significant"]).withColumns(
+    weeks = _by_period(rows, "week", "week_start").agg(
+        F.sum("events").alias("events"),
+        F.try_divide(F.sum("magnitude_sum"), F.sum("magnitudes")).alias("mean_magnitude"),
+        F.max("greatest").alias("max_magnitude"),
+        F.min("least").alias("min_magnitude"),
+        F.try_divide(F.sum("depth_sum"), F.sum("depths")).alias("mean_depth"),
+        F.sum("weekly_significant").alias("significant"),
+    )
+    return fill_calendar(weeks, "week_start", "week", counts=["significant"]).withColumns(
         {
             "moving_magnitude": lagged_average("mean_magnitude", "week_start"),
             "running_total": running_total("events", "week_start"),
@@ -32,27 +41,32 @@ def weekly(events: DataFrame) -> DataFrame:
     )
 
 
-def monthly(events: DataFrame) -> DataFrame:
+def monthly(rows: DataFrame) -> DataFrame:
     """Every month, empty ones too, with its events, significant events and mean magnitude."""
-    measures = [
-        F.count_if(F.col("magnitude") >= MONTHLY_SIGNIFICANT).alias("significant"),
-        F.avg("magnitude").alias("mean_magnitude"),
-    ]
-    months = date_histogram(events, "time", "month", "month_key", measures, counts=["significant"])
-    return months.withColumn("month_key", utc.month_key("month_key"))
+    months = _by_period(rows, "month", "month_key").agg(
+        F.sum("events").alias("events"),
+        F.sum("monthly_significant").alias("significant"),
+        F.try_divide(F.sum("magnitude_sum"), F.sum("magnitudes")).alias("mean_magnitude"),
+    )
+    filled = fill_calendar(months, "month_key", "month", counts=["significant"])
+    return filled.withColumn("month_key", utc.month_key("month_key"))
 
 
-def weekly_types(events: DataFrame, size: int = 5) -> DataFrame:
+def weekly_types(rows: DataFrame, size: int = 5) -> DataFrame:
     """The most used magnitude scales of each week."""
-    dated = events.withColumn("week_start", utc.period_start("time", "week"))
-    return top_terms_within(dated, "week_start", "mag_type", size, "type_rank")
+    return _top_scales(rows, "week", "week_start", size)
 
 
-def monthly_types(events: DataFrame, size: int = 10) -> DataFrame:
+def monthly_types(rows: DataFrame, size: int = 10) -> DataFrame:
     """The most used magnitude scales of each month."""
-    dated = events.withColumn("month_key", utc.period_start("time", "month"))
-    scales = top_terms_within(dated, "month_key", "mag_type", size, "type_rank")
-    return scales.withColumn("month_key", utc.month_key("month_key"))
+    return _top_scales(rows, "month", "month_key", size).withColumn("month_key", utc.month_key("month_key"))
+
+
+def overall(rows: DataFrame) -> DataFrame:
+    """One row of extended statistics over all magnitudes, with or without a date."""
+    sums = F.sum("magnitude_sum"), F.sum("magnitude_squares")
+    totals = Totals(F.sum("magnitudes"), F.min("least"), F.max("greatest"), *sums)
+    return _totals(rows).agg(*totals.described("magnitude", "magnitudes"))
 
 
 def by_severity(events: DataFrame) -> DataFrame:
@@ -67,3 +81,29 @@ def by_severity(events: DataFrame) -> DataFrame:
     days = date_histogram(classed, "time", "day", "event_date", measures, counts=list(counts))
     rows = ", ".join(f"'{label}', {label}_events, {label}_flags" for label in SEVERITIES)
     return days.selectExpr("event_date", f"stack({len(SEVERITIES)}, {rows}) AS (severity, events, tsunami_events)")
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    """Totals as they are, and events as totals of one event each."""
+    if "magnitude_sum" in rows.columns:
+        return rows
+    return rows.withColumn("day", utc.day("time")).selectExpr(
+        "day",
+        "mag_type",
+        "1L AS events",
+        *(f"bigint({name} IS NOT NULL) AS {name}s" for name in ("magnitude", "depth")),
+        *(f"double(magnitude) AS {name}" for name in ("magnitude_sum", "least", "greatest")),
+        "double(magnitude) * magnitude AS magnitude_squares",
+        "double(depth) AS depth_sum",
+        f"if(magnitude >= {WEEKLY_SIGNIFICANT}, 1L, 0L) AS weekly_significant",
+        f"if(magnitude >= {MONTHLY_SIGNIFICANT}, 1L, 0L) AS monthly_significant",
+    )
+
+
+def _by_period(rows: DataFrame, unit: str, name: str, *by: str) -> GroupedData:
+    return require(_totals(rows), "day", *by).groupBy(F.trunc("day", unit).alias(name), *by)
+
+
+def _top_scales(rows: DataFrame, unit: str, name: str, size: int) -> DataFrame:
+    counts = _by_period(rows, unit, name, "mag_type").agg(F.sum("events").alias("events"))
+    return top_counts_within(counts, name, "mag_type", size, "type_rank")

@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import text
+from tremorlake.operators.rows import lookup_filter
+from tremorlake.schema import ARRIVAL
 from tremorlake.search import terms
 from tremorlake.search.analyzers import Analyzer
+from tremorlake.search.scoring import Corpus
+from tremorlake.session import cached, run_together
 from tremorlake.sources.scratch import materialized
-from tremorlake.sources.store import Table, Version, current_version, next_version
+from tremorlake.sources.store import Table, Version, current_version, next_version, numbered_version
 from tremorlake.sources.tables import literal_table
 
-# Each file is sorted by term, which takes no shuffle and lets a lookup skip most Parquet pages.
+# Files hold ranges of terms, so a lookup skips all others. The id splits a term that most events have.
 POSTINGS = Table(
     "postings",
     "id string, field_name string, term string, term_count int, field_length int",
     key=["id"],
-    sort_by=["term"],
+    sort_by=["term", "id"],
 )
 DICTIONARY = Table(
     "dictionary",
@@ -26,40 +30,65 @@ DICTIONARY = Table(
     key=["field_name", "term"],
     sort_by=["term"],
 )
+ARRIVALS = Table("arrivals", f"id string, arrival {ARRIVAL}", key=["id"], sort_by=["id"])
 
 
 @dataclass(frozen=True)
 class TextIndex:
-    """The index of some text fields of the catalog, kept at `path`."""
+    """The index of some text fields of the catalog, kept at `path`: its newest version, or a given one."""
 
     spark: SparkSession
     path: str
     analyzer: Analyzer
     fields: Sequence[str]
+    version: int | None = None
 
     def dictionary(self) -> DataFrame:
-        """The current dictionary, which a `Corpus` can use in place of its statistics scan."""
+        """The dictionary, which a `Corpus` can use in place of its statistics scan."""
         return self._current().read(DICTIONARY)
 
-    def build(self, events: DataFrame) -> None:
-        """Index `events`, in place of whatever was indexed before."""
-        with next_version(self.spark, self.path) as draft:
-            draft.notes["recipe"] = self._recipe()
-            postings = draft.replace(POSTINGS, terms.postings(events, self.analyzer, self.fields))
-            draft.replace(DICTIONARY, _summed(_contributions(postings, +1)))
+    def postings(self) -> DataFrame:
+        return terms.real_terms(self._current().read(POSTINGS))
 
-    def refresh(self, changed: DataFrame) -> None:
-        """Index new and replaced events, given once per id; only their terms are counted again.
+    def corpus(self, events: DataFrame) -> Corpus:
+        """The indexed events, ready to be searched with the help of this index."""
+        version = self._current()
+        return Corpus(events, self.analyzer, version.read(DICTIONARY), version.read(POSTINGS))
 
-        The old postings of these ids are withdrawn first, so a repeated refresh changes nothing.
+    def build(self, events: DataFrame) -> int:
+        """Index `events`, in place of whatever was indexed before, and return the new version."""
+        with next_version(self.spark, self.path, based_on=0) as draft:
+            draft.notes["recipe"] = self._recipe()
+            postings = materialized(terms.postings(events, self.analyzer, self.fields))
+            run_together(
+                self.spark,
+                lambda: draft.replace(POSTINGS, postings),
+                lambda: draft.replace(DICTIONARY, _summed(_contributions(postings, +1))),
+            )
+        return draft.number
+
+    def refresh(self, changed: DataFrame, former: DataFrame | None = None) -> int:
+        """Index new and replaced events, given once per id, and return the new version.
+
+        Only their terms are counted again. Their old postings are withdrawn first, so a repeated refresh
+        changes nothing; given the `former` rows of these ids, no stored postings are read for that.
+        If the events have an `arrival`, none replaces one that arrived later.
         """
-        ids = changed.select("id")
-        old = self._current().read(POSTINGS).join(ids, "id", "left_semi")
-        with next_version(self.spark, self.path) as draft:
+        with next_version(self.spark, self.path, based_on=self._current().number) as draft:
+            if "arrival" in changed.columns:
+                known = draft.read(ARRIVALS).where(lookup_filter(changed, "id")).toDF("id", "indexed_arrival")
+                changed = changed.join(known, "id", "left").where("(arrival <= indexed_arrival) IS NOT TRUE")
+                draft.update(ARRIVALS, changed)
+            ids = changed.select("id")
+            if former is None:
+                old = draft.read(POSTINGS).join(ids, "id", "left_semi")
+            else:
+                old = terms.postings(former, self.analyzer, self.fields)
             new = draft.update(POSTINGS, terms.postings(changed, self.analyzer, self.fields), clear=ids)
-            shifts = materialized(_summed(_contributions(new, +1).unionByName(_contributions(old, -1))))
-            stored = draft.read(DICTIONARY).join(shifts, list(DICTIONARY.key), "left_semi")
-            draft.update(DICTIONARY, _summed(stored.unionByName(shifts)).where("doc_freq > 0"), clear=shifts)
+            with cached(_summed(_contributions(new, +1).unionByName(_contributions(old, -1)))) as shifts:
+                stored = draft.read(DICTIONARY).join(shifts, list(DICTIONARY.key), "left_semi")
+                draft.update(DICTIONARY, _summed(stored.unionByName(shifts)).where("doc_freq > 0"), clear=shifts)
+        return draft.number
 
     def lookup(self, field: str, query: str) -> DataFrame:
         """(id, score) of the matching events, from the query's postings alone.
@@ -91,7 +120,10 @@ class TextIndex:
 
     def _current(self) -> Version:
         """The stored index, checked: one built by another analyzer would silently give wrong scores."""
-        version = current_version(self.spark, self.path)
+        if self.version is None:
+            version = current_version(self.spark, self.path)
+        else:
+            version = numbered_version(self.spark, self.path, self.version)
         if version.notes.get("recipe") != self._recipe():
             raise ValueError(f"{self.path} holds no index of these fields by this analyzer")
         return version

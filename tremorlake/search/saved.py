@@ -6,7 +6,7 @@ for any number of searches. Before that join, events that no search can tell apa
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import text, utc
@@ -17,10 +17,12 @@ from tremorlake.operators.rows import require, rows_if_few
 from tremorlake.operators.series import running_total
 from tremorlake.search import terms
 from tremorlake.search.analyzers import Analyzer, WordAnalyzer
-from tremorlake.search.combining import best_of
+from tremorlake.search.combining import best_of, sum_of
 from tremorlake.search.expansion import close_terms, own_terms
-from tremorlake.search.requests import TEXT_FIELDS
+from tremorlake.search.highlights import with_highlights
+from tremorlake.search.requests import FIELD_BOOSTS, SHOWN_FIELDS, TEXT_FIELDS, notability_boosts
 from tremorlake.search.scoring import Corpus
+from tremorlake.session import shuffle_partitions
 from tremorlake.sources.scratch import materialized
 
 DEFAULT_MAX_HITS = 10
@@ -35,29 +37,33 @@ PASSES_FLOOR = "min_magnitude IS NULL OR magnitude >= min_magnitude"
 
 def top_hits(catalog: Corpus, searches: DataFrame, boosts: Mapping[str, float], fuzzy: bool = False) -> DataFrame:
     """Each search's best `max_hits` events above its floor, scored by their best boosted field."""
-    asked = _with_tokens(searches.fillna(DEFAULT_MAX_HITS, ["max_hits"]), catalog.analyzer).where("max_hits > 0")
-    weights = materialized(_weights(catalog, asked, boosts, fuzzy))
-    outline = rows_if_few(weights.select("term", "min_magnitude", "max_hits"), MAX_INLINED_TERMS)
-    if outline is None:
-        wanted, floors, most_hits = None, None, weights.agg(F.max("max_hits")).first()[0]
-    else:
-        wanted, floors = {row.term for row in outline}, {row.min_magnitude for row in outline} - {None}
-        most_hits = max((row.max_hits for row in outline), default=1)
-    matching = terms.holding(catalog.rows, catalog.analyzer, dict.fromkeys(boosts, wanted))
-
-    hit = ["id", "search_id", "max_hits"]
-    scores = (
-        terms.per_field(_contenders(matching, list(boosts), floors, most_hits), boosts, "id", "magnitude")
-        .withColumn("term", F.explode("terms"))
-        .join(weights if outline is None else F.broadcast(weights), ["field_name", "term"])
-        .where(PASSES_FLOOR)
-        .groupBy(*hit, "field_name", "unit", "weight", "field_length", "mean_length")
-        .agg(F.expr(f"weight * {text.saturation('count(*)')} AS score"))
-        .groupBy(*hit)
-        .agg(best_of(*(F.expr(f"sum(if(field_name = '{field}', score, NULL))") for field in boosts)).alias("score"))
-    )
-    ranked = top_k_per_group(scores, ["search_id"], most_hits, by_score("id"), "hit_rank")
-    return ranked.where("hit_rank <= max_hits").select("search_id", "hit_rank", "id", "score")
+    wanted = searches.fillna(DEFAULT_MAX_HITS, ["max_hits"]).where("max_hits > 0")
+    batch = _Batch(catalog, wanted, boosts, fuzzy)
+    return batch.first_of(batch.scores(), by_score("id")).select("search_id", "hit_rank", "id", "score")
+
+
+def responses(catalog: Corpus, searches: DataFrame, fuzzy: bool = False) -> DataFrame:
+    """Every search answered like `requests.ranked_search`, for events of its `event_type` unless that is null.
+
+    A search that lists no hit has one row of rank 0, which holds only its total.
+    """
+    batch = _Batch(catalog, searches.fillna(DEFAULT_MAX_HITS, ["max_hits"]), FIELD_BOOSTS, fuzzy)
+
+    def of_wanted_type(rows: DataFrame) -> DataFrame:
+        typed = rows.join(searches.select("search_id", "event_type"), "search_id")
+        return typed.where("event_type IS NULL OR type = event_type")
+
+    scores = of_wanted_type(batch.scores(telling=["magnitude", "tsunami", "type"]))
+    boosted = scores.withColumn("score", sum_of("score", *notability_boosts()))
+    first = batch.first_of(boosted, by_score(F.desc_nulls_last("magnitude"), "id"))
+    hits = first.select("search_id", "hit_rank", "id", "score").join(catalog.rows, "id")
+    held = {f"{f}_terms": F.array_intersect(F.expr(catalog.analyzer.tokens(f)), f"{f}_terms") for f in TEXT_FIELDS}
+    marked = with_highlights(hits.join(batch.terms(), "search_id").withColumns(held), *TEXT_FIELDS)
+
+    totals = of_wanted_type(batch.counts(["type"])).groupBy("search_id").agg(F.sum("events").alias("total_hits"))
+    answered = searches.select("search_id").join(totals, "search_id", "left").join(marked, "search_id", "left")
+    shown = ["id", "score", *SHOWN_FIELDS, "tsunami", *(f"{field}_highlight" for field in TEXT_FIELDS)]
+    return answered.fillna(0, ["hit_rank", "total_hits"]).select("search_id", "hit_rank", "total_hits", *shown)
 
 
 def close_spellings(catalog: Corpus, searches: DataFrame, field: str) -> DataFrame:
@@ -124,6 +130,57 @@ def matches(events: DataFrame, searches: DataFrame, analyzer: WordAnalyzer) -> D
     )
 
 
+class _Batch:
+    """The weights of some searches' terms, and the events that hold any of them."""
+
+    def __init__(self, catalog: Corpus, searches: DataFrame, boosts: Mapping[str, float], fuzzy: bool):
+        self._fields = list(boosts)
+        self._weights = materialized(_weights(catalog, _with_tokens(searches, catalog.analyzer), boosts, fuzzy))
+        outline = rows_if_few(self._weights.select("term", "min_magnitude", "max_hits"), MAX_INLINED_TERMS)
+        if outline is None:
+            wanted, self._floors, depths = None, None, self._weights.agg(F.max("max_hits")).first()
+        else:
+            wanted, self._floors = {row.term for row in outline}, {row.min_magnitude for row in outline} - {None}
+            depths = [row.max_hits for row in outline]
+        self._joinable_weights = self._weights if outline is None else F.broadcast(self._weights)
+        self._most_hits = max([1, *depths])
+        self._matching = terms.holding(catalog.rows, catalog.analyzer, dict.fromkeys(boosts, wanted))
+
+    def scores(self, telling: Sequence[str] = ()) -> DataFrame:
+        """The scores of the events that can be hits, if besides the score only the `telling` columns rank them."""
+        hit = ["id", "search_id", "max_hits", *telling]
+        contenders = _contenders(self._matching, self._fields, self._floors, self._most_hits, telling)
+        by_field = (F.expr(f"sum(if(field_name = '{field}', score, NULL))") for field in self._fields)
+        return (
+            self._meetings(contenders, "id", "tie_rank", *telling)
+            .where("tie_rank <= max_hits")
+            .groupBy(*hit, "field_name", "unit", "weight", "field_length", "mean_length")
+            .agg(F.expr(f"weight * {text.saturation('count(*)')} AS score"))
+            .groupBy(*hit)
+            .agg(best_of(*by_field).alias("score"))
+        )
+
+    def first_of(self, scores: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        return top_k_per_group(scores, ["search_id"], self._most_hits, order, "hit_rank").where("hit_rank <= max_hits")
+
+    def counts(self, by: Sequence[str]) -> DataFrame:
+        """Rows of search_id, `by` and `events`, in which each match of a search is counted once."""
+        kind = ["magnitude", *by, *(f"{field}_{part}" for field in self._fields for part in ("terms", "length"))]
+        alike = summarise(self._matching, kind).withColumn("kind", F.struct(*kind))
+        return self._meetings(alike, "kind", "events", *by).select("search_id", "kind", "events", *by).distinct()
+
+    def terms(self) -> DataFrame:
+        """For each search, the terms that it looks for as <field>_terms."""
+        listed = (F.expr(f"collect_set(if(field_name = '{f}', term, NULL)) AS {f}_terms") for f in self._fields)
+        return self._weights.groupBy("search_id").agg(*listed)
+
+    def _meetings(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """Each term of each row with the searches that look for it and whose floor the row passes."""
+        fields = terms.per_field(rows, self._fields, *dict.fromkeys(["magnitude", *keep]))
+        held = fields.withColumn("term", F.explode("terms"))
+        return held.join(self._joinable_weights, ["field_name", "term"]).where(PASSES_FLOOR)
+
+
 def _with_tokens(searches: DataFrame, analyzer: Analyzer) -> DataFrame:
     return searches.selectExpr("* EXCEPT (query_text)", f"array_distinct({analyzer.tokens('query_text')}) AS tokens")
 
@@ -150,9 +207,11 @@ def _expansions(catalog: Corpus, asked: DataFrame, fields: Sequence[str], fuzzy:
 def _weights(catalog: Corpus, asked: DataFrame, boosts: Mapping[str, float], fuzzy: bool) -> DataFrame:
     """What each term is worth to each search in each field. Terms of one `unit` are counted together."""
     boost = f"map({', '.join(f'{text.quoted(field)}, {float(value)}D' for field, value in boosts.items())})[field_name]"
+    total = f"max(if(term = '{terms.FIELD_TOTAL}', {{}}, NULL)) OVER (PARTITION BY field_name)".format
+    statistics = {"field_docs": F.expr(total("doc_freq")), "mean_length": F.expr(total("occurrences / doc_freq"))}
     commonest = F.max("doc_freq").over(Window.partitionBy("field_name", "query_term"))
     return (
-        terms.with_field_statistics(materialized(_expansions(catalog, asked, list(boosts), fuzzy)))
+        terms.real_terms(_expansions(catalog, asked, list(boosts), fuzzy).withColumns(statistics))
         .withColumn("doc_freq", commonest)
         .join(asked.withColumn("query_term", F.explode("tokens")), "query_term")
         .selectExpr(
@@ -164,7 +223,7 @@ def _weights(catalog: Corpus, asked: DataFrame, boosts: Mapping[str, float], fuz
 
 
 def _contenders(
-    matching: DataFrame, fields: Sequence[str], floors: Collection[float] | None, most_hits: int
+    matching: DataFrame, fields: Sequence[str], floors: Collection[float] | None, most_hits: int, telling: Sequence[str]
 ) -> DataFrame:
     """The events that can be among the best `most_hits` of some search.
 
@@ -177,6 +236,6 @@ def _contenders(
         passed = f"size(filter(array({', '.join(f'{at!r}D' for at in sorted(floors))}), at -> magnitude >= at))"
     kinds = ", '|', ".join(f"if(size({f}_terms) > 0, string({f}_length), ''), sort_array({f}_terms)" for f in fields)
     described = matching.selectExpr("*", f"concat_ws(' ', {kinds}) AS kind", f"{passed} AS passed")
-    first = top_k_per_group(described, ["kind", "passed"], most_hits, ["id"], "tie_rank")
+    first = top_k_per_group(described, ["kind", "passed", *telling], most_hits, ["id"], "tie_rank")
     # Partitioned by id, the sums over each event's terms that follow need no further shuffle.
-    return first.repartition(int(first.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    return first.repartition(shuffle_partitions(first.sparkSession), "id")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tremorlake.functions import text
+from tremorlake.functions.spelling import MAX_EDITS
+from tremorlake.operators.rows import MAX_LOOKUP_VALUES, any_of, lookup_filter
 from tremorlake.search import terms
 from tremorlake.search.analyzers import AnalysedQuery, Analyzer
 from tremorlake.search.expansion import close_terms
@@ -36,14 +38,16 @@ class Match:
 class Corpus:
     """A table to search.
 
-    With the `dictionary` of a stored index, the statistics need no scan. For `long_texts`, which
-    cost far more to tokenise than their matches cost to keep, both phases share one pass, and the
-    hits come without the texts.
+    With the `dictionary` of a stored index, the statistics need no scan, and with its `postings`
+    a search for rare terms reads only the rows that hold them. For `long_texts`, which cost far more
+    to tokenise than their matches cost to keep, both phases share one pass, and the hits come
+    without the texts.
     """
 
     rows: DataFrame
     analyzer: Analyzer
     dictionary: DataFrame | None = None
+    postings: DataFrame | None = None
     long_texts: bool = False
 
     def frequencies(self, wanted: terms.Wanted) -> DataFrame:
@@ -77,9 +81,16 @@ class Corpus:
             hits = analysed.withColumns(held).where(terms.has_terms(counted))
         else:
             weights = _Weights(queries, self.frequencies(counted), self.analyzer)
-            hits = terms.holding(self.rows, self.analyzer, weights.wanted())
+            hits = terms.holding(self._candidates(weights), self.analyzer, weights.wanted())
         return hits.selectExpr("*", *(f"{weights.score(clause)} AS {name}" for name, clause in clauses.items()))
 
+    def _candidates(self, weights: "_Weights") -> DataFrame:
+        """Once the matches lie on most pages of the table, a scan is cheaper than a join with their postings."""
+        if self.postings is None or weights.most_matches() > MAX_LOOKUP_VALUES:
+            return self.rows
+        asked = self.postings.where(any_of("term", set().union(*weights.wanted().values())))
+        return self.rows.where(lookup_filter(asked.where(F.col("field_name").isin(*weights.wanted())), "id"))
+
 
 def _terms_to_count(queries: Mapping[Match, AnalysedQuery]) -> terms.Wanted:
     """Each field's query terms, or all its terms if close spellings must be found among them."""
@@ -115,6 +126,9 @@ class _Weights:
             wanted[clause.field].update(*(unit.terms for unit in units))
         return wanted
 
+    def most_matches(self) -> int:
+        return sum(row.doc_freq for (_, term), rows in self._found.items() if term != terms.FIELD_TOTAL for row in rows)
+
     def score(self, clause: Match) -> str:
         """SQL for the summed score of the units that a row holds; null if it holds none."""
         units = self._units[clause]
@@ -146,7 +160,8 @@ class _Weights:
         if any(clause.fuzzy for clause in queries):
             rows = ({"field_name": field, "query_term": term} for field, term in sorted(asked))
             table = literal_table(dictionary.sparkSession, "field_name string, query_term string", rows)
-            entries = close_terms(table, dictionary)
+            lengths = {len(term) + change for _, term in asked for change in range(-MAX_EDITS, MAX_EDITS + 1)}
+            entries = close_terms(table, dictionary.where(F.length("term").isin(*lengths)))
         else:
             known = dictionary.where(text.is_one_of("term", {term for _, term in asked}))
             entries = known.selectExpr("*", "term AS query_term", "1D AS weight")

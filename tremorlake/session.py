@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, wraps
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,12 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Without this, a small cached batch keeps all shuffle partitions and is written as that many files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A key given twice in one feature should not cost the whole page.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streaming state grows with the number of ids, so it belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # A stream then uploads only what each batch changed in its state.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs repeat many small plans, whose generated classes soon overflow the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -31,6 +27,8 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; without `master`, spark-submit chooses it."""
@@ -44,6 +42,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a SQL setting a value for a short block, and leave the caller's session as it was."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
     """Remember expressions that are slow to build, for as long as their Spark context lives."""
     remembered = cache(lambda context, *arguments: build(*arguments))

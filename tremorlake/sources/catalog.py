@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from tremorlake.functions import utc
 from tremorlake.functions.events import location, severity
 from tremorlake.operators.latest import latest
-from tremorlake.operators.rows import drop_fields, empty_as_null, select_fields
+from tremorlake.operators.rows import drop_fields, empty_as_null, lookup_filter, select_fields
 from tremorlake.schema import ANALYSIS_FIELDS, ARRIVAL, DOCUMENT_FIELDS, EVENT, EVENT_FIELDS, ddl
 from tremorlake.sources.files import Location
-from tremorlake.sources.store import Draft, Table, current_version, version_names
+from tremorlake.sources.store import Draft, Table, current_version, is_versioned
 
 CATALOG = Table(
     "catalog",
     f"{ddl(DOCUMENT_FIELDS)}, arrival {ARRIVAL}, month string",
     key=["id"],
     partition_by=["month"],
+    sort_by=["id"],
 )
 
 NO_FILES = "UNABLE_TO_INFER_SCHEMA"
@@ -79,7 +80,7 @@ def absent_fields(spark: SparkSession, path: str) -> list[str]:
 
 def is_plain_parquet(spark: SparkSession, path: str) -> bool:
     """Whether something other than a versioned catalog is at `path`."""
-    return Location(spark, path).exists() and not any(version_names(spark, path))
+    return Location(spark, path).exists() and not is_versioned(spark, path)
 
 
 def replace_documents(draft: Draft, events: DataFrame) -> None:
@@ -93,6 +94,7 @@ def upsert_documents(draft: Draft, events: DataFrame, arrived_by: str) -> DataFr
 
     Only the changed rows are written, and returned. Only stored rows that arrived after the batch
     began can overrule it, so Parquet statistics let a batch that comes in order skip the catalog.
+    A small batch reads only the pages of its own ids, however far apart its partitions' offsets lie.
     """
     if draft.notes.setdefault("arrived_by", arrived_by) != arrived_by:
         raise ValueError(
@@ -100,7 +102,7 @@ def upsert_documents(draft: Draft, events: DataFrame, arrived_by: str) -> DataFr
             f"of the {arrived_by}; start a new catalog from it instead"
         )
     first_position = events.agg(F.min("arrival.position")).scalar()
-    stored = draft.read(CATALOG).where(F.col("arrival.position") >= first_position)
+    stored = draft.read(CATALOG).where(lookup_filter(events, "id") & (F.col("arrival.position") >= first_position))
     overruled = (F.col("id") == F.col("stored_id")) & (F.col("arrival") <= F.col("stored_arrival"))
     winners = latest(events.select(*EVENT_FIELDS, "arrival"), "id", "arrival").join(
         stored.selectExpr("id AS stored_id", "arrival AS stored_arrival"), overruled, "left_anti"

@@ -10,7 +10,7 @@ from tremorlake.schema import EVENT_FIELDS, FEED_PAGE
 from tremorlake.session import built_once
 from tremorlake.sources.json_text import with_parsed_json
 from tremorlake.sources.store import Table
-from tremorlake.sources.tables import read_whole_files, spread
+from tremorlake.sources.tables import read_whole_files, spread, stream_whole_files
 
 PAGE_BODY = "struct<features: variant>"
 
@@ -54,8 +54,12 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     files = read_whole_files(spark, path, ".geojson")
     if files is None:
         return spread(spark.read.schema(FEED_PAGE).parquet(path), "page_id")
-    pages = files.toDF("page_id", "fetched_at", "body").selectExpr("*", "'history' AS phase", "200 AS http_status")
-    return pages.to(StructType.fromDDL(FEED_PAGE))
+    return _as_pages(files, "history")
+
+
+def stream_answers(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Follow a folder of downloaded .geojson files as successful live pages."""
+    return _as_pages(stream_whole_files(spark, folder, ".geojson", files_per_batch), "live")
 
 
 def with_page_status(pages: DataFrame, declared: str = PAGE_BODY) -> DataFrame:
@@ -68,7 +72,7 @@ def with_page_status(pages: DataFrame, declared: str = PAGE_BODY) -> DataFrame:
 def unpack(pages: DataFrame) -> DataFrame:
     """One row per feature and one per unusable page, from a table or a stream.
 
-    Each has its origin, the event fields and a `reject_reason`, which is null for an accepted
+    Each has its origin, its phase, the event fields and a `reject_reason`, which is null for an accepted
     feature. Rejected rows keep their JSON as `payload`.
     """
     # The body is let go before the features are multiplied, so that it is never copied for each.
@@ -77,7 +81,7 @@ def unpack(pages: DataFrame) -> DataFrame:
         .withColumn("rejected_body", F.expr("if(page_problem IS NULL, NULL, body)"))
         .selectExpr("*", "posexplode_outer(try_cast(page.features AS array<variant>)) AS (position, element)")
         .where("position IS NOT NULL OR page_problem IS NOT NULL")
-        .select("fetched_at", "page_id", "page_problem", "rejected_body", "position", "element")
+        .select("fetched_at", "page_id", "phase", "page_problem", "rejected_body", "position", "element")
     )
     features = with_costly_column(elements, "feature", F.col("element").try_cast(FEATURE))
     reason = """CASE WHEN page_problem IS NOT NULL THEN page_problem
@@ -87,6 +91,7 @@ def unpack(pages: DataFrame) -> DataFrame:
     return features.select("*", *_event_fields()).selectExpr(
         "fetched_at",
         "page_id",
+        "phase",
         "position + 1 AS feature_no",
         *EVENT_FIELDS,
         f"{reason} AS reject_reason",
@@ -104,6 +109,11 @@ def rejected(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("reject_reason IS NOT NULL").select("page_id", "feature_no", "reject_reason", "payload")
 
 
+def _as_pages(files: DataFrame, phase: str) -> DataFrame:
+    pages = files.toDF("page_id", "fetched_at", "body").withColumns({"phase": F.lit(phase), "http_status": F.lit(200)})
+    return pages.to(StructType.fromDDL(FEED_PAGE))
+
+
 @built_once
 def _event_fields() -> tuple[Column, ...]:
     feature = F.col("feature")

@@ -1,5 +1,6 @@
 """The few file system calls that jobs need, for any location that Spark can read."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -51,11 +52,21 @@ class Location:
 
     def create(self, text: str) -> None:
         """Write a new file that appears complete or not at all; an existing one is an error."""
-        pending = self._path.suffix(".pending")
+        pending = self._path.suffix(f".{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(pending, self._path):
+        self._take_over(pending)
+
+    def create_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def create_from(self, finished: "Location") -> None:
+        """Move here a folder that this run has just written, so that it appears complete or not at all."""
+        self._take_over(finished._path)
+
+    def _take_over(self, source) -> None:
+        if self.exists() or not self._system.rename(source, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by someone else")

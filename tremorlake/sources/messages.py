@@ -5,9 +5,10 @@ A topic location is a Parquet file or folder of messages, or kafka://host:port/n
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorlake.functions.numbers import floor_div
 from tremorlake.schema import EVENT_FIELDS, MESSAGE
 from tremorlake.sources.json_text import event_json, raw_event, typed_field, with_parsed_json
 from tremorlake.sources.kafka import KafkaTopic
@@ -30,14 +31,15 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
     """All messages now in the topic."""
     if topic := KafkaTopic.at(location):
         return topic.load(spark.read)
-    return spread(spark.read.schema(MESSAGE).parquet(location), *POSITION)
+    stored = spark.read.schema(MESSAGE).parquet(location, recursiveFileLookup=True)
+    return _with_checked_position(spread(stored, *POSITION))
 
 
 def stream_topic(spark: SparkSession, location: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The topic as a stream from its earliest message."""
     if topic := KafkaTopic.at(location):
         return topic.load(spark.readStream)
-    return stream_parquet(spark, location, MESSAGE, POSITION, files_per_batch)
+    return _with_checked_position(stream_parquet(spark, location, MESSAGE, POSITION, files_per_batch))
 
 
 def encode(events: DataFrame, *keep: Column | str) -> DataFrame:
@@ -86,6 +88,22 @@ def with_arrival(messages: DataFrame) -> DataFrame:
     return messages.withColumn("arrival", F.expr(f"struct({order})"))
 
 
+def with_arrival_no(sent: DataFrame) -> DataFrame:
+    """Add each message's place among those of its key, by offset. A hot key is numbered block by block."""
+    blocked = sent.withColumn("_block", floor_div(F.col("msg_offset"), OFFSETS_PER_BLOCK))
+    block = ["msg_key", "_block"]
+    before = F.sum("count").over(Window.partitionBy("msg_key").orderBy("_block")) - F.col("count")
+    earlier = blocked.groupBy(block).count().select(*block, before.alias("arrival_no"))
+    number = F.col("arrival_no") + F.row_number().over(Window.partitionBy(block).orderBy("msg_offset"))
+    return blocked.join(earlier, block, "left").withColumn("arrival_no", number).drop("_block")
+
+
 def arriving_events(messages: DataFrame, fields: Collection[str] = EVENT_FIELDS) -> DataFrame:
     """The events of the valid messages, each with its `arrival`."""
     return with_arrival(valid(decode(messages, fields)))
+
+
+def _with_checked_position(deliveries: DataFrame) -> DataFrame:
+    """Without positions, all messages would pass for deliveries of one, so reading them is an error."""
+    refusal = F.raise_error("This is no topic: a message lacks its partition or offset")
+    return deliveries.withColumns({name: F.coalesce(name, refusal) for name in POSITION})

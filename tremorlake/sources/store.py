@@ -1,12 +1,14 @@
 """Versioned output folders, which make plain Parquet safe to replace and to update.
 
-Each write goes to a new numbered folder and counts only once its manifest exists. So readers see
-all tables of one version or all of the next, a failed job changes nothing, and no file is ever
-overwritten or deleted. An update writes only the changed keys, as a part that readers lay over
-the earlier parts. A location takes one writer at a time.
+Each write goes to a new folder and counts only once a manifest with the next number names it. So
+readers see all tables of one version or all of the next, a failed job changes nothing, and no file is
+ever overwritten or deleted. Of two writers that start from the same version, the second to finish
+fails. An update writes only the changed keys, as a part that readers lay over the earlier parts.
 """
 
 import json
+import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -23,17 +25,23 @@ from tremorlake.sources.files import Location
 from tremorlake.sources.tables import literal_table
 
 VERSION_DIGITS = 10
-MANIFEST = "_manifest.json"
+MANIFESTS = "_manifests"
 
 # Parts are merged when a table has more than this many. A part is rewritten only once the parts
 # after it reach the given share of its size, so a row is rewritten a logarithmic number of times.
 MAX_PARTS = 12
 REWRITE_SHARE = 0.25
 
+# What a lookup in a sorted table reads for each value.
+ROWS_PER_SORTED_PAGE = 2_000
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. An update replaces all rows of a `key`; without one it only adds rows."""
+    """A stored table. An update replaces all rows of a `key`; without one it only adds rows.
+
+    With `sort_by`, its files hold separate ranges of those columns, so that a lookup skips most of them.
+    """
 
     name: str
     schema: str
@@ -54,13 +62,15 @@ class Version:
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
+        self.number: int = manifest.get("number", 0)
         self.parts: dict[str, list[str]] = dict(manifest.get("parts", {}))
         self.tables = {declared["name"]: Table(**declared) for declared in manifest.get("tables", [])}
         self.notes: dict[str, Any] = dict(manifest.get("notes", {}))
 
     @property
     def manifest(self) -> dict:
-        return {"tables": [asdict(table) for table in self.tables.values()], "parts": self.parts, "notes": self.notes}
+        tables = [asdict(table) for table in self.tables.values()]
+        return {"number": self.number, "folder": self.name, "tables": tables, "parts": self.parts, "notes": self.notes}
 
     @property
     def exists(self) -> bool:
@@ -89,7 +99,8 @@ class Version:
     def unused_folders(self) -> list[str]:
         """Older version folders that this version does not need, for the operator to expire."""
         used = {part.partition("/")[0] for parts in self.parts.values() for part in parts}
-        older = (name for name in version_names(self.spark, self.root) if self.exists and name < self.name)
+        folders = Location(self.spark, self.root).names("v" + "[0-9]" * VERSION_DIGITS + "-*")
+        older = (name for name in folders if name < _label(self.number + 1) and name != self.name)
         return [f"{self.root}/{name}" for name in older if name not in used]
 
     def _read_rows(self, table: Table, parts: Sequence[str]) -> DataFrame:
@@ -111,8 +122,8 @@ class Version:
 class Draft(Version):
     """The next version of a location while it is written. It reads its own writes."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, manifest: Mapping):
-        super().__init__(spark, root, name, manifest)
+    def __init__(self, spark: SparkSession, root: str, number: int, inherited: Mapping):
+        super().__init__(spark, root, f"{_label(number)}-{uuid.uuid4().hex[:8]}", {**inherited, "number": number})
         self._folder_numbers = count(1)
 
     def create(self, table: Table) -> None:
@@ -154,7 +165,9 @@ class Draft(Version):
 
     def _add_rows(self, table: Table, rows: DataFrame) -> DataFrame:
         rows = rows.to(StructType.fromDDL(table.schema))
-        if table.partition_by:
+        if table.sort_by:
+            rows = rows.repartitionByRange(*table.partition_by, *table.sort_by)
+        elif table.partition_by:
             # Unlike a repartition, a rebalance splits a partition that holds much of the table.
             rows = rows.hint("rebalance", *table.partition_by)
         return self._read_rows(table, [self._add_part(table, rows, table.partition_by)])
@@ -167,31 +180,42 @@ class Draft(Version):
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *table.sort_by)
         part = f"{self.name}/{table.name}-{next(self._folder_numbers)}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{part}")
+        options = {"parquet.page.row.count.limit": ROWS_PER_SORTED_PAGE} if table.sort_by else {}
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.root}/{part}")
         self.parts[table.name] = [*self.parts[table.name], part]
         return part
 
 
 def current_version(spark: SparkSession, root: str) -> Version:
-    """The newest complete version at `root`, or an empty state if there is none."""
-    for name in version_names(spark, root):
-        manifest = Location(spark, f"{root}/{name}/{MANIFEST}")
-        if manifest.exists():
-            return Version(spark, root, name, json.loads(manifest.read_text()))
-    return Version(spark, root, None, {})
+    """The newest version at `root`, or an empty state. Numbers have no gaps, so it is found without a listing."""
+
+    def is_missing(number: int) -> bool:
+        return not _manifest_file(spark, root, number).exists()
+
+    beyond = next(2**doublings for doublings in count() if is_missing(2**doublings))
+    return numbered_version(spark, root, bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1)
+
+
+def numbered_version(spark: SparkSession, root: str, number: int) -> Version:
+    """The version with that number; 0 is the empty state before the first."""
+    manifest = json.loads(_manifest_file(spark, root, number).read_text()) if number else {}
+    return Version(spark, root, manifest.get("folder"), manifest)
 
 
 @contextmanager
-def next_version(spark: SparkSession, root: str, afresh: bool = False) -> Iterator[Draft]:
+def next_version(spark: SparkSession, root: str, based_on: int | None = None) -> Iterator[Draft]:
     """Write a version in a block; it is published only if the block ends without an error.
 
-    It begins with the tables and notes of the current version, or `afresh` with none.
+    It begins with the tables and notes of the current version, or of the one that it is `based_on`.
+    If another writer has published in the meantime, this one fails with a FileExistsError.
     """
-    last_number = int(next(version_names(spark, root), "v0").removeprefix("v"))
-    inherited = {} if afresh else current_version(spark, root).manifest
-    draft = Draft(spark, root, f"v{last_number + 1:0{VERSION_DIGITS}d}", inherited)
+    current = current_version(spark, root)
+    if not current.exists:
+        Location(spark, f"{root}/{MANIFESTS}").create_folder()
+    base = current if based_on is None else numbered_version(spark, root, based_on)
+    draft = Draft(spark, root, current.number + 1, base.manifest)
     yield draft
-    Location(spark, draft.path(MANIFEST)).create(json.dumps(draft.manifest, indent=2))
+    _manifest_file(spark, root, draft.number).create(json.dumps(draft.manifest, indent=2))
 
 
 def publish(root: str, tables: Mapping[Table, DataFrame]) -> Version:
@@ -202,9 +226,16 @@ def publish(root: str, tables: Mapping[Table, DataFrame]) -> Version:
     return draft
 
 
-def version_names(spark: SparkSession, root: str) -> Iterator[str]:
-    """The version folders at `root`, complete or not, newest first."""
-    return Location(spark, root).names("v" + "[0-9]" * VERSION_DIGITS)
+def is_versioned(spark: SparkSession, root: str) -> bool:
+    return Location(spark, f"{root}/{MANIFESTS}").exists()
+
+
+def _label(number: int) -> str:
+    return f"v{number:0{VERSION_DIGITS}d}"
+
+
+def _manifest_file(spark: SparkSession, root: str, number: int) -> Location:
+    return Location(spark, f"{root}/{MANIFESTS}/{_label(number)}.json")
 
 
 def _without_markers(changes: DataFrame) -> DataFrame:

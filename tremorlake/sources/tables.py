@@ -3,8 +3,9 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tremorlake import schema
 from tremorlake.sources.files import Location
@@ -41,8 +42,13 @@ def read_whole_files(spark: SparkSession, path: str, suffix: str) -> DataFrame |
     """(file_id, written_at, body) for the file or files with that suffix at `path`; None without any."""
     if not (path.endswith(suffix) or any(Location(spark, path).names(f"*{suffix}"))):
         return None
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(path)
-    return files.selectExpr("xxhash64(path) AS file_id", "modificationTime AS written_at", "string(content) AS body")
+    return _whole_files(spark.read, path, suffix)
+
+
+def stream_whole_files(spark: SparkSession, folder: str, suffix: str, files_per_batch: int) -> DataFrame:
+    """`read_whole_files` as a stream that follows a folder."""
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+    return _whole_files(reader.option("maxFilesPerTrigger", files_per_batch), folder, suffix)
 
 
 def stream_parquet(
@@ -51,7 +57,7 @@ def stream_parquet(
     """Follow a Parquet folder from its oldest file. A single file is one batch, spread by `key`."""
     reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", files_per_batch)
     if not Location(spark, path).is_file():
-        return reader.parquet(path)
+        return reader.parquet(path, recursiveFileLookup=True)
     # The file source takes a folder or a pattern, so the file is named by a pattern.
     folder, slash, name = path.rpartition("/")
     return _spread(reader.parquet(f"{folder}{slash}{{{name}}}"), [path], key)
@@ -71,6 +77,11 @@ def literal_table(spark: SparkSession, declared: str, rows: Iterable[Mapping] =
     return table if rows else table.limit(0)
 
 
+def _whole_files(reader: DataFrameReader | DataStreamReader, path: str, suffix: str) -> DataFrame:
+    files = reader.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(path)
+    return files.selectExpr("xxhash64(path) AS file_id", "modificationTime AS written_at", "string(content) AS body")
+
+
 def _spread(rows: DataFrame, paths: Sequence[str], key: Sequence[str]) -> DataFrame:
     if len(paths) > MAX_SPREAD_FILES:
         return rows

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions import utc
 from tremorlake.functions.events import region
-from tremorlake.operators.rows import require
+from tremorlake.operators.rows import lookup_filter, require
 from tremorlake.session import cached, run_together
 from tremorlake.sources import messages
 from tremorlake.sources.store import Draft, Table, Version
 from tremorlake.streaming.runner import DRAIN, Pace, maintaining, run
 
-SIGHTINGS = Table("sightings", "region string, id string, hour timestamp")
+SIGHTINGS = Table("sightings", "region string, id string, hour timestamp", sort_by=["id"])
 HOURS = Table(
     "hours",
     "region string, hour timestamp, seen_before timestamp, ids bigint, "
@@ -64,7 +64,7 @@ def _extremes() -> list[Column]:
 
 def _add_sightings(draft: Draft, batch: DataFrame) -> None:
     with cached(batch.groupBy("region", "id", "hour").agg(*_extremes())) as incoming:
-        known = draft.read(SIGHTINGS).join(incoming, ["region", "id"], "left_semi")
+        known = draft.read(SIGHTINGS).where(lookup_filter(incoming, "id")).join(incoming, ["region", "id"], "left_semi")
         with cached(_relinked(incoming, known)) as linked:
             run_together(
                 draft.spark,

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.schema import DOCUMENT_FIELDS, ddl
+from tremorlake.search.analyzers import WordAnalyzer
+from tremorlake.search.indexed_catalog import attach_indexes, refresh_indexes
 from tremorlake.session import cached, run_together
 from tremorlake.sources import catalog, messages
 from tremorlake.sources.store import Draft, current_version, next_version
@@ -25,15 +27,25 @@ def read_enriched(spark: SparkSession, target: str) -> DataFrame:
 
 
 def index_topic(
-    spark: SparkSession, topic: str, target: str, progress: str, pace: Pace = DRAIN, start_from: str | None = None
+    spark: SparkSession,
+    topic: str,
+    target: str,
+    progress: str,
+    pace: Pace = DRAIN,
+    start_from: str | None = None,
+    index: str | None = None,
+    analyzer: WordAnalyzer = WordAnalyzer(),
 ) -> None:
     """Keep the catalog at `target` at the last arrival of every id, with invalid messages beside it.
 
-    A new catalog begins as a copy of the one at `start_from`.
+    A new catalog begins as a copy of the one at `start_from`. With `index`, the catalog gets a word
+    index and a gram index there, which this and every later upsert keep in step with it.
     """
     prepare_catalog(spark, target, start_from)
+    if index:
+        attach_indexes(spark, target, index, analyzer)
     deliveries = messages.stream_topic(spark, topic, pace.files_per_batch)
-    run({progress: maintaining(deliveries, index_batch, target)}, pace)
+    run({progress: maintaining(deliveries, _store_batch, target)}, pace)
 
 
 def prepare_catalog(spark: SparkSession, target: str, start_from: str | None = None) -> None:
@@ -49,12 +61,21 @@ def prepare_catalog(spark: SparkSession, target: str, start_from: str | None = N
             draft.create(catalog.CATALOG)
 
 
-def index_batch(draft: Draft, deliveries: DataFrame) -> DataFrame:
-    """Upsert the valid messages of a batch, set the others aside, and return the changed documents."""
+def store_decoded(draft: Draft, decoded: DataFrame) -> None:
+    """Upsert the valid messages and set the others aside."""
+    run_together(
+        draft.spark,
+        lambda: store_events(draft, messages.with_arrival(messages.valid(decoded)), "topic"),
+        lambda: draft.update(messages.MESSAGE_REJECTS, messages.invalid(decoded).distinct()),
+    )
+
+
+def store_events(draft: Draft, events: DataFrame, arrived_by: str) -> None:
+    """Upsert events, and index those that the catalog accepts if it has text indexes."""
+    before = draft.read(catalog.CATALOG)
+    refresh_indexes(draft, before, catalog.upsert_documents(draft, events, arrived_by))
+
+
+def _store_batch(draft: Draft, deliveries: DataFrame) -> None:
     with cached(messages.decode(deliveries)) as decoded:
-        changed, _ = run_together(
-            draft.spark,
-            lambda: catalog.upsert_documents(draft, messages.with_arrival(messages.valid(decoded)), "topic"),
-            lambda: draft.update(messages.MESSAGE_REJECTS, messages.invalid(decoded).distinct()),
-        )
-    return changed
+        store_decoded(draft, decoded)

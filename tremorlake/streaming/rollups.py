@@ -3,7 +3,8 @@
 A revision must withdraw the version before it, which Spark's streaming aggregates cannot do, and
 must be able to lower a maximum. So a rollup keeps three tables: where each id counts now, how many
 events of each magnitude each group has, and the totals per group. A batch writes only the ids and
-groups that it touches, and never aggregates the events of a group again.
+groups that it touches, and never aggregates the events of a group again; a small one also reads
+only the pages that hold its ids.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,7 +17,7 @@ from tremorlake.functions import geo, utc
 from tremorlake.functions.events import has_tsunami_flag
 from tremorlake.functions.measures import weighted_mean
 from tremorlake.operators.latest import latest
-from tremorlake.operators.rows import require
+from tremorlake.operators.rows import lookup_filter, require
 from tremorlake.reports.timelines import WEEKLY_SIGNIFICANT
 from tremorlake.schema import ARRIVAL, ddl
 from tremorlake.session import cached, run_together
@@ -41,7 +42,8 @@ class Rollup:
     @property
     def members(self) -> Table:
         facts = f"struct<{self._facts}>"
-        return Table("members", f"id string, arrival {ARRIVAL}, now {facts}, formerly {facts}", key=["id"])
+        columns = f"id string, arrival {ARRIVAL}, now {facts}, formerly {facts}"
+        return Table("members", columns, key=["id"], sort_by=["id"])
 
     @property
     def tally(self) -> Table:
@@ -66,7 +68,7 @@ class Rollup:
     def apply(self, draft: Draft, events: DataFrame) -> None:
         """Let each id count by its last `arrival`, among these events and all applied before."""
         with cached(latest(self._as_members(events), "id", "arrival")) as incoming:
-            stored = draft.read(self.members).join(incoming, "id", "left_semi")
+            stored = draft.read(self.members).where(lookup_filter(incoming, "id")).join(incoming, "id", "left_semi")
             former = stored.selectExpr("id", "arrival AS stored_arrival", "now AS formerly")
             paired = incoming.join(former, "id", "left")
             moves = draft.update(self.members, paired.where("stored_arrival IS NULL OR stored_arrival < arrival"))

@@ -3,12 +3,16 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tremorlake.session import setting
 from tremorlake.sources.store import Draft, next_version
 from tremorlake.sources.tables import MAX_FILES_PER_BATCH
 
+# Streaming state grows with the number of ids, so it belongs on disk in any session.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,7 +32,8 @@ def run(writers: Mapping[str, DataStreamWriter], pace: Pace) -> None:
     running = []
     try:
         for progress, writer in writers.items():
-            running.append(writer.option("checkpointLocation", progress).trigger(**trigger).start())
+            with setting(SparkSession.active(), "spark.sql.streaming.stateStore.providerClass", STATE_STORE):
+                running.append(writer.option("checkpointLocation", progress).trigger(**trigger).start())
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
