@@ -1,8 +1,9 @@
 """The backtracking encoder against tiktoken, and its round trip."""
 
+import gc
 import hashlib
 import random
-import sys
+import weakref
 from collections import Counter
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ def test_every_code_point_is_classed_as_tiktoken_does():
     tokens = (*BYTES, *(first + byte for first in (b"a", b"1") for byte in BYTES))
     ranks = {token: rank for rank, token in enumerate(tokens)}
     encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    characters = [chr(code) for code in range(min(sys.maxunicode, 0x34000)) if not 0xD800 <= code < 0xE000]
+    characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000]
     text = "".join(f"a{character}.1{character}\n" for character in characters)
     assert Tokenizer(tokens).encode(pa.array([text])).flatten().to_numpy().tolist() == encoding.encode_ordinary(text)
 
@@ -74,6 +75,18 @@ def test_unknown_ids_decode_to_null(tokenizer):
     assert tokenizer.decode(ids).to_pylist() == [b"a", None, b"", None, None, None, b"b"]
 
 
+def test_the_memos_go_with_their_tokenizer_without_waiting_for_the_collector():
+    used = Tokenizer((*BYTES, b"ab"))
+    used.encode(pa.array(["abab"]))
+    memo = weakref.ref(used._encoded)
+    gc.disable()
+    try:
+        del used
+        assert memo() is None
+    finally:
+        gc.enable()
+
+
 def test_a_vocabulary_without_all_bytes_is_refused():
     with pytest.raises(ValueError):
         Tokenizer((b"a", b"b", b"ab"))

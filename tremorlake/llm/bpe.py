@@ -6,12 +6,13 @@ compatible with the last one, and steps back at a dead end, which it never enter
 """
 
 import base64
+import math
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import ahocorasick
 import numpy as np
@@ -70,11 +71,64 @@ class Tokenizer:
         readable[np.searchsorted(bounds, np.flatnonzero(np.diff(byte_bounds) == 0), side="right") - 1] = False
         return pc.if_else(readable, binary_array(data, byte_bounds[bounds]).cast(pa.binary()), None)
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        """The ids that merging gives, as 32-bit integers. A piece that is itself a token is that token."""
-        if piece in self._ranks:
-            return array("i", [self._ranks[piece]]).tobytes()
-        spelt, reach, size = piece.decode("latin-1"), self._longest_token, len(self.tokens)
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        return pa.array(self.tokens, pa.large_binary())
+
+    @cached_property
+    def _encoded(self) -> "_EncodedPieces":
+        return _EncodedPieces(self.tokens)
+
+
+class _Memo(dict):
+    """When full it forgets its later half, as common keys tend to come early."""
+
+    def remember[T](self, key: object, value: T) -> T:
+        if len(self) >= MEMO_ENTRIES:
+            for _ in range(MEMO_ENTRIES // 2):
+                self.popitem()
+        self[key] = value
+        return value
+
+
+class _CompatiblePairs(_Memo):
+    """Whether two tokens can be neighbours, by the left id times the size of the vocabulary plus the right id."""
+
+    def __init__(self, tokens: Sequence[bytes], ranks: Mapping[bytes, int]):
+        self._tokens, self._ranks = tokens, ranks
+
+    def __missing__(self, pair: int) -> bool:
+        left, right = (self._tokens[token] for token in divmod(pair, len(self._tokens)))
+        return self.remember(pair, _merged(left + right, self._ranks) == [left, right])
+
+
+class _EncodedPieces(_Memo):
+    """The ids of any piece, as the bytes of 32-bit integers."""
+
+    def __init__(self, tokens: Sequence[bytes]):
+        self._size, self._longest_token = len(tokens), max(map(len, tokens))
+        self._ranks = {token: rank for rank, token in enumerate(tokens) if token}
+        self._compatible = _CompatiblePairs(tokens, self._ranks)
+
+        # The tokens that merging can make, spelt in Latin-1 so that one character of the automaton is one byte.
+        mergeable = {t.decode("latin-1"): rank for t, rank in self._ranks.items() if _merged(t, self._ranks) == [t]}
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        # For each text that the automaton can follow, the (id, length) of its opening tokens, longest first.
+        self._openings = {"": ()}
+        for token in mergeable:
+            self._automaton.add_word(token)
+            for prefix in accumulate(token):
+                if prefix not in self._openings:
+                    own = ((mergeable[prefix], len(prefix)),) if prefix in mergeable else ()
+                    self._openings[prefix] = own + self._openings[prefix[:-1]]
+
+    def __missing__(self, piece: bytes) -> bytes:
+        """A piece that is itself a token is that token, whether or not merging would make it."""
+        ids = (array("i", [self._ranks[piece]]) if piece in self._ranks else self._backtrack(piece)).tobytes()
+        return self.remember(piece, ids) if len(piece) <= MAX_MEMO_PIECE_BYTES else ids
+
+    def _backtrack(self, piece: bytes) -> array:
+        spelt, finish, reach, size = piece.decode("latin-1"), len(piece), self._longest_token, self._size
         matched, openings, compatible = self._automaton.longest_prefix, self._openings, self._compatible
         chosen, untried, dead_ends, position = array("i"), [], set(), 0
         options = iter(openings[spelt[: matched(spelt[:reach])]])
@@ -83,8 +137,8 @@ class Tokenizer:
                 end = position + length
                 if end not in dead_ends and (not position or compatible[chosen[-1] * size + token]):
                     chosen.append(token)
-                    if end == len(piece):
-                        return chosen.tobytes()
+                    if end == finish:
+                        return chosen
                     untried.append((position, options))
                     position, ahead = end, spelt[end : end + reach]
                     options = iter(openings.get(ahead) or openings[ahead[: matched(ahead)]])
@@ -94,81 +148,18 @@ class Tokenizer:
                 chosen.pop()
                 position, options = untried.pop()
 
-    @cached_property
-    def _ranks(self) -> dict[bytes, int]:
-        return {token: rank for rank, token in enumerate(self.tokens) if token}
-
-    @cached_property
-    def _mergeable(self) -> dict[bytes, int]:
-        """The tokens that merging can make. Any other is used only for a whole piece."""
-        return {token: rank for token, rank in self._ranks.items() if self._merged(token) == [token]}
-
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        return pa.array(self.tokens, pa.large_binary())
-
-    @cached_property
-    def _longest_token(self) -> int:
-        return max(map(len, self.tokens))
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """The mergeable tokens, spelt in Latin-1 so that one character of the automaton is one byte."""
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for token in self._mergeable:
-            automaton.add_word(token.decode("latin-1"))
-        return automaton
-
-    @cached_property
-    def _openings(self) -> dict[str, tuple[tuple[int, int], ...]]:
-        """For each text that the automaton can follow, the (id, length) of its opening tokens, longest first."""
-        own = {token.decode("latin-1"): ((rank, len(token)),) for token, rank in self._mergeable.items()}
-        openings = {"": ()}
-        for prefix in (token[:end] for token in own for end in range(1, len(token) + 1)):
-            if prefix not in openings:
-                openings[prefix] = own.get(prefix, ()) + openings[prefix[:-1]]
-        return openings
-
-    @cached_property
-    def _encoded(self) -> "_Memo":
-        return _Memo(self._encode_piece, worth_keeping=lambda piece: len(piece) <= MAX_MEMO_PIECE_BYTES)
 
-    @cached_property
-    def _compatible(self) -> "_Memo":
-        def compatible(pair: int) -> bool:
-            left, right = (self.tokens[token] for token in divmod(pair, len(self.tokens)))
-            return self._merged(left + right) == [left, right]
-
-        return _Memo(compatible)
-
-    def _merged(self, spelling: bytes) -> list[bytes]:
-        """Plain merging, which is quadratic and so only used on the bytes of one or two tokens."""
-        rank_of, never = self._ranks.get, len(self.tokens)
-        parts = [spelling[i : i + 1] for i in range(len(spelling))]
-        ranks = [rank_of(a + b, never) for a, b in pairwise(parts)]
-        while ranks and (best := min(ranks)) < never:
-            at = ranks.index(best)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            for pair in range(max(at - 1, 0), min(at + 1, len(ranks))):
-                ranks[pair] = rank_of(parts[pair] + parts[pair + 1], never)
-        return parts
-
-
-class _Memo(dict):
-    """The values of a function. When full it forgets the later half, as common arguments tend to come early."""
-
-    def __init__(self, compute: Callable, worth_keeping: Callable[..., bool] = lambda key: True):
-        self._compute, self._worth_keeping = compute, worth_keeping
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if self._worth_keeping(key):
-            if len(self) >= MEMO_ENTRIES:
-                for _ in range(MEMO_ENTRIES // 2):
-                    self.popitem()
-            self[key] = value
-        return value
+def _merged(spelling: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """Plain merging, which is quadratic and so only used on the bytes of one or two tokens."""
+    parts = [spelling[i : i + 1] for i in range(len(spelling))]
+    pairs = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+    while pairs and (best := min(pairs)) < math.inf:
+        at = pairs.index(best)
+        parts[at] += parts.pop(at + 1)
+        del pairs[at]
+        for pair in range(max(at - 1, 0), min(at + 1, len(pairs))):
+            pairs[pair] = ranks.get(parts[pair] + parts[pair + 1], math.inf)
+    return parts
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode_again: bool = False) -> DataFrame:
