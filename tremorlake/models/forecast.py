@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions import utc
 from tremorlake.operators.buckets import summarise
 from tremorlake.operators.rows import require
+from tremorlake.session import ship_package
 from tremorlake.sources.scratch import materialized
 from tremorlake.sources.store import Table, Version, next_version
 
@@ -30,6 +31,7 @@ BASELINE_DAYS = 3
 
 def fit_and_forecast(events: DataFrame, target: str, days: int = 90) -> Version:
     """Publish `MODEL`, the `FORECASTS` for the last `days` dates and their mean absolute `ERRORS`."""
+    ship_package(events.sparkSession.sparkContext)
     series = _series(events, days)
     added = "smoothing double, training_error double, forecast double"
     walked = series.groupBy("net").applyInArrow(_walk_forward, f"{series.schema.toDDL()}, {added}")

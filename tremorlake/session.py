@@ -1,13 +1,16 @@
 """Session settings, and helpers for jobs that run several Spark actions."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, wraps
+from pathlib import Path
 from threading import RLock
 from typing import Any
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -35,7 +38,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tremorlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    ship_package(spark.sparkContext)
+    return spark
+
+
+@cache
+def ship_package(context: SparkContext) -> None:
+    """Send this package to the executors, once, so that their Python workers need not have it installed."""
+    package = Path(__file__).parent
+    if package.is_dir():
+        archive = Path(SparkFiles.getRootDirectory()).with_name(f"{package.name}-{uuid.uuid4().hex}.zip")
+        with ZipFile(archive, "x", strict_timestamps=False) as zipped:
+            for module in package.rglob("*.py"):
+                zipped.write(module, module.relative_to(package.parent))
+        context.addPyFile(str(archive))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
