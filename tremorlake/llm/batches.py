@@ -7,10 +7,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import list_lengths, runs
+from tremorlake.session import ship_package
 
 # A slice ends with the row that takes it past this many bytes, so working arrays stay near the cache.
 SLICE_BYTES = 2**20
@@ -32,6 +33,7 @@ def per_row(compute: Callable[..., pa.Array], returns: str, *columns: Column | s
             for rows in slices(arrays[0]):
                 yield compute(*(array[rows] for array in arrays))
 
+    ship_package(SparkSession.active().sparkContext)
     # Declared nondeterministic only so that a filter on the result does not compute it a second time.
     return F.arrow_udf(apply, returns).asNondeterministic()(*columns)
 
@@ -44,6 +46,12 @@ def flat_map(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch
             for part in slices(batch["text"]):
                 yield compute(batch[part])
 
+    return map_batches(rows, apply, returns)
+
+
+def map_batches(rows: DataFrame, apply: Callable[..., Iterator[pa.RecordBatch]], returns: str) -> DataFrame:
+    """`mapInArrow` with a function that uses this package."""
+    ship_package(rows.sparkSession.sparkContext)
     return rows.mapInArrow(apply, returns)
 
 

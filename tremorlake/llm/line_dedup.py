@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import changes, list_lengths, owners_of, ranges, runs, struct_array
-from tremorlake.llm.batches import flat_map, per_row
+from tremorlake.llm.batches import flat_map, map_batches, per_row
 from tremorlake.llm.corpus import TEXT_KEY, keyed_texts, with_decisions, with_fields
 from tremorlake.sources.scratch import materialized
 
@@ -51,7 +51,7 @@ def keep_bitmaps(
     lines = materialized(flat_map(keyed_texts(docs), partial(_hash_lines, min_characters=min_characters), _LINES))
     order = [*_LINE_KEY, F.desc("doc_id"), "position"]
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    marked = materialized(ordered.mapInArrow(partial(_mark, min_documents=min_documents), f"{_LINES}, sure boolean"))
+    marked = materialized(map_batches(ordered, partial(_mark, min_documents=min_documents), f"{_LINES}, sure boolean"))
     dropped = marked.where("sure").unionByName(_settle_borders(marked.where("NOT sure"), min_documents))
     positions = dropped.groupBy(TEXT_KEY).agg(F.collect_set("position").alias("positions"))
     return materialized(positions.select(*TEXT_KEY, per_row(_deflate, "binary", "positions").alias("keep_bitmap")))

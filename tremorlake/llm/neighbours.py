@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import list_array, scramble
+from tremorlake.llm.batches import map_batches
 from tremorlake.llm.kd_tree import KdTree
 from tremorlake.sources.scratch import materialized
 
@@ -103,7 +104,7 @@ class NeighbourIndex:
                 yield batch.append_column("cell", pa.array(cell)).append_column("part", pa.array(part))
 
         distinct = _one_per_id(usable)
-        rows = distinct.mapInArrow(with_cell, f"{distinct.schema.toDDL()}, cell int, part int")
+        rows = map_batches(distinct, with_cell, f"{distinct.schema.toDDL()}, cell int, part int")
         return cls(materialized(rows), space)
 
     def search(
@@ -151,7 +152,7 @@ class _Search:
 
         # At home the queries are already spread over the parts, so the index need not be repeated.
         blocks = max(1, self.blocks // int(self.space.value.parts.sum())) if at_home else self.blocks
-        visits = queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell int, part int")
+        visits = map_batches(queries, route, f"{queries.schema.toDDL()}, cell int, part int")
         visits = visits.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
         repeated = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         task = ["cell", "part", "block"]
@@ -237,5 +238,5 @@ def _projected_sample(vectors: DataFrame, directions: np.ndarray, count: int, sa
             yield pa.record_batch({"vec_id": batch["vec_id"], "embedding": points})
 
     chosen = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) < sample_rows)
-    points = chosen.mapInArrow(project, "vec_id long, embedding array<double>").orderBy("vec_id").limit(sample_rows)
+    points = map_batches(chosen, project, "vec_id long, embedding array<double>").orderBy("vec_id").limit(sample_rows)
     return _matrix(points.toArrow(), directions.shape[1])

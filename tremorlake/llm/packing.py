@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, list_lengths, owners_of, ranges
-from tremorlake.llm.batches import sorted_groups
+from tremorlake.llm.batches import map_batches, sorted_groups
 from tremorlake.llm.bpe import Tokenizer
 
 SEQUENCE_LENGTH = 2048
@@ -78,7 +78,7 @@ def pack_documents(
                 yield sequences
 
     dealt = texts.withColumn("lot", F.xxhash64("doc_id", "text")).withColumn("pool", F.pmod("lot", F.lit(pools)))
-    return dealt.repartition("pool").sortWithinPartitions("pool", "lot").mapInArrow(pack, SEQUENCES)
+    return map_batches(dealt.repartition("pool").sortWithinPartitions("pool", "lot"), pack, SEQUENCES)
 
 
 def write_sequences(docs: DataFrame, tokenizer: Tokenizer, path: str, length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.llm.batches import per_row, sorted_groups
+from tremorlake.llm.batches import map_batches, per_row, sorted_groups
 from tremorlake.llm.words import Words
 from tremorlake.sources.scratch import materialized
 
@@ -121,7 +121,7 @@ def _place_in_lanes(groups: DataFrame, lanes: int, capacity: np.ndarray, fair_sh
 
     dealt = groups.withColumn("lane", F.pmod(F.xxhash64("digest"), F.lit(lanes)).cast("int"))
     ordered = dealt.repartitionById(lanes, "lane").sortWithinPartitions("lane", F.desc("weight"), "digest")
-    return ordered.mapInArrow(place, "digest binary, shard int")
+    return map_batches(ordered, place, "digest binary, shard int")
 
 
 def _with_slots(placed: DataFrame, blocks: int) -> DataFrame:

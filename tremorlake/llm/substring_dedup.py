@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import list_lengths, owners_of, runs, scramble, struct_array
-from tremorlake.llm.batches import SLICE_BYTES, flat_map, per_row, sorted_groups
+from tremorlake.llm.batches import SLICE_BYTES, flat_map, map_batches, per_row, sorted_groups
 from tremorlake.llm.corpus import TEXT_KEY, hashed, keyed_texts, with_decisions, with_fields
 from tremorlake.llm.phrases import repeated_windows
 from tremorlake.llm.spans import CUT_TYPE, cut_spans, spans_among
@@ -64,7 +64,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, holders_per_shard: int
     while spans is None or not stretches.isEmpty():
         routed = _routed(stretches, window, anchor_words, holders_per_shard)
         by_shard = routed.repartition("shard").sortWithinPartitions("shard")
-        found = materialized(by_shard.mapInArrow(partial(_search, window=window), f"{_PLACE}, end long, text string"))
+        found = materialized(map_batches(by_shard, partial(_search, window=window), f"{_PLACE}, end long, text string"))
         repeats = found.where("text IS NULL").drop("text")
         spans = repeats if spans is None else spans.unionByName(repeats)
         stretches, anchor_words = found.where("text IS NOT NULL").drop("end"), window
