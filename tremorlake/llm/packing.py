@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tremorlake.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, list_lengths, owners_of, ranges
 from tremorlake.llm.batches import map_batches, sorted_groups
 from tremorlake.llm.bpe import Tokenizer
+from tremorlake.session import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
 POOL_BYTES = 2**22
@@ -78,7 +79,8 @@ def pack_documents(
                 yield sequences
 
     dealt = texts.withColumn("lot", F.xxhash64("doc_id", "text")).withColumn("pool", F.pmod("lot", F.lit(pools)))
-    return map_batches(dealt.repartition("pool").sortWithinPartitions("pool", "lot"), pack, SEQUENCES)
+    by_pool = dealt.repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), F.col("pool").cast("int"))
+    return map_batches(by_pool.sortWithinPartitions("pool", "lot"), pack, SEQUENCES)
 
 
 def write_sequences(docs: DataFrame, tokenizer: Tokenizer, path: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
