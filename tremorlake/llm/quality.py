@@ -14,6 +14,7 @@ from tremorlake.llm.batches import per_row
 from tremorlake.llm.boosted_trees import BoostedTrees, Boosting
 from tremorlake.llm.corpus import annotated
 from tremorlake.llm.text_statistics import STATISTICS, text_statistics
+from tremorlake.sources.scratch import materialized
 
 MAX_TRAINING_ROWS = 50_000
 MIN_SCORE = 0.5
@@ -28,12 +29,14 @@ def train_quality_model(
     counts. Without any label the model scores every text 0.5, and so keeps it.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    labelled = docs.select("doc_id", "text").join(F.broadcast(present.orderBy(order).limit(max_rows)), "doc_id")
+    present = materialized(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    # The lot thins the labels where they lie; the limit, which takes one task, only trims the surplus.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(present.count(), 1)))
+    chosen = present.where(lot < max_rows).orderBy(lot, "doc_id").limit(max_rows)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     described = labelled.select("doc_id", "quality", per_row(_describe, "array<double>", "text").alias("statistics"))
     # Limited again, since an id may have many rows.
-    sample = described.distinct().orderBy(*order, "statistics").limit(max_rows).toArrow()
+    sample = described.distinct().orderBy(lot, "doc_id", "statistics").limit(max_rows).toArrow()
     rows = sample["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
     return BoostedTrees.fit(rows, sample["quality"].to_numpy().astype(float), boosting)
 
