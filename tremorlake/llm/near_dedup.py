@@ -6,7 +6,9 @@
 3. A star can miss a link between two of its tips. So where a bucket still spans several components, the
    nodes outside the largest get stars of their own, from which exact bounds remove all hopeless edges.
 
-The components are those that confirming all pairs of every bucket would give.
+The components are those that confirming all pairs of every bucket would give. Step 3 compares two
+small bitmaps for each node outside and each other node of its bucket. That is the one cost that can
+grow faster than the corpus, in a large family whose members lie just around the threshold.
 """
 
 from functools import partial
@@ -58,7 +60,7 @@ def near_duplicate_groups(
 
     links = _confirmed(_central_stars(members), sets, threshold)
     components = connected_components(links)
-    missed = _confirmed(_outer_stars(members, components, sets, threshold), sets, threshold)
+    missed = _confirmed(_outer_stars(_unsettled(members, components, sets, threshold), threshold), sets, threshold)
     if not missed.isEmpty():
         components = connected_components(links.unionByName(missed))
 
@@ -118,8 +120,8 @@ def _central_stars(members: DataFrame) -> DataFrame:
     return stars.where("source != target")
 
 
-def _outer_stars(members: DataFrame, components: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The edges between different components of a bucket that no exact bound rules out."""
+def _unsettled(members: DataFrame, components: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The members that may still link up in buckets of several components, with what bounds their links."""
     labelled = members.join(components, "node", "left").join(sets.select("node", "size"), "node")
     labelled = materialized(labelled.withColumn("component", F.coalesce("component", "node")))
     parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
@@ -128,23 +130,30 @@ def _outer_stars(members: DataFrame, components: DataFrame, sets: DataFrame, thr
         F.min("size").alias("least_size"),
         F.count("*").alias("parts"),
     )
-    unsettled = materialized(salted_join(labelled, summary.where("parts > 1"), "bucket", "node"))
+    divided = materialized(salted_join(labelled, summary.where("parts > 1"), "bucket", "node"))
 
     # What a node has to itself is in no intersection. This empties crowds that only share boilerplate.
-    crowd = sets.join(unsettled.where(F.col("count") >= CROWDED_BUCKET).select("node").distinct(), "node")
+    crowd = sets.join(divided.where(F.col("count") >= CROWDED_BUCKET).select("node").distinct(), "node")
     profiles = sets.select("node", "parity").join(_private_shingles(crowd), "node", "left")
-    bounded = unsettled.join(profiles, "node").withColumn("shared", F.col("size") - F.zeroifnull("private"))
+    bounded = divided.join(profiles, "node").withColumn("shared", F.col("size") - F.zeroifnull("private"))
     smallest_partner = F.greatest("least_size", F.floor(F.col("size") * threshold))
-    hopeful = materialized(bounded.where(_similar(F.col("shared"), F.col("size") + smallest_partner, threshold)))
-
-    profile = F.struct("node", "component", "size", "shared", "parity")
-    centres = hopeful.where("component != largest").select("bucket", profile.alias("a"))
-    stars = salted_join(hopeful.select("bucket", "node", "largest", profile.alias("b")), centres, "bucket", "node")
-    sizes = F.col("a.size") + F.col("b.size")
-    differing = F.expr(" + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(PARITY_WORDS)))
-    most_common = F.least("a.shared", "b.shared", F.shiftright(sizes - differing, 1))
-    once = F.expr("a.component != b.component AND (b.component = largest OR a.node < b.node)")
-    return stars.where(once & _similar(most_common, sizes, threshold)).selectExpr("a.node source", "b.node target")
+    return materialized(bounded.where(_similar(F.col("shared"), F.col("size") + smallest_partner, threshold)))
+
+
+def _outer_stars(unsettled: DataFrame, threshold: float) -> DataFrame:
+    """The edges from the nodes outside a bucket's largest component that no exact bound rules out."""
+    # As plain columns that cannot be null, the bitmaps are compared by code small enough for the JVM to compile.
+    words = [f"zeroifnull(get(parity, {n})) AS bits{n}" for n in range(PARITY_WORDS)]
+    tips = unsettled.selectExpr("bucket", "node", "component", "component = largest inside", "size", "shared", *words)
+    centres = tips.where("NOT inside").toDF("bucket", *(f"centre_{name}" for name in tips.columns[1:]))
+    sizes = F.col("size") + F.col("centre_size")
+    differing = F.expr(" + ".join(f"bit_count(bits{n} ^ centre_bits{n})" for n in range(PARITY_WORDS)))
+    return (
+        salted_join(tips, centres, "bucket", "node")
+        .where("component != centre_component AND (inside OR centre_node < node)")
+        .where(_similar(F.least("shared", "centre_shared", F.shiftright(sizes - differing, 1)), sizes, threshold))
+        .selectExpr("centre_node AS source", "node AS target")
+    )
 
 
 def _private_shingles(sets: DataFrame) -> DataFrame:
