@@ -50,14 +50,17 @@ def test_any_text_encodes_as_with_tiktoken_and_decodes_again(tokenizer, expected
 
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_with_a_tiny_memo(seed, monkeypatch):
-    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 8)
+    monkeypatch.setattr(bpe, "KNOWN_PAIRS", 8)
+    monkeypatch.setattr(bpe, "KNOWN_PIECES_BYTES", 2_000)
     draw = random.Random(seed)
     merged = dict.fromkeys(bytes(draw.choices(b"ab", k=draw.randint(2, 6))) for _ in range(30))
     tokens = (*BYTES, *merged)
     ranks = {token: rank for rank, token in enumerate(tokens)}
     encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = ["".join(draw.choices("ab", k=draw.randint(1, 40))) for _ in range(100)]
-    assert Tokenizer(tokens).encode(pa.array(texts)).to_pylist() == list(map(encoding.encode_ordinary, texts))
+    tokenizer = Tokenizer(tokens)
+    for batch in (texts, texts[::-1]):
+        assert tokenizer.encode(pa.array(batch)).to_pylist() == list(map(encoding.encode_ordinary, batch))
 
 
 def test_odd_rows_round_trip_through_spark(spark, tokenizer, expected_ids):

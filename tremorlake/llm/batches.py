@@ -24,13 +24,15 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(values)]))
 
 
-def per_row(compute: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
+def per_row(
+    compute: Callable[..., pa.Array], returns: str, *columns: Column | str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column computed from slices of other columns, the first of which decides the slicing."""
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
-            for rows in slices(arrays[0]):
+            for rows in slices(arrays[0], slice_bytes):
                 yield compute(*(array[rows] for array in arrays))
 
     ship_package(SparkSession.active().sparkContext)

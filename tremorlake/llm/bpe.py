@@ -9,7 +9,7 @@ import base64
 import math
 import os
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, pairwise
@@ -25,9 +25,12 @@ from tremorlake.llm.batches import per_row
 from tremorlake.llm.corpus import annotated
 from tremorlake.llm.pieces import split_pieces
 
-# How many encoded pieces and token pairs a worker remembers, and the longest piece worth remembering.
-MEMO_ENTRIES = 400_000
-MAX_MEMO_PIECE_BYTES = 64
+# How much a worker remembers of the pieces that it has encoded and the token pairs that it has tested.
+KNOWN_PIECES_BYTES = 50 * 2**20
+KNOWN_PAIRS = 500_000
+
+# Every slice passes over all known pieces, so slices are larger than usual.
+SLICE_BYTES = 2**22
 
 
 @dataclass
@@ -57,9 +60,7 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null. The strings of special tokens are ordinary text."""
         pieces, bounds = split_pieces(texts)
-        pieces = pieces.dictionary_encode()
-        distinct = pa.array(list(map(self._encoded.__getitem__, pieces.dictionary.to_numpy(False))), pa.large_binary())
-        data, byte_bounds = flat_bytes(distinct.take(pieces.indices))
+        data, byte_bounds = flat_bytes(self._encoded.ids_of(pieces))
         return list_array(data.view(np.int32), np.diff(byte_bounds[bounds]) // 4)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -76,34 +77,50 @@ class Tokenizer:
         return pa.array(self.tokens, pa.large_binary())
 
     @cached_property
-    def _encoded(self) -> "_EncodedPieces":
-        return _EncodedPieces(self.tokens)
-
+    def _encoded(self) -> "_KnownPieces":
+        return _KnownPieces(_Backtracker(self.tokens).encode)
 
-class _Memo(dict):
-    """When full it forgets its later half, as common keys tend to come early."""
 
-    def remember[T](self, key: object, value: T) -> T:
-        if len(self) >= MEMO_ENTRIES:
-            for _ in range(MEMO_ENTRIES // 2):
-                self.popitem()
-        self[key] = value
-        return value
+class _KnownPieces:
+    """Pieces with their ids. Kept in Arrow, they take a quarter of a dict's memory and are looked up in bulk."""
 
+    def __init__(self, encode: Callable[[bytes], array]):
+        self._encode = encode
+        self._pieces = self._ids = pa.array([], pa.large_binary())
 
-class _CompatiblePairs(_Memo):
+    def ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as the bytes of 32-bit integers."""
+        pieces = pieces.dictionary_encode()
+        # The known pieces are sought among the given ones, which are fewer and so quicker to hash.
+        places = np.full(len(pieces.dictionary) + 1, -1)
+        places[pc.index_in(self._pieces, value_set=pieces.dictionary).fill_null(-1)] = np.arange(len(self._pieces))
+        unknown = np.flatnonzero(places[:-1] < 0)
+        places[unknown] = len(self._pieces) + np.arange(len(unknown))
+        fresh = pieces.dictionary.take(unknown)
+        encoded = pa.array([self._encode(piece).tobytes() for piece in fresh.to_numpy(False)], pa.large_binary())
+        known, ids = pa.concat_arrays([self._pieces, fresh]), pa.concat_arrays([self._ids, encoded])
+        self._pieces, self._ids = known, ids
+        # The later half is forgotten, as common pieces tend to come early.
+        while len(self._pieces) and self._pieces.nbytes + self._ids.nbytes > KNOWN_PIECES_BYTES:
+            self._pieces, self._ids = known[: len(self._pieces) // 2], ids[: len(self._pieces) // 2]
+        return ids.take(places[:-1]).take(pieces.indices)
+
+
+class _CompatiblePairs(dict):
     """Whether two tokens can be neighbours, by the left id times the size of the vocabulary plus the right id."""
 
     def __init__(self, tokens: Sequence[bytes], ranks: Mapping[bytes, int]):
         self._tokens, self._ranks = tokens, ranks
 
     def __missing__(self, pair: int) -> bool:
+        if len(self) >= KNOWN_PAIRS:
+            self.clear()
         left, right = (self._tokens[token] for token in divmod(pair, len(self._tokens)))
-        return self.remember(pair, _merged(left + right, self._ranks) == [left, right])
+        return self.setdefault(pair, _merged(left + right, self._ranks) == [left, right])
 
 
-class _EncodedPieces(_Memo):
-    """The ids of any piece, as the bytes of 32-bit integers."""
+class _Backtracker:
+    """The encoder of single pieces."""
 
     def __init__(self, tokens: Sequence[bytes]):
         self._size, self._longest_token = len(tokens), max(map(len, tokens))
@@ -122,12 +139,10 @@ class _EncodedPieces(_Memo):
                     own = ((mergeable[prefix], len(prefix)),) if prefix in mergeable else ()
                     self._openings[prefix] = own + self._openings[prefix[:-1]]
 
-    def __missing__(self, piece: bytes) -> bytes:
+    def encode(self, piece: bytes) -> array:
         """A piece that is itself a token is that token, whether or not merging would make it."""
-        ids = (array("i", [self._ranks[piece]]) if piece in self._ranks else self._backtrack(piece)).tobytes()
-        return self.remember(piece, ids) if len(piece) <= MAX_MEMO_PIECE_BYTES else ids
-
-    def _backtrack(self, piece: bytes) -> array:
+        if piece in self._ranks:
+            return array("i", [self._ranks[piece]])
         spelt, finish, reach, size = piece.decode("latin-1"), len(piece), self._longest_token, self._size
         matched, openings, compatible = self._automaton.longest_prefix, self._openings, self._compatible
         chosen, untried, dead_ends, position = array("i"), [], set(), 0
@@ -173,7 +188,8 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode_again: bool =
         ids = shared.value.encode(texts)
         return struct_array(token_ids=ids, **({"decoded": shared.value.decode(ids)} if decode_again else {}))
 
-    return annotated(docs, per_row(encode, "token_ids array<int>" + ", decoded binary" * decode_again, "text"))
+    returns = "token_ids array<int>, decoded binary" if decode_again else "token_ids array<int>"
+    return annotated(docs, per_row(encode, returns, "text", slice_bytes=SLICE_BYTES))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
