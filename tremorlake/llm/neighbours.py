@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tremorlake.llm.arrays import list_array, scramble
 from tremorlake.llm.batches import map_batches
 from tremorlake.llm.kd_tree import KdTree
+from tremorlake.session import shuffle_partitions
 from tremorlake.sources.scratch import materialized
 
 PROJECTIONS = 10
@@ -122,8 +123,7 @@ class NeighbourIndex:
         dimension, projections = self.space.value.directions.shape
         asked = _one_per_id(_usable(queries).where(F.size("embedding") == dimension)).toDF("query_id", "embedding")
         asked = materialized(asked)
-        blocks = max(1, math.ceil(asked.count() / queries_per_block))
-        search = _Search(self.space, k, chi_square_quantile(confidence, projections), blocks)
+        search = _Search(self.space, k, chi_square_quantile(confidence, projections), queries_per_block)
 
         at_home = materialized(search.run(self.rows, asked.withColumn("bound", F.lit(math.inf)), at_home=True))
         bounds = at_home.groupBy("query_id").agg(F.when(F.count("*") == k, F.max("score")).alias("bound"))
@@ -140,7 +140,7 @@ class _Search:
     space: Broadcast
     k: int
     stretch: float
-    blocks: int
+    queries_per_block: int
 
     def run(self, rows: DataFrame, queries: DataFrame, at_home: bool) -> DataFrame:
         """The k best within each query's `bound` from its own part of the index, or from every other in reach."""
@@ -150,13 +150,17 @@ class _Search:
                 for chosen, cell, part in self._visits(batch, at_home):
                     yield batch.take(chosen).append_column("cell", pa.array(cell)).append_column("part", pa.array(part))
 
-        # At home the queries are already spread over the parts, so the index need not be repeated.
-        blocks = max(1, self.blocks // int(self.space.value.parts.sum())) if at_home else self.blocks
+        part = ["cell", "part"]
         visits = map_batches(queries, route, f"{queries.schema.toDDL()}, cell int, part int")
-        visits = visits.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
-        repeated = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        task = ["cell", "part", "block"]
-        return visits.groupBy(task).cogroup(repeated.groupBy(task)).applyInArrow(lambda a, b: self._part(a, b), _FOUND)
+        # A part is repeated only as often as its own visitors fill a block.
+        demand = materialized(visits.groupBy(part).agg(F.ceil(F.count("*") / self.queries_per_block).alias("blocks")))
+        visits = visits.join(demand, part).withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
+        repeated = rows.join(demand, part).withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+        # The partitions are fixed, since adaptive execution would merge them by bytes and not by work.
+        task, partitions = [*part, "block"], shuffle_partitions(rows.sparkSession)
+        sides = (side.drop("blocks").repartition(partitions, *task) for side in (visits, repeated))
+        asking, asked = (side.groupBy(task) for side in sides)
+        return asking.cogroup(asked).applyInArrow(lambda visitors, own: self._part(visitors, own), _FOUND)
 
     def _reach(self, bound: np.ndarray | float, points: np.ndarray) -> np.ndarray:
         """The squared projected distance at which the test holds, with room for rounding in the projection."""
