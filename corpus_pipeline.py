@@ -25,8 +25,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out long lines that five or more documents share. A document that loses all its lines stays, empty."""
-    return _rewritten(docs, drop_common_lines, changed="n_dropped > 0")
+    """Take out long lines that five or more documents share, and drop the documents that had nothing else."""
+    has_own_text = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
+    return _rewritten(docs, lambda texts: drop_common_lines(texts).where(has_own_text), changed="n_dropped > 0")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def no_labels(spark):
 def test_each_stage_takes_effect_and_leaves_the_rest(spark, tmp_path, no_labels, expected_ids):
     footer, item = prose(100, 12), prose(101, 20)
     planted = [(n, f"{prose(n, 80)}\n{footer}") for n in range(1, 6)]
-    planted += [(6, prose(1, 78)), (7, f"{prose(7, 30)}: {item.upper().replace('É', 'é')}!")]
+    planted += [(6, prose(1, 78)), (7, f"{prose(7, 30)}: {item.upper().replace('É', 'é')}!"), (0, f"{footer}\n")]
     docs = clashing(corpus(spark, planted + odd_documents()))
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars", "'mine' AS n_dropped", "'mine' AS n_removed")
     folder = write_folder(tmp_path, docs, no_labels, corpus(spark, [(1, item)], "item_id"))
