@@ -1,7 +1,5 @@
 """Aggregate measures that can be attached to any grouping. They skip nulls."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,43 +10,49 @@ def extended_stats(column: str, count_name: str, sigma: float = 2.0) -> list[Col
     The spread comes in its population form and its sample form, which needs two values.
     """
     value = F.col(column).cast("double")
-    totals = Totals(F.count(value), F.min(value), F.max(value), F.sum(value), F.sum(value * value))
-    return totals.described(column, count_name, sigma, variance=F.var_pop(value))
-
-
-class Totals(NamedTuple):
-    """Aggregates of some values that can be added up from the same aggregates of their parts."""
-
-    count: Column
-    least: Column
-    greatest: Column
-    total: Column
-    squares: Column
-
-    def described(
-        self, column: str, count_name: str, sigma: float = 2.0, variance: Column | None = None
-    ) -> list[Column]:
-        """The `extended_stats`. Without a `variance` it is taken from the sums, which suits values near zero."""
-        mean = F.try_divide(self.total, self.count)
-        if variance is None:
-            from_sums = F.greatest(F.try_divide(self.squares, self.count) - mean * mean, F.lit(0.0))
-            variance = F.when(self.least < self.greatest, from_sums).when(self.count > 0, 0.0)
-        variances = {"pop": variance, "sample": F.try_divide(variance * self.count, self.count - 1)}
-        return [
-            F.zeroifnull(self.count).alias(count_name),
-            self.least.alias(f"min_{column}"),
-            self.greatest.alias(f"max_{column}"),
-            mean.alias(f"mean_{column}"),
-            F.coalesce(self.total, F.lit(0.0)).alias(f"sum_{column}"),
-            F.coalesce(self.squares, F.lit(0.0)).alias("sum_squares"),
-            *(spread.alias(f"variance_{form}") for form, spread in variances.items()),
-            *(F.sqrt(spread).alias(f"deviation_{form}") for form, spread in variances.items()),
-            *(
-                (mean + F.sqrt(spread) * reach).alias(f"{bound}_{form}")
-                for form, spread in variances.items()
-                for bound, reach in (("lower", -sigma), ("upper", sigma))
-            ),
-        ]
+    mean = F.avg(value)
+    deviations = {"pop": F.stddev_pop(value), "sample": F.stddev_samp(value)}
+    return [
+        F.count(value).alias(count_name),
+        F.min(value).alias(f"min_{column}"),
+        F.max(value).alias(f"max_{column}"),
+        mean.alias(f"mean_{column}"),
+        F.coalesce(F.sum(value), F.lit(0.0)).alias(f"sum_{column}"),
+        F.coalesce(F.sum(value * value), F.lit(0.0)).alias("sum_squares"),
+        F.var_pop(value).alias("variance_pop"),
+        F.var_samp(value).alias("variance_sample"),
+        *(deviation.alias(f"deviation_{form}") for form, deviation in deviations.items()),
+        *(
+            (mean + deviation * reach).alias(f"{bound}_{form}")
+            for form, deviation in deviations.items()
+            for bound, reach in (("lower", -sigma), ("upper", sigma))
+        ),
+    ]
+
+
+def stats_from_totals(column: str, count_name: str, sigma: float = 2.0) -> list[str]:
+    """SQL for the `extended_stats`, from the columns n, least, greatest, total and squares.
+
+    Those can be added up from the totals of parts. Taking the variance from them suits values near zero.
+    """
+    mean = "try_divide(total, n)"
+    variance = f"CASE WHEN least < greatest THEN greatest(squares / n - pow({mean}, 2), 0) WHEN n > 0 THEN 0 END"
+    variances = {"pop": variance, "sample": f"try_divide({variance} * n, n - 1)"}
+    return [
+        f"coalesce(n, 0) AS {count_name}",
+        f"least AS min_{column}",
+        f"greatest AS max_{column}",
+        f"{mean} AS mean_{column}",
+        f"coalesce(total, 0) AS sum_{column}",
+        "coalesce(squares, 0) AS sum_squares",
+        *(f"{spread} AS variance_{form}" for form, spread in variances.items()),
+        *(f"sqrt({spread}) AS deviation_{form}" for form, spread in variances.items()),
+        *(
+            f"{mean} {sign} {float(sigma)}D * sqrt({spread}) AS {bound}_{form}"
+            for form, spread in variances.items()
+            for bound, sign in (("lower", "-"), ("upper", "+"))
+        ),
+    ]
 
 
 def varies(value: Column | str) -> Column:

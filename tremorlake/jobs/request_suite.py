@@ -75,8 +75,7 @@ def shared_days(events: DataFrame) -> DataFrame:
 
 
 def _facet_matches(corpus: Corpus) -> DataFrame:
-    needed = ("id", *requests.SHOWN_FIELDS, "latitude", "longitude", "place_terms")
-    return materialized(requests.facet_matches(corpus).select(*needed))
+    return materialized(requests.facet_matches(corpus).select(*requests.FACET_COLUMNS))
 
 
 def _save(draft: Draft, name: str, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -54,7 +54,8 @@ def top_k_with_total(rows: DataFrame, k: int, order: Sequence[Column | str], ran
 def top_hits(hits: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
     """The first `k` hits with their `hit_rank`, and the number of all hits as `total_hits`.
 
-    The hits are computed once, at this call: they are counted on their way to the top.
+    The hits are computed once, at this call: they are counted on their way to the top. So select
+    the columns that are needed beforehand.
     """
     passing = Observation()
     counted = hits.observe(passing, F.count("*").alias("hits"))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.events import has_tsunami_flag
-from tremorlake.functions.measures import Totals, cardinality, extended_stats
+from tremorlake.functions.measures import cardinality, extended_stats, stats_from_totals
 from tremorlake.operators.buckets import range_buckets
 from tremorlake.operators.quantiles import percentile, value_counts
 from tremorlake.operators.rows import require
@@ -37,20 +37,25 @@ def magnitude_percentiles(events: DataFrame, percents: Sequence[int] = OVERALL_P
 
 def by_type(events: DataFrame, size: int = 10, percents: Sequence[int] = SCALE_PERCENTS) -> DataFrame:
     """The most used magnitude scales with statistics, percentiles, mean depth and distinct places."""
-    typed, value = require(events, "mag_type"), F.col("magnitude").cast("double")
+    typed, quantiles = require(events, "mag_type"), {f"p{percent}": percent for percent in percents}
     counts = value_counts(typed, "magnitude", ["mag_type"], [F.sum("depth").alias("km"), F.count("depth").alias("n")])
-    weighted = value * F.col("events")
-    totals = Totals(F.max("measured"), F.min(value), F.max(value), F.sum(weighted), F.sum(weighted * value))
     scales = counts.groupBy("mag_type").agg(
-        F.sum("events").alias("events"),
-        *totals.described("magnitude", "magnitudes"),
-        *(percentile("magnitude", percent).alias(f"p{percent}") for percent in percents),
-        F.try_divide(F.sum("km"), F.sum("n")).alias("mean_depth"),
+        F.expr("sum(events) AS events"),
+        F.expr("max(measured) AS n"),
+        F.expr("double(min(magnitude)) AS least"),
+        F.expr("double(max(magnitude)) AS greatest"),
+        F.expr("sum(double(magnitude) * events) AS total"),
+        F.expr("sum(pow(magnitude, 2) * events) AS squares"),
+        F.expr("try_divide(sum(km), sum(n)) AS mean_depth"),
+        *(percentile("magnitude", percent).alias(name) for name, percent in quantiles.items()),
     )
-    scales = scales.join(typed.groupBy("mag_type").agg(cardinality("place").alias("distinct_places")), "mag_type")
-    ranked = scales.withColumn("type_rank", F.row_number().over(Window.orderBy(F.desc("events"), "mag_type")))
-    others = F.expr(f"sum(if(type_rank > {size}, events, 0)) OVER () AS other_events")
-    return ranked.select("type_rank", *scales.columns[:2], others, *scales.columns[2:]).where(f"type_rank <= {size}")
+    places = typed.groupBy("mag_type").agg(cardinality("place").alias("distinct_places"))
+    rank = "row_number() OVER (ORDER BY events DESC, mag_type) AS type_rank"
+    others = f"sum(if(type_rank > {size}, events, 0)) OVER () AS other_events"
+    measures = [*stats_from_totals("magnitude", "magnitudes"), *quantiles, "mean_depth", "distinct_places"]
+    # Both sides are partitioned by the scale already, so merging them takes no further stage.
+    ranked = scales.join(places.hint("merge"), "mag_type").selectExpr("*", rank)
+    return ranked.selectExpr("type_rank", "mag_type", "events", others, *measures).where(f"type_rank <= {size}")
 
 
 def by_depth(events: DataFrame) -> DataFrame:

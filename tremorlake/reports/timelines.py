@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions import utc
 from tremorlake.functions.events import SEVERITIES, has_tsunami_flag, severity
-from tremorlake.functions.measures import Totals
-from tremorlake.operators.buckets import date_histogram, fill_calendar, top_counts_within
+from tremorlake.functions.measures import stats_from_totals
+from tremorlake.operators.buckets import date_histogram, fill_calendar
 from tremorlake.operators.rows import require
 from tremorlake.operators.series import lagged_average, running_total
 
@@ -64,9 +64,9 @@ def monthly_types(rows: DataFrame, size: int = 10) -> DataFrame:
 
 def overall(rows: DataFrame) -> DataFrame:
     """One row of extended statistics over all magnitudes, with or without a date."""
-    sums = F.sum("magnitude_sum"), F.sum("magnitude_squares")
-    totals = Totals(F.sum("magnitudes"), F.min("least"), F.max("greatest"), *sums)
-    return _totals(rows).agg(*totals.described("magnitude", "magnitudes"))
+    sums = "sum(magnitudes) AS n", "sum(magnitude_sum) AS total", "sum(magnitude_squares) AS squares"
+    totals = _totals(rows).selectExpr(*sums, "min(least) AS least", "max(greatest) AS greatest")
+    return totals.selectExpr(*stats_from_totals("magnitude", "magnitudes"))
 
 
 def by_severity(events: DataFrame) -> DataFrame:
@@ -105,5 +105,8 @@ def _by_period(rows: DataFrame, unit: str, name: str, *by: str) -> GroupedData:
 
 
 def _top_scales(rows: DataFrame, unit: str, name: str, size: int) -> DataFrame:
+    """A period has few scales, so they are ranked in one window and not in shares as in `top_terms_within`."""
     counts = _by_period(rows, unit, name, "mag_type").agg(F.sum("events").alias("events"))
-    return top_counts_within(counts, name, "mag_type", size, "type_rank")
+    rank = f"row_number() OVER (PARTITION BY {name} ORDER BY events DESC, mag_type) AS type_rank"
+    others = f"sum(if(type_rank > {size}, events, 0)) OVER (PARTITION BY {name}) AS other_events"
+    return counts.selectExpr(name, rank, "mag_type", "events").selectExpr("*", others).where(f"type_rank <= {size}")

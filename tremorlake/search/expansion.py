@@ -1,13 +1,16 @@
 """From query tokens to the dictionary terms that they stand for.
 
-Both functions take (field_name, query_term) rows and return them joined to dictionary rows, with
+These functions take (field_name, query_term) pairs and return them joined to dictionary rows, with
 a `weight` that says how well the term stands for the query term.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.spelling import allowed_edits, blocking_keys, edit_distance
+from tremorlake.functions.text import quoted
 from tremorlake.operators.ranking import top_k_per_group
 from tremorlake.operators.rows import with_costly_column
 from tremorlake.search.analyzers import Analyzer
@@ -39,6 +42,20 @@ def close_terms(queries: DataFrame, dictionary: DataFrame, max_expansions: int =
         .drop("block")
         .distinct()
     )
+    return _closest(candidates, max_expansions)
+
+
+def close_to_few(queries: Iterable[tuple[str, str]], dictionary: DataFrame) -> DataFrame:
+    """`close_terms` for the few (field, term) pairs of one search, tried on each term without keys or a join."""
+    asked = ", ".join(f"struct({quoted(field)} AS asked_in, {quoted(term)} AS query_term)" for field, term in queries)
+    allowed = allowed_edits("query_term")
+    # A swap is two steps of the Levenshtein distance, so twice the allowance loses nothing.
+    near = f"abs(length(term) - length(query_term)) <= {allowed} AND levenshtein(term, query_term) <= 2 * {allowed}"
+    candidates = dictionary.selectExpr("*", f"inline(array({asked}))").where(f"asked_in = field_name AND {near}")
+    return _closest(candidates, MAX_EXPANSIONS)
+
+
+def _closest(candidates: DataFrame, max_expansions: int) -> DataFrame:
     edits = F.expr(f"if(query_term = term, 0, {edit_distance('query_term', 'term')})")
     close = (
         with_costly_column(candidates, "edits", edits)

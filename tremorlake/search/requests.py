@@ -29,6 +29,7 @@ FUZZY_CLAUSES = (
 )
 
 SHOWN_FIELDS = ("title", "magnitude", "place", "time", "depth")
+FACET_COLUMNS = ("id", *SHOWN_FIELDS, "latitude", "longitude", "place_terms")
 
 
 def best_field(
@@ -47,7 +48,8 @@ def notability_boosts() -> list[Column]:
 def ranked_search(catalog: Corpus, query: str = RANKED_QUERY, min_magnitude: float = 2.5, size: int = 15) -> DataFrame:
     """The most relevant earthquakes by place or title, notable ones first, with highlights."""
     hits = has_term(in_range(best_field(catalog, query), "magnitude", min_magnitude), "type", "earthquake")
-    boosted = hits.withColumn("score", sum_of("score", *notability_boosts()))
+    score = sum_of("score", *notability_boosts()).alias("score")
+    boosted = hits.select("id", score, *SHOWN_FIELDS, "tsunami", "place_terms", "title_terms")
     best = with_highlights(top_hits(boosted, size, by_score(F.desc("magnitude"), "id")), *TEXT_FIELDS)
     return best.select(
         "hit_rank", "id", "score", *SHOWN_FIELDS, "tsunami", "place_highlight", "title_highlight", "total_hits"
@@ -61,7 +63,8 @@ def fuzzy_search(
     named = {f"clause_{number}": clause for number, clause in enumerate(clauses)}
     fields = sorted({clause.field for clause in clauses})
     hits = in_range(catalog.scored(**named), "magnitude", min_magnitude)
-    scaled = hits.withColumn("score", scaled_by(sum_of(*named), "magnitude"))
+    score = scaled_by(sum_of(*named), "magnitude").alias("score")
+    scaled = hits.select("id", score, *SHOWN_FIELDS, "mag_type", *(f"{field}_terms" for field in fields))
     best = with_highlights(top_hits(scaled, size, by_score("id")), *fields)
     highlights = [f"{field}_highlight" for field in fields]
     return best.select("hit_rank", "id", "score", *SHOWN_FIELDS, "mag_type", *highlights, "total_hits")
@@ -74,7 +77,7 @@ def facet_matches(catalog: Corpus, query: str = FACET_QUERY, min_magnitude: floa
 
 def strongest_matches(matches: DataFrame, size: int = 50) -> DataFrame:
     """The matches of greatest magnitude, with the place highlighted."""
-    best = with_highlights(top_hits(matches, size, [F.desc("magnitude"), "id"]), "place")
+    best = with_highlights(top_hits(matches.select(*FACET_COLUMNS), size, [F.desc("magnitude"), "id"]), "place")
     return best.select("hit_rank", "id", *SHOWN_FIELDS, "latitude", "longitude", "place_highlight", "total_hits")
 
 

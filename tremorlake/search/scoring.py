@@ -15,13 +15,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tremorlake.functions import text
-from tremorlake.functions.spelling import MAX_EDITS
 from tremorlake.operators.rows import MAX_LOOKUP_VALUES, any_of, lookup_filter
 from tremorlake.search import terms
 from tremorlake.search.analyzers import AnalysedQuery, Analyzer
-from tremorlake.search.expansion import close_terms
+from tremorlake.search.expansion import close_to_few
 from tremorlake.sources.scratch import materialized
-from tremorlake.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -158,10 +156,7 @@ class _Weights:
             for term in chain([terms.FIELD_TOTAL], *tokens.values())
         }
         if any(clause.fuzzy for clause in queries):
-            rows = ({"field_name": field, "query_term": term} for field, term in sorted(asked))
-            table = literal_table(dictionary.sparkSession, "field_name string, query_term string", rows)
-            lengths = {len(term) + change for _, term in asked for change in range(-MAX_EDITS, MAX_EDITS + 1)}
-            entries = close_terms(table, dictionary.where(F.length("term").isin(*lengths)))
+            entries = close_to_few(sorted(asked), dictionary)
         else:
             known = dictionary.where(text.is_one_of("term", {term for _, term in asked}))
             entries = known.selectExpr("*", "term AS query_term", "1D AS weight")
