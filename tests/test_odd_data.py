@@ -1,5 +1,6 @@
 """The read-only queries agree with their SQL on a catalog of awkward values, and on an empty one."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -89,3 +90,15 @@ def test_query_copes(spark, odd_dir, query):
         assert_matches_sql(result, sql, odd_dir)
     else:
         assert result.isEmpty() == ingest.catalog_scan(spark, odd_dir).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [ingest.geojson_scan, ingest.json_scan, ingest.catalog_upsert, searches.search_run, seismicity.aftershock_chains],
+    ids=lambda query: query.__name__,
+)
+def test_query_copes_with_the_sample_tables_that_have_nulls_and_repeats(spark, query):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("The sample data has no folder called odd")
+    assert_matches_sql(query(spark, folder), specification(query), folder)
