@@ -3,8 +3,11 @@
 Each stage takes (spark, docs, sf_dir) and works on all that its predecessor kept. All but the last
 return the columns that they were given, with `n_chars` brought up to date where a text has changed.
 Nulls, empty texts, repeated rows and empty tables follow the rules of `tremorlake.llm` and its operators.
+
+As a job: spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from tremorlake.llm.line_dedup import drop_common_lines
 from tremorlake.llm.near_dedup import drop_near_duplicates
 from tremorlake.llm.quality import drop_low_quality
 from tremorlake.llm.queries import VOCABULARY, quality_model, table
+from tremorlake.session import build_session
 from tremorlake.sources.scratch import materialized
 
 
@@ -73,3 +77,11 @@ def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], chan
     if "n_chars" in docs.columns:
         rest = rest.withField("n_chars", F.when(F.expr(changed), F.length("text")).otherwise(F.col("rest.n_chars")))
     return cleaned.select(rest.alias("row")).select(*(F.col("row")[name].alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)

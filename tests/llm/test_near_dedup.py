@@ -41,7 +41,7 @@ def edited(text, edits, draw):
 
 @pytest.fixture
 def confirmed_edges(monkeypatch):
-    """The number of edges that each round of confirming is given."""
+    """The number of edges that each step of confirming is given."""
     counts, confirm = [], near_dedup._confirmed
 
     def counting(edges, *rest):

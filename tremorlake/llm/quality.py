@@ -47,11 +47,11 @@ def score_quality(docs: DataFrame, model: BoostedTrees, min_score: float = MIN_S
     Only the text is looked at, so copies score alike. A null text scores as an empty one.
     """
 
-    def judge(texts: pa.Array) -> pa.StructArray:
+    def classify(texts: pa.Array) -> pa.StructArray:
         scores = model.probabilities(text_statistics(texts))
         return struct_array(score=scores, predicted=(scores >= min_score).astype(np.int32))
 
-    return annotated(docs, per_row(judge, "score double, predicted int", "text"))
+    return annotated(docs, per_row(classify, "score double, predicted int", "text"))
 
 
 def drop_low_quality(docs: DataFrame, model: BoostedTrees, min_score: float = MIN_SCORE) -> DataFrame:

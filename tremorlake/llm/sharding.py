@@ -8,6 +8,7 @@ is divided among lanes, and each lane streams its own light groups through the s
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -111,11 +112,11 @@ def _place_in_lanes(groups: DataFrame, lanes: int, capacity: np.ndarray, fair_sh
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lane in sorted_groups(batches, "lane"):
-            residual = None
-            for part in lane:
-                # Each lane counts the shards from another one, so that ties do not all go the same way.
-                turned = np.roll(np.arange(len(capacity), dtype=np.int32), part["lane"][0].as_py())
-                residual = capacity[turned] if residual is None else residual
+            first = next(lane)
+            # Each lane counts the shards from another one, so that ties do not all go the same way.
+            turned = np.roll(np.arange(len(capacity), dtype=np.int32), first["lane"][0].as_py())
+            residual = capacity[turned]
+            for part in chain([first], lane):
                 shard = turned[place_groups(_loads(part, fair_share), residual)]
                 yield pa.record_batch({"digest": part["digest"], "shard": shard})
 
