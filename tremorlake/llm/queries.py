@@ -115,7 +115,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
-        "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
+        # Unlike a cast to strings, JSON spells the ids without making an object for each.
+        "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
 
