@@ -52,6 +52,19 @@ def confirmed_edges(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """The number of pairs that meet in each join of centres with tips."""
+    counts, promising = [], near_dedup._promising
+
+    def counting(centres, tips, threshold):
+        counts.append(centres.select("bucket").join(tips.select("bucket"), "bucket").count())
+        return promising(centres, tips, threshold)
+
+    monkeypatch.setattr(near_dedup, "_promising", counting)
+    return counts
+
+
 @pytest.mark.parametrize("words", [14, 60, 3_000])
 def test_bins_agree_as_often_as_the_sets_even_when_most_are_empty(words):
     pairs = [(prose(seed, words), prose(seed, words * 4 // 5)) for seed in range(150)]
@@ -69,7 +82,9 @@ def test_banding_keeps_its_miss_rate(threshold):
     assert (1 - threshold**banding.rows) ** banding.bands <= 1e-4
 
 
-def test_families_chains_and_copies_around_the_threshold(spark, confirmed_edges):
+@pytest.mark.parametrize("family_nodes", [near_dedup.FAMILY_NODES, 2])
+def test_families_chains_and_copies_around_the_threshold(spark, confirmed_edges, monkeypatch, family_nodes):
+    monkeypatch.setattr(near_dedup, "FAMILY_NODES", family_nodes)
     draw = random.Random(0)
     texts = [edited(prose(1, 120), draw.randint(1, 3), draw) for _ in range(250)] + [prose(2, 40)] * 250
     texts += [edited(prose(seed, 90), draw.randint(0, 2), draw) for seed in range(3, 20) for _ in range(5)]
@@ -89,6 +104,24 @@ def test_a_crowd_that_only_shares_boilerplate_is_not_paired_up(spark, confirmed_
     assert confirmed_edges[0] < 10 * len(rows) and confirmed_edges[1] == 0
 
 
+def test_large_families_that_share_buckets_are_not_paired_up(spark, meetings):
+    size = 1_500
+    rows = [(n, f"{prose(0, 104)} {prose(1 + n // size, 12)} own{n}") for n in range(3 * size)]
+    groups = near_duplicate_groups(corpus(spark, rows), 0.85)
+    assert bag(groups, "doc_id", "component_id") == Counter((n, n - n % size) for n, _ in rows)
+    assert len(meetings) == 2 and sum(meetings) < 10 * len(rows)
+
+
+def test_what_a_node_has_to_itself_in_a_crowd_still_counts_in_its_small_buckets(spark):
+    crowd, twin = near_dedup.CROWDED_BUCKET, 1_000
+    places = [(1, node, crowd) for node in range(crowd)] + [(2, 0, 2), (2, twin, 2)]
+    described = [(node, 20, [0], [20 * (node % twin) + n for n in range(20)]) for node in (*range(crowd), twin)]
+    members = spark.createDataFrame(places, "bucket long, node long, count long")
+    sets = spark.createDataFrame(described, "node long, size long, parity array<long>, shingles array<long>")
+    components = spark.range(0).selectExpr("id AS node", "id AS component")
+    assert bag(near_dedup._unsettled(members, components, sets, 0.8), "bucket", "node") == {(2, 0): 1, (2, twin): 1}
+
+
 def test_odd_rows(spark):
     rows = odd_documents() + [(1, prose(903, 190_000))]
     assert bag(near_duplicate_groups(corpus(spark, rows)), *RESULT) == brute_force(rows, 80)

@@ -5,10 +5,12 @@
    central node to each of the others, so its edges grow in step with its size.
 3. A star can miss a link between two of its tips. So where a bucket still spans several components, the
    nodes outside the largest get stars of their own, from which exact bounds remove all hopeless edges.
+4. A large component of such a bucket, a family, is not met node by node. One more star measures the bucket
+   against a pivot of the family, and a node meets only those rings around the pivot that it can reach.
 
-The components are those that confirming all pairs of every bucket would give. Step 3 compares two
-small bitmaps for each node outside and each other node of its bucket. That is the one cost that can
-grow faster than the corpus, in a large family whose members lie just around the threshold.
+The components are those that confirming all pairs of every bucket would give. Nodes that meet compare two
+small bitmaps. That is the one cost that can grow faster than the corpus: where very many nodes lie just
+around the threshold, or where a crowded bucket consists of very many small components.
 """
 
 from functools import partial
@@ -36,8 +38,16 @@ MISS_RATE = 1e-4
 # From this many nodes on, an unsettled bucket is thinned out before any more stars are drawn in it.
 CROWDED_BUCKET = 32
 
+# A component is a family in a bucket that holds this many of its nodes, and as many outside the largest one.
+# It must also have its share of the bucket, which bounds the pivots that a node is measured against.
+FAMILY_NODES = 128
+FAMILY_SHARE = 1 / 32
+RINGS = 32
+
 PARITY_WORDS = 16
 
+_SCALE = 10_000
+
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, miss_rate: float = MISS_RATE
@@ -60,7 +70,8 @@ def near_duplicate_groups(
 
     links = _confirmed(_central_stars(members), sets, threshold)
     components = connected_components(links)
-    missed = _confirmed(_outer_stars(_unsettled(members, components, sets, threshold), threshold), sets, threshold)
+    unsettled = _unsettled(members, components, sets, threshold)
+    missed = _confirmed(_outer_stars(unsettled, sets, threshold), sets, threshold)
     if not missed.isEmpty():
         components = connected_components(links.unionByName(missed))
 
@@ -124,28 +135,69 @@ def _unsettled(members: DataFrame, components: DataFrame, sets: DataFrame, thres
     """The members that may still link up in buckets of several components, with what bounds their links."""
     labelled = members.join(components, "node", "left").join(sets.select("node", "size"), "node")
     labelled = materialized(labelled.withColumn("component", F.coalesce("component", "node")))
-    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
+    parts = labelled.groupBy("bucket", "count", "component").agg(
+        F.count("*").alias("nodes"), F.min("size").alias("size"), F.min("node").alias("pivot")
+    )
+    is_family = (F.col("nodes") >= FAMILY_NODES) & (F.col("nodes") >= FAMILY_SHARE * F.col("count"))
+    families = F.sort_array(F.collect_list(F.when(is_family, F.struct("nodes", "component", "pivot"))), asc=False)
     summary = parts.groupBy("bucket").agg(
         F.max(F.struct("nodes", "component"))["component"].alias("largest"),
+        F.when(F.sum("nodes") - F.max("nodes") >= FAMILY_NODES, families).alias("families"),
         F.min("size").alias("least_size"),
         F.count("*").alias("parts"),
     )
     divided = materialized(salted_join(labelled, summary.where("parts > 1"), "bucket", "node"))
 
     # What a node has to itself is in no intersection. This empties crowds that only share boilerplate.
-    crowd = sets.join(divided.where(F.col("count") >= CROWDED_BUCKET).select("node").distinct(), "node")
+    is_crowded = F.col("count") >= CROWDED_BUCKET
+    crowd = sets.join(divided.where(is_crowded).select("node").distinct(), "node")
     profiles = sets.select("node", "parity").join(_private_shingles(crowd), "node", "left")
-    bounded = divided.join(profiles, "node").withColumn("shared", F.col("size") - F.zeroifnull("private"))
+    # In its small buckets a node meets others than the crowd, and may share anything with those.
+    private = F.zeroifnull(F.when(is_crowded, F.col("private")))
+    bounded = divided.join(profiles, "node").withColumn("shared", F.col("size") - private)
     smallest_partner = F.greatest("least_size", F.floor(F.col("size") * threshold))
     return materialized(bounded.where(_similar(F.col("shared"), F.col("size") + smallest_partner, threshold)))
 
 
-def _outer_stars(unsettled: DataFrame, threshold: float) -> DataFrame:
+def _outer_stars(unsettled: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The edges from the nodes outside a bucket's largest component that no exact bound rules out."""
+    family_rank = F.zeroifnull(F.array_position("families.component", F.col("component"))).cast("int")
+    nodes = unsettled.withColumns({"family_rank": family_rank, "inside": F.expr("component = largest")})
+    loose, beside_families = nodes.where("family_rank = 0"), nodes.where("size(families) > 0")
+    edges = _promising(loose.where("NOT inside"), loose, threshold)
+    if beside_families.isEmpty():
+        return edges
+    return edges.unionByName(_promising(*_rings(beside_families, sets, threshold), threshold))
+
+
+def _rings(nodes: DataFrame, sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The visitors and the members of each ring of a family, with the ring as their bucket.
+
+    A visitor shares with a member at most what it shares with the pivot, plus what the member has beyond
+    the pivot. Members are put in rings by how much that helps. Of two families, the smaller one visits.
+    """
+    faced = F.explode(F.expr("if(family_rank = 0, families, slice(families, 1, family_rank))")).alias("family")
+    facing = nodes.select("*", faced).drop("families").selectExpr("*", "family.pivot AS source", "node AS target")
+    measured = facing.join(_overlaps(facing, sets), ["source", "target"])
+    measured = materialized(measured.withColumn("star", F.xxhash64("bucket", "source")).drop("bucket"))
+    measured = measured.withColumn("inside", F.expr("component = family.component"))
+
+    help_given = _surplus(F.expr("greatest(shared - common, 0)"), F.col("size"), threshold)
+    level = F.floor(RINGS * help_given / (_SCALE * (F.col("sizes") - F.col("size"))))
+    ring = F.xxhash64("star", F.least(F.greatest(level, F.lit(-RINGS)), F.lit(0)))
+    members = measured.where("inside").withColumn("bucket", ring)
+    rings = members.groupBy("star", "bucket").agg(F.max(help_given).alias("most_help"))
+    visitors = salted_join(measured.where("NOT inside"), rings, "star", "node")
+    return visitors.where(_surplus(F.col("common"), F.col("size"), threshold) + F.col("most_help") >= 0), members
+
+
+def _promising(centres: DataFrame, tips: DataFrame, threshold: float) -> DataFrame:
+    """The edges from each centre to the tips of its bucket that their sizes and bitmaps allow."""
     # As plain columns that cannot be null, the bitmaps are compared by code small enough for the JVM to compile.
     words = [f"zeroifnull(get(parity, {n})) AS bits{n}" for n in range(PARITY_WORDS)]
-    tips = unsettled.selectExpr("bucket", "node", "component", "component = largest inside", "size", "shared", *words)
-    centres = tips.where("NOT inside").toDF("bucket", *(f"centre_{name}" for name in tips.columns[1:]))
+    columns = ["bucket", "node", "component", "inside", "size", "shared", *words]
+    tips = tips.selectExpr(*columns)
+    centres = centres.selectExpr(*columns).toDF("bucket", *(f"centre_{name}" for name in tips.columns[1:]))
     sizes = F.col("size") + F.col("centre_size")
     differing = F.expr(" + ".join(f"bit_count(bits{n} ^ centre_bits{n})" for n in range(PARITY_WORDS)))
     return (
@@ -165,15 +217,26 @@ def _private_shingles(sets: DataFrame) -> DataFrame:
 
 def _confirmed(edges: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The (source, target) edges whose full sets are similar enough."""
+    similar = _overlaps(edges, sets).where(_similar(F.col("common"), F.col("sizes"), threshold))
+    return materialized(similar.select("source", "target"))
+
+
+def _overlaps(edges: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each (source, target) edge once, with the intersection of its sets as `common` and their summed `sizes`."""
     edges = paired = materialized(edges.select("source", "target").distinct())
     for end, other in (("target", "source"), ("source", "target")):
         ends = sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set")
         paired = salted_join(paired, ends, end, other, keys_from=edges)
     common, sizes = F.size(F.array_intersect("source_set", "target_set")), F.size("source_set") + F.size("target_set")
-    return materialized(paired.where(_similar(common, sizes, threshold)).select("source", "target"))
+    return paired.select("source", "target", common.alias("common"), sizes.alias("sizes"))
 
 
 def _similar(common: Column, sizes: Column, threshold: float) -> Column:
-    """Whether sets with that intersection and that sum of sizes reach the threshold, in whole numbers."""
-    scaled = round(10_000 * threshold)
-    return (10_000 + scaled) * common.cast("long") >= scaled * sizes.cast("long")
+    """Whether sets with that intersection and that sum of sizes reach the threshold."""
+    return _surplus(common, sizes, threshold) >= 0
+
+
+def _surplus(common: Column, sizes: Column, threshold: float) -> Column:
+    """By how much they pass it, as a whole number. It is linear, so the surpluses of parts add up."""
+    scaled = round(_SCALE * threshold)
+    return (_SCALE + scaled) * common.cast("long") - scaled * sizes.cast("long")
