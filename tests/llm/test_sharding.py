@@ -1,5 +1,6 @@
 """Shards are even, keep copies together, and hold every row once."""
 
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -18,12 +19,13 @@ def uneven_rows(count):
     return [(i, f"{i} " + ("x" * draw.randint(1, 30) + " ") * int(draw.lognormvariate(2, 1))) for i in range(count)]
 
 
-def loads(manifest):
-    """Bytes, tokens and rows by shard, after checking the slots and that no group is divided."""
-    shards, homes = defaultdict(list), {}
+def loads(manifest, divided_groups=0):
+    """Bytes, tokens and rows by shard, after checking the slots and how many groups are divided."""
+    shards, homes = defaultdict(list), defaultdict(set)
     for row in manifest:
         shards[row.shard].append(row)
-        assert homes.setdefault(bytes(row.digest), row.shard) == row.shard
+        homes[bytes(row.digest)].add(row.shard)
+    assert sum(len(own) > 1 for own in homes.values()) == divided_groups
     assert all(sorted(row.slot for row in rows) == list(range(len(rows))) for rows in shards.values())
     return np.array([np.sum([(row["size"], row.tokens, 1) for row in rows], axis=0) for rows in shards.values()])
 
@@ -49,9 +51,16 @@ def test_bytes_stay_even_when_a_third_of_the_rows_are_one_small_text(spark):
     assert sizes / sizes.mean() == pytest.approx(np.ones(8), abs=0.02)
 
 
-def test_a_group_larger_than_a_shard_gets_one_to_itself(spark):
+def test_only_a_group_that_fits_no_shard_is_divided(spark):
+    rows = uneven_rows(4_000) + [(-i, "copy " * 50) for i in range(1, 2_000)] + [(None, "copy " * 50)] * 2
+    rows += [(5_000 + i, "fewer " * 50) for i in range(100)]
+    found = loads(assign_shards(corpus(spark, rows), shards=8).collect(), divided_groups=1)
+    assert found[:, 2].sum() == len(rows) and found / found.mean(axis=0) == pytest.approx(np.ones((8, 3)), abs=0.02)
+
+
+def test_a_group_larger_than_a_shard_gets_one_to_itself_if_it_must_stay_whole(spark):
     rows = uneven_rows(4_000) + [(-i, "copy " * 50) for i in range(1, 2_000)]
-    sizes = np.sort(loads(assign_shards(corpus(spark, rows), shards=8).collect())[:, 0])
+    sizes = np.sort(loads(assign_shards(corpus(spark, rows), shards=8, max_group_shares=math.inf).collect())[:, 0])
     assert sizes[-1] == 1_999 * 258 and sizes[-2] < 1.05 * sizes[0]
 
 

@@ -3,7 +3,8 @@
 Equal texts form a group, whose load is measured in fair shares of each of the three. From the largest
 down, a group goes to the shard whose residual capacity has the highest dot product with its load
 (Panigrahy et al., 2011). The few heavy groups are placed first, in one go. The capacity that they leave
-is divided among lanes, and each lane streams its own light groups through the same rule.
+is divided among lanes, and each lane streams its own light groups through the same rule. A group that
+fits no shard is dissolved first, and its documents are placed one by one.
 """
 
 import math
@@ -21,6 +22,9 @@ from tremorlake.sources.scratch import materialized
 
 SHARDS = 24
 
+# The bytes, in fair shares, up to which a group of equal texts is kept whole.
+MAX_GROUP_SHARES = 1.05
+
 # What a stored row needs besides its text.
 ROW_OVERHEAD_BYTES = 8
 
@@ -37,33 +41,38 @@ MAX_SLOT_BLOCKS = 4096
 _LOAD = ["size", "tokens", "rows"]
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS, tokens: Column | None = None) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int = SHARDS, tokens: Column | None = None, max_group_shares: float = MAX_GROUP_SHARES
+) -> DataFrame:
     """The manifest (doc_id, digest, size, tokens, text_crc32, shard, slot), with one row per row of `docs`.
 
-    `tokens` counts a row's tokens, by default as words between white space. Equal texts share a shard, so
-    shard sizes differ by about the largest group at most. Slots count from 0 in each shard without gaps,
-    in a pseudo-random order. Null texts are one group, of rows without bytes, tokens or checksum. Repeated
-    rows and rows without an id each get their own slot. No text is shuffled.
+    `tokens` counts a row's tokens, by default as words between white space. Equal texts share a shard, unless
+    their bytes exceed `max_group_shares` times its fair share; then only those with one id stay together.
+    Slots count from 0 in each shard without gaps, in a pseudo-random order. Null texts are one group, of rows
+    without bytes, tokens or checksum. Repeated rows and rows without an id each get their own slot. No text
+    is shuffled.
     """
+    if shards < 1 or max_group_shares < 1:
+        raise ValueError("shards and max_group_shares must be at least 1")
     rows = materialized(_measure(docs, tokens))
     totals = rows.agg(F.sum("size"), F.sum("tokens"), F.count("*")).first()
     fair_share = np.array([max(total or 0, 1) for total in totals]) / shards
     lanes = min(MAX_LANES, math.ceil(max(totals[2], 1) / ROWS_PER_LANE))
-    sums = F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")
     largest = F.greatest(*(F.col(name) / share for name, share in zip(_LOAD, fair_share.tolist())))
-    groups = materialized(rows.groupBy("digest").agg(*sums)).withColumn("weight", largest)
+    members, groups = _grouped(rows, max_bytes=max_group_shares * fair_share[0].item())
+    groups = groups.withColumn("weight", largest)
 
     is_heavy = F.col("weight") > 1 / (lanes * GROUPS_PER_PART)
-    heavy = groups.where(is_heavy).toArrow().sort_by([("weight", "descending"), ("digest", "ascending")])
+    heavy = groups.where(is_heavy).toArrow().sort_by([("weight", "descending"), ("group", "ascending")])
     residual = np.ones((shards, len(_LOAD)))
-    heavy = pa.table({"digest": heavy["digest"], "shard": place_groups(_loads(heavy, fair_share), residual)})
+    heavy = pa.table({"group": heavy["group"], "shard": place_groups(_loads(heavy, fair_share), residual)})
     heavy = F.broadcast(docs.sparkSession.createDataFrame(heavy))
     light = _place_in_lanes(groups.where(~is_heavy), lanes, residual / lanes, fair_share)
 
     # A group large enough to crowd a task is heavy, and so never takes part in the shuffle.
-    placed = rows.join(heavy, "digest").unionByName(rows.join(heavy, "digest", "left_anti").join(light, "digest"))
+    placed = members.join(heavy, "group").unionByName(members.join(heavy, "group", "left_anti").join(light, "group"))
     blocks = min(MAX_SLOT_BLOCKS, math.ceil(fair_share[2] / ROWS_PER_SLOT_BLOCK))
-    return _with_slots(materialized(placed), blocks).select(*rows.columns, "shard", "slot")
+    return _with_slots(materialized(placed.drop("group")), blocks).select(*rows.columns, "shard", "slot")
 
 
 def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
@@ -103,12 +112,28 @@ def _measure(docs: DataFrame, tokens: Column | None) -> DataFrame:
     )
 
 
+def _grouped(rows: DataFrame, max_bytes: float) -> tuple[DataFrame, DataFrame]:
+    """The rows with their `group`, and the load of each group. Fewer groups than shards can be too large."""
+
+    def by(group: Column) -> tuple[DataFrame, DataFrame]:
+        members = rows.withColumn("group", group)
+        sums = F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")
+        return members, materialized(members.groupBy("group").agg(*sums))
+
+    members, groups = by(F.col("digest"))
+    too_large = [row.group for row in groups.where((F.col("size") > max_bytes) & (F.col("rows") > 1)).collect()]
+    if not too_large:
+        return members, groups
+    own = F.concat("digest", F.expr("binary(ifnull(string(doc_id), ''))"))
+    return by(F.when(F.col("digest").isin(too_large), own).otherwise(F.col("digest")))
+
+
 def _loads(groups: pa.Table | pa.RecordBatch, fair_share: np.ndarray) -> np.ndarray:
     return np.column_stack([groups[name].to_numpy() for name in _LOAD]) / fair_share
 
 
 def _place_in_lanes(groups: DataFrame, lanes: int, capacity: np.ndarray, fair_share: np.ndarray) -> DataFrame:
-    """(digest, shard), with each lane filling its own copy of `capacity`."""
+    """(group, shard), with each lane filling its own copy of `capacity`."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lane in sorted_groups(batches, "lane"):
@@ -118,11 +143,11 @@ def _place_in_lanes(groups: DataFrame, lanes: int, capacity: np.ndarray, fair_sh
             residual = capacity[turned]
             for part in chain([first], lane):
                 shard = turned[place_groups(_loads(part, fair_share), residual)]
-                yield pa.record_batch({"digest": part["digest"], "shard": shard})
+                yield pa.record_batch({"group": part["group"], "shard": shard})
 
-    dealt = groups.withColumn("lane", F.pmod(F.xxhash64("digest"), F.lit(lanes)).cast("int"))
-    ordered = dealt.repartitionById(lanes, "lane").sortWithinPartitions("lane", F.desc("weight"), "digest")
-    return map_batches(ordered, place, "digest binary, shard int")
+    dealt = groups.withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(lanes)).cast("int"))
+    ordered = dealt.repartitionById(lanes, "lane").sortWithinPartitions("lane", F.desc("weight"), "group")
+    return map_batches(ordered, place, "group binary, shard int")
 
 
 def _with_slots(placed: DataFrame, blocks: int) -> DataFrame:
