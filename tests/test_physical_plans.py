@@ -3,12 +3,16 @@
 import pytest
 from pyspark.sql.types import StructType
 
+from tests.compare import assert_same_rows
 from tests.samples import at, land, message
 from tremorlake.jobs import catalogs
+from tremorlake.jobs.analysis import ANALYSES
 from tremorlake.jobs.request_suite import OUTPUTS, shared_days
+from tremorlake.operators import buckets
 from tremorlake.operators.ranking import top_hits
 from tremorlake.operators.rows import lookup_filter
 from tremorlake.plans import analyses, dashboards, ingest, searches
+from tremorlake.reports.analyses import analyse_together
 from tremorlake.schema import EVENT
 from tremorlake.search.analyzers import WordAnalyzer
 from tremorlake.search.index import TextIndex
@@ -107,6 +111,22 @@ def test_the_five_timelines_share_one_scan_of_the_catalog(spark, small_data_dir,
     assert not any("quake_catalog" in plan(output.compute(days))[1] for output in outputs)
 
 
+@pytest.mark.parametrize("chosen", ["true", "magnitude IS NULL"])
+def test_the_six_analyses_share_two_scans_and_equal_their_own_runs(spark, small_data_dir, plan, monkeypatch, chosen):
+    events, scans = tables.read_table(spark, small_data_dir, "quake_catalog").where(chosen), []
+
+    def recording(rows, store=buckets.materialized):
+        scans.append(rows)
+        return store(rows)
+
+    monkeypatch.setattr(buckets, "materialized", recording)
+    reports = analyse_together(events, [wanted.compute for wanted in ANALYSES.values()])
+    assert len(reports) == 6 and len(scans) == 2 and all(plan(rows)[0].count("Scan parquet") <= 1 for rows in scans)
+    for analysis, report in reports.items():
+        assert not set(report.inputFiles()) & set(events.inputFiles())
+        assert_same_rows(report, analysis(events))
+
+
 @pytest.mark.parametrize("stored_events", [20_000, 200_000])
 def test_a_few_ids_cost_a_page_each_however_many_are_stored(spark, tmp_path, stored_events):
     with next_version(spark, str(tmp_path)) as draft:

@@ -28,21 +28,21 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
-class Analysis:
-    """A report, the column that identifies its rows, and whether it is exported as CSV too."""
+class Export:
+    """An analysis, the column that identifies its rows, and whether it is exported as CSV too."""
 
-    compute: Callable[[DataFrame], DataFrame]
+    compute: analyses.Analysis
     key: str | None = None
     as_csv: bool = True
 
 
 ANALYSES = {
-    "global_stats": Analysis(analyses.global_stats),
-    "top_regions": Analysis(analyses.top_regions, "region"),
-    "daily_activity": Analysis(analyses.daily_activity, "event_date"),
-    "magnitude_depth_correlation": Analysis(analyses.magnitude_depth_correlation, as_csv=False),
-    "depth_profile": Analysis(analyses.depth_profile, "depth_band"),
-    "magnitude_types": Analysis(analyses.magnitude_types, "mag_type"),
+    "global_stats": Export(analyses.global_stats),
+    "top_regions": Export(analyses.top_regions, "region"),
+    "daily_activity": Export(analyses.daily_activity, "event_date"),
+    "magnitude_depth_correlation": Export(analyses.magnitude_depth_correlation, as_csv=False),
+    "depth_profile": Export(analyses.depth_profile, "depth_band"),
+    "magnitude_types": Export(analyses.magnitude_types, "mag_type"),
 }
 
 
@@ -101,9 +101,10 @@ def _read_fallback(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _publish_results(target: str, events: DataFrame) -> DataFrame:
-    def export(name: str, analysis: Analysis) -> DataFrame:
-        return export_result(draft, name, analysis.compute(events), analysis.as_csv)
+    def export(name: str, wanted: Export) -> DataFrame:
+        return export_result(draft, name, reports[wanted.compute], wanted.as_csv)
 
+    reports = analyses.analyse_together(events, [wanted.compute for wanted in ANALYSES.values()])
     with next_version(events.sparkSession, target) as draft:
         exported = run_together(draft.spark, *(partial(export, *named) for named in ANALYSES.items()))
     return reduce(DataFrame.unionByName, map(_as_measures, ANALYSES, exported))

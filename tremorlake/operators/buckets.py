@@ -12,6 +12,7 @@ from tremorlake.functions import utc
 from tremorlake.functions.numbers import bucket_start
 from tremorlake.operators.ranking import top_k_per_group, top_k_with_total
 from tremorlake.operators.rows import require
+from tremorlake.sources.scratch import materialized
 from tremorlake.sources.tables import literal_table
 
 
@@ -20,6 +21,18 @@ def summarise(rows: DataFrame, by: Sequence[Column | str], measures: Sequence[Co
     return rows.groupBy(*by).agg(F.count("*").alias("events"), *measures)
 
 
+def summarise_each(rows: DataFrame, groupings: Sequence[Sequence[str]], measures: Sequence[Column]) -> list[DataFrame]:
+    """`summarise` for each of several groupings, from one scan that runs at this call."""
+    keys = sorted({key for by in groupings for key in by})
+    if not keys:
+        return [materialized(summarise(rows, [], measures))] * len(groupings)
+    grouped_by = F.array_compact(F.array(*(F.when(F.grouping(key) == 0, key) for key in keys))).alias("_grouped_by")
+    different = [sorted(by) for by in dict.fromkeys(map(frozenset, groupings))]
+    totals = materialized(rows.groupingSets(different, *keys).agg(grouped_by, F.count("*").alias("events"), *measures))
+    values = totals.drop("_grouped_by", *keys).columns
+    return [totals.where(F.col("_grouped_by") == F.lit(sorted(by))).select(*by, *values) for by in groupings]
+
+
 def top_terms(rows: DataFrame, column: str, size: int, rank: str, measures: Sequence[Column] = ()) -> DataFrame:
     """The `size` most frequent non-null values, and the rows of all others as `other_events`."""
     present = require(rows, column)

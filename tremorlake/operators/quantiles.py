@@ -20,9 +20,14 @@ def value_counts(
     `events` counts the value's rows, `up_to` the group's non-null values so far in their order,
     and `measured` all of them. With `split_by`, a value has a row for each value of those columns.
     """
+    return with_running_counts(summarise(rows, [*by, column, *split_by], measures), column, by)
+
+
+def with_running_counts(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The `value_counts` of rows that are counted already, as `events`."""
     group = Window.partitionBy(*by).orderBy(column)
     counted = F.when(F.isnotnull(column), F.col("events"))
-    return summarise(rows, [*by, column, *split_by], measures).withColumns(
+    return counts.withColumns(
         {
             "up_to": F.sum(counted).over(group.rowsBetween(Window.unboundedPreceding, 0)),
             "measured": F.sum(counted).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),

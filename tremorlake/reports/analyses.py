@@ -1,16 +1,25 @@
-"""The standard analyses of the catalog. Each leaves out events without a magnitude."""
+"""The standard analyses of the catalog. Each leaves out events without a magnitude.
 
-from pyspark.sql import DataFrame, Window
+An analysis names the totals that it needs and finishes them into a report. Called with events it
+aggregates them itself, reading only its own columns; `analyse_together` lets several share their scans.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial, update_wrapper
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import utc
 from tremorlake.functions.events import band, has_tsunami_flag, region
 from tremorlake.functions.measures import pearson
-from tremorlake.operators.buckets import summarise
-from tremorlake.operators.quantiles import lower_median, value_counts
+from tremorlake.operators.buckets import summarise, summarise_each
+from tremorlake.operators.quantiles import lower_median, with_running_counts
 from tremorlake.operators.ranking import top_k
 from tremorlake.operators.rows import require
 from tremorlake.operators.series import trailing_average
+from tremorlake.session import built_once, run_together
 
 # The depth bands from the surface down, and the depths in km that separate them.
 DEPTH_BANDS = ("0-10 km", "10-50 km", "50-100 km", "100-300 km", "300+ km")
@@ -19,36 +28,75 @@ DEPTH_BAND_EDGES = (10, 50, 100, 300)
 ANALYSED_COLUMNS = ("magnitude", "depth", "tsunami", "place", "time", "mag_type")
 
 
-def global_stats(events: DataFrame) -> DataFrame:
+class Analysis:
+    """A report that `finish` makes from the count and the `measures` of each group `by` some keys."""
+
+    def __init__(self, finish: Callable[..., DataFrame], by: Sequence[str], measures: Sequence[str]):
+        update_wrapper(self, finish)
+        self.finish, self.by, self.measures = finish, by, measures
+
+    def __call__(self, events: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        totals = summarise(require(events, "magnitude"), _keys(*self.by), _measures(*self.measures))
+        return self.finish(totals, *arguments, **options)
+
+
+def from_totals(*measures: str, by: Sequence[str] = ()) -> Callable[[Callable[..., DataFrame]], Analysis]:
+    """Turn a function of these totals into an analysis of events."""
+    return partial(Analysis, by=by, measures=measures)
+
+
+def analyse_together(events: DataFrame, analyses: Sequence[Analysis]) -> dict[Analysis, DataFrame]:
+    """The report of each analysis, from two scans of the events.
+
+    Those without groups have their own scan, so that their costlier measures are not taken for every grouping.
+    """
+
+    def in_one_scan(sharing: Sequence[Analysis]) -> dict[Analysis, DataFrame]:
+        keys = sorted({name for analysis in sharing for name in analysis.by})
+        measures = sorted({name for analysis in sharing for name in analysis.measures})
+        keyed = require(events, "magnitude").withColumns(dict(zip(keys, _keys(*keys))))
+        totals = summarise_each(keyed, [analysis.by for analysis in sharing], _measures(*measures))
+        return {analysis: analysis.finish(own) for analysis, own in zip(sharing, totals)}
+
+    scans = [each for each in analyses if each.by], [each for each in analyses if not each.by]
+    done = run_together(events.sparkSession, *(partial(in_one_scan, sharing) for sharing in scans if sharing))
+    return {analysis: report for reports in done for analysis, report in reports.items()}
+
+
+@from_totals(
+    "mean_magnitude", "deviation_magnitude", "min_magnitude", "max_magnitude", "mean_depth", "max_depth", "flagged"
+)
+def global_stats(totals: DataFrame) -> DataFrame:
     """One row: the count, the spread of magnitude, the depth and the tsunami flags."""
-    measures = [
-        F.round(F.avg("magnitude"), 3).alias("mean_magnitude"),
-        F.round(F.stddev_samp("magnitude"), 3).alias("deviation_magnitude"),
-        F.min("magnitude").alias("min_magnitude"),
-        F.max("magnitude").alias("max_magnitude"),
-        F.round(F.avg("depth"), 2).alias("mean_depth"),
-        F.max("depth").alias("max_depth"),
-        F.count_if(has_tsunami_flag()).alias("tsunami_events"),
-    ]
-    return summarise(require(events, "magnitude"), [], measures)
-
-
-def top_regions(events: DataFrame, size: int = 20) -> DataFrame:
+    return totals.selectExpr(
+        "events",
+        "round(mean_magnitude, 3) AS mean_magnitude",
+        "round(deviation_magnitude, 3) AS deviation_magnitude",
+        "min_magnitude",
+        "max_magnitude",
+        "round(mean_depth, 2) AS mean_depth",
+        "max_depth",
+        "flagged AS tsunami_events",
+    )
+
+
+@from_totals("mean_magnitude", "max_magnitude", "mean_depth", by=["region"])
+def top_regions(regions: DataFrame, size: int = 20) -> DataFrame:
     """The most active regions, with their usual and greatest magnitude and their usual depth."""
-    measures = [
-        F.round(F.avg("magnitude"), 2).alias("mean_magnitude"),
-        F.round(F.max("magnitude").cast("double"), 1).alias("max_magnitude"),
-        F.round(F.avg("depth"), 1).alias("mean_depth"),
-    ]
-    regions = summarise(require(events, "magnitude"), [region().alias("region")], measures)
-    return top_k(regions, size, [F.desc("events"), "region"], "region_rank")
+    rounded = regions.selectExpr(
+        "region",
+        "events",
+        "round(mean_magnitude, 2) AS mean_magnitude",
+        "round(double(max_magnitude), 1) AS max_magnitude",
+        "round(mean_depth, 1) AS mean_depth",
+    )
+    return top_k(rounded, size, [F.desc("events"), "region"], "region_rank")
 
 
-def daily_activity(events: DataFrame) -> DataFrame:
+@from_totals("mean_magnitude", "max_magnitude", by=["event_date"])
+def daily_activity(days: DataFrame) -> DataFrame:
     """Each date that has events, with its count smoothed over the last three such dates."""
-    measures = [F.avg("magnitude").alias("mean_magnitude"), F.max("magnitude").alias("max_magnitude")]
-    days = summarise(require(events, "magnitude", "time"), [utc.day("time").alias("event_date")], measures)
-    return smoothed_days(days)
+    return smoothed_days(require(days, "event_date"))
 
 
 def smoothed_days(days: DataFrame) -> DataFrame:
@@ -62,33 +110,60 @@ def smoothed_days(days: DataFrame) -> DataFrame:
     )
 
 
-def magnitude_depth_correlation(events: DataFrame) -> DataFrame:
+@from_totals("depths", "pearson")
+def magnitude_depth_correlation(totals: DataFrame) -> DataFrame:
     """One row: Pearson's coefficient over the events that have both values."""
-    coefficient = F.round(pearson("magnitude", "depth"), 4)
-    return require(events, "magnitude", "depth").agg(F.count("*").alias("pairs"), coefficient.alias("pearson"))
+    return totals.selectExpr("depths AS pairs", "round(pearson, 4) AS pearson")
 
 
-def depth_profile(events: DataFrame) -> DataFrame:
+@from_totals("mean_magnitude", by=["band_no"])
+def depth_profile(bands: DataFrame) -> DataFrame:
     """Count and mean magnitude per occupied depth band; events above sea level are in the first."""
-    number = band(F.col("depth"), DEPTH_BAND_EDGES, range(1, len(DEPTH_BANDS) + 1)).alias("band_no")
-    mean = F.round(F.avg("magnitude"), 2).alias("mean_magnitude")
-    bands = summarise(require(events, "magnitude", "depth"), [number], [mean])
     label = F.element_at(F.lit(list(DEPTH_BANDS)), F.col("band_no")).alias("depth_band")
-    return bands.select("band_no", label, "events", "mean_magnitude").orderBy("band_no").limit(len(DEPTH_BANDS))
+    mean = F.round("mean_magnitude", 2).alias("mean_magnitude")
+    return require(bands, "band_no").select("band_no", label, "events", mean).orderBy("band_no").limit(len(DEPTH_BANDS))
 
 
-def magnitude_types(events: DataFrame) -> DataFrame:
+@from_totals("depth_sum", "depths", by=["mag_type", "reading"])
+def magnitude_types(readings: DataFrame) -> DataFrame:
     """Every magnitude scale, ranked by use, with its mean and median magnitude and mean depth."""
-    scaled = require(events, "magnitude").where(F.col("mag_type") != "")
-    depth_totals = [F.sum("depth").alias("depth_sum"), F.count("depth").alias("depths")]
     scales = (
-        value_counts(scaled, "magnitude", ["mag_type"], depth_totals)
+        with_running_counts(readings.where(F.col("mag_type") != ""), "reading", ["mag_type"])
         .groupBy("mag_type")
         .agg(
             F.sum("events").alias("events"),
-            F.expr("round(sum(double(magnitude) * events) / sum(events), 2) AS mean_magnitude"),
-            F.round(lower_median("magnitude").cast("double"), 2).alias("median_magnitude"),
+            F.expr("round(sum(double(reading) * events) / sum(events), 2) AS mean_magnitude"),
+            F.round(lower_median("reading").cast("double"), 2).alias("median_magnitude"),
             F.expr("round(try_divide(sum(depth_sum), sum(depths)), 1) AS mean_depth"),
         )
     )
     return scales.select(F.row_number().over(Window.orderBy(F.desc("events"), "mag_type")).alias("type_rank"), "*")
+
+
+@built_once
+def _keys(*names: str) -> list[Column]:
+    known = {
+        "region": region(),
+        "event_date": utc.day("time"),
+        "band_no": band(F.col("depth"), DEPTH_BAND_EDGES, range(1, len(DEPTH_BANDS) + 1)),
+        "mag_type": F.col("mag_type"),
+        "reading": F.col("magnitude"),
+    }
+    return [known[name].alias(name) for name in names]
+
+
+@built_once
+def _measures(*names: str) -> list[Column]:
+    known = {
+        "mean_magnitude": F.avg("magnitude"),
+        "deviation_magnitude": F.stddev_samp("magnitude"),
+        "min_magnitude": F.min("magnitude"),
+        "max_magnitude": F.max("magnitude"),
+        "mean_depth": F.avg("depth"),
+        "max_depth": F.max("depth"),
+        "depth_sum": F.sum("depth"),
+        "depths": F.count("depth"),
+        "flagged": F.count_if(has_tsunami_flag()),
+        "pearson": pearson("magnitude", "depth"),
+    }
+    return [known[name].alias(name) for name in names]
