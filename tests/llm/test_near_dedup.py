@@ -104,11 +104,20 @@ def test_a_crowd_that_only_shares_boilerplate_is_not_paired_up(spark, confirmed_
     assert confirmed_edges[0] < 10 * len(rows) and confirmed_edges[1] == 0
 
 
+def test_a_crowd_of_twins_that_share_boilerplate_is_not_paired_up(spark, meetings):
+    rows = [(n, f"{prose(0, 100)} page{n // 2} {prose(n // 2, 12)} visit{n}") for n in range(2, 2_000)]
+    groups = near_duplicate_groups(corpus(spark, rows), 0.85)
+    assert bag(groups, "doc_id", "component_id") == Counter((n, n - n % 2) for n, _ in rows)
+    assert sum(meetings) < len(rows)
+
+
 def test_large_families_that_share_buckets_are_not_paired_up(spark, meetings):
     size = 1_500
     rows = [(n, f"{prose(0, 104)} {prose(1 + n // size, 12)} own{n}") for n in range(3 * size)]
-    groups = near_duplicate_groups(corpus(spark, rows), 0.85)
-    assert bag(groups, "doc_id", "component_id") == Counter((n, n - n % size) for n, _ in rows)
+    # A stray has all the words of its family, so the family has none to itself.
+    strays = [(-size * n, f"{prose(0, 104)} {prose(n, 12)} {prose(10 + n, 22)}") for n in (1, 2, 3)]
+    groups = near_duplicate_groups(corpus(spark, rows + strays), 0.85)
+    assert bag(groups, "doc_id", "component_id") == Counter((n, n - n % size) for n, _ in rows + strays)
     assert len(meetings) == 2 and sum(meetings) < 10 * len(rows)
 
 

@@ -9,8 +9,8 @@
    against a pivot of the family, and a node meets only those rings around the pivot that it can reach.
 
 The components are those that confirming all pairs of every bucket would give. Nodes that meet compare two
-small bitmaps. That is the one cost that can grow faster than the corpus: where very many nodes lie just
-around the threshold, or where a crowded bucket consists of very many small components.
+small bitmaps. That is the one cost that can grow faster than the corpus: where very many unlinked nodes lie
+just below the threshold, or consist almost wholly of passages that others have too.
 """
 
 from functools import partial
@@ -148,13 +148,13 @@ def _unsettled(members: DataFrame, components: DataFrame, sets: DataFrame, thres
     )
     divided = materialized(salted_join(labelled, summary.where("parts > 1"), "bucket", "node"))
 
-    # What a node has to itself is in no intersection. This empties crowds that only share boilerplate.
+    # What a component has to itself is in no intersection with another. This empties crowds that share boilerplate.
     is_crowded = F.col("count") >= CROWDED_BUCKET
-    crowd = sets.join(divided.where(is_crowded).select("node").distinct(), "node")
-    profiles = sets.select("node", "parity").join(_private_shingles(crowd), "node", "left")
+    crowd = materialized(divided.where(is_crowded).select("node", "component").distinct())
+    profiles = sets.select("node", "parity").join(_private_shingles(crowd, sets), "node", "left")
     # In its small buckets a node meets others than the crowd, and may share anything with those.
-    private = F.zeroifnull(F.when(is_crowded, F.col("private")))
-    bounded = divided.join(profiles, "node").withColumn("shared", F.col("size") - private)
+    private = {name: F.zeroifnull(F.when(is_crowded, F.col(name))) for name in ("own", "core")}
+    bounded = divided.join(profiles, "node").withColumns(private).withColumn("shared", F.expr("size - own - core"))
     smallest_partner = F.greatest("least_size", F.floor(F.col("size") * threshold))
     return materialized(bounded.where(_similar(F.col("shared"), F.col("size") + smallest_partner, threshold)))
 
@@ -182,7 +182,7 @@ def _rings(nodes: DataFrame, sets: DataFrame, threshold: float) -> tuple[DataFra
     measured = materialized(measured.withColumn("star", F.xxhash64("bucket", "source")).drop("bucket"))
     measured = measured.withColumn("inside", F.expr("component = family.component"))
 
-    help_given = _surplus(F.expr("greatest(shared - common, 0)"), F.col("size"), threshold)
+    help_given = _surplus(F.expr("greatest(size - own - common, 0)"), F.col("size"), threshold)
     level = F.floor(RINGS * help_given / (_SCALE * (F.col("sizes") - F.col("size"))))
     ring = F.xxhash64("star", F.least(F.greatest(level, F.lit(-RINGS)), F.lit(0)))
     members = measured.where("inside").withColumn("bucket", ring)
@@ -208,11 +208,18 @@ def _promising(centres: DataFrame, tips: DataFrame, threshold: float) -> DataFra
     )
 
 
-def _private_shingles(sets: DataFrame) -> DataFrame:
-    """(node, private): how many of a node's shingles none of the other sets has."""
-    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    return holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("private"))
+def _private_shingles(crowd: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, own, core): the shingles that in the crowd only the node has, and just all nodes of its component."""
+    shingles = sets.join(hashed(crowd), "node").select("node", "component", F.explode("shingles").alias("shingle"))
+    holders = F.count("*").alias("holders")
+    held = shingles.groupBy("shingle").agg(
+        F.min("node").alias("node"), holders, F.expr("min(component) = max(component) AS private")
+    )
+    tally = materialized(held.where("private").groupBy("node", "holders").count())
+    own = tally.where("holders = 1").selectExpr("node", "count AS own")
+    whole = crowd.groupBy("component").agg(F.min("node").alias("node"), holders).where("holders > 1")
+    cores = whole.join(tally, ["node", "holders"]).selectExpr("component", "count AS core")
+    return salted_join(crowd, cores, "component", "node", "left").join(own, "node", "left").drop("component")
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
