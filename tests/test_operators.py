@@ -173,6 +173,20 @@ def test_roots_of_a_long_chain_and_a_fork(spark):
     assert sorted(graph.tree_roots(links).collect()) == expected
 
 
+def test_an_ancestor_that_turns_hot_only_after_a_jump_is_salted(spark, monkeypatch):
+    salted = []
+
+    def recording(*arguments):
+        joined = salted_join(*arguments)
+        salted.append("_salt" in joined._jdf.queryExecution().analyzed().toString())
+        return joined
+
+    monkeypatch.setattr(graph, "salted_join", recording)
+    links = spark.range(1, 2_500).selectExpr("id AS node", "id DIV 50 AS parent")
+    assert sorted(graph.tree_roots(links).collect()) == [(n, 0, 1 + (n >= 50)) for n in range(1, 2_500)]
+    assert salted == [False, True]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
     rows = spark.range(30_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id > 9 THEN id END AS key")

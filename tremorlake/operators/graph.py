@@ -16,8 +16,6 @@ from tremorlake.sources.scratch import materialized
 # A graph is contracted until it has at most this many edges, which one task then finishes.
 MAX_EDGES_PER_TASK = 200_000
 
-JUMPS_PER_STEP = 3
-
 
 def connected_components(edges: DataFrame, max_edges_per_task: int | None = None) -> DataFrame:
     """(node, component) for the nodes of the undirected (source, target) edges, loops left out.
@@ -47,19 +45,18 @@ def connected_components(edges: DataFrame, max_edges_per_task: int | None = None
 def tree_roots(links: DataFrame) -> DataFrame:
     """(node, root, steps) for each row of (node, parent), which must hold no cycle.
 
-    By pointer jumping: each node repeatedly takes over the ancestor of its ancestor.
+    By pointer jumping: each node repeatedly takes over the ancestor of its ancestor. Every jump is salted
+    anew, since an ancestor with few children can still have very many descendants.
     """
     paths = materialized(links.selectExpr("node", "parent AS root", "1 AS steps", "true AS climbing"))
-    while not paths.where("climbing").isEmpty():
+    while not (climbing := paths.where("climbing")).isEmpty():
         onward = paths.toDF("root", "next_root", "next_steps", "next_climbing")
-        moved = paths.where("climbing")
-        for _ in range(JUMPS_PER_STEP):
-            moved = moved.join(onward, "root", "left").selectExpr(
-                "node",
-                "coalesce(next_root, root) AS root",
-                "steps + coalesce(next_steps, 0) AS steps",
-                "coalesce(next_climbing, false) AS climbing",
-            )
+        moved = salted_join(climbing, onward, "root", "node", "left").selectExpr(
+            "node",
+            "coalesce(next_root, root) AS root",
+            "steps + coalesce(next_steps, 0) AS steps",
+            "coalesce(next_climbing, false) AS climbing",
+        )
         paths = materialized(moved.unionByName(paths.where("NOT climbing")))
     return paths.drop("climbing")
 
