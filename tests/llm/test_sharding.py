@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.samples import bag, clashing, corpus, odd_documents, scattered
 from tremorlake.llm import sharding
-from tremorlake.llm.sharding import assign_shards, place_groups, write_shards
+from tremorlake.llm.sharding import assign_shards, place_groups, sharded_texts, write_shards
 
 
 def uneven_rows(count):
@@ -79,3 +79,13 @@ def test_odd_rows_are_measured_and_written_once_each(spark, tmp_path):
 
 def test_empty_table(spark):
     assert assign_shards(corpus(spark, [])).collect() == []
+
+
+def test_texts_lose_their_repeats_and_meet_their_slots_in_one_shuffle(spark, capsys):
+    rows = [(1, "same"), (1, "same"), (1, "other"), (None, "same"), (None, None), (11, None), (11, "")]
+    docs = corpus(spark, rows)
+    placed = sharded_texts(docs, assign_shards(docs, shards=2))
+    placed.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")[1:]
+    assert sum(") Exchange" in step and "text#" in step for step in steps) == 2
+    assert bag(placed, "doc_id", "text") == Counter(rows)

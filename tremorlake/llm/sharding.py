@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.llm.batches import map_batches, per_row, sorted_groups
+from tremorlake.llm.corpus import hashed
 from tremorlake.llm.words import Words
 from tremorlake.sources.scratch import materialized
 
@@ -75,12 +76,19 @@ def assign_shards(
     return _with_slots(materialized(placed.drop("group")), blocks).select(*rows.columns, "shard", "slot")
 
 
+def sharded_texts(docs: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(doc_id, text, shard, slot) for each row of the manifest, in the order of shards and slots.
+
+    The texts are shuffled twice: once both to lose their repeats and to meet their slots, and once into order.
+    """
+    texts = docs.select("doc_id", _digest(), "text").select(_document(), "text").repartition("document").distinct()
+    places = manifest.select(_document(), "doc_id", "shard", "slot")
+    return texts.join(hashed(places), "document").select("doc_id", "text", "shard", "slot").orderBy("shard", "slot")
+
+
 def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
     """Write (doc_id, text, slot) to a new folder per shard, whose files are in the order of the slots."""
-    texts = docs.select("doc_id", _digest(), "text").distinct()
-    same = [texts[name].eqNullSafe(manifest[name]) for name in ("doc_id", "digest")]
-    placed = texts.join(manifest, same).select(manifest["doc_id"], "text", "shard", "slot")
-    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    sharded_texts(docs, manifest).write.partitionBy("shard").parquet(path)
 
 
 def place_groups(loads: np.ndarray, residual: np.ndarray) -> np.ndarray:
@@ -100,6 +108,11 @@ def _digest() -> Column:
     return F.ifnull(F.unhex(F.md5("text")), F.lit(b"")).alias("digest")
 
 
+def _document() -> Column:
+    """The digest and the id as one key, which is never null."""
+    return F.concat("digest", F.expr("binary(ifnull(string(doc_id), ''))")).alias("document")
+
+
 def _measure(docs: DataFrame, tokens: Column | None) -> DataFrame:
     if tokens is None:
         tokens = per_row(lambda texts: pa.array(Words.of(texts).counts), "long", "text")
@@ -124,8 +137,7 @@ def _grouped(rows: DataFrame, max_bytes: float) -> tuple[DataFrame, DataFrame]:
     too_large = [row.group for row in groups.where((F.col("size") > max_bytes) & (F.col("rows") > 1)).collect()]
     if not too_large:
         return members, groups
-    own = F.concat("digest", F.expr("binary(ifnull(string(doc_id), ''))"))
-    return by(F.when(F.col("digest").isin(too_large), own).otherwise(F.col("digest")))
+    return by(F.when(F.col("digest").isin(too_large), _document()).otherwise(F.col("digest")))
 
 
 def _loads(groups: pa.Table | pa.RecordBatch, fair_share: np.ndarray) -> np.ndarray:
