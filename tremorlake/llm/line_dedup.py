@@ -47,6 +47,8 @@ def keep_bitmaps(
     lines. The bitmap is a raw deflate stream of one bit per line, high bit first and 1 to keep; lines
     past its end are kept.
     """
+    if min_documents < 1:
+        raise ValueError("min_documents must be positive")
     # Stored, because range partitioning reads its input twice.
     lines = materialized(flat_map(keyed_texts(docs), partial(_hash_lines, min_characters=min_characters), _LINES))
     order = [*_LINE_KEY, F.desc("doc_id"), "position"]

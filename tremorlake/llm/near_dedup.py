@@ -58,6 +58,8 @@ def near_duplicate_groups(
     decimals, and a component is named by its smallest id. A document without words is linked to nothing, and
     nor is one without an id, whose component is null. Different texts under one id are judged apart.
     """
+    if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
+        raise ValueError("shingle_words must be positive, threshold in (0, 1] and miss_rate in (0, 1)")
     sketch = partial(_sketch, width=shingle_words, banding=Banding.for_threshold(threshold, miss_rate))
     sketched = per_row(sketch, "n_shingles long, digest binary, buckets array<long>", "text").alias("sketch")
     sketches = materialized(docs.select(*key_columns(), sketched).select(*TEXT_KEY, "sketch.*"))

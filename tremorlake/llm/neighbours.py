@@ -120,6 +120,8 @@ class NeighbourIndex:
         The score is the Euclidean distance in double precision, and ties go to the smaller id. The row with
         a query's own id is left out. Each true neighbour is found with probability `confidence` or more.
         """
+        if k < 1 or not 0 < confidence < 1:
+            raise ValueError("k must be positive, and confidence between 0 and 1")
         dimension, projections = self.space.value.directions.shape
         asked = _one_per_id(_usable(queries).where(F.size("embedding") == dimension)).toDF("query_id", "embedding")
         asked = materialized(asked)

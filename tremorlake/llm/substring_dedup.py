@@ -57,6 +57,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, holders_per_shard: int
     their end and may overlap. A repeat within one id is none, so repeated rows do not erase each other.
     Rows without an id or a text neither lose nor own a passage.
     """
+    if window < 1:
+        raise ValueError("window must be positive")
     if holders_per_shard < 4:
         raise ValueError("Shards of fewer than four holders may never settle")
     stretches, spans = keyed_texts(docs).withColumn("start", F.lit(0).cast("long")), None
