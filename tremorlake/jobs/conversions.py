@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tremorlake.functions.numbers import floor_div
 from tremorlake.operators.series import running_sums
 from tremorlake.schema import EVENT
-from tremorlake.session import cached
 from tremorlake.sources import catalog, exports, feed, messages
 from tremorlake.sources.kafka import KafkaTopic
 from tremorlake.sources.results import export_result
@@ -64,7 +63,8 @@ def sample_topic(
     is logged and kept in the notes of the published version.
     """
     deliveries = messages.read_topic(spark, topic)
-    with cached(deliveries.select(*messages.POSITION).distinct()) as positions, next_version(spark, target) as draft:
+    positions = materialized(deliveries.select(*messages.POSITION).distinct())
+    with next_version(spark, target) as draft:
         block = floor_div(F.col("msg_offset"), offsets_per_block)
         numbered = running_sums(positions, ["msg_offset", "msg_partition"], block, {"message_no": F.lit(1)})
         chosen = deliveries.join(numbered.where(F.col("message_no") % every == 0), list(messages.POSITION))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake.operators.latest import latest
 from tremorlake.reports.analyses import smoothed_days
 from tremorlake.search.index import TextIndex
-from tremorlake.session import cached
 from tremorlake.sources import catalog, messages
+from tremorlake.sources.scratch import materialized
 from tremorlake.sources.store import Draft, Table, next_version
 from tremorlake.streaming.rollups import MEASURED_DAYS
 
@@ -18,8 +18,7 @@ DAILY_REPORT = Table(
 def refresh_index(index: TextIndex, topic: str) -> None:
     """Index the last valid message of each id in the topic, unless a later one is indexed already."""
     events = messages.arriving_events(messages.read_topic(index.spark, topic), index.fields)
-    with cached(latest(events.select("id", *index.fields, "arrival"), "id", "arrival")) as changed:
-        index.refresh(changed)
+    index.refresh(materialized(latest(events.select("id", *index.fields, "arrival"), "id", "arrival")))
 
 
 def store_daily_report(spark: SparkSession, source: str, target: str) -> DataFrame:
