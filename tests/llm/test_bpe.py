@@ -1,5 +1,6 @@
 """The backtracking encoder against tiktoken, and its round trip."""
 
+import cProfile
 import gc
 import hashlib
 import random
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import assert_columns_survive, bag, clashing, corpus, odd_documents
-from tremorlake.llm import bpe, queries
+from tremorlake.llm import backtracking, bpe, queries
 from tremorlake.llm.bpe import Tokenizer, decode_documents, encode_documents
 from tremorlake.llm.pieces import SPLIT_PATTERN, split_pieces
 
@@ -103,3 +104,30 @@ def test_digests_of_the_sample_documents(spark, data_dir, expected_ids):
 
     rows = queries.table(spark, data_dir, "documents").select("doc_id", "text").collect()
     assert bag(queries.bpe_round_trip(spark, data_dir), "*") == Counter(digests(*row) for row in rows)
+
+
+def test_words_that_never_repeat_are_not_encoded_one_by_one(tokenizer, expected_ids):
+    # The words are made up for the test: random letters of several scripts.
+    draw = random.Random(1)
+    texts = [" ".join("".join(draw.choices("etaoinshré地жQ", k=9)) for _ in range(200)) for _ in range(100)]
+    tokenizer.encode(pa.array(["ready"]))
+    with cProfile.Profile() as profile:
+        ids = tokenizer.encode(pa.array(texts))
+    assert ids.to_pylist() == [expected_ids(text) for text in texts]
+    assert sum(function.callcount for function in profile.getstats()) < 2 * 200 * 100
+
+    with_a_long_piece = [texts[0].upper(), "ab" * 3_000, texts[1].upper()]
+    assert tokenizer.encode(pa.array(with_a_long_piece)).to_pylist() == list(map(expected_ids, with_a_long_piece))
+
+
+@pytest.mark.parametrize("min_pieces", [1, 10**6], ids=["in bulk", "singly"])
+def test_pieces_get_the_same_ids_in_bulk_and_singly(monkeypatch, min_pieces):
+    monkeypatch.setattr(backtracking, "MIN_PIECES_PER_STEP", min_pieces)
+    for draw in map(random.Random, range(40)):
+        tokens = [*BYTES, *dict.fromkeys(bytes(draw.choices(b"aabc", k=draw.randint(2, 5))) for _ in range(70))]
+        draw.shuffle(tokens)
+        ranks = {token: rank for rank, token in enumerate(tokens)}
+        encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        texts = ["".join(draw.choices("aabc", k=draw.randint(0, 40))) for _ in range(200)]
+        ids = Tokenizer((*tokens, b"")).encode(pa.array(texts))
+        assert ids.to_pylist() == list(map(encoding.encode_ordinary, texts))

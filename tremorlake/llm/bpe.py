@@ -2,17 +2,17 @@
 
 Merging gives the one cut of a piece into tokens in which every two neighbours are compatible, meaning
 that merging their bytes alone gives back just those two. So the encoder takes the longest token that is
-compatible with the last one, and steps back at a dead end, which it never enters again.
+compatible with the last one, and steps back at a dead end, which it never enters again. All new pieces
+of a slice take these steps together; only the few that outlast the others are encoded one by one.
 """
 
 import base64
-import math
 import os
 from array import array
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -21,12 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, list_lengths, struct_array
+from tremorlake.llm.backtracking import BulkBacktracker, merge_steps
 from tremorlake.llm.batches import per_row
 from tremorlake.llm.corpus import annotated
 from tremorlake.llm.pieces import split_pieces
 
 # How much a worker remembers of the pieces that it has encoded and the token pairs that it has tested.
-KNOWN_PIECES_BYTES = 50 * 2**20
+KNOWN_PIECES_BYTES = 12 * 2**20
 KNOWN_PAIRS = 500_000
 
 # Every slice passes over all known pieces, so slices are larger than usual.
@@ -84,7 +85,7 @@ class Tokenizer:
 class _KnownPieces:
     """Pieces with their ids. Kept in Arrow, they take a quarter of a dict's memory and are looked up in bulk."""
 
-    def __init__(self, encode: Callable[[bytes], array]):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
         self._pieces = self._ids = pa.array([], pa.large_binary())
 
@@ -97,8 +98,7 @@ class _KnownPieces:
         unknown = np.flatnonzero(places[:-1] < 0)
         places[unknown] = len(self._pieces) + np.arange(len(unknown))
         fresh = pieces.dictionary.take(unknown)
-        encoded = pa.array([self._encode(piece).tobytes() for piece in fresh.to_numpy(False)], pa.large_binary())
-        known, ids = pa.concat_arrays([self._pieces, fresh]), pa.concat_arrays([self._ids, encoded])
+        known, ids = pa.concat_arrays([self._pieces, fresh]), pa.concat_arrays([self._ids, self._encode(fresh)])
         self._pieces, self._ids = known, ids
         # The later half is forgotten, as common pieces tend to come early.
         while len(self._pieces) and self._pieces.nbytes + self._ids.nbytes > KNOWN_PIECES_BYTES:
@@ -116,19 +116,21 @@ class _CompatiblePairs(dict):
         if len(self) >= KNOWN_PAIRS:
             self.clear()
         left, right = (self._tokens[token] for token in divmod(pair, len(self._tokens)))
-        return self.setdefault(pair, _merged(left + right, self._ranks) == [left, right])
+        *_, (parts, _) = merge_steps(left + right, self._ranks)
+        return self.setdefault(pair, parts == [left, right])
 
 
 class _Backtracker:
-    """The encoder of single pieces."""
+    """The encoder of pieces: in bulk, and singly for those that the bulk leaves."""
 
     def __init__(self, tokens: Sequence[bytes]):
         self._size, self._longest_token = len(tokens), max(map(len, tokens))
-        self._ranks = {token: rank for rank, token in enumerate(tokens) if token}
+        self._bulk = BulkBacktracker(tokens, KNOWN_PAIRS)
+        self._ranks = self._bulk.ranks
         self._compatible = _CompatiblePairs(tokens, self._ranks)
 
         # The tokens that merging can make, spelt in Latin-1 so that one character of the automaton is one byte.
-        mergeable = {t.decode("latin-1"): rank for t, rank in self._ranks.items() if _merged(t, self._ranks) == [t]}
+        mergeable = {t.decode("latin-1"): rank for t, rank in self._ranks.items() if self._bulk.mergeable[rank]}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         # For each text that the automaton can follow, the (id, length) of its opening tokens, longest first.
         self._openings = {"": ()}
@@ -139,7 +141,15 @@ class _Backtracker:
                     own = ((mergeable[prefix], len(prefix)),) if prefix in mergeable else ()
                     self._openings[prefix] = own + self._openings[prefix[:-1]]
 
-    def encode(self, piece: bytes) -> array:
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as the bytes of 32-bit integers."""
+        ids, unfinished = self._bulk.encode(pieces)
+        singly = [self._encode_one(piece).tobytes() for piece in pieces.take(unfinished).to_pylist()]
+        places = np.arange(len(ids))
+        places[unfinished] = len(ids) + np.arange(len(singly))
+        return pa.concat_arrays([ids, pa.array(singly, pa.large_binary())]).take(places)
+
+    def _encode_one(self, piece: bytes) -> array:
         """A piece that is itself a token is that token, whether or not merging would make it."""
         if piece in self._ranks:
             return array("i", [self._ranks[piece]])
@@ -164,19 +174,6 @@ class _Backtracker:
                 position, options = untried.pop()
 
 
-def _merged(spelling: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """Plain merging, which is quadratic and so only used on the bytes of one or two tokens."""
-    parts = [spelling[i : i + 1] for i in range(len(spelling))]
-    pairs = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
-    while pairs and (best := min(pairs)) < math.inf:
-        at = pairs.index(best)
-        parts[at] += parts.pop(at + 1)
-        del pairs[at]
-        for pair in range(max(at - 1, 0), min(at + 1, len(pairs))):
-            pairs[pair] = ranks.get(parts[pair] + parts[pair + 1], math.inf)
-    return parts
-
-
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode_again: bool = False) -> DataFrame:
     """`docs` with `token_ids`, and if asked with `decoded`, the bytes that those ids spell.
 
