@@ -29,6 +29,10 @@ class Analyzer(ABC):
     def terms(self, tokens: str, wanted: Collection[str] | None = None) -> str:
         """SQL for the terms of an array of tokens, repeats included: all of them, or the wanted."""
 
+    @abstractmethod
+    def terms_of(self, word: str) -> list[str]:
+        """What `terms` gives for a single lower-case word; nothing if it is no token."""
+
     def description(self) -> dict[str, list]:
         """The analyzer's settings, as they are noted in a stored index."""
         return {name: sorted(values) for name, values in vars(self).items()}
@@ -63,6 +67,9 @@ class WordAnalyzer(Analyzer):
     def terms(self, tokens: str, wanted: Collection[str] | None = None) -> str:
         return text.only(tokens, wanted)
 
+    def terms_of(self, word: str) -> list[str]:
+        return [] if word in self.stop_words else [word]
+
 
 @dataclass(frozen=True)
 class GramAnalyzer(Analyzer):
@@ -76,3 +83,6 @@ class GramAnalyzer(Analyzer):
 
     def terms(self, tokens: str, wanted: Collection[str] | None = None) -> str:
         return text.grams(tokens, self.sizes, wanted)
+
+    def terms_of(self, word: str) -> list[str]:
+        return [word[start : start + size] for size in self.sizes for start in range(len(word) - size + 1)]

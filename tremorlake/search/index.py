@@ -12,17 +12,20 @@ from tremorlake.schema import ARRIVAL
 from tremorlake.search import terms
 from tremorlake.search.analyzers import Analyzer
 from tremorlake.search.scoring import Corpus
-from tremorlake.session import cached, run_together
+from tremorlake.search.segments import posting_lists
+from tremorlake.session import cached
 from tremorlake.sources.scratch import materialized
 from tremorlake.sources.store import Table, Version, current_version, next_version, numbered_version
 from tremorlake.sources.tables import literal_table
 
-# Files hold ranges of terms, so a lookup skips all others. The id splits a term that most events have.
+# A lookup reads a page of each segment that has the term. Once parts are merged, files hold ranges of terms,
+# and the id splits a term that most events have.
 POSTINGS = Table(
     "postings",
     "id string, field_name string, term string, term_count int, field_length int",
     key=["id"],
     sort_by=["term", "id"],
+    packed_as="ids",
 )
 DICTIONARY = Table(
     "dictionary",
@@ -59,12 +62,8 @@ class TextIndex:
         """Index `events`, in place of whatever was indexed before, and return the new version."""
         with next_version(self.spark, self.path, based_on=0) as draft:
             draft.notes["recipe"] = self._recipe()
-            postings = materialized(terms.postings(events, self.analyzer, self.fields))
-            run_together(
-                self.spark,
-                lambda: draft.replace(POSTINGS, postings),
-                lambda: draft.replace(DICTIONARY, _summed(_contributions(postings, +1))),
-            )
+            lists = draft.replace(POSTINGS, posting_lists(events, self.analyzer, self.fields))
+            draft.replace(DICTIONARY, materialized(_summed(_contributions(lists, +1))))
         return draft.number
 
     def refresh(self, changed: DataFrame, former: DataFrame | None = None) -> int:
@@ -81,10 +80,10 @@ class TextIndex:
                 draft.update(ARRIVALS, changed)
             ids = changed.select("id")
             if former is None:
-                old = draft.read(POSTINGS).join(ids, "id", "left_semi")
+                old = draft.read(POSTINGS).join(ids, "id", "left_semi").withColumn("ids", F.array("id"))
             else:
-                old = terms.postings(former, self.analyzer, self.fields)
-            new = draft.update(POSTINGS, terms.postings(changed, self.analyzer, self.fields), clear=ids)
+                old = posting_lists(former, self.analyzer, self.fields)
+            new = draft.update(POSTINGS, posting_lists(changed, self.analyzer, self.fields), clear=ids)
             with cached(_summed(_contributions(new, +1).unionByName(_contributions(old, -1)))) as shifts:
                 stored = draft.read(DICTIONARY).join(shifts, list(DICTIONARY.key), "left_semi")
                 draft.update(DICTIONARY, _summed(stored.unionByName(shifts)).where("doc_freq > 0"), clear=shifts)
@@ -129,8 +128,9 @@ class TextIndex:
         return version
 
 
-def _contributions(postings: DataFrame, sign: int) -> DataFrame:
-    return postings.selectExpr("field_name", "term", f"{sign}L AS doc_freq", f"{sign}L * term_count AS occurrences")
+def _contributions(lists: DataFrame, sign: int) -> DataFrame:
+    holders = f"{sign}L * size(ids)"
+    return lists.selectExpr("field_name", "term", f"{holders} AS doc_freq", f"{holders} * term_count AS occurrences")
 
 
 def _summed(contributions: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions import text
-from tremorlake.operators.rows import with_costly_column
 from tremorlake.search.analyzers import Analyzer, WordAnalyzer
 
 FIELD_TOTAL = ""
@@ -77,20 +76,6 @@ def document_frequencies(analysed: DataFrame, fields: Collection[str]) -> DataFr
     )
 
 
-def postings(rows: DataFrame, analyzer: Analyzer, fields: Sequence[str]) -> DataFrame:
-    """(id, field_name, term, term_count, field_length), counted within each row without a shuffle."""
-    analysed = per_field(with_terms(rows, analyzer, dict.fromkeys(fields)), fields, "id")
-    in_order = with_costly_column(analysed, "sorted", F.sort_array(F.array_append("terms", FIELD_TOTAL)))
-    run_length = f"""CASE WHEN term = '{FIELD_TOTAL}' THEN field_length
-                          WHEN term = sorted[position - 1] THEN int(position + 2 - array_position(sorted, term))
-                          ELSE 1 END"""
-    return (
-        in_order.selectExpr("*", "posexplode(sorted) AS (position, term)")
-        .where("term IS DISTINCT FROM get(sorted, position + 1)")
-        .selectExpr("id", "field_name", "term", f"{run_length} AS term_count", "field_length")
-    )
-
-
 def real_terms(dictionary: DataFrame) -> DataFrame:
     """A dictionary without its field totals."""
     return dictionary.where(F.col("term") != FIELD_TOTAL)

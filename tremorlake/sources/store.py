@@ -18,7 +18,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tremorlake.session import run_together
 from tremorlake.sources.files import Location
@@ -35,12 +35,20 @@ REWRITE_SHARE = 0.25
 # What a lookup in a sorted table reads for each value.
 ROWS_PER_SORTED_PAGE = 2_000
 
+# Packed rows are sorted only in runs, so their row groups are small and have Bloom filters for this many values.
+PACKED_ROW_GROUP_BYTES = 4 * 2**20
+VALUES_PER_BLOOM_FILTER = 100_000
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A stored table. An update replaces all rows of a `key`; without one it only adds rows.
 
     With `sort_by`, its files hold separate ranges of those columns, so that a lookup skips most of them.
+
+    With `packed_as`, rows that differ only in their one key column may be given as a single row, which lists
+    their keys under that name. Such rows must come in sorted runs, and are stored as they come, without a
+    shuffle. Readers get a row per key.
     """
 
     name: str
@@ -48,12 +56,30 @@ class Table:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    packed_as: str | None = None
 
     @property
     def change_schema(self) -> str:
         """A change notes the position of its part. One that is `_cleared` only hides earlier rows."""
         return f"{self.schema}, _part int, _cleared boolean"
 
+    def stored_schema(self, schema: str) -> StructType:
+        """The schema of rows or changes, with the list of keys if they may be packed."""
+        fields = StructType.fromDDL(schema)
+        return fields.add(self.packed_as, ArrayType(fields[self.key[0]].dataType)) if self.packed_as else fields
+
+    def is_packed(self, rows: DataFrame) -> bool:
+        return self.packed_as is not None and self.packed_as in rows.columns
+
+    def conformed(self, rows: DataFrame, schema: str) -> DataFrame:
+        return rows.to(self.stored_schema(schema) if self.is_packed(rows) else StructType.fromDDL(schema))
+
+    def unpacked(self, stored: DataFrame) -> DataFrame:
+        if not self.packed_as:
+            return stored
+        [key] = self.key
+        return stored.withColumn(key, F.explode(F.coalesce(self.packed_as, F.array(key)))).drop(self.packed_as)
+
 
 class Version:
     """One unchanging state of a location: its tables, its own folder and the job's notes."""
@@ -91,9 +117,9 @@ class Version:
         if not parts:
             return literal_table(self.spark, table.schema)
         if len(parts) == 1 or not table.key:
-            return self._read_rows(table, parts)
-        first, later = self._read_rows(table, parts[:1]), parts[1:]
-        unchanged = first.join(self._read_changes(table, later), list(table.key), "left_anti")
+            return table.unpacked(self._read_rows(table, parts))
+        first, later = table.unpacked(self._read_rows(table, parts[:1])), parts[1:]
+        unchanged = first.join(self._changed_keys(table, later), list(table.key), "left_anti")
         return _without_markers(self._newest_changes(table, later)).unionByName(unchanged)
 
     def unused_folders(self) -> list[str]:
@@ -104,15 +130,20 @@ class Version:
         return [f"{self.root}/{name}" for name in older if name not in used]
 
     def _read_rows(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(table.schema)
+        reader = self.spark.read.schema(table.stored_schema(table.schema))
         return reduce(DataFrame.unionByName, (reader.parquet(f"{self.root}/{part}") for part in parts))
 
     def _read_changes(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(table.change_schema).parquet(*(f"{self.root}/{part}" for part in parts))
+        reader = self.spark.read.schema(table.stored_schema(table.change_schema))
+        return reader.parquet(*(f"{self.root}/{part}" for part in parts))
+
+    def _changed_keys(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        keys = table.unpacked(self._read_changes(table, parts)).select(*table.key)
+        return keys.distinct() if table.packed_as else keys
 
     def _newest_changes(self, table: Table, parts: Sequence[str]) -> DataFrame:
         """For each key, the changes in the last of `parts` that mentions it."""
-        changes = self._read_changes(table, parts)
+        changes = table.unpacked(self._read_changes(table, parts))
         if len(parts) == 1:
             return changes
         age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_part")))
@@ -164,8 +195,8 @@ class Draft(Version):
             self._add_rows(table, self._read_rows(table, parts[start:]))
 
     def _add_rows(self, table: Table, rows: DataFrame) -> DataFrame:
-        rows = rows.to(StructType.fromDDL(table.schema))
-        if table.sort_by:
+        rows = table.conformed(rows, table.schema)
+        if table.sort_by and not table.is_packed(rows):
             rows = rows.repartitionByRange(*table.partition_by, *table.sort_by)
         elif table.partition_by:
             # Unlike a repartition, a rebalance splits a partition that holds much of the table.
@@ -174,13 +205,15 @@ class Draft(Version):
 
     def _add_changes(self, table: Table, changes: DataFrame) -> DataFrame:
         numbered = changes.withColumn("_part", F.lit(len(self.parts[table.name])))
-        return self._read_changes(table, [self._add_part(table, numbered.to(StructType.fromDDL(table.change_schema)))])
+        return self._read_changes(table, [self._add_part(table, table.conformed(numbered, table.change_schema))])
 
     def _add_part(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        if table.sort_by:
+        options = {"parquet.page.row.count.limit": ROWS_PER_SORTED_PAGE} if table.sort_by else {}
+        if table.is_packed(rows):
+            options |= _packed_options(table)
+        elif table.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *table.sort_by)
         part = f"{self.name}/{table.name}-{next(self._folder_numbers)}"
-        options = {"parquet.page.row.count.limit": ROWS_PER_SORTED_PAGE} if table.sort_by else {}
         rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.root}/{part}")
         self.parts[table.name] = [*self.parts[table.name], part]
         return part
@@ -238,5 +271,11 @@ def _manifest_file(spark: SparkSession, root: str, number: int) -> Location:
     return Location(spark, f"{root}/{MANIFESTS}/{_label(number)}.json")
 
 
+def _packed_options(table: Table) -> dict[str, int]:
+    """Parquet's dictionary gets room for all keys of a row group, which then spells each of them only once."""
+    sizes = {"parquet.block.size": PACKED_ROW_GROUP_BYTES, "parquet.dictionary.page.size": 2 * PACKED_ROW_GROUP_BYTES}
+    return sizes | {f"parquet.bloom.filter.expected.ndv#{name}": VALUES_PER_BLOOM_FILTER for name in table.sort_by[:1]}
+
+
 def _without_markers(changes: DataFrame) -> DataFrame:
     return changes.where("NOT _cleared").drop("_part", "_cleared")
