@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import text
@@ -53,6 +53,11 @@ class TextIndex:
     def postings(self) -> DataFrame:
         return terms.real_terms(self._current().read(POSTINGS))
 
+    def per_event(self, *aggregates: Column) -> DataFrame:
+        """Each indexed id with aggregates of its postings, which are mostly summed up where they are stored."""
+        version = self._current()
+        return version.read_summaries(POSTINGS, lambda rows: terms.real_terms(rows).groupBy("id").agg(*aggregates))
+
     def corpus(self, events: DataFrame) -> Corpus:
         """The indexed events, ready to be searched with the help of this index."""
         version = self._current()

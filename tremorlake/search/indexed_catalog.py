@@ -7,7 +7,7 @@ starts from the catalog sees all three as of one batch, and a batch that fails l
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators.rows import lookup_filter
@@ -16,7 +16,7 @@ from tremorlake.search.analyzers import GramAnalyzer, WordAnalyzer
 from tremorlake.search.index import TextIndex
 from tremorlake.search.requests import TEXT_FIELDS
 from tremorlake.search.scoring import Corpus
-from tremorlake.session import run_together
+from tremorlake.session import cached, run_together
 from tremorlake.sources.catalog import CATALOG
 from tremorlake.sources.store import Draft, Version, current_version, next_version
 
@@ -35,8 +35,9 @@ def attach_indexes(spark: SparkSession, catalog: str, path: str, analyzer: WordA
 def refresh_indexes(draft: Draft, before: DataFrame, changed: DataFrame) -> None:
     """Bring the catalog's indexes, if it has any, from its rows `before` an upsert to the `changed` ones."""
     if indexes_of(draft):
-        former = before.where(lookup_filter(changed, "id")).join(changed.select("id"), "id", "left_semi")
-        _advance(draft, lambda index: index.refresh(changed.select("id", *TEXT_FIELDS), former))
+        replaced = before.where(lookup_filter(changed, "id")).join(changed.select("id"), "id", "left_semi")
+        with cached(replaced.select("id", *TEXT_FIELDS)) as former:
+            _advance(draft, lambda index: index.refresh(changed.select("id", *TEXT_FIELDS), former))
 
 
 def indexes_of(catalog: Version) -> Mapping[str, TextIndex]:
@@ -57,14 +58,23 @@ def indexed_corpus(catalog: Version, kind: str) -> Corpus:
 
 def indexed_fields(catalog: Version) -> DataFrame:
     """Each stored text beside what the indexes hold of it: its sorted terms, and the number of its grams."""
-    field, indexes = ["id", "field_name"], indexes_of(catalog)
-    terms = F.expr("array_join(sort_array(flatten(collect_list(array_repeat(term, term_count)))), ' ') AS terms")
-    grams = F.count("*").alias("distinct_grams"), F.sum("term_count").alias("gram_occurrences")
+
+    def of_each_field(name: str, aggregate: str) -> list[Column]:
+        filters = {field: f"FILTER (WHERE field_name = '{field}')" for field in TEXT_FIELDS}
+        return [F.expr(aggregate.format(only)).alias(f"{field}_{name}") for field, only in filters.items()]
+
+    indexes, listed = indexes_of(catalog), "flatten(collect_list(array_repeat(term, term_count)) {})"
+    words = indexes[WORDS].per_event(*of_each_field("terms", f"array_join(sort_array({listed}), ' ')"))
+    counts = *of_each_field("grams", "count(*) {}"), *of_each_field("sum", "sum(term_count) {}")
+    grams = indexes[GRAMS].per_event(*counts)
+    stacked = ", ".join(f"'{field}', {field}, {field}_terms, {field}_grams, {field}_sum" for field in TEXT_FIELDS)
+    columns = "field_name, field_text, terms, distinct_grams, gram_occurrences"
+    # The summaries have a row per event, however small their files look to the planner.
     return (
         catalog.read(CATALOG)
-        .unpivot("id", list(TEXT_FIELDS), "field_name", "field_text")
-        .join(indexes[WORDS].postings().groupBy(field).agg(terms), field, "left")
-        .join(indexes[GRAMS].postings().groupBy(field).agg(*grams), field, "left")
+        .join(words.hint("merge"), "id", "left")
+        .join(grams.hint("merge"), "id", "left")
+        .selectExpr("id", f"stack({len(TEXT_FIELDS)}, {stacked}) AS ({columns})")
         .fillna({"terms": "", "distinct_grams": 0, "gram_occurrences": 0})
     )
 

@@ -9,7 +9,7 @@ fails. An update writes only the changed keys, as a part that readers lay over t
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
@@ -122,6 +122,20 @@ class Version:
         unchanged = first.join(self._changed_keys(table, later), list(table.key), "left_anti")
         return _without_markers(self._newest_changes(table, later)).unionByName(unchanged)
 
+    def read_summaries(self, table: Table, per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`per_key` of the table's rows, which must sum up each key on its own.
+
+        It is applied before the changes are laid over the first part, of which only the summaries are shuffled.
+        """
+        parts = self.parts.get(table.name, [])
+        if len(parts) < 2:
+            return per_key(self.read(table))
+        first, later = per_key(table.unpacked(self._read_rows(table, parts[:1]))), parts[1:]
+        # Unlike an anti join, an outer join is never moved below the aggregation.
+        marked = first.join(self._changed_keys(table, later).withColumn("_hidden", F.lit(True)), [*table.key], "left")
+        unchanged = marked.where("_hidden IS NULL").drop("_hidden")
+        return per_key(_without_markers(self._newest_changes(table, later))).unionByName(unchanged)
+
     def unused_folders(self) -> list[str]:
         """Older version folders that this version does not need, for the operator to expire."""
         used = {part.partition("/")[0] for parts in self.parts.values() for part in parts}
