@@ -71,6 +71,17 @@ def test_events_after_a_swarm_open_a_few_blocks_each(spark, monkeypatch):
     assert rows_written(monkeypatch, aftershocks, lambda: aftershocks.parents(swarm)) < 25 * 64_000
 
 
+def test_a_dense_catalog_is_searched_for_parents_without_storing_its_events_again(spark, monkeypatch):
+    dense = spark.range(20_000, numPartitions=4).selectExpr(
+        "string(id) AS id",
+        "float(3 + 3 * rand(1)) AS magnitude",
+        "timestamp_seconds(rand(2) * 864000) AS time",
+        "float(rand(3)) AS latitude",
+        "float(rand(4)) AS longitude",
+    )
+    assert rows_written(monkeypatch, aftershocks, lambda: aftershocks.parents(dense)) < 2 * 20_000
+
+
 def test_two_swarms_at_the_edge_of_reach_are_not_paired_up(spark, monkeypatch):
     swarms = spark.range(8_000, numPartitions=8).selectExpr(
         "string(id) AS id",

@@ -1,31 +1,34 @@
 """Aftershock sequences: each event traced back through stronger nearby shocks to its main shock.
 
 Pairing each event with all shocks of the week before it would be quadratic in a dense sequence. So
-the shocks that reach a cell of space and time are kept in blocks of bounded size, and where they
-crowd, in blocks of such blocks. An event opens only the blocks that may hold a better parent than the
-best it has seen, which in a swarm is one or two on each level.
+events meet, once, the shocks that reach their cell of space and time. There an event tries the last shocks
+before it, and failing that only the blocks of shocks that may hold a better parent than the best it has seen.
+A crowded cell is cut into tiles of bounded size, in which each event still meets each shock.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions import geo, utc
 from tremorlake.models import spacetime
+from tremorlake.models.parent_search import ParentSearch
 from tremorlake.models.spacetime import COORDINATES
 from tremorlake.operators.graph import tree_roots
-from tremorlake.operators.rows import require, with_costly_column
+from tremorlake.operators.rows import require
 from tremorlake.operators.skew import salted_join
+from tremorlake.session import ship_package, shuffle_partitions
 from tremorlake.sources.scratch import materialized
 
 ENTRIES_PER_BLOCK = 32
 
-# Shocks are blocked by time within patches that are this much smaller than the reach, so that a block is
-# mostly all near an event or all far from it.
-PATCHES_PER_REACH = 2
+# A tile has about this many events at most, and as many shocks. Small tiles are searched together, in buckets.
+MAX_ROWS_PER_TILE = 400_000
+ROWS_PER_BUCKET = 100_000
+
+CELL = ["cube", "slot"]
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,11 @@ class Triggering:
         """With this side, a shock reaches eight cubes at most."""
         return 2 * self.km
 
+    @property
+    def slot_micros(self) -> int:
+        """With this length, only one shock in four reaches a second slot."""
+        return 4 * self.micros
+
 
 def aftershock_chains(
     events: DataFrame, rule: Triggering = Triggering(), block_size: int = ENTRIES_PER_BLOCK
@@ -72,70 +80,41 @@ def traceable(events: DataFrame) -> DataFrame:
 def parents(events: DataFrame, rule: Triggering = Triggering(), block_size: int = ENTRIES_PER_BLOCK) -> DataFrame:
     """(id, magnitude, parent_id) of the triggered events: the latest possible shock, ties to the least id."""
     points = spacetime.located(traceable(events), "magnitude")
-    shocks = materialized(_by_precedence(points.where(F.col("magnitude") >= rule.min_magnitude)))
-    blocks = _blocks(shocks, rule, block_size)
-    cell = F.concat_ws("/", spacetime.cube(rule.cube_km), spacetime.slot(rule.micros))
-    opening, found = points.withColumns({"block": cell, "precedence": F.lit(-1).cast("long")}), []
-    while not (found and opening.isEmpty()):
-        opened = materialized(_open(opening, blocks, rule))
-        found.append(opened.where("precedence >= 0"))
-        opening = opened.withColumn("block", F.explode("promising")).drop("promising")
-    best = reduce(DataFrame.unionByName, found).groupBy("id", "magnitude").agg(F.max("precedence").alias("precedence"))
-    names = shocks.selectExpr("precedence", "id AS parent_id")
-    return materialized(salted_join(materialized(best), names, "precedence", "id").drop("precedence"))
-
-
-def _by_precedence(strong: DataFrame) -> DataFrame:
-    """Number the shocks so that the better parent has the greater number; of copies, keep that one."""
-    distinct = strong.groupBy("magnitude", *COORDINATES).agg(F.min("id").alias("id"))
-    return distinct.orderBy("t", F.desc("id")).withColumn("precedence", F.monotonically_increasing_id())
-
-
-def _blocks(shocks: DataFrame, rule: Triggering, size: int) -> DataFrame:
-    """(block, entries), where a cell's top block has the cell's name.
-
-    An entry sums up a shock or an `inner` block: the corners of the box around it, its greatest
-    precedence as `latest`, and its strongest shock.
-    """
-    near = spacetime.copied_to_cubes(shocks, rule.cube_km, rule.km)
-    point = f"struct({', '.join(COORDINATES)})"
-    level = spacetime.copied_to_slots(near, rule.micros, 1, rule.micros).select(
-        F.concat_ws("/", "cube", "slot").alias("cell"),
-        F.struct(spacetime.cube(rule.km / PATCHES_PER_REACH), "precedence").alias("place"),
-        F.expr(f"""struct({point} AS low, {point} AS high, precedence AS latest, string(NULL) AS inner,
-                          struct(magnitude, precedence, {point} AS at) AS strongest) AS entry"""),
-    )
-    low = ", ".join(f"min(entry.low.{c}) AS {c}" for c in COORDINATES)
-    high = ", ".join(f"max(entry.high.{c}) AS {c}" for c in COORDINATES)
-    summary = f"""struct(struct({low}) AS low, struct({high}) AS high, max(entry.latest) AS latest, block AS inner,
-                         max(entry.strongest) AS strongest) AS entry"""
-    entries, blocks = F.collect_list("entry").alias("entries"), []
-    for depth in count():
-        crowded = materialized(level.groupBy("cell").count().where(F.col("count") > size))
-        if crowded.isEmpty():
-            blocks.append(level.groupBy(F.col("cell").alias("block")).agg(entries))
-            return materialized(reduce(DataFrame.unionByName, blocks))
-        level = materialized(salted_join(level, crowded, "cell", "place", "left"))
-        blocks.append(level.where("count IS NULL").groupBy(F.col("cell").alias("block")).agg(entries))
-        ordered = level.where("count IS NOT NULL").orderBy("cell", "place")
-        numbered = ordered.withColumn("place", F.expr(f"monotonically_increasing_id() DIV {size}"))
-        named = numbered.withColumn("block", F.concat_ws("/", "cell", F.lit(depth), "place"))
-        level = materialized(named.groupBy("cell", "place", "block").agg(entries, F.expr(summary)))
-        blocks.append(level.select("block", "entries"))
-        level = level.select("cell", "place", "entry")
-
-
-def _open(points: DataFrame, blocks: DataFrame, rule: Triggering) -> DataFrame:
-    """Raise each point's `precedence` by the shocks named in its block, and list the blocks still `promising`."""
-
-    def in_reach(low: str, high: str) -> str:
-        gaps = " + ".join(f"pow(greatest({low}.{axis} - {axis}, {axis} - {high}.{axis}, 0), 2)" for axis in geo.AXES)
-        timely = f"{low}.t < t AND t - {high}.t <= {rule.micros}"
-        return f"e.strongest.magnitude > magnitude AND {timely} AND {gaps} <= {geo.chord_km(rule.km) ** 2!r}D"
-
-    possible = f"filter(entries, e -> {in_reach('e.strongest.at', 'e.strongest.at')})"
-    best = F.expr(f"greatest(precedence, array_max(transform({possible}, e -> e.strongest.precedence)))")
-    promising = f"filter(entries, e -> e.inner IS NOT NULL AND e.latest > best AND {in_reach('e.low', 'e.high')})"
-    return with_costly_column(salted_join(points, blocks, "block", "id"), "best", best).selectExpr(
-        "id", "magnitude", *COORDINATES, "best AS precedence", f"{promising}.inner AS promising"
-    )
+    strong = points.where(F.col("magnitude") >= rule.min_magnitude)
+    distinct = materialized(strong.groupBy("magnitude", *COORDINATES).agg(F.min("id").alias("id")))
+    near = spacetime.copied_to_cubes(distinct, rule.cube_km, rule.km)
+    shocks = spacetime.copied_to_slots(near, rule.slot_micros, 1, rule.micros)
+    points = points.withColumns({"cube": spacetime.cube(rule.cube_km), "slot": spacetime.slot(rule.slot_micros)})
+
+    def search(its_points: pa.Table, its_shocks: pa.Table) -> pa.Table:
+        return ParentSearch(its_points, its_shocks, rule.km, rule.micros, block_size).run()
+
+    ship_package(events.sparkSession.sparkContext)
+    returns = "id {id}, magnitude {magnitude}, parent_t bigint, parent_id {id}".format_map(dict(points.dtypes))
+    points, shocks = _in_buckets(points, shocks)
+    found = points.groupBy("bucket").cogroup(shocks.groupBy("bucket")).applyInArrow(search, returns)
+    best = F.min(F.struct(-F.col("parent_t"), "parent_id"))["parent_id"]
+    return materialized(found.groupBy("id", "magnitude").agg(best.alias("parent_id")))
+
+
+def _in_buckets(points: DataFrame, shocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both with a `tile` and its `bucket`, such that each point shares a tile with each shock of its cell."""
+    both = points.selectExpr(*CELL, "true AS is_point").unionByName(shocks.selectExpr(*CELL, "false AS is_point"))
+    counts = F.expr("count_if(is_point) AS points"), F.expr("count_if(NOT is_point) AS shocks")
+    cells = materialized(both.groupBy(CELL).agg(*counts))
+    total = cells.selectExpr("zeroifnull(sum(points + shocks))").first()[0]
+    buckets = max(shuffle_partitions(points.sparkSession), total // ROWS_PER_BUCKET)
+    # There is at most one crowded cell for each full tile of input.
+    crowded = F.broadcast(cells.where(F.greatest("points", "shocks") > MAX_ROWS_PER_TILE))
+    shares = {side: f"coalesce(ceil({side} / {MAX_ROWS_PER_TILE}), 1)" for side in ("points", "shocks")}
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(crowded, CELL, "left")
+            .selectExpr("*", f"pmod(xxhash64(id), {shares[own]}) AS {own}_share")
+            .selectExpr("*", f"explode(sequence(0L, {shares[other]} - 1)) AS {other}_share")
+            .select("id", "magnitude", *COORDINATES, F.xxhash64(*CELL, "points_share", "shocks_share").alias("tile"))
+            .withColumn("bucket", F.pmod("tile", F.lit(buckets)))
+        )
+
+    return dealt(points, "points", "shocks"), dealt(shocks, "shocks", "points")
