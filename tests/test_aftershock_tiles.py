@@ -1,9 +1,11 @@
 """Aftershock sequences in crowded cells, against all-pairs SQL."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 from tests.compare import assert_matches_sql
+from tests.samples import at
 from tests.test_models import catalog_of, rows_written, scattered
 from tremorlake.models import aftershocks
 from tremorlake.plans import seismicity_sql
@@ -18,3 +20,42 @@ def test_crowded_cells_give_the_same_chains_from_a_few_stored_rows_per_event(spa
         assert_matches_sql(chains, seismicity_sql.AFTERSHOCK_CHAINS, tmp_path)
 
     assert rows_written(monkeypatch, aftershocks, trace) < 3 * 2_000
+
+
+def test_an_event_is_stored_once_even_if_nearly_all_have_a_parent(spark, tmp_path, monkeypatch):
+    sequence = [
+        {
+            "latitude": 10 + minute % 7 / 100,
+            "longitude": 20,
+            "time": at("2024-01-01") + timedelta(minutes=minute),
+            "magnitude": 3 if minute % 100 else 8 - minute / 1_000,
+        }
+        for minute in range(2_000)
+    ]
+    catalog = catalog_of(spark, tmp_path, sequence)
+
+    def trace():
+        assert_matches_sql(aftershocks.aftershock_chains(catalog), seismicity_sql.AFTERSHOCK_CHAINS, tmp_path)
+
+    assert rows_written(monkeypatch, aftershocks, trace) < 1.1 * 2_000
+
+
+def test_repeated_and_missing_ids_do_not_multiply_in_a_cell_of_several_tiles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(aftershocks, "MAX_ROWS_PER_TILE", 1)
+    reports = [
+        *[("main", 7, "2024-01-01", 10)] * 2,
+        *[("after", 6, "2024-01-02", 10)] * 2,
+        ("moved", 3, "2024-01-03", 10),
+        ("moved", 3, "2024-01-03", 40),
+        (None, 3, "2024-01-03", 40),
+    ]
+    rows = [
+        {"id": name, "magnitude": magnitude, "time": at(day), "latitude": latitude, "longitude": 20}
+        for name, magnitude, day, latitude in reports
+    ]
+    assert Counter(map(tuple, aftershocks.aftershock_chains(catalog_of(spark, tmp_path, rows)).collect())) == {
+        ("main", None, "main", 0, 3): 2,
+        ("after", "main", "main", 1, 3): 1,
+        ("moved", "after", "main", 2, 3): 1,
+        (None, None, None, 0, 1): 1,
+    }

@@ -4,18 +4,20 @@ Pairing each event with all shocks of the week before it would be quadratic in a
 events meet, once, the shocks that reach their cell of space and time. There an event tries the last shocks
 before it, and failing that only the blocks of shocks that may hold a better parent than the best it has seen.
 A crowded cell is cut into tiles of bounded size, in which each event still meets each shock.
+
+The denser a catalog, the more of its events have a parent. So all events take the same way, with or without one:
+three shuffles and one stored row. Roots and the sizes of sequences are worked out on the shocks alone.
 """
 
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions import geo, utc
 from tremorlake.models import spacetime
 from tremorlake.models.parent_search import ParentSearch
-from tremorlake.models.spacetime import COORDINATES
 from tremorlake.operators.graph import tree_roots
 from tremorlake.operators.rows import require
 from tremorlake.operators.skew import salted_join
@@ -30,6 +32,9 @@ ROWS_PER_BUCKET = 100_000
 
 CELL = ["cube", "slot"]
 
+# Rows are shuffled and stored with their degrees, which take a third of the bytes of their position in space.
+DEGREES = ["latitude", "longitude"]
+
 
 @dataclass(frozen=True)
 class Triggering:
@@ -58,18 +63,18 @@ def aftershock_chains(
     events: DataFrame, rule: Triggering = Triggering(), block_size: int = ENTRIES_PER_BLOCK
 ) -> DataFrame:
     """Each event's parent, its root, its generation below the root and the size of its sequence."""
-    links = parents(events, rule, block_size)
-    between_shocks = links.where(F.col("magnitude") >= rule.min_magnitude)
-    ancestry = tree_roots(between_shocks.selectExpr("id AS node", "parent_id AS parent"))
-    triggered = materialized(
-        salted_join(links, ancestry.withColumnRenamed("node", "parent_id"), "parent_id", "id", "left").selectExpr(
-            "id", "parent_id", "coalesce(root, parent_id) AS root_id", "coalesce(steps, 0) + 1 AS generation"
-        )
+    nameless = traceable(events).where("id IS NULL").selectExpr("id", "false AS is_triggered")
+    traced = materialized(_settled(_searched(events, rule, block_size)).unionByName(nameless, allowMissingColumns=True))
+    # A hash join spares sorting the events.
+    sequences = _sequences(traced.where("is_triggered"), rule).hint("shuffle_hash")
+    keyed = traced.selectExpr("id", "is_triggered", "if(is_triggered, parent_id, id) AS node")
+    return salted_join(keyed, sequences, "node", "id", "left").selectExpr(
+        "id",
+        "if(is_triggered, node, NULL) AS parent_id",
+        "coalesce(root, node) AS root_id",
+        "coalesce(steps, 0) + int(is_triggered) AS generation",
+        "coalesce(descendants, 0) + 1 AS sequence_events",
     )
-    roots = traceable(events).join(links, "id", "left_anti").selectExpr("id", "id AS root_id", "0 AS generation")
-    everyone = triggered.unionByName(roots, allowMissingColumns=True)
-    sized = salted_join(everyone, triggered.groupBy("root_id").count(), "root_id", "id", "left", keys_from=triggered)
-    return sized.selectExpr("id", "parent_id", "root_id", "generation", "coalesce(count, 0) + 1 AS sequence_events")
 
 
 def traceable(events: DataFrame) -> DataFrame:
@@ -79,10 +84,16 @@ def traceable(events: DataFrame) -> DataFrame:
 
 def parents(events: DataFrame, rule: Triggering = Triggering(), block_size: int = ENTRIES_PER_BLOCK) -> DataFrame:
     """(id, magnitude, parent_id) of the triggered events: the latest possible shock, ties to the least id."""
-    points = spacetime.located(traceable(events), "magnitude")
+    links = _settled(_searched(events, rule, block_size).where("parent_t IS NOT NULL"))
+    return materialized(links.drop("is_triggered"))
+
+
+def _searched(events: DataFrame, rule: Triggering, block_size: int) -> DataFrame:
+    """(id, magnitude, parent_t, parent_id): each event's best parent per tile, and nulls if its first tile has none."""
+    points = spacetime.located(traceable(events), "magnitude", *DEGREES)
     strong = points.where(F.col("magnitude") >= rule.min_magnitude)
-    distinct = materialized(strong.groupBy("magnitude", *COORDINATES).agg(F.min("id").alias("id")))
-    near = spacetime.copied_to_cubes(distinct, rule.cube_km, rule.km)
+    distinct = materialized(strong.groupBy("magnitude", *DEGREES, "t").agg(F.min("id").alias("id")))
+    near = spacetime.copied_to_cubes(distinct.select("*", *geo.position()), rule.cube_km, rule.km)
     shocks = spacetime.copied_to_slots(near, rule.slot_micros, 1, rule.micros)
     points = points.withColumns({"cube": spacetime.cube(rule.cube_km), "slot": spacetime.slot(rule.slot_micros)})
 
@@ -92,9 +103,31 @@ def parents(events: DataFrame, rule: Triggering = Triggering(), block_size: int
     ship_package(events.sparkSession.sparkContext)
     returns = "id {id}, magnitude {magnitude}, parent_t bigint, parent_id {id}".format_map(dict(points.dtypes))
     points, shocks = _in_buckets(points, shocks)
-    found = points.groupBy("bucket").cogroup(shocks.groupBy("bucket")).applyInArrow(search, returns)
-    best = F.min(F.struct(-F.col("parent_t"), "parent_id"))["parent_id"]
-    return materialized(found.groupBy("id", "magnitude").agg(best.alias("parent_id")))
+    return points.groupBy("bucket").cogroup(shocks.groupBy("bucket")).applyInArrow(search, returns)
+
+
+def _settled(found: DataFrame) -> DataFrame:
+    """(id, magnitude, parent_id, is_triggered): the best find per id and magnitude, and the rows of ids without any."""
+    finds = Window.partitionBy("id").orderBy("magnitude", F.desc_nulls_last("parent_t"), "parent_id")
+    all_finds = finds.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = found.select(
+        "id",
+        "magnitude",
+        "parent_id",
+        F.isnotnull("parent_t").alias("is_triggered"),
+        (~F.lag("magnitude").over(finds).eqNullSafe(F.col("magnitude"))).alias("is_best"),
+        (F.isnotnull("id") & (F.count("parent_t").over(all_finds) == 0)).alias("is_root"),
+    )
+    return marked.where("if(is_triggered, is_best, is_root)").drop("is_best", "is_root")
+
+
+def _sequences(links: DataFrame, rule: Triggering) -> DataFrame:
+    """(node, root, steps, descendants) for each shock that is a parent; the descendants are those of its root."""
+    between_shocks = links.where(F.col("magnitude") >= rule.min_magnitude)
+    ancestry = tree_roots(between_shocks.selectExpr("id AS node", "parent_id AS parent"))
+    counted = links.groupBy(F.col("parent_id").alias("node")).count().join(ancestry, "node", "left")
+    families = materialized(counted.selectExpr("node", "coalesce(root, node) AS root", "steps", "count"))
+    return salted_join(families, families.groupBy("root").agg(F.sum("count").alias("descendants")), "root", "node")
 
 
 def _in_buckets(points: DataFrame, shocks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,8 +146,11 @@ def _in_buckets(points: DataFrame, shocks: DataFrame) -> tuple[DataFrame, DataFr
             rows.join(crowded, CELL, "left")
             .selectExpr("*", f"pmod(xxhash64(id), {shares[own]}) AS {own}_share")
             .selectExpr("*", f"explode(sequence(0L, {shares[other]} - 1)) AS {other}_share")
-            .select("id", "magnitude", *COORDINATES, F.xxhash64(*CELL, "points_share", "shocks_share").alias("tile"))
+            .withColumn("tile", F.xxhash64(*CELL, "points_share", "shocks_share"))
+            .selectExpr("id", "magnitude", *DEGREES, "t", "tile", f"{other}_share = 0 AS is_first_tile")
             .withColumn("bucket", F.pmod("tile", F.lit(buckets)))
+            .repartition("bucket")
+            .select("*", *geo.position())
         )
 
     return dealt(points, "points", "shocks"), dealt(shocks, "shocks", "points")

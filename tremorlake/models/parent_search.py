@@ -29,13 +29,15 @@ class ParentSearch:
         self._best = np.full(len(events), -1)
 
     def run(self) -> pa.Table:
-        """(id, magnitude, parent_t, parent_id) of the events that have a parent here."""
+        """(id, magnitude, parent_t, parent_id) of the events that have a parent here or are marked `is_first_tile`."""
         unsettled = self._try_recent_shocks()
         if len(unsettled):
             self._descend(unsettled, np.flatnonzero(np.isin(self._shock["tile"], self._event["tile"][unsettled])))
-        triggered = np.flatnonzero(self._best >= 0)
-        events = self._events.select(["id", "magnitude"]).take(triggered)
-        parents = self._shocks.select(["t", "id"]).take(self._best[triggered])
+        listed = np.flatnonzero((self._best >= 0) | self._events["is_first_tile"].to_numpy())
+        # The rows compress better with the children of a parent side by side.
+        listed = listed[np.argsort(self._best[listed], kind="stable")]
+        events = self._events.select(["id", "magnitude"]).take(listed)
+        parents = self._shocks.select(["t", "id"]).take(pa.array(self._best[listed], mask=self._best[listed] < 0))
         return pa.table([*events.columns, *parents.columns], ["id", "magnitude", "parent_t", "parent_id"])
 
     def _try_recent_shocks(self) -> np.ndarray:
